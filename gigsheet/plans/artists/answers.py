@@ -4,7 +4,7 @@ An answer is usable when its whole body is valid JSON and holds the expected lis
 one. The latest usable answer counts, so a failed retry never erases what was known.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.functions.answers import member, parse_body
@@ -77,10 +77,14 @@ def related_edges(related: DataFrame) -> DataFrame:
     )
 
 
+def linked_ids() -> Column:
+    """The distinct ids in an artist's list of related artists, other than null and its own."""
+    return F.array_except("items.id", F.array("artist_id", F.lit(None)))
+
+
 def related_links(related: DataFrame) -> DataFrame:
-    """The distinct links from ``src`` to ``dst``, without unknown ids and self links."""
-    others = F.array_except("items.id", F.array("artist_id", F.lit(None)))
-    return related.select(F.col("artist_id").alias("src"), F.explode(others).alias("dst"))
+    """The graph's links, from ``src`` to ``dst``."""
+    return related.select(F.col("artist_id").alias("src"), F.explode(linked_ids()).alias("dst"))
 
 
 def act_artists(hits: DataFrame) -> DataFrame:
