@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.operators.grouping import latest, top_k
-from gigsheet.plans.tickets.events import read_listed_events
+from gigsheet.plans.tickets.events import event_versions, read_listed_events
 from gigsheet.sources.scratch import materialize
 from gigsheet.sources.show_csv import write_csv
 
@@ -28,8 +28,7 @@ def is_searched(start: str = SEARCH_START, end: str = SEARCH_END) -> Column:
 
 def search_events(listed: DataFrame, states: Sequence[str], start: str, end: str) -> DataFrame:
     """The events whose latest version is music in one of the states and in the period."""
-    identified = listed.where(F.isnotnull("event_id"))
-    events = latest(identified, ["event_id"], "response_id", "event_pos")
+    events = latest(event_versions(listed), ["event_id"], "response_id")
     return events.where(is_searched(start, end) & F.col("state_code").isin(list(states)))
 
 

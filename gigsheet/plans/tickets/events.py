@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gigsheet.functions.answers import member, parse_body
 from gigsheet.functions.dates import iso_date, iso_instant
 from gigsheet.functions.text import parse_number
-from gigsheet.operators.grouping import latest
 from gigsheet.sources.tables import read_captures
 
 EVENTS_PATH = "._embedded.events"
@@ -41,14 +40,20 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def flatten_events(parsed: DataFrame) -> DataFrame:
-    """One typed row per listed event, from its first classification, price range and venue."""
+    """One typed row per listed event, from its first classification, price range and venue.
+
+    ``is_version`` marks the last listing of each event id within its response.
+    """
     event = F.col("event")
     start = event["dates"]["start"]
     kind = F.get(event["classifications"], 0)
     prices = F.get(event["priceRanges"], 0)
     venue = F.get(event["_embedded"]["venues"], 0)
+    last_pos = F.size("ids_backwards") - F.array_position("ids_backwards", event["id"])
     # A plain posexplode would add a filter for empty lists that parses every body once more.
-    listed = parsed.select("*", F.posexplode_outer("events").alias("event_pos", "event"))
+    listed = parsed.withColumn("ids_backwards", F.reverse("events.id")).select(
+        "*", F.posexplode_outer("events").alias("event_pos", "event")
+    )
     return listed.where(F.isnotnull("event_pos")).select(
         "response_id",
         "event_pos",
@@ -70,12 +75,13 @@ def flatten_events(parsed: DataFrame) -> DataFrame:
         venue["address"]["line1"].alias("address"),
         parse_number(venue["location"]["latitude"]).alias("lat"),
         parse_number(venue["location"]["longitude"]).alias("lon"),
+        last_pos.eqNullSafe(F.col("event_pos")).alias("is_version"),
     )
 
 
 def event_versions(listed: DataFrame) -> DataFrame:
     """Each identified event once per response, as that response lists it last."""
-    return latest(listed.where(F.isnotnull("event_id")), ["response_id", "event_id"], "event_pos")
+    return listed.where("is_version").drop("is_version")
 
 
 def catalog_entries(versions: DataFrame) -> DataFrame:
@@ -104,8 +110,9 @@ def music_events(events: DataFrame) -> DataFrame:
 
 
 def read_listed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events of all responses, those of repeated responses included."""
-    return flatten_events(parse_responses(read_captures(spark, data_dir, "ticket_responses")))
+    """The events of all distinct responses. Parsing first keeps bodies out of the shuffle."""
+    parsed = parse_responses(read_captures(spark, data_dir, "ticket_responses"))
+    return flatten_events(parsed.dropDuplicates(["response_id"]))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +122,4 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_events_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per event in each distinct response; what is unreadable is null."""
-    return read_listed_events(spark, data_dir).dropDuplicates(["response_id", "event_pos"])
+    return read_listed_events(spark, data_dir).drop("is_version")
