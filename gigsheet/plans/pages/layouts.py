@@ -94,6 +94,8 @@ TIERED = Layout(
 )
 
 LAYOUTS = {"feed": FEED, "listview": LISTVIEW, "schedule": SCHEDULE, "grid": GRID, "tiered": TIERED}
+SPECS = {name: layout.spec for name, layout in LAYOUTS.items()}
+FIELD_NAMES = tuple(dict.fromkeys(name for spec in SPECS.values() for name in spec.fields))
 
 # Grid cards link to a ticket page. Links with this text lead to pages with a price at this path.
 PRICED_LINK_MARK = "dice"

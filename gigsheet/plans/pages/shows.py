@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gigsheet.functions.names import clean_headliner, clean_openers
 from gigsheet.functions.prices import split_doors_cost
 from gigsheet.operators.cards import extract_cards_by
-from gigsheet.plans.pages.layouts import LAYOUTS, Layout
+from gigsheet.plans.pages.layouts import LAYOUTS, SPECS, Layout
 from gigsheet.plans.pages.routing import route_pages
 from gigsheet.plans.pages.ticket_prices import ticket_page_prices, with_ticket_prices
 from gigsheet.sources.commits import publish_table
@@ -35,9 +35,8 @@ def _absent_fields(layout: Layout) -> Column:
 
 def parse_pages(routed: DataFrame) -> DataFrame:
     """Replace each routed page's HTML by its ``cards``; null if it lacks the listing section."""
-    specs = {name: layout.spec for name, layout in LAYOUTS.items()}
     layout = F.when(F.col("status") == "ok", F.col("layout"))
-    return routed.withColumn("cards", extract_cards_by(F.col("html"), layout, specs)).drop("html")
+    return routed.withColumn("cards", extract_cards_by(F.col("html"), layout, SPECS)).drop("html")
 
 
 def explode_cards(parsed: DataFrame) -> DataFrame:
