@@ -61,6 +61,14 @@ def with_venue(shows: DataFrame, venues: DataFrame, *columns: Column | str) -> D
     return lookup(shows, venues.select("venue_id", *columns), "venue_id")
 
 
+def catalog_of(sightings: DataFrame, venues: DataFrame) -> DataFrame:
+    """The shows as the catalog stores them, with their venue's city and state."""
+    shows = with_venue(shows_of(sightings), venues, "city", "state_code")
+    return shows.select(
+        *SHOW_KEY, *_DETAILS, "city", "state_code", "first_seen", "last_seen", "n_sightings"
+    )
+
+
 def read_sightings(spark: SparkSession, data_dir: str, layout: str | None = None) -> DataFrame:
     """The sightings at all venues, or at those of one layout."""
     scrapes = read_captures(spark, data_dir, "scraped_shows")

@@ -19,6 +19,10 @@ from gigsheet.sources.commits import publish_table
 from gigsheet.sources.scratch import output_folder
 from gigsheet.sources.tables import read_captures, read_table
 
+UNION_COLUMNS = (
+    *("page_id", "card_pos", "captured_at", "layout", "venue"),
+    *("name", "openers", "date", "doors", "cost", "location"),
+)
 _SHOW_COLUMNS = ("page_id", "card_pos", "venue", "name", "openers", "date", "doors", "cost")
 _WHOLE_PAGE = -1
 
@@ -149,6 +153,14 @@ def shows_tiered(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shows_of(spark, data_dir, "tiered").select(*columns)
 
 
+def union_venues(
+    spark: SparkSession, data_dir: str, *, layouts: Sequence[str] = tuple(LAYOUTS)
+) -> DataFrame:
+    """The shows of sites of all the given layouts in one table; what a layout lacks is null."""
+    shows = complete_shows(page_cards(read_routed_pages(spark, data_dir), layouts))
+    return with_ticket_prices(shows, ticket_page_prices(spark, data_dir)).select(*UNION_COLUMNS)
+
+
 def card_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every card that lacks a required field. Writes ``rejected_cards``."""
     rejected = rejected_cards(page_cards(read_routed_pages(spark, data_dir)))

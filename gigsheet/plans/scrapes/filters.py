@@ -73,6 +73,23 @@ def filter_cheap_or_unknown(
     )
 
 
+def filter_top_shows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_price: float = TOP_PRICE,
+    skip_weekday: str = SKIPPED_WEEKDAY,
+    genre_words: Sequence[str] = GENRE_WORDS,
+) -> DataFrame:
+    """The top shows among the scraped rows of area sites whose pages were not kept."""
+    shows = read_clean_scrapes(spark, data_dir).where(F.col("layout").isin(*AREA_LAYOUTS))
+    return (
+        with_artist(shows, read_act_artists(spark, data_dir))
+        .where(is_top_show(max_price, skip_weekday, genre_words))
+        .select(*CARD_KEY, "venue", "name", "clean_date", "weekday", "clean_cost", "genres")
+    )
+
+
 def filter_max_price(
     spark: SparkSession, data_dir: str, *, max_price: float = CHEAP_PRICE
 ) -> DataFrame:

@@ -13,11 +13,10 @@ from gigsheet.plans.artists.answers import (
 )
 from gigsheet.plans.catalog.sightings import (
     SHOW_KEY,
+    catalog_of,
     show_cards,
-    shows_of,
     sightings_of,
     unidentified_because,
-    with_venue,
 )
 from gigsheet.plans.scrapes.cleaning import CARD_KEY, clean_scrapes
 from gigsheet.plans.tickets.events import (
@@ -53,7 +52,7 @@ def show_catalog(
     judged = cards.withColumn("reason", unidentified_because())
 
     def catalog_rows(rows: DataFrame) -> DataFrame:
-        return with_venue(shows_of(sightings_of(rows)), venues, "city", "state_code")
+        return catalog_of(sightings_of(rows), venues)
 
     history = AppendTable(spark, f"{output_dir}/show_cards", cards.schema)
     quarantine = AppendTable(spark, f"{output_dir}/unidentified_cards", judged.schema)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.pages.routing import refused_pages, route_pages
 from gigsheet.plans.pages.shows import (
+    UNION_COLUMNS,
     complete_shows,
     explode_cards,
     parse_pages,
@@ -23,7 +24,6 @@ from gigsheet.sources.stored_tables import AppendTable, KeyedTable
 from gigsheet.sources.tables import read_table, stream_table
 from gigsheet.streaming.runner import catch_up, within_range_of
 
-_SHOW_COLUMNS = "page_id card_pos captured_at layout venue name openers date doors cost location"
 _HOUR_MICROS = 3_600_000_000
 
 
@@ -43,10 +43,10 @@ def stream_page_shows(
     pages = stream_table(spark, data_dir, "listing_pages", files_per_batch)
     routed = route_pages(pages, read_table(spark, data_dir, "venues"))
     parsed = parse_pages(routed).dropDuplicates(["page_id"])
-    cards, columns = explode_cards(parsed), _SHOW_COLUMNS.split()
+    cards = explode_cards(parsed)
 
     path = f"{output_dir}/page_shows"
-    shows = AppendTable(spark, path, cards.select(*columns).schema)
+    shows = AppendTable(spark, path, cards.select(*UNION_COLUMNS).schema)
     refused = AppendTable(spark, f"{path}_quarantine/refused_pages", refused_pages(routed).schema)
     rejected = AppendTable(spark, f"{path}_quarantine/rejected_cards", rejected_cards(cards).schema)
 
