@@ -1,24 +1,55 @@
 """Strict reading of the JSON bodies that the artist and ticket services answer with.
 
-``from_json`` accepts text after the closing brace and drops a whole list over one entry of the
-wrong type. A body read as a variant is parsed once, and a bad member nulls only itself.
+Spark's JSON parsers stop after the first value and ignore what follows. So each body is parsed
+inside an envelope whose end mark is only reached if the body is exactly one value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "end of body"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def parse_body(body: Column) -> Column:
-    """Parse a body for :func:`member`, with a mark behind it that exposes trailing text."""
+    """Parse a body of any shape, for :func:`member`."""
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
 
 
 def member(parsed: Column, path: str, schema: str) -> Column:
     """The value at a path such as ``.artists.items``, cast to a declared schema.
 
-    Null if the body is not exactly one JSON value, or the member is absent or of another shape.
+    Null if the body is invalid. A member that is absent or of another shape nulls only itself.
     """
     is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
     return F.try_variant_get(F.when(is_whole, parsed), f"$[0]{path}", schema)
+
+
+def read_member(body: Column, path: str, schema: str) -> Column:
+    """The same as :func:`member` of the parsed body, in half the time.
+
+    ``from_json`` is faster, but drops a whole list over one entry of the wrong type. It reads
+    the bodies that fit the schema, and leaves the few others to :func:`member`.
+    """
+    names = path.split(".")[1:]
+    nested = "".join(f"struct<`{name}`: " for name in names) + schema + ">" * len(names)
+    envelope = F.from_json(
+        F.concat(F.lit('{"values":['), body, F.lit(f'],"end":"{_END_MARK}"}}')),
+        f"values array<{nested}>, end string, misfit string",
+        _STRICT,
+    )
+
+    def unwrap(parsed: Column) -> Column:
+        value = parsed["values"][0]
+        for name in names:
+            value = value[name]
+        is_whole = (parsed["end"] == _END_MARK) & (F.size(parsed["values"]) == 1)
+        fits = is_whole & parsed["misfit"].isNull()
+        return F.when(fits, value).otherwise(member(parse_body(body), path, schema))
+
+    # Passing the envelope through a lambda parses it once, however often it is looked at.
+    return F.transform(F.array(envelope), unwrap)[0]

@@ -21,13 +21,9 @@ class _Parts(NamedTuple):
     day: Column
 
 
-def _three_pieces(text: Column, separator: str) -> list[Column]:
-    """The pieces between separators; all null unless there are exactly three."""
-    has_three = F.length(text) - F.length(remove(text, separator)) == 2
-    return [
-        F.when(has_three, F.substring_index(F.substring_index(text, separator, n), separator, -1))
-        for n in (1, 2, 3)
-    ]
+def _cut(text: Column, separator: Column, pieces: int) -> Column:
+    """The first pieces of a text, or the last ones for a negative number."""
+    return F.call_function("substring_index", text, separator, F.lit(pieces))
 
 
 def month_day_slices(text: Column) -> tuple[Column, Column]:
@@ -36,25 +32,29 @@ def month_day_slices(text: Column) -> tuple[Column, Column]:
 
 
 def _printed_parts(text: Column, layout: Column, corrected: bool) -> _Parts:
-    """Weekday, month and day as the layout prints them; null for an unknown layout."""
-    words = _three_pieces(text, " ")
-    lines = _three_pieces(text, "\n")
+    """Weekday, month and day as the layout prints them; the first two are null if it cannot."""
+    is_listview, is_tiered, is_grid = (layout == name for name in ("listview", "tiered", "grid"))
     packed = remove(text, " ")
-    packed_day = (
-        F.regexp_extract(packed, r"(?s)\A...([0-9]*)", 1)
-        if corrected
-        else F.substring(packed, 4, 2)
-    )
+    packed_day = F.substring(packed, 4, 2)
+    if corrected:
+        packed_day = F.regexp_extract(packed, r"(?s)\A...([0-9]*)", 1)
     month_slice, weekday_slice = month_day_slices(text)
-    by_layout = {
-        "feed": _Parts(*words),
-        "listview": _Parts(F.substring(packed, 1, 3), F.right(packed, F.lit(3)), packed_day),
-        "schedule": _Parts(F.substring(words[0], 1, 2), words[1], words[2]),
-        "grid": _Parts(lines[0], lines[2], lines[1]),
-        "tiered": _Parts(weekday_slice, remove(month_slice, " "), F.substring_index(text, " ", -1)),
-    }
-    applies = [layout == name for name in by_layout]
-    return _Parts(*(F.coalesce(*map(F.when, applies, part)) for part in zip(*by_layout.values())))
+
+    separator = F.when(is_grid, "\n").otherwise(" ")
+    first, last = _cut(text, separator, 1), _cut(text, separator, -1)
+    middle = _cut(_cut(text, separator, 2), separator, -1)
+    has_three_pieces = layout.isin("feed", "schedule", "grid") & (
+        F.octet_length(text) - F.octet_length(remove(text, separator)) == 2
+    )
+    return _Parts(
+        weekday=F.when(is_listview, F.substring(packed, 1, 3))
+        .when(is_tiered, weekday_slice)
+        .when(has_three_pieces, F.when(layout == "schedule", first.substr(1, 2)).otherwise(first)),
+        month=F.when(is_listview, F.substring(packed, -3, 3))
+        .when(is_tiered, remove(month_slice, " "))
+        .when(has_three_pieces, F.when(is_grid, last).otherwise(middle)),
+        day=F.when(is_listview, packed_day).when(is_grid, middle).otherwise(last),
+    )
 
 
 def date_and_weekday(
@@ -67,7 +67,7 @@ def date_and_weekday(
     """
     parts = _printed_parts(text, layout, corrected)
     month_names = F.when(layout == "schedule", _MONTHS).otherwise(_SHORT_MONTHS)
-    month = F.nullifzero(F.find_in_set(F.lower(parts.month), month_names))
+    month = F.find_in_set(F.lower(parts.month), month_names)
     day = if_matches(parts.day, "[0-9]{1,2}")
     date = F.concat(F.lit(f"{year:04d}-"), month, F.lit("-"), day).try_cast("date")
     return date, F.dayname(date) if corrected else parts.weekday

@@ -39,10 +39,10 @@ def clean_headliner(text: Column, layout: Column, venue: Column, corrected: bool
     """The headliner's name by the rule of the site's layout."""
     residency = F.concat(venue, F.lit(RESIDENCY_SUFFIX))
     feed_name = clean_name(text, residency, *HEADLINER_PHRASES, corrected=corrected)
+    title = F.when(layout == "grid", cut_at_separator(text, corrected)).otherwise(text)
     return (
         F.when(layout == "feed", feed_name)
-        .when(layout == "grid", title_case(cut_at_separator(text, corrected)))
-        .when(layout == "schedule", title_case(text))
+        .when(layout.isin("grid", "schedule"), title_case(title))
         .otherwise(text)
     )
 

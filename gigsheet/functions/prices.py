@@ -24,39 +24,41 @@ def split_doors_cost(line: Column) -> tuple[Column, Column]:
     return doors, cost
 
 
+def _leading_amount(cost: Column, corrected: bool = False) -> Column:
+    bare = remove(cost, *PRICE_MARKS)
+    return F.substring_index(strip_text(bare) if corrected else bare, " ", 1)
+
+
 def clean_cost(cost: Column, corrected: bool = False) -> Column:
     """The leading amount as a number, null if there is none.
 
     ``From $15`` leaves a leading space and so reads as null, unless ``corrected`` trims it.
     """
-    bare = remove(cost, *PRICE_MARKS)
-    return parse_number(F.substring_index(strip_text(bare) if corrected else bare, " ", 1))
+    return parse_number(_leading_amount(cost, corrected))
 
 
-def _tier_boundary(cost: Column) -> Column:
-    """Position of the slash, or failing that the comma, between two tiers; null for one tier."""
-    slash, comma = F.instr(cost, "/"), F.instr(cost, ",")
-    return F.when(slash > 1, slash).when(comma > 1, comma)
+def _advance_tier(cost: Column) -> Column:
+    """The text before the first slash, or failing that comma, unless that leads; else all."""
+    return (
+        F.when(F.instr(cost, "/") > 1, F.substring_index(cost, "/", 1))
+        .when(F.instr(cost, ",") > 1, F.substring_index(cost, ",", 1))
+        .otherwise(cost)
+    )
 
 
 def advance_cost(cost: Column) -> Column:
     """The first tier's token: ``$15`` in ``$15 adv / $18 day of``."""
-    tier = F.coalesce(F.substr(cost, F.lit(1), _tier_boundary(cost) - 1), cost)
-    return F.regexp_substr(tier, F.lit(ADVANCE_TOKEN))
+    return F.regexp_substr(_advance_tier(cost), F.lit(ADVANCE_TOKEN))
 
 
 def day_of_cost(cost: Column) -> Column:
-    """The second tier's token: ``$18`` in ``$15 adv / $18 day of``."""
-    tier = F.coalesce(F.substr(cost, _tier_boundary(cost) + 1), cost)
+    """The second tier's token: ``$18`` in ``$15 adv / $18 day of``. One tier serves as both."""
+    advance = _advance_tier(cost)
+    tier = F.when(advance == cost, cost).otherwise(F.substr(cost, F.length(advance) + 2))
     return F.regexp_substr(tier, F.lit(DAY_OF_TOKEN))
 
 
-def price_to_double(token: Column) -> Column:
-    """A tier token such as ``$15`` as a number, null if it is not one."""
-    return parse_number(remove(token, "$"))
-
-
 def show_price(cost: Column, layout: Column) -> Column:
-    """What a ticket bought early costs, whichever way the site's layout writes it."""
-    advance = price_to_double(advance_cost(cost))
-    return F.when(layout == "tiered", advance).otherwise(clean_cost(cost))
+    """What a ticket bought early costs: the advance tier at tiered sites, else the clean cost."""
+    advance = remove(F.regexp_extract(_advance_tier(cost), ADVANCE_TOKEN, 0), "$")
+    return parse_number(F.when(layout == "tiered", advance).otherwise(_leading_amount(cost)))

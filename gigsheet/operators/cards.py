@@ -5,9 +5,7 @@ page is read once, and only the wanted strings return to the JVM.
 """
 
 import sys
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -18,26 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from gigsheet.operators import markup
-from gigsheet.operators.markup import DOCUMENT, Page, read_tag
+from gigsheet.operators.markup import DOCUMENT, Page, Selector, tag_reader
 
 # This code travels with each task, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CACHED_TAGS = 4096
-
-
-class Selector(NamedTuple):
-    """Elements with one of the space-separated ``tags``, or with any tag if there is none.
-
-    One word in ``classes`` must be among the element's classes. Several must be all of them, in
-    order. The empty string asks for no class, and None for any.
-    """
-
-    tags: str = ""
-    classes: str | None = None
-    id: str | None = None
-
 
 class Field(NamedTuple):
     """The text, or an attribute, reached from a card by taking the first match of each step."""
@@ -59,27 +43,17 @@ def text_of(tags: str, classes: str | None = None) -> Field:
     return Field((Selector(tags, classes),))
 
 
-def find_all(page: Page, selector: Selector, inside: int = DOCUMENT) -> Iterator[int]:
-    """The matching descendants of an element, in document order."""
-    candidates, end = [], page.end(inside)
-    for name in selector.tags.lower().split() or list(page.by_name):
-        elements = page.by_name[name]
-        candidates += elements[bisect_right(elements, inside) : bisect_left(elements, end)]
-    wanted = None if selector.classes is None else selector.classes.split()
-    for element in sorted(candidates):
-        attributes = page.tags[element].attributes
-        if selector.id is not None and attributes.get("id") != selector.id:
-            continue
-        classes = attributes.get("class", "").split()
-        if wanted is None or wanted == classes or (len(wanted) == 1 and wanted[0] in classes):
-            yield element
+def selectors_of(*specs: CardSpec) -> set[Selector]:
+    """Every selector that the specs use."""
+    steps = {step for spec in specs for field in spec.fields.values() for step in field.path}
+    return steps | {selector for spec in specs for selector in (spec.card, spec.scope) if selector}
 
 
 def _field_value(page: Page, element: int, field: Field) -> str | None:
     for selector in field.path:
-        element = next(find_all(page, selector, element), None)
-        if element is None:
+        if not (found := page.find_all(selector, element)):
             return None
+        element = found[0]
     if field.attribute:
         return page.tags[element].attributes.get(field.attribute.lower())
     return page.text(element)
@@ -87,39 +61,53 @@ def _field_value(page: Page, element: int, field: Field) -> str | None:
 
 def read_cards(page: Page, spec: CardSpec) -> list[dict[str, str | None]] | None:
     """The fields of every card on a page; None if the page lacks the scope."""
-    scope = next(find_all(page, spec.scope), None) if spec.scope else DOCUMENT
-    if scope is None:
+    scopes = page.find_all(spec.scope) if spec.scope else [DOCUMENT]
+    if not scopes:
         return None
     return [
         {name: _field_value(page, card, field) for name, field in spec.fields.items()}
-        for card in find_all(page, spec.card, scope)
+        for card in page.find_all(spec.card, scopes[0])
     ]
 
 
+def per_row(read: Callable[..., Any], result_type: DataType, *arguments: Column) -> Column:
+    """``read(*arguments)`` for every row, with plain Python values going in and out."""
+    arrow_type = to_arrow_type(result_type)
+
+    def read_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(read, *(column.to_pylist() for column in columns))), arrow_type)
+
+    return F.arrow_udf(read_batch, result_type)(*arguments)
+
+
 def per_page(
-    read: Callable[..., Any], result_type: DataType, html: Column, *arguments: Column
+    read: Callable[..., Any],
+    selectors: Collection[Selector],
+    result_type: DataType,
+    html: Column,
+    *arguments: Column,
 ) -> Column:
     """``read(page, *arguments)`` for every row. Null HTML counts as an empty page."""
-    arrow_type = to_arrow_type(result_type)
+    read_tag = None
 
-    def read_pages(*columns: pa.Array) -> pa.Array:
-        # The pages of a site repeat the same few tags, so most are classified only once.
-        read_cached = lru_cache(_CACHED_TAGS)(read_tag)
-        rows = zip(*(column.to_pylist() for column in columns))
-        results = [read(Page(text or "", read_cached), *rest) for text, *rest in rows]
-        return pa.array(results, arrow_type)
+    def read_html(text: str | None, *values: Any) -> Any:
+        nonlocal read_tag
+        read_tag = read_tag or tag_reader(selectors)
+        return read(Page(text or "", read_tag), *values)
 
-    return F.arrow_udf(read_pages, result_type)(html, *arguments)
+    return per_row(read_html, result_type, html, *arguments)
 
 
-def cards_type(field_names: Sequence[str]) -> ArrayType:
+def cards_type(field_names: Iterable[str]) -> ArrayType:
     """The type of a list of cards with these text fields."""
     return ArrayType(StructType([StructField(name, StringType()) for name in field_names]))
 
 
 def extract_cards(html: Column, spec: CardSpec) -> Column:
     """The page's cards as an array of structs; null if the page lacks the scope."""
-    return per_page(lambda page: read_cards(page, spec), cards_type(list(spec.fields)), html)
+    return per_page(
+        lambda page: read_cards(page, spec), selectors_of(spec), cards_type(spec.fields), html
+    )
 
 
 def extract_cards_by(html: Column, kind: Column, specs: Mapping[str, CardSpec]) -> Column:
@@ -132,22 +120,20 @@ def extract_cards_by(html: Column, kind: Column, specs: Mapping[str, CardSpec])
         return read_cards(page, specs[name]) if name in specs else []
 
     names = dict.fromkeys(name for spec in specs.values() for name in spec.fields)
-    return per_page(read, cards_type(list(names)), html, kind)
+    return per_page(read, selectors_of(*specs.values()), cards_type(names), html, kind)
 
 
 def text_at_path(html: Column, path: str) -> Column:
     """The text of the first element at a path of direct children, like ``/html/body/div[2]``."""
-    steps = [step.rstrip("]").partition("[") for step in path.lower().strip("/").split("/")]
+    steps = []
+    for step in path.lower().strip("/").split("/"):
+        tag, _, nth = step.rstrip("]").partition("[")
+        steps.append((tag, slice(int(nth) - 1, int(nth)) if nth else slice(None)))
 
     def read(page: Page) -> str | None:
         reached = [DOCUMENT]
-        for tag, _, nth in steps:
-            chosen = slice(int(nth) - 1, int(nth)) if nth else slice(None)
-            reached = [
-                element
-                for parent in reached
-                for element in [c for c in page.children(parent) if page.tags[c].name == tag][chosen]
-            ]
+        for tag, chosen in steps:
+            reached = [child for parent in reached for child in page.children(parent, tag)[chosen]]
         return page.text(reached[0]) if reached else None
 
-    return per_page(read, StringType(), html)
+    return per_page(read, (), StringType(), html)

@@ -6,8 +6,10 @@ the rest. Comments, scripts and styles hold neither elements nor text.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Sequence
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -31,71 +33,112 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/>\Z""")
+_CACHED_TAGS = 4096
 
 DOCUMENT = -1
 
 
+class Selector(NamedTuple):
+    """Elements with one of the space-separated ``tags``, or with any tag if there is none.
+
+    One word in ``classes`` must be among the element's classes. Several must be all of them, in
+    order. The empty string asks for no class, and None for any.
+    """
+
+    tags: str = ""
+    classes: str | None = None
+    id: str | None = None
+
+    def accepts(self, attributes: dict[str, str]) -> bool:
+        """Whether an element of the right tag has the right id and classes."""
+        if self.id is not None and attributes.get("id") != self.id:
+            return False
+        if self.classes is None:
+            return True
+        wanted, classes = self.classes.split(), attributes.get("class", "").split()
+        return wanted[0] in classes if len(wanted) == 1 else wanted == classes
+
+
 class Tag(NamedTuple):
     """A piece of markup. ``attributes`` is None unless it starts an element."""
 
-    name: str
-    opens: bool
-    closes: bool
-    attributes: dict[str, str] | None
+    name: str = ""
+    opens: bool = False
+    closes: bool = False
+    attributes: dict[str, str] | None = None
+    matches: Sequence[Selector] = ()
 
 
-def read_tag(markup: str) -> Tag:
-    """Classify one piece of markup."""
-    match = _TAG_NAME.match(markup)
-    name = match[2].lower() if match else ""
-    if name in ("", "script", "style") or not markup.endswith(">"):
-        return Tag("", False, False, None)
-    if match[1]:
-        return Tag(name, False, True, None)
-    rest = markup[match.end() :]
-    attributes = {key.lower(): unescape(a or b or c) for key, a, b, c in _ATTRIBUTE.findall(rest)}
-    is_empty = name in _VOID or _SELF_CLOSING.search(rest[-3:]) is not None
-    return Tag(name, not is_empty, False, attributes)
+def tag_reader(selectors: Collection[Selector]) -> Callable[[str], Tag]:
+    """Classifies markup. The pages of a site repeat the same few tags, so results are cached."""
+
+    @lru_cache(_CACHED_TAGS)
+    def selectors_for(name: str) -> set[Selector]:
+        return {s for s in selectors if not s.tags or name in s.tags.lower().split()}
+
+    @lru_cache(_CACHED_TAGS)
+    def read_tag(markup: str) -> Tag:
+        match = _TAG_NAME.match(markup)
+        name = match[2].lower() if match else ""
+        if name in ("", "script", "style") or not markup.endswith(">"):
+            return Tag()
+        if match[1]:
+            return Tag(name, closes=True)
+        rest = markup[match.end() :]
+        attributes = {k.lower(): unescape(a or b or c) for k, a, b, c in _ATTRIBUTE.findall(rest)}
+        opens = name not in _VOID and not _SELF_CLOSING.search(rest[-3:])
+        matches = [selector for selector in selectors_for(name) if selector.accepts(attributes)]
+        return Tag(name, opens, False, attributes, matches)
+
+    return read_tag
 
 
 class Page:
-    """A page as a flat list of tags. An element is the position of its start tag in that list."""
+    """A page as a flat list of tags. An element is the position of its start tag in that list.
 
-    def __init__(self, html: str, read: Callable[[str], Tag] = read_tag):
+    It can be searched with the selectors that ``read_tag`` was made for.
+    """
+
+    def __init__(self, html: str, read_tag: Callable[[str], Tag]):
         pieces = _MARKUP.split(html)
-        self.tags = tags = list(map(read, pieces[1::2]))
-        self.by_name: dict[str, list[int]] = defaultdict(list)
+        self.tags = list(map(read_tag, pieces[1::2]))
         self._text_after = pieces[2::2]
+        self._found = found = defaultdict(list)
         self._ends = ends = {}
-        unclosed: list[int] = []
-        n_open: dict[str, int] = defaultdict(int)
-        for position, (name, opens, closes, attributes) in enumerate(tags):
-            if closes:
-                remaining = n_open[name] - 1
-                while n_open[name] > remaining >= 0:
-                    element = unclosed.pop()
+        unclosed, n_open = [], defaultdict(int)
+        for position, (name, opens, closes, _, matches) in enumerate(self.tags):
+            if opens:
+                unclosed.append((position, name))
+                n_open[name] += 1
+            elif closes and n_open[name]:
+                closed = None
+                while closed != name:
+                    element, closed = unclosed.pop()
                     ends[element] = position
-                    n_open[tags[element].name] -= 1
-            elif attributes is not None:
-                self.by_name[name].append(position)
-                if opens:
-                    unclosed.append(position)
-                    n_open[name] += 1
-                else:
-                    ends[position] = position
+                    n_open[closed] -= 1
+            else:
+                ends[position] = position
+            for selector in matches:
+                found[selector].append(position)
 
     def end(self, element: int) -> int:
         """The position before which all of the element's descendants lie."""
         return self._ends.get(element, len(self.tags))
 
-    def children(self, element: int) -> Iterator[int]:
-        """The element's direct children, in document order."""
-        position, end = element + 1, self.end(element)
+    def find_all(self, selector: Selector, inside: int = DOCUMENT) -> list[int]:
+        """The matching descendants of an element, in document order."""
+        found = self._found[selector]
+        return found[bisect_right(found, inside) : bisect_left(found, self.end(inside))]
+
+    def children(self, element: int, name: str) -> list[int]:
+        """The element's direct children with the given tag, in document order."""
+        children, position, end = [], element + 1, self.end(element)
         while position < end:
-            if self.tags[position].attributes is not None:
-                yield position
-                position = self.end(position)
-            position += 1
+            tag = self.tags[position]
+            if tag.name == name and not tag.closes:
+                children.append(position)
+            position = (self.end(position) if tag.opens else position) + 1
+        return children
 
     def text(self, element: int) -> str:
         """All text inside the element, trimmed. Indentation between tags counts as one blank."""

@@ -87,19 +87,6 @@ def _cut_points(positions: DataFrame) -> list[dict]:
     return [point for before, point in pairwise(points) if before["_hash"] == point["_hash"]]
 
 
-def _count_up_to(cuts: Column, n_cuts: int, position: Column) -> Column:
-    """How many of the sorted cuts are at most ``position``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(n_cuts.bit_length()))])
-
-    def search(target: Column) -> Column:
-        def advance(n: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, n + step - 1) <= target, n + step).otherwise(n)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    return F.transform(F.array(position), search)[0]
-
-
 class OrderedGroups:
     """How to walk through the groups of a table in order.
 
@@ -109,54 +96,65 @@ class OrderedGroups:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        group_hash = F.xxhash64(F.lit(0), *keys)
-        position = F.struct(group_hash.alias("_hash"), *order)
-        positions = rows.select(position.alias("position"))
-        points = _cut_points(positions)
-        self._slice: Column | None = None
-        if points:
-            cuts = F.from_json(F.lit(json.dumps(points)), ArrayType(positions.schema[0].dataType))
-            is_cut = group_hash.isin({point["_hash"] for point in points})
-            self._slice = F.when(is_cut, _count_up_to(F.sort_array(cuts), len(points), position))
+        self._hash = F.xxhash64(F.lit(0), *keys)
+        self._position = F.struct(self._hash.alias("_hash"), *order)
+        self._cuts = _cut_points(rows.select(self._position.alias("position")))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to the table's rows, or to rows derived from them.
 
         A ``_slice`` column may be left behind, so that a further scan needs no new shuffle.
         """
-        if self._slice is None:
-            return rows.withColumns(
-                {name: s.over(s.value, self._keys, self._order) for name, s in scans.items()}
-            )
+
+        def folds(groups: Sequence[str]) -> dict[str, Column]:
+            return {name: s.over(s.value, groups, self._order) for name, s in scans.items()}
+
+        if not self._cuts:
+            return rows.withColumns(folds(self._keys))
         if "_slice" not in rows.columns:
-            rows = rows.withColumn("_slice", self._slice)
+            rows = self._with_slice(rows)
         # Unlike bare columns, a struct joins on null keys too.
-        rows = rows.withColumn("_group", F.struct(F.lit(0), *self._keys))
-        slices = [*self._keys, "_slice"]
-        in_slice = rows.withColumns(
-            {name: s.over(s.value, slices, self._order) for name, s in scans.items()}
-        )
-        carried = F.broadcast(self._carried(rows, scans))
+        slice_key = F.struct(*self._keys, "_slice").alias("_key")
+        carried = self._carried(rows, scans).select(slice_key, "_carried")
+        inherited = F.col("_carried")
+        combined = {name: s.combine(F.col(name), inherited[name]) for name, s in scans.items()}
         return (
-            in_slice.join(carried, ["_group", "_slice"], "left")
-            .withColumns(
-                {name: s.combine(F.col(name), F.col("_carried")[name]) for name, s in scans.items()}
-            )
-            .drop("_group", "_carried")
+            rows.withColumns(folds([*self._keys, "_slice"]))
+            .select("*", slice_key)
+            .join(F.broadcast(carried), "_key", "left")
+            .withColumns(combined)
+            .drop("_key", "_carried")
+        )
+
+    def _is_cut(self) -> Column:
+        return self._hash.isin({cut["_hash"] for cut in self._cuts})
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts up to each row, by binary search; 0 in groups that stay whole."""
+        rows = rows.withColumns(
+            {"_position": F.when(self._is_cut(), self._position), "_slice": F.lit(0)}
         )
+        cuts_type = ArrayType(rows.schema["_position"].dataType)
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), cuts_type))
+        for power in reversed(range(len(self._cuts).bit_length())):
+            further = F.col("_slice") + 2**power
+            is_passed = F.try_element_at(cuts, further) <= F.col("_position")
+            rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+        return rows.drop("_position")
 
     def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """What each slice of a cut group inherits: at most two rows per cut point."""
+        """What each slice of a cut group inherits. There are at most two rows per cut."""
         summaries = (
-            rows.where(F.col("_slice").isNotNull())
+            rows.where(self._is_cut())
             .groupBy(*self._keys, "_slice")
             .agg(
-                F.any_value("_group").alias("_group"),
+                F.max(self._hash).alias("_hash"),
                 *(scan.summary(self._order).alias(name) for name, scan in scans.items()),
             )
         )
-        folds = [s.over(F.col(n), ["_group"], ["_slice"]).alias(n) for n, s in scans.items()]
-        return summaries.select("_group", "_slice", F.struct(*folds).alias("_carried"))
+        group = ["_hash", *self._keys]
+        folds = [s.over(F.col(name), group, ["_slice"]).alias(name) for name, s in scans.items()]
+        return summaries.withColumn("_carried", F.struct(*folds))
 
 
 def with_row_index(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ one. The latest usable answer counts, so a failed retry never erases what was kn
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.functions.answers import member, parse_body
+from gigsheet.functions.answers import read_member
 from gigsheet.operators.grouping import latest
 from gigsheet.operators.joins import lookup
 from gigsheet.operators.projection import evaluate_once
@@ -20,8 +20,7 @@ RELATED_SCHEMA = "array<struct<id: string, name: string>>"
 
 
 def _with_items(answers: DataFrame, path: str, schema: str) -> DataFrame:
-    parsed = answers.withColumn("body", parse_body(F.col("body")))
-    return evaluate_once(parsed, items=member(F.col("body"), path, schema)).drop("body")
+    return evaluate_once(answers, items=read_member(F.col("body"), path, schema)).drop("body")
 
 
 def search_answers(artist_search: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gigsheet.operators.components import connected_components
 from gigsheet.operators.edit_distance import close_pairs
 from gigsheet.operators.joins import lookup
-from gigsheet.plans.catalog.sightings import SHOW_KEY, read_shows
+from gigsheet.plans.catalog.sightings import SHOW_KEY, read_sightings
 from gigsheet.sources.scratch import materialize
 
 # Characters with which a subtitle is attached to an act's name.
@@ -63,4 +63,5 @@ def identity_clusters(shows: DataFrame) -> DataFrame:
 
 def show_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each show's canonical act, shared by its typos and subtitled names on the same night."""
-    return identity_clusters(read_shows(spark, data_dir))
+    sightings = read_sightings(spark, data_dir)
+    return identity_clusters(sightings.groupBy(*SHOW_KEY).agg(F.count("*").alias("n_sightings")))

@@ -40,20 +40,20 @@ def unidentified_because() -> Column:
     )
 
 
+def _identified(cards: DataFrame) -> DataFrame:
+    return cards.where(F.isnull(unidentified_because())).drop("layout")
+
+
 def sightings_of(cards: DataFrame) -> DataFrame:
     """One row per show and capture. Repeated rows fall away in the same step."""
-    identified = cards.where(F.isnull(unidentified_because())).drop("layout")
-    return earliest(identified, ["capture_id", *SHOW_KEY], "card_pos")
+    return earliest(_identified(cards), ["capture_id", *SHOW_KEY], "card_pos")
 
 
-def shows_of(sightings: DataFrame) -> DataFrame:
-    """One row per show: the details of its last sighting, and when and how often it was seen."""
-    return sightings.groupBy(*SHOW_KEY).agg(
-        *(F.max_by(name, "capture_id").alias(name) for name in _DETAILS),
-        F.min("captured_at").alias("first_seen"),
-        F.max("captured_at").alias("last_seen"),
-        F.count("*").alias("n_sightings"),
-    )
+def shows_of(cards: DataFrame) -> DataFrame:
+    """One row per show with the details of its last sighting, in a single aggregation."""
+    recency = F.col("capture_id").cast("decimal(19,0)") * 2**32 - F.col("card_pos")
+    details = [F.max_by(name, recency).alias(name) for name in _DETAILS]
+    return _identified(cards).groupBy(*SHOW_KEY).agg(*details)
 
 
 def with_venue(shows: DataFrame, venues: DataFrame, *columns: Column | str) -> DataFrame:
@@ -62,20 +62,29 @@ def with_venue(shows: DataFrame, venues: DataFrame, *columns: Column | str) -> D
 
 
 def catalog_of(sightings: DataFrame, venues: DataFrame) -> DataFrame:
-    """The shows as the catalog stores them, with their venue's city and state."""
-    shows = with_venue(shows_of(sightings), venues, "city", "state_code")
-    return shows.select(
-        *SHOW_KEY, *_DETAILS, "city", "state_code", "first_seen", "last_seen", "n_sightings"
+    """One row per show with its last details, its place, and when and how often it was seen."""
+    shows = sightings.groupBy(*SHOW_KEY).agg(
+        F.max_by(F.struct(*_DETAILS), "capture_id").alias("last"),
+        F.min("captured_at").alias("first_seen"),
+        F.max("captured_at").alias("last_seen"),
+        F.count("*").alias("n_sightings"),
+    )
+    return with_venue(shows, venues, "city", "state_code").select(
+        *SHOW_KEY, "last.*", "city", "state_code", "first_seen", "last_seen", "n_sightings"
     )
 
 
+def _read_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    scrapes = read_captures(spark, data_dir, "scraped_shows")
+    return show_cards(clean_scrapes(scrapes, read_table(spark, data_dir, "venues")))
+
+
 def read_sightings(spark: SparkSession, data_dir: str, layout: str | None = None) -> DataFrame:
     """The sightings at all venues, or at those of one layout."""
-    scrapes = read_captures(spark, data_dir, "scraped_shows")
-    cleaned = clean_scrapes(scrapes, read_table(spark, data_dir, "venues"))
-    return sightings_of(show_cards(cleaned.where(F.col("layout") == layout) if layout else cleaned))
+    cards = _read_cards(spark, data_dir)
+    return sightings_of(cards.where(F.col("layout") == layout) if layout else cards)
 
 
 def read_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shows, computed from all scrapes at once."""
-    return shows_of(read_sightings(spark, data_dir))
+    return shows_of(_read_cards(spark, data_dir))

@@ -2,7 +2,8 @@
 
 from typing import NamedTuple
 
-from gigsheet.operators.cards import CardSpec, Field, Selector, text_of
+from gigsheet.operators.cards import CardSpec, Field, text_of
+from gigsheet.operators.markup import Selector
 
 
 class Layout(NamedTuple):

@@ -13,15 +13,15 @@ from pyspark.sql.types import DataType
 from gigsheet.operators.cards import (
     CardSpec,
     Field,
-    Selector,
     cards_type,
-    find_all,
     per_page,
+    per_row,
     read_cards,
+    selectors_of,
 )
 from gigsheet.operators.grouping import latest
 from gigsheet.operators.joins import lookup
-from gigsheet.operators.markup import Page
+from gigsheet.operators.markup import Page, Selector, tag_reader
 from gigsheet.plans.pages.layouts import FIELD_NAMES, SPECS
 from gigsheet.plans.pages.shows import (
     complete_shows,
@@ -60,9 +60,9 @@ def page_elements(pages: DataFrame) -> DataFrame:
 
     def describe(page: Page, layout: str) -> list[tuple]:
         fields = SPECS[layout].fields
-        old = {e: name for name, field in fields.items() for e in find_all(page, field.path[0])}
+        old = {e: name for name, field in fields.items() for e in page.find_all(field.path[0])}
         described, selectors, ancestors = [], {}, []
-        for element in find_all(page, Selector()):
+        for element in page.find_all(Selector()):
             tag = page.tags[element]
             ancestors = [ancestor for ancestor in ancestors if page.end(ancestor) > element]
             selectors[element] = own = (tag.name, " ".join(tag.attributes.get("class", "").split()))
@@ -72,7 +72,8 @@ def page_elements(pages: DataFrame) -> DataFrame:
             ancestors = [*ancestors, element]
         return described
 
-    elements = per_page(describe, DataType.fromDDL(_ELEMENTS), F.col("html"), F.col("layout"))
+    wanted, result_type = {Selector(), *selectors_of(*SPECS.values())}, DataType.fromDDL(_ELEMENTS)
+    elements = per_page(describe, wanted, result_type, F.col("html"), F.col("layout"))
     return pages.select("venue_id", "layout", "page_id", F.inline(elements))
 
 
@@ -151,21 +152,22 @@ def learn_selectors(pages: DataFrame, shows: DataFrame) -> DataFrame:
 def extract_again(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """The shows of the pages, read with their venue's learned selectors and the layout's rules."""
 
-    def read(page: Page, layout: str, card: dict, moved: list[dict]) -> list:
+    def read(html: str, layout: str, card: dict, moved: list[dict]) -> list:
         fields = dict(SPECS[layout].fields)
         for new in moved:
             path = tuple(Selector(**step) for step in new["path"])
             fields[new["field"]] = Field(path, new["attribute"])
-        spec = CardSpec(Selector(**card), fields)
-        in_old_scope = read_cards(page, spec._replace(scope=SPECS[layout].scope))
-        return read_cards(page, spec) if in_old_scope is None else in_old_scope
+        spec = CardSpec(Selector(**card), fields, SPECS[layout].scope)
+        page = Page(html, tag_reader(selectors_of(spec)))
+        in_scope = read_cards(page, spec)
+        return read_cards(page, spec._replace(scope=None)) if in_scope is None else in_scope
 
     arguments = map(F.col, ("html", "layout", "card", "fields"))
     parsed = lookup(pages, selectors, "venue_id", "inner").select(
         *("page_id", "venue_id", "venue", "layout"),
         F.format_string("%s[%s]", "card.tags", "card.classes").alias("card_selector"),
         F.col("fields.field").alias("relearned_fields"),
-        per_page(read, cards_type(FIELD_NAMES), *arguments).alias("cards"),
+        per_row(read, cards_type(FIELD_NAMES), *arguments).alias("cards"),
     )
     return complete_shows(split_show_text(explode_cards(parsed))).select(
         *("page_id", "card_pos", "venue_id", "layout", "card_selector", "relearned_fields"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.pages.layouts import LAYOUTS
-from gigsheet.sources.commits import publish_table
+from gigsheet.sources.commits import publish, publish_table
 from gigsheet.sources.scratch import output_folder
 from gigsheet.sources.tables import read_table
 
@@ -13,7 +13,7 @@ ROUTE_COLUMNS = ("page_id", "url", "venue_id", "venue", "layout", "status")
 
 
 def route_pages(pages: DataFrame, venues: DataFrame) -> DataFrame:
-    """Add the venue with exactly the page's url, and a ``status`` that is 'ok' if it is readable."""
+    """Add the venue with exactly the page's url, and a ``status``: 'ok' or why it is refused."""
     status = (
         F.when(F.col("venue_id").isNull(), "unknown_url")
         .when(~F.col("layout").isin(*LAYOUTS), "unsupported_layout")
@@ -36,17 +36,17 @@ def venue_route(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     what they need, and ``refused_pages``.
     """
     output_dir = output_folder(spark, output_dir)
-    routed = route_pages(
-        read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "venues")
-    )
-    # One shuffle brings copies together and gives each task few of the output's folders.
-    placement = ["layout", "capture_day", "page_id"]
+    pages = read_table(spark, data_dir, "listing_pages")
+    routed = route_pages(pages, read_table(spark, data_dir, "venues"))
+    # One shuffle brings copies together, splits a busy day and gives each task few folders.
+    folders = ["layout", "capture_day"]
+    n_tasks = max(pages.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     accepted = (
         routed.where(F.col("status") == "ok")
         .withColumn("capture_day", F.col("captured_at").cast("date"))
-        .repartitionByRange(*placement)
-        .dropDuplicates(placement)
+        .repartitionByRange(n_tasks, *folders, "page_id")
+        .dropDuplicates([*folders, "page_id"])
     )
-    accepted = publish_table(accepted, f"{output_dir}/accepted_pages", "layout", "capture_day")
-    refused = publish_table(refused_pages(routed), f"{output_dir}/refused_pages")
-    return accepted.select(*ROUTE_COLUMNS).unionByName(refused.select(*ROUTE_COLUMNS))
+    publish(spark, f"{output_dir}/accepted_pages", accepted.write.partitionBy(*folders).parquet)
+    publish_table(refused_pages(routed), f"{output_dir}/refused_pages")
+    return routed.select(*ROUTE_COLUMNS).distinct()

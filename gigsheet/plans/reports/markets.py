@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.plans.artists.answers import read_act_artists
-from gigsheet.plans.catalog.sightings import read_shows, with_venue
+from gigsheet.plans.catalog.sightings import read_shows, read_sightings, with_venue
 from gigsheet.plans.reports.venues import with_genre_sets
 from gigsheet.plans.tickets.events import music_events, read_events
 from gigsheet.sources.commits import publish_table
@@ -56,13 +56,13 @@ def market_cube(events: DataFrame) -> DataFrame:
     return cube.fillna(TOTALLED, dimensions).select("level", *cube.drop("level").columns)
 
 
-def act_sketches(shows: DataFrame) -> DataFrame:
+def act_sketches(sightings: DataFrame) -> DataFrame:
     """One mergeable sketch of the distinct acts per state and month."""
     return (
-        shows.fillna(UNKNOWN, ["state_code"])
+        sightings.fillna(UNKNOWN, ["state_code"])
         .groupBy("state_code", _month("show_date"))
         .agg(
-            F.sum("n_sightings").alias("n_sightings"),
+            F.count("*").alias("n_sightings"),
             F.hll_sketch_agg("act", SKETCH_LOG_SIZE).alias("acts"),
         )
     )
@@ -105,7 +105,7 @@ def approx_distinct_acts(
 ) -> DataFrame:
     """About how many different acts play per state and month. Writes ``act_sketches``."""
     venues = read_table(spark, data_dir, "venues")
-    sketches = act_sketches(with_venue(read_shows(spark, data_dir), venues, "state_code"))
+    sketches = act_sketches(with_venue(read_sightings(spark, data_dir), venues, "state_code"))
     return estimate_acts(publish_table(sketches, f"{output_folder(spark, output_dir)}/act_sketches"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.functions.answers import member, parse_body
+from gigsheet.functions.answers import read_member
 from gigsheet.functions.dates import iso_date, iso_instant
 from gigsheet.functions.text import parse_number
 from gigsheet.sources.tables import read_captures
@@ -34,9 +34,8 @@ _CATALOG_DETAILS = (
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by its ``events``; null if it is malformed or lists none."""
-    parsed = responses.withColumn("body", parse_body(F.col("body")))
-    events = member(F.col("body"), EVENTS_PATH, EVENTS_SCHEMA)
-    return parsed.select("response_id", "captured_at", events.alias("events"))
+    events = read_member(F.col("body"), EVENTS_PATH, EVENTS_SCHEMA)
+    return responses.select("response_id", "captured_at", events.alias("events"))
 
 
 def flatten_events(parsed: DataFrame) -> DataFrame:

@@ -42,6 +42,10 @@ class CommitLog:
             found.append(Commit(int(number), kind == "full", f"{self.path}/{name}"))
         return sorted(found)
 
+    def next_number(self) -> int:
+        """The first number after those of all commits."""
+        return max((commit.number + 1 for commit in self.commits()), default=0)
+
     def in_force(self, before: int | None = None) -> list[Commit]:
         """The commits that make up the output now, or just before the given number."""
         commits = [c for c in self.commits() if before is None or c.number < before]
@@ -62,8 +66,7 @@ class CommitLog:
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Replace an output by what ``write`` puts into the folder it is given; return that folder."""
     log = CommitLog(spark, path)
-    number = max((commit.number + 1 for commit in log.commits()), default=0)
-    return log.commit(number, True, write)
+    return log.commit(log.next_number(), True, write)
 
 
 def published_folder(spark: SparkSession, path: str) -> str:
@@ -74,11 +77,11 @@ def published_folder(spark: SparkSession, path: str) -> str:
     return commits[-1].folder
 
 
-def publish_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return what was written."""
     spark = rows.sparkSession
-    folder = publish(spark, path, rows.write.partitionBy(*partition_by).parquet)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    folder = publish(spark, path, rows.write.parquet)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -26,32 +26,41 @@ SCHEMAS = {
         skip_weekday string, liked_acts array<string>""",
 }
 
+# By default a file stream skips files whose time is a week before that of its newest file.
+_KEEP_LATE_FILES = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_captures(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to parse, in enough partitions to keep every core busy.
+def _spread_if_small(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Spread rows by their id if their table has too few file splits to keep the cores busy.
 
-    Pages and answers compress so well that much work can hide in a single file split. Such a
-    small table is spread by its id. One with enough splits is parsed where it is read.
+    Pages and answers compress so well that much parsing can hide in a single split. A table
+    with enough splits is parsed where it is read.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = table.sparkSession.sparkContext.defaultParallelism
     if 2 * table.rdd.getNumPartitions() > cores:
-        return table
-    return table.repartition(cores, table.columns[0])
+        return rows
+    return rows.repartition(cores, rows.columns[0])
+
+
+def read_captures(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose rows are about to be parsed."""
+    table = read_table(spark, data_dir, name)
+    return _spread_if_small(table, table)
 
 
-def stream_table(
+def stream_captures(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One input table as a stream of its arriving files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """An input table as a stream of its arriving files."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**_KEEP_LATE_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a pattern may also match a single file.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", data_dir)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    files = reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return _spread_if_small(files, read_table(spark, data_dir, name))

@@ -28,8 +28,8 @@ from gigsheet.plans.tickets.events import (
 )
 from gigsheet.sources.scratch import materialized, output_folder
 from gigsheet.sources.stored_tables import AppendTable, KeyedTable
-from gigsheet.sources.tables import read_table, stream_table
-from gigsheet.streaming.runner import catch_up, within_range_of
+from gigsheet.sources.tables import read_table, stream_captures
+from gigsheet.streaming.runner import catch_up, stored_first, within_range_of
 
 
 def show_catalog(
@@ -47,27 +47,23 @@ def show_catalog(
     """
     output_dir = output_folder(spark, output_dir)
     venues = read_table(spark, data_dir, "venues")
-    scrapes = stream_table(spark, data_dir, "scraped_shows", files_per_batch)
-    cards = show_cards(clean_scrapes(scrapes, venues))
-    judged = cards.withColumn("reason", unidentified_because())
-
-    def catalog_rows(rows: DataFrame) -> DataFrame:
-        return catalog_of(sightings_of(rows), venues)
-
+    scrapes = stream_captures(spark, data_dir, "scraped_shows", files_per_batch)
+    cards = show_cards(clean_scrapes(scrapes, venues)).withColumn("reason", unidentified_because())
     history = AppendTable(spark, f"{output_dir}/show_cards", cards.schema)
-    quarantine = AppendTable(spark, f"{output_dir}/unidentified_cards", judged.schema)
-    shows = KeyedTable(spark, f"{output_dir}/shows", SHOW_KEY, catalog_rows(history.read()).schema)
+    quarantine = AppendTable(spark, f"{output_dir}/unidentified_cards", cards.schema)
+    schema = catalog_of(sightings_of(history.read()), venues).schema
+    shows = KeyedTable(spark, f"{output_dir}/shows", SHOW_KEY, schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        added = history.append(batch_id, batch)
         set_aside = quarantine.read(before=batch_id)
-        unidentified = batch.where(F.isnotnull("reason")).join(set_aside, CARD_KEY, "anti")
+        unidentified = added.where(F.isnotnull("reason")).join(set_aside, CARD_KEY, "anti")
         quarantine.append(batch_id, unidentified.dropDuplicates(CARD_KEY))
-        added = history.append(batch_id, batch.where(F.isnull("reason")))
         earlier = within_range_of(history.read(before=batch_id), added, "show_date")
         touched = lookup(earlier, added.select(*SHOW_KEY).distinct(), SHOW_KEY, "semi")
-        shows.upsert(batch_id, catalog_rows(added.unionByName(touched)))
+        shows.upsert(batch_id, catalog_of(sightings_of(added.unionByName(touched)), venues))
 
-    catch_up(judged, f"{output_dir}/_progress/shows", upsert)
+    catch_up(cards, f"{output_dir}/_progress/shows", upsert)
     return shows.read()
 
 
@@ -83,11 +79,12 @@ def ticket_event_catalog(
     Maintains ``events`` and ``events_without_id``.
     """
     output_dir = output_folder(spark, output_dir)
-    responses = stream_table(spark, data_dir, "ticket_responses", files_per_batch)
+    responses = stream_captures(spark, data_dir, "ticket_responses", files_per_batch)
     listed = flatten_events(parse_responses(responses).dropDuplicates(["response_id"]))
     events = KeyedTable(spark, f"{output_dir}/events", ["event_id"], catalog_entries(listed).schema)
     quarantine = AppendTable(spark, f"{output_dir}/events_without_id", listed.schema)
 
+    @stored_first
     def upsert(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(batch_id, batch.where(F.isnull("event_id")))
         events.merge(batch_id, catalog_entries(event_versions(batch)), merge_entries)
@@ -109,13 +106,14 @@ def artist_dimension_merge(
     deleted once no name's latest usable search matches it.
     """
     output_dir = output_folder(spark, output_dir)
-    searches = first_hits(stream_table(spark, data_dir, "artist_search", files_per_batch))
-    answers = related_answers(stream_table(spark, data_dir, "artist_related", files_per_batch))
+    searches = first_hits(stream_captures(spark, data_dir, "artist_search", files_per_batch))
+    answers = related_answers(stream_captures(spark, data_dir, "artist_related", files_per_batch))
     hits = KeyedTable(spark, f"{output_dir}/top_hits", ["query_key"], latest_hits(searches).schema)
     lists = KeyedTable(spark, f"{output_dir}/related_lists", ["artist_id"], answers.schema)
     artist_schema = artist_dimension(hits.read(), lists.read()).schema
     artists = KeyedTable(spark, f"{output_dir}/artists", ["artist_id"], artist_schema)
 
+    @stored_first
     def merge(batch: DataFrame, batch_id: int) -> None:
         new_hits = batch.where(F.isnotnull("query_key"))
         hits.merge(batch_id, new_hits, latest_hits)

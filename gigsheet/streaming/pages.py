@@ -21,8 +21,8 @@ from gigsheet.plans.pages.ticket_prices import (
 )
 from gigsheet.sources.scratch import materialized, output_folder
 from gigsheet.sources.stored_tables import AppendTable, KeyedTable
-from gigsheet.sources.tables import read_table, stream_table
-from gigsheet.streaming.runner import catch_up, within_range_of
+from gigsheet.sources.tables import read_table, stream_captures
+from gigsheet.streaming.runner import catch_up, stored_first, within_range_of
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -40,7 +40,7 @@ def stream_page_shows(
     ``page_shows_quarantine``. The stream's state is one id per page.
     """
     output_dir = output_folder(spark, output_dir)
-    pages = stream_table(spark, data_dir, "listing_pages", files_per_batch)
+    pages = stream_captures(spark, data_dir, "listing_pages", files_per_batch)
     routed = route_pages(pages, read_table(spark, data_dir, "venues"))
     parsed = parse_pages(routed).dropDuplicates(["page_id"])
     cards = explode_cards(parsed)
@@ -52,6 +52,7 @@ def stream_page_shows(
 
     with materialized(ticket_page_prices(spark, data_dir)) as prices:
 
+        @stored_first
         def append(batch: DataFrame, batch_id: int) -> None:
             new_cards = explode_cards(batch)
             new_shows = complete_shows(split_show_text(new_cards))
@@ -124,10 +125,10 @@ def stream_ticket_price_join(
     the table ``link_timeline`` and not in the state of a stream-stream join.
     """
     output_dir = output_folder(spark, output_dir)
-    listing_pages = stream_table(spark, data_dir, "listing_pages", files_per_batch)
+    listing_pages = stream_captures(spark, data_dir, "listing_pages", files_per_batch)
     routed = route_pages(listing_pages, read_table(spark, data_dir, "venues"))
     cards = complete_shows(explode_cards(parse_pages(routed.where(F.col("layout") == "grid"))))
-    arrivals = link_timeline(cards, stream_table(spark, data_dir, "ticket_pages", files_per_batch))
+    arrivals = link_timeline(cards, stream_captures(spark, data_dir, "ticket_pages", files_per_batch))
 
     timeline = AppendTable(spark, f"{output_dir}/link_timeline", arrivals.schema)
     schema = price_cards(timeline.read()).schema

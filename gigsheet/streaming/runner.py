@@ -7,27 +7,33 @@ from pyspark.sql import functions as F
 
 from gigsheet.sources.scratch import materialized
 
+BatchHandler = Callable[[DataFrame, int], None]
 
-def catch_up(
-    stream: DataFrame,
-    progress_dir: str,
-    apply_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
-    """Hand every new batch and its number to ``apply_batch``, then stop.
 
-    A batch that was cut short is handed over again under the same number. It is stored first,
-    so that ``apply_batch`` may read it often or not at all while the stream's state advances
-    exactly once.
+def stored_first(apply_batch: BatchHandler) -> BatchHandler:
+    """Hand the batch over as a stored table.
+
+    The handler may then read it several times, or on a replay not at all, while the stream's
+    state still advances exactly once.
     """
 
     def apply_stored(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as stored:
             apply_batch(stored, batch_id)
 
+    return apply_stored
+
+
+def catch_up(
+    stream: DataFrame, progress_dir: str, apply_batch: BatchHandler, output_mode: str = "append"
+) -> None:
+    """Hand every new batch and its number to ``apply_batch``, then stop.
+
+    A batch that was cut short is handed over again under the same number.
+    """
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_stored)
+        .foreachBatch(apply_batch)
         .option("checkpointLocation", progress_dir)
         .trigger(availableNow=True)
         .start()

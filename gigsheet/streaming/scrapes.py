@@ -12,15 +12,15 @@ from gigsheet.plans.scrapes.enrichment import with_artist
 from gigsheet.plans.scrapes.filters import AREA_LAYOUTS, is_top_show
 from gigsheet.sources.scratch import materialized, output_folder
 from gigsheet.sources.stored_tables import AppendTable, KeyedTable
-from gigsheet.sources.tables import read_table, stream_table
-from gigsheet.streaming.runner import catch_up, within_range_of
+from gigsheet.sources.tables import read_table, stream_captures
+from gigsheet.streaming.runner import catch_up, stored_first, within_range_of
 
 LATE_AFTER_HOURS = 24
 _COUNTERS = ("n_cards", "n_late", "n_unnamed", "n_undated", "n_unpriced")
 
 
 def _clean_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    scrapes = stream_table(spark, data_dir, "scraped_shows", files_per_batch)
+    scrapes = stream_captures(spark, data_dir, "scraped_shows", files_per_batch)
     return of_known_venues(clean_scrapes(scrapes, read_table(spark, data_dir, "venues")))
 
 
@@ -48,6 +48,7 @@ def stream_top_show_alerts(
         )
         alerts = AppendTable(spark, f"{output_dir}/alerts", new_alerts.schema)
 
+        @stored_first
         def append(batch: DataFrame, batch_id: int) -> None:
             alerts.append(batch_id, batch)
 
@@ -67,19 +68,23 @@ def stream_current_listings(
     A newer capture replaces all of a venue's rows, so withdrawn shows disappear.
     """
     output_dir = output_folder(spark, output_dir)
-    slot = ["venue_id", "card_pos"]
-    cards = _clean_stream(spark, data_dir, files_per_batch).select(
-        *slot, "capture_id", "captured_at", "name", "clean_date", "price"
-    )
-    listings = KeyedTable(spark, f"{output_dir}/current_listings", slot, cards.schema)
+    venues, slot = read_table(spark, data_dir, "venues"), ["venue_id", "card_pos"]
+    scrapes = stream_captures(spark, data_dir, "scraped_shows", files_per_batch)
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        columns = [*slot, "capture_id", "captured_at", "name", "clean_date", "price"]
+        return of_known_venues(clean_scrapes(rows, venues)).select(*columns)
+
+    listings = KeyedTable(spark, f"{output_dir}/current_listings", slot, cleaned(scrapes).schema)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        rows = listings.read(before=batch_id, only=batch.select("venue_id")).unionByName(batch)
-        newest = rows.groupBy("venue_id").agg(F.max("capture_id").alias("newest"))
-        slots = lookup(latest(rows, slot, "capture_id"), newest, "venue_id")
-        listings.upsert(batch_id, slots, keep=F.col("capture_id") == F.col("newest"))
+        with materialized(cleaned(latest(batch, slot, "capture_id"))) as new:
+            rows = listings.read(before=batch_id, only=new.select("venue_id")).unionByName(new)
+            newest = rows.groupBy("venue_id").agg(F.max("capture_id").alias("newest"))
+            slots = lookup(latest(rows, slot, "capture_id"), newest, "venue_id")
+            listings.upsert(batch_id, slots, keep=F.col("capture_id") == F.col("newest"))
 
-    catch_up(cards, f"{output_dir}/_progress/current_listings", replace)
+    catch_up(scrapes, f"{output_dir}/_progress/current_listings", replace)
     return listings.read()
 
 

@@ -17,12 +17,12 @@ from gigsheet.plans.jobs.ticket_events import (
 from gigsheet.plans.tickets.events import event_versions, flatten_events, parse_responses
 from gigsheet.sources.scratch import output_folder
 from gigsheet.sources.stored_tables import KeyedTable
-from gigsheet.sources.tables import stream_table
-from gigsheet.streaming.runner import catch_up
+from gigsheet.sources.tables import stream_captures
+from gigsheet.streaming.runner import catch_up, stored_first
 
 
 def _stream_versions(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    responses = stream_table(spark, data_dir, "ticket_responses", files_per_batch)
+    responses = stream_captures(spark, data_dir, "ticket_responses", files_per_batch)
     return event_versions(flatten_events(parse_responses(responses)))
 
 
@@ -56,6 +56,7 @@ def stream_earliest_events(
 
     lists = KeyedTable(spark, f"{output_dir}/earliest_events", place, current_lists().schema)
 
+    @stored_first
     def refresh(batch: DataFrame, batch_id: int) -> None:
         eligible.upsert(batch_id, batch, keep=F.col("is_eligible"))
         lists.replace(batch_id, current_lists())
@@ -88,6 +89,7 @@ def stream_price_alerts(
     )
     drops = KeyedTable(spark, f"{output_dir}/price_drops", ["event_id"], prices.schema)
 
+    @stored_first
     def update(batch: DataFrame, batch_id: int) -> None:
         drops.upsert(batch_id, batch, keep=F.col("saving") > 0)
 

@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from gigsheet.cli import commands
-from gigsheet.operators.cards import CardSpec, Field, Selector
+from gigsheet.operators.cards import CardSpec, Field
+from gigsheet.operators.markup import Selector
 from gigsheet.plans.jobs.show_exports import job_area_shows, job_area_shows_corrected, job_top_shows
 from gigsheet.plans.pages.any_site import ARTICLES_AND_MENUS, html_cards
 from gigsheet.plans.pages.routing import venue_route
