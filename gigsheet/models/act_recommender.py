@@ -99,9 +99,8 @@ def venue_act_recommender(
     The report compares how often that booking is on the list with a list of the most booked acts.
     """
     path = f"{output_folder(spark, output_dir)}/venue_act_recommender"
-    first_shows = (
-        read_shows(spark, data_dir).groupBy("venue_id", "act").agg(F.min("show_date").alias("booked_for"))
-    )
+    shows = read_shows(spark, data_dir)
+    first_shows = shows.groupBy("venue_id", "act").agg(F.min("show_date").alias("booked_for"))
     artists = read_act_artists(spark, data_dir).select("act", "artist_id")
     bookings = materialize(lookup(first_shows, artists, "act", "inner"))
     training, venues = hold_out_latest(bookings, min_bookings)
@@ -109,9 +108,9 @@ def venue_act_recommender(
     popularity = publish_table(learn_popularity(training), f"{path}/popularity")
     links = related_links(read_related(spark, data_dir))
     affinities = publish_table(learn_affinities(training, popularity, links), f"{path}/affinities")
-    candidates = materialize(score_candidates(venues, training, popularity, affinities, size))
-    picks = top_k(candidates, ["venue_id"], [F.desc("score"), "place"], size).join(venues, "venue_id")
-    baseline = top_k(candidates, ["venue_id"], ["place"], size).join(venues, "venue_id")
+    scored = materialize(score_candidates(venues, training, popularity, affinities, size))
+    picks = top_k(scored, ["venue_id"], [F.desc("score"), "place"], size).join(venues, "venue_id")
+    baseline = top_k(scored, ["venue_id"], ["place"], size).join(venues, "venue_id")
 
     hit_rate = F.try_divide(
         F.count_if(F.col("act") == F.col("held_out_act")), F.lit(venues.count())

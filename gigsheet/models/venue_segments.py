@@ -45,9 +45,8 @@ def assign_segments(profiles: DataFrame, n_segments: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(HASHED_WIDTH - 1)),
         lambda slot: F.zeroifnull(F.try_element_at("shares", slot)),
     )
-    vectors = materialize(
-        slots.groupBy("venue_id").agg(shares).select("venue_id", array_to_vector(dense).alias("features"))
-    )
+    venues = slots.groupBy("venue_id").agg(shares)
+    vectors = materialize(venues.select("venue_id", array_to_vector(dense).alias("features")))
     model = KMeans(k=n_segments, predictionCol="segment", seed=1, tol=1e-2).fit(vectors)
     return model.transform(vectors).select("venue_id", "segment")
 

@@ -76,5 +76,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = layers.pop()
     for layer in reversed(layers):
         merged = lookup(layer, components.toDF("component", "merged_into"), "component")
-        components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        final = F.coalesce("merged_into", "component")
+        components = merged.select("node", final.alias("component"))
     return components

@@ -1,6 +1,6 @@
 """Communities and node vectors, both found by letting nodes take after their neighbours."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigsheet.operators.joins import lookup
@@ -74,11 +74,12 @@ def embed_nodes(pairs: DataFrame, dimensions: int = 32, steps: int = 3) -> DataF
     axes = [f"axis_{i}" for i in range(dimensions)]
 
     def unit_vectors(rows: DataFrame) -> DataFrame:
-        length: Column = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
+        length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
         measured = rows.withColumn("length", length)
         return measured.select("node", *((F.col(a) / F.col("length")).alias(a) for a in axes))
 
-    vectors = nodes.select("node", *((F.xxhash64(F.lit(a), "node") / 2.0**63).alias(a) for a in axes))
+    noise = [(F.xxhash64(F.lit(axis), "node") / 2.0**63).alias(axis) for axis in axes]
+    vectors = nodes.select("node", *noise)
     for _ in range(steps):
         sums = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
         vectors = unit_vectors(_from_neighbours(ties, vectors).groupBy("node").agg(*sums))

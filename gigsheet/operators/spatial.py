@@ -74,7 +74,8 @@ def _narrow(
         F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("_low"),
         F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("_high"),
     )
-    gaps = [(F.col("_low")[axis] - F.col(axis), F.col(axis) - F.col("_high")[axis]) for axis in _AXES]
+    low, high = F.col("_low"), F.col("_high")
+    gaps = [(low[axis] - F.col(axis), F.col(axis) - high[axis]) for axis in _AXES]
     near = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in gaps))
     far = F.sqrt(sum(F.least(below, above) ** 2 for below, above in gaps))
     probe = Window.partitionBy(probe_key)

@@ -1,6 +1,7 @@
 -- The entries of each artist's latest usable list of related artists.
 WITH answers AS (
-    SELECT DISTINCT artist_id, response_id, json_extract(try_cast(body AS JSON), '$.artists') AS found
+    SELECT DISTINCT artist_id, response_id,
+        json_extract(try_cast(body AS JSON), '$.artists') AS found
     FROM artist_related
 ), lists AS (
     SELECT *, json_transform(found, '[{"id":"VARCHAR","name":"VARCHAR"}]') AS items

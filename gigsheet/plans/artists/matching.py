@@ -54,7 +54,10 @@ def closest_artists(shows: DataFrame, artists: DataFrame) -> DataFrame:
         close_pairs(unmatched, artists)
         .where(CHARACTERS_PER_EDIT * F.col("distance") <= F.length("probe"))
         .groupBy("probe")
-        .agg(F.min(F.struct("distance", "target")).alias("best"), F.count("*").alias("n_candidates"))
+        .agg(
+            F.min(F.struct("distance", "target")).alias("best"),
+            F.count("*").alias("n_candidates"),
+        )
         .select("probe", "best.*", "n_candidates")
     )
     return (

@@ -34,8 +34,8 @@ def _comparisons(sightings: DataFrame) -> DataFrame:
         captures, previous=last_before(F.col("capture_id")), following=first_after(this)
     )
     comparisons = F.array(
-        F.struct(F.col("capture_id").alias("older_id"), F.col("following").alias("newer")),
-        F.struct(F.col("previous").alias("older_id"), this.alias("newer")),
+        F.struct(F.col("capture_id").alias("prev_capture_id"), F.col("following").alias("newer")),
+        F.struct(F.col("previous").alias("prev_capture_id"), this.alias("newer")),
     )
     return neighbours.select("venue_id", "capture_id", comparisons.alias("comparisons"))
 
@@ -48,7 +48,7 @@ def changes_between_captures(sightings: DataFrame) -> DataFrame:
     )
     is_older, is_newer = F.col("side") == 0, F.col("side") == 1
     compared = (
-        sides.select("*", "comparison.newer.*", F.col("comparison.older_id").alias("prev_capture_id"))
+        sides.select("*", "comparison.newer.*", "comparison.prev_capture_id")
         .dropna(subset=["capture_id", "prev_capture_id"])
         .groupBy(*SHOW_KEY, "capture_id", "prev_capture_id", "day")
         .agg(
@@ -97,7 +97,8 @@ def sell_outs(sightings: DataFrame) -> DataFrame:
         sightings, was_on_sale=last_before(on_sale)
     )
     sold_out = ~F.max_by(on_sale, "capture_id")
-    last_drop = F.max_by("captured_at", F.when(F.col("was_on_sale") & ~on_sale, F.col("capture_id")))
+    goes_off_sale = F.col("was_on_sale") & ~on_sale
+    last_drop = F.max_by("captured_at", F.when(goes_off_sale, F.col("capture_id")))
     shows = steps.groupBy(*SHOW_KEY).agg(
         F.min_by(on_sale, "capture_id").alias("began_on_sale"),
         F.min_by("captured_at", "capture_id").alias("on_sale_at"),

@@ -3,7 +3,8 @@
 WITH runs AS (
     SELECT *,
         row_number() OVER (PARTITION BY venue_id, act, show_date ORDER BY capture_id)
-        - row_number() OVER (PARTITION BY venue_id, act, show_date, price ORDER BY capture_id) AS run
+        - row_number() OVER (PARTITION BY venue_id, act, show_date, price ORDER BY capture_id)
+            AS run
     FROM sightings
 ), periods AS (
     SELECT venue_id, act, show_date, price, run, min(capture_id) AS first_id,

@@ -17,7 +17,8 @@ def liked_artists(filters: DataFrame, artists: DataFrame) -> DataFrame:
     """``(filter_id, city, artist_id)``, once for each artist among a filter's liked acts."""
     typed = filters.select("filter_id", "city", F.explode("liked_acts").alias("typed"))
     matched = lookup(typed.withColumn("act", fold_name("typed")), artists, "act", "inner")
-    return matched.where(F.isnotnull("artist_id")).select("filter_id", "city", "artist_id").distinct()
+    identified = matched.where(F.isnotnull("artist_id"))
+    return identified.select("filter_id", "city", "artist_id").distinct()
 
 
 def _stay_or_move(rows: DataFrame, lists: DataFrame) -> DataFrame:
@@ -66,7 +67,8 @@ def reachable_artists(liked: DataFrame, related: DataFrame, max_hops: int) -> Da
         )
     ways = lookup(liked, reached, "via_artist_id", "inner")
     shortest = earliest(ways, ["filter_id", "artist_id"], "hops", "via_artist_id")
-    return shortest.where(F.col("hops") > 0).select("filter_id", "artist_id", "hops", "via_artist_id")
+    not_liked = shortest.where(F.col("hops") > 0)
+    return not_liked.select("filter_id", "artist_id", "hops", "via_artist_id")
 
 
 def related_act_picks(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:

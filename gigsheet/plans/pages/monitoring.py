@@ -33,7 +33,10 @@ def page_yields(routed: DataFrame) -> DataFrame:
         cards.select("page_id", "card_pos", is_complete().alias("is_show"))
         .distinct()
         .groupBy("page_id")
-        .agg(F.count_if("is_show").alias("n_shows"), F.count_if(~F.col("is_show")).alias("n_rejected"))
+        .agg(
+            F.count_if("is_show").alias("n_shows"),
+            F.count_if(~F.col("is_show")).alias("n_rejected"),
+        )
     )
     pages = supported.select("page_id", "venue_id", "layout").distinct()
     return pages.join(counts, "page_id", "left").fillna(0, ["n_shows", "n_rejected"])
@@ -73,7 +76,9 @@ def missing_lookups(
     fetched = ticket_pages.select(F.col("url").alias("lookup_key")).distinct()
     pages = needs.where(F.col("kind") == "ticket_page").join(fetched, "lookup_key", "anti")
 
-    known = materialize(hits.select(F.col("query_key").alias("lookup_key"), "artist_id", "is_match"))
+    known = materialize(
+        hits.select(F.col("query_key").alias("lookup_key"), "artist_id", "is_match")
+    )
     names = needs.where(F.col("kind") == "artist_search")
     searches = names.join(known, "lookup_key", "anti")
     requests = (

@@ -49,7 +49,8 @@ def broken_pages(routed: DataFrame, shows: DataFrame) -> DataFrame:
     last_good = shows.groupBy("venue_id").agg(F.max("page_id").alias("last_good"))
     pages = lookup(routed.where(F.col("status") == "ok"), last_good, "venue_id")
     broken = pages.where(F.isnull("last_good") | (F.col("page_id") > F.col("last_good")))
-    return broken.select("page_id", "venue_id", "venue", "layout", "html").dropDuplicates(["page_id"])
+    columns = ["page_id", "venue_id", "venue", "layout", "html"]
+    return broken.select(*columns).dropDuplicates(["page_id"])
 
 
 def page_elements(pages: DataFrame) -> DataFrame:

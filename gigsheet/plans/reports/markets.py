@@ -106,7 +106,8 @@ def approx_distinct_acts(
     """About how many different acts play per state and month. Writes ``act_sketches``."""
     venues = read_table(spark, data_dir, "venues")
     sketches = act_sketches(with_venue(read_sightings(spark, data_dir), venues, "state_code"))
-    return estimate_acts(publish_table(sketches, f"{output_folder(spark, output_dir)}/act_sketches"))
+    stored = publish_table(sketches, f"{output_folder(spark, output_dir)}/act_sketches")
+    return estimate_acts(stored)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def merge_calendars(shows: DataFrame, events: DataFrame) -> DataFrame:
     tickets = events.groupBy(*SHOW_KEY).agg(
         F.min("low_price").alias("ticket_price"), F.count("*").alias("n_events")
     )
-    source = F.when(F.isnull("n_events"), "site").when(F.col("on_site"), "both").otherwise("tickets")
+    source = (
+        F.when(F.isnull("n_events"), "site").when(F.col("on_site"), "both").otherwise("tickets")
+    )
     return site.join(tickets, SHOW_KEY, "full").select(
         *SHOW_KEY,
         source.alias("source"),

@@ -128,7 +128,8 @@ def stream_ticket_price_join(
     listing_pages = stream_captures(spark, data_dir, "listing_pages", files_per_batch)
     routed = route_pages(listing_pages, read_table(spark, data_dir, "venues"))
     cards = complete_shows(explode_cards(parse_pages(routed.where(F.col("layout") == "grid"))))
-    arrivals = link_timeline(cards, stream_captures(spark, data_dir, "ticket_pages", files_per_batch))
+    ticket_pages = stream_captures(spark, data_dir, "ticket_pages", files_per_batch)
+    arrivals = link_timeline(cards, ticket_pages)
 
     timeline = AppendTable(spark, f"{output_dir}/link_timeline", arrivals.schema)
     schema = price_cards(timeline.read()).schema

@@ -94,7 +94,8 @@ def card_bitmaps(flagged: DataFrame) -> DataFrame:
     Setting a bit twice changes nothing, so repeated rows need no memory of single cards.
     """
     bit = F.expr("shiftleft(1L, pmod(card_pos, 64))")
-    return flagged.groupBy("day", "layout", "capture_id", F.shiftright("card_pos", 6).alias("word")).agg(
+    word = F.floor(F.col("card_pos") / 64).alias("word")
+    return flagged.groupBy("day", "layout", "capture_id", word).agg(
         *(F.bit_or(F.when(F.col(name), bit).otherwise(0)).alias(name) for name in _COUNTERS)
     )
 

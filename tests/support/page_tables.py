@@ -21,13 +21,13 @@ def page_database(data_dir):
     cards = []
     for *page, html in pages.fetchall():
         for position, card, missing in html_tree.listing(html, layout=page[-1]):
-            fields = {name: card.get(name) for name in _FIELDS}
-            cards.append(dict(zip(pages.columns, page), card_pos=position, missing=missing, **fields))
+            row = dict(zip(pages.columns, page), card_pos=position, missing=missing)
+            cards.append(row | {name: card.get(name) for name in _FIELDS})
     database.from_arrow(pa.Table.from_pylist(cards)).select(
         "* REPLACE (card_pos::INTEGER AS card_pos)"
     ).create("cards")
     prices = [
-        {"page_id": page_id, "url": url, "captured_at": at, "price_text": html_tree.ticket_price(html)}
+        dict(page_id=page_id, url=url, captured_at=at, price_text=html_tree.ticket_price(html))
         for page_id, url, at, html in database.sql("SELECT DISTINCT * FROM ticket_pages").fetchall()
     ]
     database.register("fetched_prices", pa.Table.from_pylist(prices))

@@ -81,7 +81,8 @@ def write_rough_copy(data_dir, folder):
     """Copy the tables, deliberately corrupting some values and piling rows onto a few keys."""
     database = connect(data_dir)
     for name, (key, replaced) in _ROUGHENING.items():
-        rows = f"SELECT * EXCLUDE (h) REPLACE ({replaced}) FROM (SELECT *, hash({key}) AS h FROM {name})"
+        hashed = f"SELECT *, hash({key}) AS h FROM {name}"
+        rows = f"SELECT * EXCLUDE (h) REPLACE ({replaced}) FROM ({hashed})"
         if name not in _WITHOUT_COPIES:
             rows = f"{rows} UNION ALL {rows} WHERE h % 10 = 1"
         database.sql(rows).write_parquet(str(folder / f"{name}.parquet"))
@@ -89,7 +90,7 @@ def write_rough_copy(data_dir, folder):
 
 
 def deliver(folder, name, rows):
-    """Add one file to a table's folder, from an Arrow table or from dicts with the columns needed."""
+    """Add one file to a table's folder, from an Arrow table or from dicts of some columns."""
     if not isinstance(rows, pa.Table):
         columns = (column.split() for column in SCHEMAS[name].split(","))
         schema = pa.schema([(column, _TYPES[kind]) for column, kind in columns])
@@ -107,8 +108,8 @@ def write_tables(folder, **tables):
 
 
 def venue(venue_id, layout="tiered", **columns):
-    url = f"https://venue{venue_id}.example/"
-    return {"venue_id": venue_id, "venue": f"Hall {venue_id}", "url": url, "layout": layout} | columns
+    name, url = f"Hall {venue_id}", f"https://venue{venue_id}.example/"
+    return {"venue_id": venue_id, "venue": name, "url": url, "layout": layout} | columns
 
 
 def scrape(capture_id, card_pos, name, cost="$10", date="Fri, Jan 13", venue_id=1, **columns):

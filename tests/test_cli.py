@@ -9,7 +9,7 @@ from tests.support.tables import event, response, write_tables
 
 
 def test_options_follow_the_query_signature():
-    line = "job_top_shows --input in --output out --max-price 30 --genre-words folk jazz --corrected"
+    line = "job_top_shows --input a --output b --max-price 30 --genre-words folk jazz --corrected"
     options = build_parser().parse_args(line.split())
     assert (options.max_price, options.genre_words) == (30.0, ["folk", "jazz"])
     assert (options.corrected, options.year, options.skip_weekday) == (True, 2023, "Tue")

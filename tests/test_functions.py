@@ -57,7 +57,12 @@ CASES = {
     ),
     "grid name": (
         headliner("grid"),
-        {"OWLS | Tour: 2023": "Owls ", "Owls – Live": "Owls ", "owls - live": "Owls - Live", ":A": ""},
+        {
+            "OWLS | Tour: 2023": "Owls ",
+            "Owls – Live": "Owls ",
+            "owls - live": "Owls - Live",
+            ":Owls": "",
+        },
     ),
     "corrected grid name": (headliner("grid", corrected=True), {"OWLS | Tour": "Owls"}),
     "listview name": (headliner("listview"), {"OWLS: Live!": "OWLS: Live!"}),
@@ -134,7 +139,10 @@ CASES = {
         lambda value: F.struct(*dates.month_day_slices(value)),
         {"Fri, Jan 13": (" Jan", "Fri")},
     ),
-    "iso_date": (dates.iso_date, {"2023-01-13": date(2023, 1, 13), "2023": None, "2023-02-30": None}),
+    "iso_date": (
+        dates.iso_date,
+        {"2023-01-13": date(2023, 1, 13), "2023": None, "2023-02-30": None},
+    ),
     "iso_instant": (
         dates.iso_instant,
         {"2023-03-12T02:30:00Z": datetime(2023, 3, 12, 2, 30), "2023-01-13": None},

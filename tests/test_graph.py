@@ -39,7 +39,7 @@ def test_influence_matches_power_iteration(spark, rough_dir, links):
 def test_genres_spread_wave_by_wave(spark, rough_dir, rough_db, links):
     tagged = defined_rows(rough_db, "artist_dimension_merge", "artist_id, genres")
     held = {artist: set(genres) for artist, genres in tagged if genres}
-    expected = {artist: (None, None, None) for link in links for artist in link if artist not in held}
+    expected = {end: (None, None, None) for link in links for end in link if end not in held}
     for wave in count(1):
         votes = defaultdict(Counter)
         for src, dst in links:
@@ -64,7 +64,8 @@ def test_planted_communities_are_found_despite_a_hub(spark):
         spark.createDataFrame(links, "src string, dst string"),
         spark.createDataFrame(tagged, "artist_id string, genres array<string>"),
     )
-    assert rows_of(found.where("artist_id <> 'star'"), "artist_id", "community_id", "typical_genres") == [
+    planted = found.where("artist_id <> 'star'")
+    assert rows_of(planted, "artist_id", "community_id", "typical_genres") == [
         (member, members[0], [] if kind == "punk" else [kind])
         for kind, members in groups.items()
         for member in members
@@ -123,8 +124,10 @@ def test_show_identity_matches_brute_force(spark, sample_dir, sample_db):
 
 def test_show_identity_follows_chains_on_a_crowded_night(spark, monkeypatch):
     monkeypatch.setattr("gigsheet.operators.edit_distance.BLOCK_ROWS", 4)
-    acts = ["owls", "owls: live", "owls: life!", "owls\ntour", "owlsley band", "🎷é x", "🎷é x, yz", "a", "b"]
+    acts = ["owls", "owls: live", "owls: life!", "owls\ntour", "owlsley band"]
+    acts += ["🎷é x", "🎷é x, yz", "a", "b"]
     shows = [(1, act, date(2023, 1, 13), n % 3) for n, act in enumerate(acts)]
     shows.append((2, "owls", date(2023, 1, 13), 9))
-    frame = spark.createDataFrame(shows, "venue_id long, act string, show_date date, n_sightings long")
+    schema = "venue_id long, act string, show_date date, n_sightings long"
+    frame = spark.createDataFrame(shows, schema)
     assert_same_rows(identity_clusters(frame).collect(), plain_identity_clusters(shows))

@@ -13,9 +13,10 @@ from tests.support import html_tree
 FRAGMENTS = [
     *("<div>", "<div class='a'>", '<DIV CLASS="a  b">', "<div class='b a'>", "<div id=main>"),
     *("</div>", "</DIV >", "<p>", "</p>", "<span class>", "<span class=a>", "</span>", "</em>"),
-    *("<a href='/x?a=1&amp;b=2' title='a > b'>", "<a>", "</a>", "<br>", "<br/>", "<p/>", "<img src=x>"),
+    *("<a href='/x?a=1&amp;b=2' title='a > b'>", "<a>", "</a>", "<br>", "<br/>", "<p/>"),
     *("<!-- <div class=a> -->", "<script>x = '</div>' < 1</script>", "<style>a>b{}</style>"),
-    *("<!DOCTYPE html>", "text", " ", "\n  ", "&nbsp;", "&lt;p&gt;", "&#8211;", "é", ">"),
+    *("<img src=x>", "<!DOCTYPE html>"),
+    *("text", " ", "\n  ", "&nbsp;", "&lt;p&gt;", "&#8211;", "é", ">"),
 ]
 FIELDS = {
     "text": Field(),

@@ -95,7 +95,8 @@ def test_sell_out_model(run, sample_db):
 
 
 def test_sell_out_features_ignore_later_sightings(spark, tmp_path):
-    scrapes = [scrape(1, 0, "a"), scrape(1, 1, "b"), scrape(2, 0, "b", "$90"), scrape(3, 0, "b", None)]
+    scrapes = [scrape(1, 0, "a"), scrape(1, 1, "b")]
+    scrapes += [scrape(2, 0, "b", "$90"), scrape(3, 0, "b", None)]
     data_dir = write_tables(tmp_path, venues=[venue(1)], scraped_shows=scrapes)
     shows = sell_out_features(read_sightings(spark, data_dir), read_act_artists(spark, data_dir))
     seen_once, sold_out = shows.orderBy("act").collect()
@@ -109,7 +110,8 @@ def test_venue_segments(run, sample_db):
         if genres.get(act):
             tags[venue_id].append(genres[act])
     rows, written = run(venue_segments, "profiles")
-    assert_same_rows([row[:2] for row in rows], [(v, len(t)) for v, t in tags.items() if len(t) >= 5])
+    large = [(venue_id, len(shows)) for venue_id, shows in tags.items() if len(shows) >= 5]
+    assert_same_rows([row[:2] for row in rows], large)
 
     words = sorted({word for listed in genres.values() for word in listed or []})
     profiles = np.array(
@@ -126,7 +128,8 @@ def test_venue_segments(run, sample_db):
 
 def test_recommender(run, sample_db):
     matched, booked = dict(defined_rows(sample_db, "act_artists", "act, 1")), defaultdict(list)
-    for _, act, venue_id in sorted(defined_rows(sample_db, "show_catalog", "show_date, act, venue_id")):
+    shows = defined_rows(sample_db, "show_catalog", "show_date, act, venue_id")
+    for _, act, venue_id in sorted(shows):
         if act in matched and act not in booked[venue_id]:
             booked[venue_id].append(act)
     held_out = {venue_id: acts.pop() for venue_id, acts in booked.items() if len(acts) >= 5}

@@ -25,7 +25,8 @@ def rng():
 
 
 def test_latest_and_earliest_keep_null_values(spark):
-    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (1, 2, None)], "k int, at int, v string")
+    data = [(1, 1, "a"), (1, 2, None), (1, 2, None)]
+    rows = spark.createDataFrame(data, "k int, at int, v string")
     assert rows_of(latest(rows, ["k"], "at")) == [(1, 2, None)]
     assert rows_of(earliest(rows, ["k"], "at")) == [(1, 1, "a")]
 
@@ -46,7 +47,7 @@ def test_lookup_has_its_hot_key_split_even_between_aggregations(spark, settings)
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") < 100, F.col("id")).otherwise(0))
+    rows = spark.range(20_000).withColumn("key", F.expr("if(id < 100, id, 0)"))
     table = spark.range(50).groupBy(F.col("id").alias("key")).agg(F.count("*").alias("n"))
 
     def totals(joined):
@@ -178,7 +179,8 @@ def scattered(spark, rng):
 
     probes, items = points(80), points(300) + [(38.9, -77.0)] * 100
     distances = [
-        (p, metres_between(a, b), i) for (p, a), (i, b) in product(enumerate(probes), enumerate(items))
+        (p, metres_between(a, b), i)
+        for (p, a), (i, b) in product(enumerate(probes), enumerate(items))
     ]
     return frame(probes, "probe", "origin"), frame(items, "item", "place"), sorted(distances)
 

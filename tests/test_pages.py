@@ -29,7 +29,8 @@ AREA_SHOWS = """
     SELECT page_id, card_pos,
         row_number() OVER (ORDER BY list_position(['feed', 'listview', 'schedule', 'grid'], layout),
             page_id, card_pos) - 1 AS row_idx,
-        name, openers, date, doors, cost, venue, genres, rel_artists, clean_cost, clean_date, weekday,
+        name, openers, date, doors, cost, venue, genres, rel_artists,
+        clean_cost, clean_date, weekday,
         coalesce(array_to_string(genres, ' '), '') LIKE '%indie%' AS indie,
         coalesce(array_to_string(genres, ' '), '') LIKE '%alt%' AS alt,
         coalesce(array_to_string(genres, ' '), '') LIKE '%alternative%' AS alternative
@@ -51,7 +52,8 @@ EXPECTED = {
     "job_area_shows": AREA_SHOWS,
     "job_top_shows": f"""
         FROM ({AREA_SHOWS})
-        WHERE clean_cost <= 25 AND weekday IS DISTINCT FROM 'Tue' AND (indie OR alt OR alternative)""",
+        WHERE clean_cost <= 25 AND weekday IS DISTINCT FROM 'Tue'
+            AND (indie OR alt OR alternative)""",
     "job_tiered_shows": """
         SELECT page_id, card_pos, row_number() OVER (ORDER BY page_id, card_pos) - 1 AS row_idx,
             venue, name, date, cost, location, advanced_cost, dayof_cost,

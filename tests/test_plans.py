@@ -50,7 +50,8 @@ def test_costly_steps_run_once(spark, tiny_dir, at_scale, capsys, name, step, ti
 
 
 @pytest.mark.parametrize(
-    "name", ["union_venues", "enrich_as_of", "events_near_fans", "fuzzy_artist_match", "similar_venues"]
+    "name",
+    ["union_venues", "enrich_as_of", "events_near_fans", "fuzzy_artist_match", "similar_venues"],
 )
 def test_nothing_is_gathered_in_one_task_or_paired_blindly(spark, tiny_dir, at_scale, name):
     plan = final_plan(QUERIES[name](spark, tiny_dir))
@@ -68,7 +69,7 @@ def test_scans_read_only_what_is_needed(spark, tiny_dir, capsys):
     assert "openers_text" not in plan and "loaded_at" not in plan
 
 
-def test_cleaning_compiles_to_a_method_that_the_jvm_will_optimize(spark, tiny_dir, settings, capsys):
+def test_cleaning_code_is_small_enough_for_the_jit_compiler(spark, tiny_dir, settings, capsys):
     settings({"spark.sql.adaptive.enabled": "false"})
     code = explained(read_shows(spark, tiny_dir), "codegen", capsys)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

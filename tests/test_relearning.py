@@ -8,6 +8,9 @@ from tests.support import html_tree
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import venue, write_tables
 
+FIELDS = ("date", "doors", "cost", "location", "ticket_url")
+
+# A made-up feed page whose only card is marked as no longer available.
 SOLD_OUT_PAGE = """
 <article class="wfea-venue__event status-live city-washington region-dc country-us event__gone">
   <h2 class="wfea-venue__title wfea-header__title entry-title">Owls</h2>
@@ -36,14 +39,13 @@ def test_every_layout_survives_the_renaming_of_all_classes(spark, sample_db, tmp
         pages.append({"page_id": number, "url": venues[-1]["url"], "html": html})
         pages.append({"page_id": 10 + number, "url": venues[-1]["url"], "html": redesigned(html)})
         expected += [
-            (10 + number, position, *map(card.get, ("date", "doors", "cost", "location", "ticket_url")))
+            (10 + number, position, *map(card.get, FIELDS))
             for position, card, missing in html_tree.listing(html, layout)
             if not missing
         ]
     data_dir = write_tables(tmp_path, venues=venues, listing_pages=pages)
     recovered = selector_relearn(spark, data_dir, data_dir)
-    columns = ["page_id", "card_pos", "date", "doors", "cost", "location", "ticket_url"]
-    assert_same_rows(rows_of(recovered, *columns), expected)
+    assert_same_rows(rows_of(recovered, "page_id", "card_pos", *FIELDS), expected)
 
     learned = read_published(spark, f"{data_dir}/learned_selectors").collect()
     assert len(learned) == 5
@@ -53,7 +55,8 @@ def test_every_layout_survives_the_renaming_of_all_classes(spark, sample_db, tmp
 
 def test_sold_out_cards_and_error_pages_are_no_redesign(spark, tmp_path):
     hall = venue(1, "feed")
-    versions = [SOLD_OUT_PAGE.replace("gone", "available"), SOLD_OUT_PAGE, "<h1>Back soon</h1>", None]
+    on_sale_page = SOLD_OUT_PAGE.replace("gone", "available")
+    versions = [on_sale_page, SOLD_OUT_PAGE, "<h1>Back soon</h1>", None]
     pages = [{"page_id": n, "url": hall["url"], "html": html} for n, html in enumerate(versions)]
     data_dir = write_tables(tmp_path, venues=[hall], listing_pages=pages)
     assert rows_of(selector_relearn(spark, data_dir)) == []

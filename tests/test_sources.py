@@ -19,6 +19,7 @@ from gigsheet.sources.stored_tables import AppendTable, KeyedTable
 from tests.support.compare import assert_same_rows, rows_of
 
 AWKWARD_TEXT = st.none() | st.text('a ,"\\\n\r\t#\x00é🎷\N{NO-BREAK SPACE}', max_size=6)
+AWKWARD_LIST = st.none() | st.lists(AWKWARD_TEXT, max_size=2)
 
 
 def pairs(spark, *rows):
@@ -52,8 +53,9 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     table.upsert(1, pairs(spark, ("a", 5), ("b", None)), keep=F.col("value") > 0)
     assert rows_of(table.read()) == [("a", 5), ("c", 1)]
 
+    batch = pairs(spark, ("a", 3), ("b", 3))
     for _ in range(2):
-        table.merge(2, pairs(spark, ("a", 3), ("b", 3)), lambda rows: latest(rows, ["key"], "value"))
+        table.merge(2, batch, lambda rows: latest(rows, ["key"], "value"))
     assert len(CommitLog(spark, str(tmp_path)).in_force()) == 1
     table.upsert(3, pairs(spark, ("c", 4)))
     assert rows_of(table.read()) == [("a", 5), ("b", 3), ("c", 4)]
@@ -61,7 +63,7 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(AWKWARD_TEXT, st.none() | st.lists(AWKWARD_TEXT, max_size=2)), min_size=60))
+@given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_LIST), min_size=60))
 def test_csv_round_trip(spark, tmp_path_factory, cells):
     cells += [('""', [""]), ('"', []), ("a\r\nb", None), ("null", [None]), ("x" * 50_000, None)]
     rows = [(n, text, items, 0.1 * n, date(2023, 1, 13)) for n, (text, items) in enumerate(cells)]
@@ -84,7 +86,8 @@ def test_saved_pages_load_unchanged_and_only_once(spark, tmp_path):
         assert rows_of(ingest_html_folder(spark, str(saved), output)) == [(1, html), (2, html)]
     (saved / "4.html").write_text("abc")
     checksums = page_checksums(ingest_html_folder(spark, str(saved), output))
-    assert rows_of(checksums, "page_id", "n_bytes", "n_chars") == [(1, 17, 13), (2, 17, 13), (4, 3, 3)]
+    sizes = rows_of(checksums, "page_id", "n_bytes", "n_chars")
+    assert sizes == [(1, 17, 13), (2, 17, 13), (4, 3, 3)]
 
 
 def test_intermediate_tables_lie_in_the_configured_folder_and_are_freed(spark):

@@ -74,9 +74,10 @@ def run_badly(spark, tiny_dir, tmp_path, monkeypatch):
                 raise RuntimeError("stopped on purpose")
             return folder
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
+        with monkeypatch.context() as patch:
             patch.setattr(CommitLog, "commit", commit_then_stop)
-            job(spark, data_dir, output_dir, files_per_batch=1)
+            with pytest.raises(StreamingQueryException, match="on purpose"):
+                job(spark, data_dir, output_dir, files_per_batch=1)
         return job(spark, data_dir, output_dir).collect()
 
     return run
@@ -116,7 +117,8 @@ def test_a_late_sighting_is_counted_but_overwrites_nothing(spark, tmp_path):
         tmp_path, venues=[venue(1)], scraped_shows=[scrape(2, 5, "OWLS", "$30"), *unusable]
     )
     show_catalog(spark, data_dir, data_dir)
-    deliver(data_dir, "scraped_shows", [scrape(1, 0, "owls"), scrape(2, 1, "Owls", None), *unusable])
+    late = [scrape(1, 0, "owls"), scrape(2, 1, "Owls", None)]
+    deliver(data_dir, "scraped_shows", late + unusable)
     catalog = show_catalog(spark, data_dir, data_dir)
     assert rows_of(catalog, "name", "price", "n_sightings") == [("Owls", None, 2)]
     reasons = stored_rows(spark, tmp_path / "unidentified_cards", "reason")
@@ -149,7 +151,8 @@ def test_a_postponed_or_disqualified_event_gives_up_its_place(spark, tmp_path):
     data_dir = write_tables(tmp_path, ticket_responses=[response(2, *events)])
 
     def earliest():
-        return rows_of(stream_earliest_events(spark, data_dir, data_dir, size=2), "row_idx", "event_id")
+        lists = stream_earliest_events(spark, data_dir, data_dir, size=2)
+        return rows_of(lists, "row_idx", "event_id")
 
     assert earliest() == [(0, "a"), (1, "b")]
     newer = response(3, event("a", "2023-06-01T20:00:00Z"), event("b", segment="Sports"))
@@ -158,8 +161,8 @@ def test_a_postponed_or_disqualified_event_gives_up_its_place(spark, tmp_path):
 
 
 def test_price_alerts_come_and_go(spark, tmp_path):
-    first = [response(2, event("a", price=30), event("b", price=10)), response(3, event("a", price=20))]
-    data_dir = write_tables(tmp_path, ticket_responses=first)
+    first = response(2, event("a", price=30), event("b", price=10))
+    data_dir = write_tables(tmp_path, ticket_responses=[first, response(3, event("a", price=20))])
 
     def savings():
         return rows_of(stream_price_alerts(spark, data_dir, data_dir), "event_id", "saving")
@@ -178,8 +181,8 @@ def test_cards_and_ticket_pages_meet_whichever_comes_first(spark, tmp_path):
         return {"page_id": page_id, "url": hall["url"], "html": GRID_PAGE, "captured_at": at}
 
     def fetch(page_id, at):
-        html = TICKET_PAGE.format(page_id)
-        return {"page_id": page_id, "url": "https://dice.example/1", "html": html, "captured_at": at}
+        url, html = "https://dice.example/1", TICKET_PAGE.format(page_id)
+        return {"page_id": page_id, "url": url, "html": html, "captured_at": at}
 
     def prices():
         return rows_of(stream_ticket_price_join(spark, data_dir, data_dir), "page_id", "price_text")
