@@ -40,8 +40,8 @@ def _listed_shows(
 ) -> DataFrame:
     """The shows on sale with their artists, numbered by layout, page and place on the page."""
     routed = read_routed_pages(spark, data_dir)
-    cards = materialize(page_cards(routed, layouts, corrected))
-    publish_table(refused_pages(routed), f"{path}_quarantine/refused_pages")
+    cards = materialize(page_cards(routed, layouts, corrected, with_refused=True))
+    publish_table(refused_pages(cards), f"{path}_quarantine/refused_pages")
     publish_table(rejected_cards(cards), f"{path}_quarantine/rejected_cards")
     shows = drop_sold_out(complete_shows(cards, corrected)).withColumn(
         "layout_rank", F.array_position(F.lit(list(layouts)), F.col("layout"))

@@ -27,19 +27,15 @@ DRIFT_SHARE = 0.5
 
 def page_yields(routed: DataFrame) -> DataFrame:
     """Each distinct page of a supported layout, with its numbers of shows and rejected cards."""
-    supported = routed.where(F.col("layout").isin(*LAYOUTS))
-    cards = explode_cards(parse_pages(supported))
-    counts = (
-        cards.select("page_id", "card_pos", is_complete().alias("is_show"))
-        .distinct()
-        .groupBy("page_id")
+    parsed = parse_pages(routed.where(F.col("layout").isin(*LAYOUTS)))
+    return (
+        explode_cards(parsed.dropDuplicates(["page_id"]))
+        .groupBy("page_id", "venue_id", "layout")
         .agg(
-            F.count_if("is_show").alias("n_shows"),
-            F.count_if(~F.col("is_show")).alias("n_rejected"),
+            F.count_if(is_complete()).alias("n_shows"),
+            F.count_if(~is_complete()).alias("n_rejected"),
         )
     )
-    pages = supported.select("page_id", "venue_id", "layout").distinct()
-    return pages.join(counts, "page_id", "left").fillna(0, ["n_shows", "n_rejected"])
 
 
 def flag_drift(yields: DataFrame) -> DataFrame:

@@ -17,11 +17,12 @@ def route_pages(pages: DataFrame, venues: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("venue_id").isNull(), "unknown_url")
         .when(~F.col("layout").isin(*LAYOUTS), "unsupported_layout")
-        .when(F.col("html") != "", "ok")
+        .when(F.col("has_html"), "ok")
         .otherwise("no_html")
     )
     registry = venues.select("url", "venue_id", "venue", "layout")
-    return lookup(pages, registry, "url").withColumn("status", status)
+    routed = lookup(pages.withColumn("has_html", F.col("html") != ""), registry, "url")
+    return routed.withColumn("status", status).drop("has_html")
 
 
 def refused_pages(routed: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Extracts shows from listing pages, all layouts in one pass.
 
-Pages are parsed where they are read; only the extracted cards are shuffled, to drop the pages
-that were delivered twice.
+Pages delivered twice are dropped after parsing, when they have shrunk to their cards.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,7 +31,7 @@ def _per_layout(value: Callable[[Layout], Column | int]) -> Column:
     return F.coalesce(*(F.when(layout == name, value(rules)) for name, rules in LAYOUTS.items()))
 
 
-def _absent_fields(layout: Layout) -> Column:
+def _absent(layout: Layout) -> Column:
     names = F.array(*(F.when(F.isnull(name), name).otherwise("") for name in layout.required))
     return F.array_remove(names, "")
 
@@ -44,9 +43,10 @@ def parse_pages(routed: DataFrame) -> DataFrame:
 
 
 def explode_cards(parsed: DataFrame) -> DataFrame:
-    """One row per card other than teasers, with the required fields that are ``missing``.
+    """One row per card, and at least one per page, with the required fields that are ``missing``.
 
-    A page without its listing section gives one row, at position -1, that misses 'scope'.
+    ``missing`` is null for teasers and for a page without cards, which are thus neither shows
+    nor rejected. A page without its listing section misses 'scope', at position -1.
     """
     page_columns = [name for name in parsed.columns if name != "cards"]
     cards = parsed.select(
@@ -54,11 +54,10 @@ def explode_cards(parsed: DataFrame) -> DataFrame:
         F.isnull("cards").alias("lacks_scope"),
         F.posexplode_outer("cards").alias("card_pos", "card"),
     )
-    lacks_scope = F.col("lacks_scope")
-    missing = F.when(lacks_scope, F.lit(["scope"])).otherwise(_per_layout(_absent_fields))
+    is_card = F.col("card_pos") >= _per_layout(lambda layout: layout.teasers)
+    missing = F.when(F.col("lacks_scope"), F.lit(["scope"])).when(is_card, _per_layout(_absent))
     return (
-        cards.where(lacks_scope | (F.col("card_pos") >= _per_layout(lambda rules: rules.teasers)))
-        .select("*", "card.*")
+        cards.select("*", "card.*")
         .withColumns({"missing": missing, "card_pos": F.coalesce("card_pos", F.lit(_WHOLE_PAGE))})
         .drop("card", "lacks_scope")
     )
@@ -83,21 +82,27 @@ def split_show_text(cards: DataFrame, carry: bool = True) -> DataFrame:
 
 
 def page_cards(
-    routed: DataFrame, layouts: Sequence[str] = tuple(LAYOUTS), corrected: bool = False
+    routed: DataFrame,
+    layouts: Sequence[str] = tuple(LAYOUTS),
+    corrected: bool = False,
+    with_refused: bool = False,
 ) -> DataFrame:
-    """The cards, complete or not, of the distinct pages of the given layouts."""
+    """The cards, complete or not, of the distinct pages of the given layouts.
+
+    ``with_refused`` keeps a row for every refused page too, so that one scan serves both.
+    """
     unknown = sorted(set(layouts) - set(LAYOUTS))
     if unknown:
         raise ValueError(f"unsupported layouts {unknown}; choose from {list(LAYOUTS)}")
-    parsed = parse_pages(routed.where(F.col("layout").isin(*layouts))).drop("url", "status")
-    cards = explode_cards(parsed.dropDuplicates(["page_id"]))
-    has_show_text = any("show_text" in LAYOUTS[name].spec.fields for name in layouts)
+    is_wanted = F.col("layout").isin(*layouts) | (F.lit(with_refused) & (F.col("status") != "ok"))
+    cards = explode_cards(parse_pages(routed.where(is_wanted)).dropDuplicates(["page_id"]))
+    has_show_text = any("show_text" in SPECS[name].fields for name in layouts)
     return split_show_text(cards, carry=has_show_text and not corrected)
 
 
 def is_complete() -> Column:
     """Whether a card has all the fields that its layout requires."""
-    return F.size("missing") == 0
+    return F.array_size("missing") == 0
 
 
 def complete_shows(cards: DataFrame, corrected: bool = False) -> DataFrame:

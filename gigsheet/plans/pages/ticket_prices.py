@@ -22,9 +22,8 @@ def read_prices(ticket_pages: DataFrame) -> DataFrame:
 
 
 def current_prices(ticket_pages: DataFrame) -> DataFrame:
-    """The price text of each url's latest capture. Reading first keeps HTML out of the shuffle."""
-    prices = read_prices(ticket_pages).select("url", "page_id", "price_text")
-    return latest(prices, ["url"], "page_id")
+    """The price text of each url's latest capture. Earlier captures are never parsed."""
+    return read_prices(latest(ticket_pages.select("url", "page_id", "html"), ["url"], "page_id"))
 
 
 def with_ticket_prices(shows: DataFrame, prices: DataFrame) -> DataFrame:

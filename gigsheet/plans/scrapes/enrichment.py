@@ -1,4 +1,4 @@
-"""Attaches the headliner's artist to shows. No lookup adds or drops a row.
+"""Attaches the headliner's artist to shows.
 
 Null lists mean that no artist was found; empty ones, that the artist has nothing to list.
 """
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gigsheet.functions.genres import top_related
 from gigsheet.operators.joins import lookup
 from gigsheet.operators.ordered import OrderedGroups, last_before
+from gigsheet.operators.projection import evaluate_once
 from gigsheet.plans.artists.answers import first_hits, read_artist_lookup
 from gigsheet.plans.scrapes.cleaning import CARD_KEY, read_clean_scrapes
 from gigsheet.sources.scratch import materialize
@@ -22,6 +23,13 @@ def with_artist(shows: DataFrame, artists: DataFrame) -> DataFrame:
     return lookup(keyed, by_key, "query_key").drop("query_key")
 
 
+def of_artists(shows: DataFrame, artists: DataFrame) -> DataFrame:
+    """Like :func:`with_artist`, but keeps only the shows of these artists."""
+    keyed = evaluate_once(shows, query_key=F.lower("name"))
+    by_key = artists.withColumnRenamed("act", "query_key")
+    return lookup(keyed, by_key, "query_key", "inner").drop("query_key")
+
+
 def if_exact(value: Column) -> Column:
     """An artist's value for shows that also spell the name in the artist's case, else null."""
     return F.when(F.col("artist_name") == F.col("name"), value)

@@ -1,6 +1,8 @@
 """Chooses shows by genre, price and weekday."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from gigsheet.functions.dates import month_day_slices
 from gigsheet.functions.genres import has_genre, has_genre_after_start
 from gigsheet.plans.artists.answers import read_act_artists
 from gigsheet.plans.scrapes.cleaning import CARD_KEY, read_clean_scrapes
-from gigsheet.plans.scrapes.enrichment import if_exact, with_artist
+from gigsheet.plans.scrapes.enrichment import if_exact, of_artists
 
 # The layouts of the area listing, in the order in which it shows them.
 AREA_LAYOUTS = ("feed", "listview", "schedule", "grid")
@@ -30,6 +32,11 @@ def with_genre_flags(shows: DataFrame, words: Sequence[str] = GENRE_WORDS) -> Da
     return shows.select("*", *(has_genre(F.col("genres"), word).alias(word) for word in words))
 
 
+def has_any_genre(words: Sequence[str] = GENRE_WORDS) -> Column:
+    """Whether one of the words occurs in the row's ``genres``."""
+    return reduce(or_, (has_genre(F.col("genres"), word) for word in words), F.lit(False))
+
+
 def is_top_show(
     max_price: float = TOP_PRICE,
     skip_weekday: str = SKIPPED_WEEKDAY,
@@ -39,11 +46,8 @@ def is_top_show(
 
     An unknown price fails. An unknown weekday passes, as does one that is spelt differently.
     """
-    has_word = F.lit(False)
-    for word in genre_words:
-        has_word |= has_genre(F.col("genres"), word)
     is_affordable = F.coalesce(F.col("clean_cost") <= max_price, F.lit(False))
-    return has_word & is_affordable & ~F.col("weekday").eqNullSafe(skip_weekday)
+    return has_any_genre(genre_words) & is_affordable & ~F.col("weekday").eqNullSafe(skip_weekday)
 
 
 def drop_sold_out(shows: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def filter_genre(
 ) -> DataFrame:
     """The scraped shows that have the first genre word, with a flag for each of the words."""
     artists = read_act_artists(spark, data_dir).where(has_genre(F.col("genres"), genre_words[0]))
-    shows = with_artist(read_clean_scrapes(spark, data_dir), artists).where(F.isnotnull("genres"))
+    shows = of_artists(read_clean_scrapes(spark, data_dir), artists)
     return with_genre_flags(shows.select(*CARD_KEY, "name", "genres"), genre_words)
 
 
@@ -84,7 +88,7 @@ def filter_top_shows(
     """The top shows among the scraped rows of area sites whose pages were not kept."""
     shows = read_clean_scrapes(spark, data_dir).where(F.col("layout").isin(*AREA_LAYOUTS))
     return (
-        with_artist(shows, read_act_artists(spark, data_dir))
+        of_artists(shows, read_act_artists(spark, data_dir))
         .where(is_top_show(max_price, skip_weekday, genre_words))
         .select(*CARD_KEY, "venue", "name", "clean_date", "weekday", "clean_cost", "genres")
     )
@@ -119,7 +123,7 @@ def filter_friday_indie(
     month, day = month_day_slices(F.col("date"))
     has_word = has_genre if corrected else has_genre_after_start
     return (
-        with_artist(cheap.where(day == weekday), read_act_artists(spark, data_dir))
+        of_artists(cheap.where(day == weekday), read_act_artists(spark, data_dir))
         .withColumns({"month": month, "day": day, "genres": if_exact(F.col("genres"))})
         .where(has_word(F.col("genres"), genre_word))
         .select(*CARD_KEY, "venue", "name", "month", "day", "advance_price", "genres")

@@ -36,28 +36,31 @@ def stream_page_shows(
 ) -> DataFrame:
     """The shows of all five layouts, each card appended once however often its page arrives.
 
-    Maintains ``page_shows``, and ``refused_pages`` and ``rejected_cards`` under
-    ``page_shows_quarantine``. The stream's state is one id per page.
+    Maintains ``page_shows``, the ``parsed_pages`` behind it, and ``refused_pages`` and
+    ``rejected_cards`` under ``page_shows_quarantine``.
     """
     output_dir = output_folder(spark, output_dir)
     pages = stream_captures(spark, data_dir, "listing_pages", files_per_batch)
-    routed = route_pages(pages, read_table(spark, data_dir, "venues"))
-    parsed = parse_pages(routed).dropDuplicates(["page_id"])
+    parsed = parse_pages(route_pages(pages, read_table(spark, data_dir, "venues")))
     cards = explode_cards(parsed)
 
     path = f"{output_dir}/page_shows"
+    seen = AppendTable(spark, f"{output_dir}/parsed_pages", parsed.schema)
     shows = AppendTable(spark, path, cards.select(*UNION_COLUMNS).schema)
-    refused = AppendTable(spark, f"{path}_quarantine/refused_pages", refused_pages(routed).schema)
+    refused = AppendTable(spark, f"{path}_quarantine/refused_pages", refused_pages(parsed).schema)
     rejected = AppendTable(spark, f"{path}_quarantine/rejected_cards", rejected_cards(cards).schema)
 
     with materialized(ticket_page_prices(spark, data_dir)) as prices:
 
         @stored_first
         def append(batch: DataFrame, batch_id: int) -> None:
-            new_cards = explode_cards(batch)
+            earlier = within_range_of(seen.read(before=batch_id), batch, "page_id")
+            unseen = batch.dropDuplicates(["page_id"]).join(earlier, "page_id", "anti")
+            new_pages = seen.append(batch_id, unseen)
+            new_cards = explode_cards(new_pages)
             new_shows = complete_shows(split_show_text(new_cards))
             shows.append(batch_id, with_ticket_prices(new_shows, prices))
-            refused.append(batch_id, refused_pages(batch))
+            refused.append(batch_id, refused_pages(new_pages))
             rejected.append(batch_id, rejected_cards(new_cards))
 
         catch_up(parsed, f"{output_dir}/_progress/page_shows", append)

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.operators.grouping import latest
+from gigsheet.operators.grouping import earliest, latest
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.artists.answers import read_act_artists
 from gigsheet.plans.catalog.sightings import SHOW_KEY
 from gigsheet.plans.scrapes.cleaning import clean_scrapes, of_known_venues
-from gigsheet.plans.scrapes.enrichment import with_artist
-from gigsheet.plans.scrapes.filters import AREA_LAYOUTS, is_top_show
+from gigsheet.plans.scrapes.enrichment import of_artists
+from gigsheet.plans.scrapes.filters import AREA_LAYOUTS, has_any_genre, is_top_show
 from gigsheet.sources.scratch import materialized, output_folder
 from gigsheet.sources.stored_tables import AppendTable, KeyedTable
 from gigsheet.sources.tables import read_table, stream_captures
-from gigsheet.streaming.runner import catch_up, stored_first, within_range_of
+from gigsheet.streaming.runner import catch_up, within_range_of
 
 LATE_AFTER_HOURS = 24
 _COUNTERS = ("n_cards", "n_late", "n_unnamed", "n_undated", "n_unpriced")
@@ -33,26 +33,28 @@ def stream_top_show_alerts(
 ) -> DataFrame:
     """One alert for each show, as soon as a scrape makes it a top show. Maintains ``alerts``.
 
-    The stream's state is the key of every show alerted so far.
+    The table itself tells which shows have had their alert, so the stream keeps no state.
     """
     output_dir = output_folder(spark, output_dir)
     scrapes = _clean_stream(spark, data_dir, files_per_batch)
-    with materialized(read_act_artists(spark, data_dir).select("act", "genres")) as artists:
-        new_alerts = (
-            with_artist(scrapes.where(F.col("layout").isin(*AREA_LAYOUTS)), artists)
+    wanted = read_act_artists(spark, data_dir).where(has_any_genre()).select("act", "genres")
+    with materialized(wanted) as artists:
+        area_shows = scrapes.where(F.col("layout").isin(*AREA_LAYOUTS))
+        top_cards = (
+            of_artists(area_shows, artists)
             .where(is_top_show())
             .withColumnRenamed("clean_date", "show_date")
             .select(*SHOW_KEY, "venue", "capture_id", "clean_cost")
-            .dropna(subset=SHOW_KEY)
-            .dropDuplicates(SHOW_KEY)
         )
-        alerts = AppendTable(spark, f"{output_dir}/alerts", new_alerts.schema)
+        alerts = AppendTable(spark, f"{output_dir}/alerts", top_cards.schema)
 
-        @stored_first
         def append(batch: DataFrame, batch_id: int) -> None:
-            alerts.append(batch_id, batch)
+            firsts = earliest(batch.dropna(subset=SHOW_KEY), SHOW_KEY, "capture_id", "clean_cost")
+            with materialized(firsts) as shows:
+                alerted = within_range_of(alerts.read(before=batch_id), shows, "show_date")
+                alerts.append(batch_id, shows.join(alerted, SHOW_KEY, "anti"))
 
-        catch_up(new_alerts, f"{output_dir}/_progress/alerts", append)
+        catch_up(top_cards, f"{output_dir}/_progress/alerts", append)
     return alerts.read()
 
 

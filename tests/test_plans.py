@@ -28,9 +28,9 @@ def shuffled_columns(frame, capsys):
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
-@pytest.mark.parametrize("name", ["enrich_shows", "ticket_page_prices", "job_ticket_events"])
+@pytest.mark.parametrize("name", ["enrich_shows", "html_cards", "job_ticket_events"])
 def test_raw_documents_are_parsed_before_any_shuffle(spark, tiny_dir, at_scale, capsys, name):
-    shuffled = shuffled_columns(QUERIES[name](spark, tiny_dir), capsys)
+    shuffled = shuffled_columns(QUERIES[name](spark, tiny_dir).repartition(2), capsys)
     assert shuffled and not shuffled & {"html", "body"}
 
 
@@ -58,6 +58,11 @@ def test_nothing_is_gathered_in_one_task_or_paired_blindly(spark, tiny_dir, at_s
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_only_the_latest_ticket_pages_are_parsed(spark, tiny_dir, capsys):
+    plan = explained(QUERIES["ticket_page_prices"](spark, tiny_dir), "simple", capsys)
+    assert plan.index("ArrowEvalPython") < plan.index("Aggregate")
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, tiny_dir, capsys):
     plan = explained(QUERIES["job_ticket_events"](spark, tiny_dir), "simple", capsys)
     assert re.search("WindowGroupLimit .*Partial", plan)
