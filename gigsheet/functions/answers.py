@@ -15,41 +15,29 @@ _STRICT = {
 }
 
 
-def parse_body(body: Column) -> Column:
-    """Parse a body of any shape, for :func:`member`."""
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+def _read_any_shape(body: Column, schema: str) -> Column:
+    envelope = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    is_whole = F.try_variant_get(envelope, "$[1]", "string") == _END_MARK
+    return F.when(is_whole, F.try_variant_get(envelope, "$[0]", schema))
 
 
-def member(parsed: Column, path: str, schema: str) -> Column:
-    """The value at a path such as ``.artists.items``, cast to a declared schema.
+def read_body(body: Column, schema: str) -> Column:
+    """The body as the declared struct; null unless all of it is one valid JSON object.
 
-    Null if the body is invalid. A member that is absent or of another shape nulls only itself.
+    A member that is absent or of another shape nulls only itself. ``from_json`` would drop a
+    whole list over such a member, so the few bodies that do not fit the schema are read again
+    as variants, which is slower but forgiving.
     """
-    is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-    return F.try_variant_get(F.when(is_whole, parsed), f"$[0]{path}", schema)
-
-
-def read_member(body: Column, path: str, schema: str) -> Column:
-    """The same as :func:`member` of the parsed body, in half the time.
-
-    ``from_json`` is faster, but drops a whole list over one entry of the wrong type. It reads
-    the bodies that fit the schema, and leaves the few others to :func:`member`.
-    """
-    names = path.split(".")[1:]
-    nested = "".join(f"struct<`{name}`: " for name in names) + schema + ">" * len(names)
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), body, F.lit(f'],"end":"{_END_MARK}"}}')),
-        f"values array<{nested}>, end string, misfit string",
+        f"values array<{schema}>, end string, misfit string",
         _STRICT,
     )
 
     def unwrap(parsed: Column) -> Column:
-        value = parsed["values"][0]
-        for name in names:
-            value = value[name]
         is_whole = (parsed["end"] == _END_MARK) & (F.size(parsed["values"]) == 1)
         fits = is_whole & parsed["misfit"].isNull()
-        return F.when(fits, value).otherwise(member(parse_body(body), path, schema))
+        return F.when(fits, parsed["values"][0]).otherwise(_read_any_shape(body, schema))
 
     # Passing the envelope through a lambda parses it once, however often it is looked at.
     return F.transform(F.array(envelope), unwrap)[0]

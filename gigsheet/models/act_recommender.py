@@ -2,8 +2,8 @@
 
 The model learns how often a venue that books an act also books each of its related artists.
 Limiting it to those links keeps training linear: the bookings of a venue are never paired with
-each other. An act's score for a venue is the sum of these affinities plus a little for its own
-popularity, and each list is the exact top of that score.
+each other. An act's score for a venue is the sum of these affinities plus the share of all
+venues that book it, and each list is the exact top of that score.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,6 @@ from gigsheet.sources.scratch import materialize, output_folder
 
 # Every link starts out as if one of this many venues had booked both ends.
 PRIOR_VENUES = 10
-POPULARITY_WEIGHT = 0.01
 
 
 def hold_out_latest(bookings: DataFrame, min_bookings: int) -> tuple[DataFrame, DataFrame]:
@@ -37,19 +36,20 @@ def hold_out_latest(bookings: DataFrame, min_bookings: int) -> tuple[DataFrame,
 
 
 def learn_popularity(training: DataFrame) -> DataFrame:
-    """Each act's ``n_venues``, and its ``place`` by that number from 0."""
+    """The share of venues that book each act as its ``base_rate``, and its ``place`` from 0."""
     counts = training.groupBy("act", "artist_id").agg(F.count("*").alias("n_venues"))
     ranked = with_row_index(
         materialize(counts.withColumn("rarity", -F.col("n_venues"))), ["rarity", "act"]
     )
-    return ranked.select("act", "artist_id", "n_venues", F.col("row_idx").alias("place"))
+    base_rate = F.col("n_venues") / training.select("venue_id").distinct().count()
+    return ranked.select(
+        "act", "artist_id", base_rate.alias("base_rate"), F.col("row_idx").alias("place")
+    )
 
 
 def learn_affinities(training: DataFrame, popularity: DataFrame, links: DataFrame) -> DataFrame:
     """``(booked, act, affinity)``: the smoothed share of one act's venues that book the other."""
-    sources = popularity.select(
-        F.col("artist_id").alias("src"), F.col("act").alias("booked"), "n_venues"
-    )
+    sources = popularity.select(F.col("artist_id").alias("src"), F.col("act").alias("booked"))
     targets = popularity.select(F.col("artist_id").alias("dst"), "act")
     related = lookup(lookup(links, sources, "src", "inner"), targets, "dst", "inner")
     bookings = training.select("venue_id", "act")
@@ -80,7 +80,7 @@ def score_candidates(
         .agg(F.sum(F.col("affinity").cast("decimal(8,7)")).cast("double").alias("affinity"))
         .join(booked, ["venue_id", "act"], "anti")
     )
-    score = F.col("affinity") + POPULARITY_WEIGHT * F.log1p("n_venues")
+    score = F.col("affinity") + F.col("base_rate")
     return lookup(candidates, popularity, "act").select(
         "venue_id", "act", score.alias("score"), "place"
     )

@@ -17,6 +17,9 @@ from gigsheet.sources.scratch import materialize, output_folder
 # What the ticket service writes when it does not know the genre.
 NO_GENRE = "Undefined"
 
+# Bounds the size of the model, which every task receives.
+MAX_HASHED_WIDTH = 2**18
+
 
 def genre_features(events: DataFrame, artists: DataFrame, test_from: str) -> DataFrame:
     """Each event's ``split``, its genre and the ``tokens`` that the model may know about it."""
@@ -31,11 +34,15 @@ def genre_features(events: DataFrame, artists: DataFrame, test_from: str) -> Dat
     )
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(training: DataFrame) -> Pipeline:
+    """The classifier, with tokens hashed widely enough that few of them collide."""
+    tokens = training.select(F.explode("tokens").alias("token"))
+    n_tokens = tokens.agg(F.approx_count_distinct("token")).first()[0]
+    width = min(2 ** (n_tokens.bit_length() + 4), MAX_HASHED_WIDTH)
     return Pipeline(
         stages=[
             StringIndexer(inputCol="genre", outputCol="label"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**15),
+            HashingTF(inputCol="tokens", outputCol="features", numFeatures=width),
             NaiveBayes(smoothing=0.05),
         ]
     )
@@ -65,7 +72,7 @@ def event_genre_model(
     is_training = F.col("split") == "training"
     training, others = features.where(is_training), features.where(~is_training)
 
-    if model := train(_pipeline(), training, f"{path}/model"):
+    if model := train(_pipeline(training), training, f"{path}/model"):
         scored, commonest = predict_genres(model, others), model.stages[0].labels[0]
     else:
         commonest = NO_GENRE

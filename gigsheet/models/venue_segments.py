@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.operators.joins import lookup
+from gigsheet.operators.projection import evaluate_once
 from gigsheet.plans.artists.answers import read_act_artists
 from gigsheet.plans.catalog.sightings import read_shows
 from gigsheet.plans.reports.venues import with_genre_sets
@@ -40,12 +41,12 @@ def assign_segments(profiles: DataFrame, n_segments: int) -> DataFrame:
     slots = profiles.groupBy("venue_id", F.pmod(F.hash("genre"), HASHED_WIDTH).alias("slot")).agg(
         (F.sum("n_shows") / F.max("n_tagged")).alias("share")
     )
-    shares = F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares")
+    filled = slots.groupBy("venue_id").agg(F.collect_list(F.struct("slot", "share")).alias("slots"))
+    venues = evaluate_once(filled, shares=F.map_from_entries("slots"))
     dense = F.transform(
         F.sequence(F.lit(0), F.lit(HASHED_WIDTH - 1)),
         lambda slot: F.zeroifnull(F.try_element_at("shares", slot)),
     )
-    venues = slots.groupBy("venue_id").agg(shares)
     vectors = materialize(venues.select("venue_id", array_to_vector(dense).alias("features")))
     model = KMeans(k=n_segments, predictionCol="segment", seed=1, tol=1e-2).fit(vectors)
     return model.transform(vectors).select("venue_id", "segment")

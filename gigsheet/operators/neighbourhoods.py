@@ -17,31 +17,34 @@ def neighbour_pairs(links: DataFrame) -> DataFrame:
     return pairs.groupBy("node", "neighbour").agg(F.count("*").alias("n_links"))
 
 
-def _ties(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes with ``n_neighbours``, and how much weight each gives to itself and its neighbours.
+def _nodes(pairs: DataFrame) -> DataFrame:
+    return materialize(pairs.groupBy("node").agg(F.count("*").alias("n_neighbours")))
+
+
+def _from_neighbours(ties: DataFrame, values: DataFrame) -> DataFrame:
+    return lookup(ties, values.withColumnRenamed("node", "neighbour"), "neighbour", "inner")
+
+
+def _voters(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How much ``weight`` each node gives to its own label and to its neighbours'.
 
     A neighbour counts less the more neighbours it has, or hubs would pull everything together.
     """
-    nodes = materialize(pairs.groupBy("node").agg(F.count("*").alias("n_neighbours")))
     with_self = pairs.union(nodes.select("node", "node", F.lit(1)))
-    ties = lookup(with_self, nodes.withColumnRenamed("node", "neighbour"), "neighbour", "inner")
     # Whole numbers add up to the same in any order, which keeps close votes reproducible.
-    weight = F.ceil(1e6 * F.col("n_links") / F.sqrt("n_neighbours"))
-    return nodes, materialize(ties.select("node", "neighbour", weight.alias("weight")))
-
-
-def _from_neighbours(ties: DataFrame, values: DataFrame) -> DataFrame:
-    return lookup(ties, values.withColumnRenamed("node", "neighbour"), "neighbour", "inner")
+    weight = F.ceil(1e6 * F.col("n_links") / F.sqrt("n_neighbours")).alias("weight")
+    return materialize(_from_neighbours(with_self, nodes).select("node", "neighbour", weight))
 
 
 def label_communities(pairs: DataFrame, max_steps: int = 30, settled: float = 0.995) -> DataFrame:
     """``(node, label)`` by label propagation, until the given share of nodes is content."""
-    nodes, ties = _ties(pairs)
+    nodes = _nodes(pairs)
+    voters = _voters(pairs, nodes)
     labels, state = nodes.select("node", F.col("node").alias("label")), LoopState()
     for step in range(max_steps):
         is_own = F.col("node") == F.col("neighbour")
         votes = (
-            _from_neighbours(ties, labels.select("node", "label"))
+            _from_neighbours(voters, labels.select("node", "label"))
             .groupBy("node", "label")
             .agg(F.sum("weight").alias("weight"), F.bool_or(is_own).alias("is_own"))
         )
@@ -70,7 +73,10 @@ def embed_nodes(pairs: DataFrame, dimensions: int = 32, steps: int = 3) -> DataF
     Every node starts from a pseudo-random vector and is averaged with its neighbours a few
     times, which is a random projection of where short walks from it end.
     """
-    nodes, ties = _ties(pairs)
+    nodes = _nodes(pairs)
+    # The sum of n unrelated unit vectors has length sqrt(n), which a node's own weight matches.
+    own = nodes.select("node", F.col("node").alias("neighbour"), F.sqrt("n_neighbours"))
+    ties = pairs.union(own).withColumnRenamed("n_links", "weight")
     axes = [f"axis_{i}" for i in range(dimensions)]
 
     def unit_vectors(rows: DataFrame) -> DataFrame:

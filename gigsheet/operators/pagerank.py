@@ -6,7 +6,7 @@ and no step needs a total over the graph. If a step moves no node by more than `
 is within a factor ``1 ± r`` of that solution.
 
 Steps are chained in cycles. After each cycle the iterates are blended so as to leave the least
-residual (reduced rank extrapolation), which saves about two thirds of the steps.
+residual (reduced rank extrapolation), which saves over half of the steps.
 """
 
 from itertools import combinations_with_replacement
@@ -21,23 +21,35 @@ from gigsheet.sources.scratch import LoopState, materialize, materialized
 STEPS_PER_CYCLE = 8
 
 
-def _degrees(links: DataFrame) -> DataFrame:
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each node's link counts, and a numeric ``id``, which joins much faster than text."""
     ends = links.select(F.posexplode(F.array("src", "dst")).alias("is_dst", "node"))
-    return ends.groupBy("node").agg(
+    degrees = ends.groupBy("node").agg(
         F.sum("is_dst").alias("in_links"), F.sum(1 - F.col("is_dst")).alias("out_links")
     )
+    return materialize(degrees.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _flows(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``id`` passes ``to`` another."""
+    sources = nodes.select(F.col("node").alias("src"), "id", "out_links")
+    targets = nodes.select(F.col("node").alias("dst"), F.col("id").alias("to"))
+    shares = lookup(lookup(links, sources, "src"), targets, "dst").select(
+        "id", "to", (damping / F.col("out_links")).alias("share")
+    )
+    # An empty flow to itself keeps each node, and its history, in every step.
+    return materialize(shares.union(nodes.select("id", "id", F.lit(0.0))))
 
 
 def _cycle(flows: DataFrame, start: DataFrame) -> DataFrame:
-    """Columns ``x0`` to ``x8``: the start and each step from it."""
-    iterates = start
+    """Columns ``x0``, ``x1``, ...: the start and each step. All share one shuffle of the flows."""
+    iterates, is_loop = start, F.col("id") == F.col("to")
     for step in range(STEPS_PER_CYCLE):
-        own_row = F.col("src") == F.col("dst")
-        history = [F.sum(F.when(own_row, F.col(x))).alias(x) for x in iterates.columns[1:]]
+        history = [F.sum(F.when(is_loop, F.col(x))).alias(x) for x in iterates.columns[1:]]
         inflow = F.sum(F.col("share") * F.col(f"x{step}"))
         iterates = (
-            flows.join(iterates.withColumnRenamed("node", "src").hint("merge"), "src")
-            .groupBy(F.col("dst").alias("node"))
+            flows.join(iterates.hint("shuffle_hash"), "id")
+            .groupBy(F.col("to").alias("id"))
             .agg(*history, (1 + inflow).alias(f"x{step + 1}"))
         )
     return iterates
@@ -75,23 +87,16 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance must be positive")
     with materialized(links) as stored:
-        degrees = materialize(_degrees(stored))
-        shares = lookup(stored, degrees.withColumnRenamed("node", "src"), "src", "inner").select(
-            "src", "dst", (damping / F.col("out_links")).alias("share")
-        )
-        # An empty flow to itself keeps each node, and its history, in every step.
-        loops = degrees.select("node", "node", F.lit(0.0))
-        flows = shares.union(loops).repartition("src").sortWithinPartitions("src").persist()
-        try:
-            state, residual = LoopState(), float("inf")
-            scores = degrees.select("node", F.lit(1.0).alias("x0"))
-            while residual > tolerance / (2 + tolerance):
-                iterates = state.save(_cycle(flows, scores))
-                estimate, residual = _best_estimate(iterates)
-                scores = iterates.select("node", estimate.alias("x0"))
-        finally:
-            flows.unpersist()
+        nodes = _nodes(stored)
+        flows = _flows(stored, nodes, damping)
+
+    state, residual = LoopState(), float("inf")
+    scores = nodes.select("id", F.lit(1.0).alias("x0"))
+    while residual > tolerance / (2 + tolerance):
+        iterates = state.save(_cycle(flows, scores))
+        estimate, residual = _best_estimate(iterates)
+        scores = iterates.select("id", estimate.alias("x0"))
     total = scores.agg(F.sum("x0")).first()[0]
-    return scores.join(degrees, "node").select(
+    return scores.join(nodes, "id").select(
         "node", (F.col("x0") / total).alias("score"), "in_links", "out_links"
     )

@@ -7,26 +7,25 @@ one. The latest usable answer counts, so a failed retry never erases what was kn
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.functions.answers import read_member
+from gigsheet.functions.answers import read_body
 from gigsheet.operators.grouping import latest
 from gigsheet.operators.joins import lookup
 from gigsheet.operators.projection import evaluate_once
 from gigsheet.sources.tables import read_captures
 
-HITS_PATH = ".artists.items"
-HITS_SCHEMA = "array<struct<id: string, name: string, genres: array<string>, popularity: int>>"
-RELATED_PATH = ".artists"
-RELATED_SCHEMA = "array<struct<id: string, name: string>>"
-
-
-def _with_items(answers: DataFrame, path: str, schema: str) -> DataFrame:
-    return evaluate_once(answers, items=read_member(F.col("body"), path, schema)).drop("body")
+SEARCH_BODY = """
+    struct<artists: struct<
+        items: array<struct<id: string, name: string, genres: array<string>, popularity: int>>>>
+"""
+RELATED_BODY = "struct<artists: array<struct<id: string, name: string>>>"
 
 
 def search_answers(artist_search: DataFrame) -> DataFrame:
     """Every search with its lower-cased ``query_key`` and its ``items``, null if unusable."""
-    answers = _with_items(artist_search, HITS_PATH, HITS_SCHEMA)
-    return answers.withColumn("query_key", F.lower("query_text")).drop("query_text")
+    items = read_body(F.col("body"), SEARCH_BODY)["artists"]["items"]
+    return evaluate_once(artist_search, items=items).select(
+        F.lower("query_text").alias("query_key"), "response_id", "captured_at", "items"
+    )
 
 
 def first_hits(artist_search: DataFrame) -> DataFrame:
@@ -55,7 +54,8 @@ def latest_hits(hits: DataFrame) -> DataFrame:
 
 def related_answers(artist_related: DataFrame) -> DataFrame:
     """Every usable related-artist answer, with its ``items``."""
-    answers = _with_items(artist_related, RELATED_PATH, RELATED_SCHEMA)
+    items = read_body(F.col("body"), RELATED_BODY)["artists"]
+    answers = evaluate_once(artist_related, items=items)
     return answers.where(F.isnotnull("items")).select("artist_id", "response_id", "items")
 
 

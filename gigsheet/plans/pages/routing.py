@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigsheet.operators.grouping import earliest
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.pages.layouts import LAYOUTS
 from gigsheet.sources.commits import publish, publish_table
@@ -20,7 +21,8 @@ def route_pages(pages: DataFrame, venues: DataFrame) -> DataFrame:
         .when(F.col("has_html"), "ok")
         .otherwise("no_html")
     )
-    registry = venues.select("url", "venue_id", "venue", "layout")
+    # A url registered twice must not double its pages.
+    registry = earliest(venues.select("url", "venue_id", "venue", "layout"), ["url"], "venue_id")
     routed = lookup(pages.withColumn("has_html", F.col("html") != ""), registry, "url")
     return routed.withColumn("status", status).drop("has_html")
 

@@ -5,35 +5,42 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.functions.answers import member, parse_body
-from gigsheet.plans.artists.answers import HITS_PATH, RELATED_PATH
-from gigsheet.plans.tickets.events import EVENTS_PATH
+from gigsheet.functions.answers import read_body
 from gigsheet.sources.commits import publish_table
 from gigsheet.sources.scratch import materialize, output_folder
 from gigsheet.sources.tables import read_captures
 
+# Where each source's answers keep their list.
 LIST_PATHS = {
-    "artist_search": HITS_PATH,
-    "artist_related": RELATED_PATH,
-    "ticket_responses": EVENTS_PATH,
+    "artist_search": "artists.items",
+    "artist_related": "artists",
+    "ticket_responses": "_embedded.events",
 }
 FAILURES = ("no_body", "malformed", "error")
 
 
+def _outline(list_path: str) -> str:
+    """A schema with just the error and the list, whose entries need only be counted."""
+    first, *inner = list_path.split(".")
+    nested = "array<struct<id: string>>"
+    for name in reversed(inner):
+        nested = f"struct<{name}: {nested}>"
+    return f"struct<error: string, {first}: {nested}>"
+
+
 def judge_answers(answers: DataFrame, source: str) -> DataFrame:
     """Each distinct answer with its ``outcome`` and ``n_items``. Only failures keep their body."""
-    body, parsed, outcome = F.col("body"), F.col("parsed"), F.col("outcome")
-    is_object = body.rlike(r"\A\s*\{") & member(parsed, "", "variant").isNotNull()
+    body, outcome = F.col("body"), F.col("outcome")
     verdict = (
         F.when(body.isNull(), "no_body")
-        .when(~is_object, "malformed")
-        .when(member(parsed, ".error", "string").isNotNull(), "error")
+        .when(F.isnull("parsed"), "malformed")
+        .when(F.isnotnull("parsed.error"), "error")
         .when(F.col("length") > 0, "ok")
         .otherwise("empty")
     )
     return (
-        answers.withColumn("parsed", parse_body(body))
-        .withColumn("length", F.array_size(member(parsed, LIST_PATHS[source], "array<boolean>")))
+        answers.withColumn("parsed", read_body(body, _outline(LIST_PATHS[source])))
+        .withColumn("length", F.array_size(f"parsed.{LIST_PATHS[source]}"))
         .withColumn("outcome", verdict)
         .select(
             F.lit(source).alias("source"),

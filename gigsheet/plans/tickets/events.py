@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.functions.answers import read_member
+from gigsheet.functions.answers import read_body
 from gigsheet.functions.dates import iso_date, iso_instant
 from gigsheet.functions.text import parse_number
 from gigsheet.sources.tables import read_captures
 
-EVENTS_PATH = "._embedded.events"
-EVENTS_SCHEMA = """
-    array<struct<
+RESPONSE_BODY = """
+    struct<_embedded: struct<events: array<struct<
         id: string,
         name: string,
         dates: struct<
@@ -23,7 +22,7 @@ EVENTS_SCHEMA = """
             state: struct<name: string, stateCode: string>,
             country: struct<countryCode: string>,
             address: struct<line1: string>,
-            location: struct<latitude: string, longitude: string>>>>>>
+            location: struct<latitude: string, longitude: string>>>>>>>>
 """
 
 _CATALOG_DETAILS = (
@@ -34,7 +33,7 @@ _CATALOG_DETAILS = (
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by its ``events``; null if it is malformed or lists none."""
-    events = read_member(F.col("body"), EVENTS_PATH, EVENTS_SCHEMA)
+    events = read_body(F.col("body"), RESPONSE_BODY)["_embedded"]["events"]
     return responses.select("response_id", "captured_at", events.alias("events"))
 
 

@@ -56,7 +56,7 @@ def show_catalog(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         added = history.append(batch_id, batch)
-        set_aside = quarantine.read(before=batch_id)
+        set_aside = within_range_of(quarantine.read(before=batch_id), added, "capture_id")
         unidentified = added.where(F.isnotnull("reason")).join(set_aside, CARD_KEY, "anti")
         quarantine.append(batch_id, unidentified.dropDuplicates(CARD_KEY))
         earlier = within_range_of(history.read(before=batch_id), added, "show_date")

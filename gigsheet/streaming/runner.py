@@ -49,5 +49,7 @@ def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFra
 
     Batches cover short stretches of time, so Parquet statistics skip most of a table's history.
     """
+    if not stored.inputFiles():
+        return stored
     low, high = batch.agg(F.min(column), F.max(column)).first()
     return stored.where(F.col(column).between(F.lit(low), F.lit(high)))

@@ -227,6 +227,6 @@ def test_only_wholly_valid_bodies_are_read(spark):
     }
 
     def read(body):
-        return answers.read_member(body, ".list", "array<struct<n: int>>")
+        return answers.read_body(body, "struct<list: array<struct<n: int>>>")["list"]
 
     assert dict(zip(expected, apply(spark, read, expected))) == expected

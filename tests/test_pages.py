@@ -118,7 +118,7 @@ def schedule_dir(tmp_path_factory):
     owls = {"id": "a1", "name": "the owls", "genres": ["indie rock"]}
     return write_tables(
         tmp_path_factory.mktemp("schedule"),
-        venues=[hall, unreadable],
+        venues=[hall, unreadable, venue(3, "feed", url=hall["url"])],
         listing_pages=[
             {"page_id": 1, "url": hall["url"], "html": SCHEDULE_PAGE},
             {"page_id": 1, "url": hall["url"], "html": SCHEDULE_PAGE},
