@@ -1,9 +1,14 @@
 """Clusters venues by the genres that they book.
 
 K-means runs on profiles hashed to a fixed width, so new genres never change the model's shape.
-Mean profiles and distances are then computed exactly, with one row per venue and genre.
+It looks for more clusters than wanted and merges them, because an unlucky start would otherwise
+miss a whole kind of venue. Mean profiles and distances are then computed exactly, with one row
+per venue and genre.
 """
 
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +23,7 @@ from gigsheet.sources.commits import publish_table
 from gigsheet.sources.scratch import materialize, output_folder
 
 HASHED_WIDTH = 256
+CLUSTERS_PER_SEGMENT = 3
 
 
 def genre_profiles(shows: DataFrame, artists: DataFrame, min_shows: int) -> DataFrame:
@@ -34,6 +40,22 @@ def genre_profiles(shows: DataFrame, artists: DataFrame, min_shows: int) -> Data
     return profiles.withColumn("share", F.col("n_shows") / F.col("n_tagged"))
 
 
+def _merge_clusters(centres: list[np.ndarray], sizes: list[int], n_segments: int) -> list[int]:
+    """Each cluster's segment, by repeatedly making the merger that adds the least variance."""
+    groups = {(i,): (centre, max(size, 1)) for i, (centre, size) in enumerate(zip(centres, sizes))}
+
+    def added_variance(pair: tuple) -> float:
+        (a, n_a), (b, n_b) = map(groups.get, pair)
+        return n_a * n_b / (n_a + n_b) * np.sum((a - b) ** 2)
+
+    while len(groups) > n_segments:
+        first, second = min(combinations(groups, 2), key=added_variance)
+        (a, n_a), (b, n_b) = groups.pop(first), groups.pop(second)
+        groups[first + second] = ((n_a * a + n_b * b) / (n_a + n_b), n_a + n_b)
+    segment_of = {cluster: segment for segment, group in enumerate(groups) for cluster in group}
+    return [segment_of[cluster] for cluster in range(len(centres))]
+
+
 def assign_segments(profiles: DataFrame, n_segments: int) -> DataFrame:
     """``(venue_id, segment)``."""
     if profiles.isEmpty():
@@ -48,8 +70,12 @@ def assign_segments(profiles: DataFrame, n_segments: int) -> DataFrame:
         lambda slot: F.zeroifnull(F.try_element_at("shares", slot)),
     )
     vectors = materialize(venues.select("venue_id", array_to_vector(dense).alias("features")))
-    model = KMeans(k=n_segments, predictionCol="segment", seed=1, tol=1e-2).fit(vectors)
-    return model.transform(vectors).select("venue_id", "segment")
+    # The default block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=CLUSTERS_PER_SEGMENT * n_segments, maxIter=8, seed=1, solver="row")
+    model = k_means.fit(vectors)
+    segments = _merge_clusters(model.clusterCenters(), model.summary.clusterSizes, n_segments)
+    segment = F.get(F.lit(segments), "prediction").alias("segment")
+    return model.transform(vectors).select("venue_id", segment)
 
 
 def mean_profiles(members: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from gigsheet.plans.catalog.sightings import read_sightings
 from gigsheet.plans.tickets.events import read_events
 from gigsheet.sources.commits import read_published
 from tests.support.compare import assert_same_rows, defined_rows, rows_of
-from tests.support.tables import scrape, venue, write_tables
+from tests.support.tables import event, response, scrape, search, venue, write_tables
 
 TEST_FROM = date(2023, 9, 1)
 
@@ -148,3 +148,32 @@ def test_recommender(run, sample_db):
         baseline_hits.append(act in candidates[:10])
     assert sum(hits) > sum(baseline_hits)
     assert tuple(report) == pytest.approx((np.mean(hits), np.mean(baseline_hits)))
+
+
+def test_event_models_cope_with_a_single_training_row(spark, tmp_path):
+    learned, later = event("a", price=20), event("b", "2023-10-01T20:00:00Z")
+    learned["classifications"][0]["genre"] = {"name": "Folk"}
+    del later["name"], later["_embedded"]
+    data_dir = write_tables(tmp_path, ticket_responses=[response(1, learned, later)])
+    prices = rows_of(ticket_price.ticket_price_model(spark, data_dir))
+    assert prices == [("b", "unpriced", None, pytest.approx(20))]
+    genres = rows_of(event_genre.event_genre_model(spark, data_dir))
+    assert genres == [("b", "unlabelled", None, "Folk", 1.0)]
+
+
+def test_show_models_cope_with_a_single_venue_that_never_sells_out(spark, tmp_path):
+    scrapes = [scrape(1, position, act) for position, act in enumerate("abcd")]
+    scrapes += [scrape(1, 9, "e", date="Sun, Oct 01"), scrape(2, 0, "f", venue_id=2)]
+    hits = [{"name": act, "genres": ["folk", None, "folk"]} for act in "abcdef"]
+    data_dir = write_tables(
+        tmp_path,
+        venues=[venue(1), venue(2)],
+        scraped_shows=scrapes,
+        artist_search=[search(number, hit["name"], hit) for number, hit in enumerate(hits)],
+    )
+    assert rows_of(sell_out_model(spark, data_dir), "act", "probability") == [("e", 0.0)]
+    untrained = sell_out_model(spark, data_dir, test_from="2020-01-01")
+    assert set(rows_of(untrained, "probability")) == {(0.5,)}
+    assert rows_of(venue_segments(spark, data_dir)) == [(1, 5, 0, 0.0)]
+    picks = venue_act_recommender(spark, data_dir)
+    assert rows_of(picks, "venue_id", "rank", "act", "held_out_act") == [(1, 1, "f", "e")]
