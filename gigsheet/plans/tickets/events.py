@@ -1,6 +1,6 @@
 """Flattens the ticket service's nested answers and reduces them to one row per event."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.functions.answers import read_body
@@ -37,6 +37,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "captured_at", events.alias("events"))
 
 
+def _finite(price: Column) -> Column:
+    return F.when(F.abs(price) < float("inf"), price)
+
+
 def flatten_events(parsed: DataFrame) -> DataFrame:
     """One typed row per listed event, from its first classification, price range and venue.
 
@@ -63,8 +67,8 @@ def flatten_events(parsed: DataFrame) -> DataFrame:
         event["dates"]["status"]["code"].alias("status"),
         kind["segment"]["name"].alias("segment"),
         kind["genre"]["name"].alias("genre"),
-        prices["min"].alias("low_price"),
-        prices["max"].alias("high_price"),
+        _finite(prices["min"]).alias("low_price"),
+        _finite(prices["max"]).alias("high_price"),
         venue["name"].alias("venue"),
         venue["city"]["name"].alias("city"),
         venue["state"]["name"].alias("state"),

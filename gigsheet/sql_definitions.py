@@ -1,34 +1,42 @@
 """Plain DuckDB SQL that defines what a query returns; tests compare the Spark jobs with it.
 
 Each definition is a ``<name>.sql`` file beside the query's code. It reads the input tables by
-name, and other definitions that it lists in a ``-- uses:`` line.
+name, and the other definitions in its ``-- uses:`` line. There, ``a AS b`` lets definition ``a``
+stand in for table ``b``.
+
+SQL cannot read HTML, so the definitions of page queries start from two further tables,
+``extracted_cards`` and ``extracted_prices``, which the caller must provide.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
-
-
-def defined_names() -> list[str]:
-    """The names of all definitions, those of intermediate tables included."""
-    return sorted(_files())
+@cache
+def _bodies() -> dict[str, str]:
+    files = sorted(Path(__file__).parent.rglob("*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in files}
 
 
 def definition(name: str) -> str:
-    """One self-contained statement, with the definitions it uses as common table expressions."""
-    files, bodies = _files(), {}
+    """One statement, with the definitions that it uses as common table expressions."""
+    tables = {}
 
-    def include(table: str) -> None:
-        body = files[table].read_text(encoding="utf-8")
-        for used in ",".join(_USES.findall(body)).replace(",", " ").split():
-            include(used)
-        bodies.setdefault(table, body)
+    def include(used: str) -> None:
+        source, _, alias = used.partition(" AS ")
+        for line in _USES.findall(_bodies()[source]):
+            for dependency in line.split(", "):
+                include(dependency)
+        tables.setdefault(alias or source, _bodies()[source])
 
     include(name)
-    tables = ",\n".join(f"{table} AS (\n{body})" for table, body in bodies.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    expressions = ",\n".join(f"{table} AS (\n{body})" for table, body in tables.items())
+    return f"WITH {expressions}\nSELECT * FROM {name}"
+
+
+def defined_names(from_extracted: bool = False) -> list[str]:
+    """The definitions that need only the input tables, or those that need extracted pages."""
+    return [name for name in _bodies() if ("FROM extracted_" in definition(name)) == from_extracted]

@@ -1,8 +1,7 @@
-"""Expected page results: the plain tree reader's cards, cleaned by the SQL definitions."""
+"""The extracted tables that the SQL definitions of page queries start from."""
 
 import pyarrow as pa
 
-from gigsheet.sql_definitions import definition
 from tests.support import html_tree
 from tests.support.tables import connect
 
@@ -10,42 +9,21 @@ _FIELDS = ("name", "openers", "date", "doors", "cost", "location", "ticket_url")
 
 
 def page_database(data_dir):
-    """A connection with ``cards``, ``fetched_prices`` and ``page_shows``.
-
-    Its ``scraped_shows`` are the complete cards, so that all SQL definitions apply to them.
-    """
+    """A connection that also has the plain tree reader's cards and ticket prices."""
     database = connect(data_dir)
     pages = database.sql("""
-        SELECT DISTINCT page_id, captured_at, venue_id, venue, layout, html
+        SELECT DISTINCT page_id, captured_at, venue_id, layout, html
         FROM listing_pages JOIN venues USING (url) WHERE layout <> 'custom'""")
     cards = []
     for *page, html in pages.fetchall():
         for position, card, missing in html_tree.listing(html, layout=page[-1]):
             row = dict(zip(pages.columns, page), card_pos=position, missing=missing)
             cards.append(row | {name: card.get(name) for name in _FIELDS})
-    database.from_arrow(pa.Table.from_pylist(cards)).select(
-        "* REPLACE (card_pos::INTEGER AS card_pos)"
-    ).create("cards")
+    found = database.from_arrow(pa.Table.from_pylist(cards))
+    found.select("* REPLACE (card_pos::INTEGER AS card_pos)").create("extracted_cards")
     prices = [
         dict(page_id=page_id, url=url, captured_at=at, price_text=html_tree.ticket_price(html))
         for page_id, url, at, html in database.sql("SELECT DISTINCT * FROM ticket_pages").fetchall()
     ]
-    database.register("fetched_prices", pa.Table.from_pylist(prices))
-    database.sql("""
-        CREATE VIEW current_prices AS
-        SELECT url, page_id, price_text FROM fetched_prices
-        QUALIFY page_id = max(page_id) OVER (PARTITION BY url)""")
-    database.sql("""
-        CREATE OR REPLACE VIEW scraped_shows AS
-        SELECT cards.page_id AS capture_id, card_pos, venue_id, captured_at, name AS name_text,
-            openers AS openers_text, date AS date_text, doors, location, ticket_url,
-            if(layout = 'grid', price_text, cost) AS cost_text
-        FROM cards LEFT JOIN current_prices ON url = ticket_url AND url LIKE '%dice%'
-        WHERE missing = []""")
-    database.sql(f"""
-        CREATE TABLE page_shows AS
-        SELECT capture_id AS page_id, date_text AS date, cost_text AS cost, cleaned.*,
-            genres, rel_artists, genres_exact, rel_artists_all, artist_id
-        FROM ({definition("cleaned_scrapes")}) AS cleaned
-        JOIN ({definition("enrich_shows")}) USING (capture_id, card_pos)""")
+    database.register("extracted_prices", pa.Table.from_pylist(prices))
     return database

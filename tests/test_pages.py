@@ -15,84 +15,14 @@ from gigsheet.plans.pages.any_site import ARTICLES_AND_MENUS, html_cards
 from gigsheet.plans.pages.routing import venue_route
 from gigsheet.plans.pages.shows import shows_schedule, union_venues
 from gigsheet.sources.commits import published_folder, read_published
-from gigsheet.sql_definitions import definition
+from gigsheet.sql_definitions import defined_names, definition
 from tests.support import html_tree
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.page_tables import page_database
 from tests.support.tables import related, search, venue, write_tables
 
-SHOW = "page_id, card_pos, venue, name, openers, date, doors, cost"
-ALL_SHOWS = """
-    SELECT page_id, card_pos, captured_at, layout, venue, name, openers, date, doors, cost, location
-    FROM page_shows"""
-AREA_SHOWS = """
-    SELECT page_id, card_pos,
-        row_number() OVER (ORDER BY list_position(['feed', 'listview', 'schedule', 'grid'], layout),
-            page_id, card_pos) - 1 AS row_idx,
-        name, openers, date, doors, cost, venue, genres, rel_artists,
-        clean_cost, clean_date, weekday,
-        coalesce(array_to_string(genres, ' '), '') LIKE '%indie%' AS indie,
-        coalesce(array_to_string(genres, ' '), '') LIKE '%alt%' AS alt,
-        coalesce(array_to_string(genres, ' '), '') LIKE '%alternative%' AS alternative
-    FROM page_shows WHERE layout <> 'tiered'"""
-
-EXPECTED = {
-    "shows_feed": f"SELECT {SHOW} FROM page_shows WHERE layout = 'feed'",
-    "shows_listview": f"SELECT {SHOW} FROM page_shows WHERE layout = 'listview'",
-    "shows_schedule": f"SELECT {SHOW} FROM page_shows WHERE layout = 'schedule'",
-    "shows_grid": f"SELECT {SHOW}, ticket_url FROM page_shows WHERE layout = 'grid'",
-    "shows_tiered": """
-        SELECT page_id, card_pos, venue, name, date, cost, location
-        FROM page_shows WHERE layout = 'tiered'""",
-    "union_venues": ALL_SHOWS,
-    "stream_page_shows": ALL_SHOWS,
-    "ticket_page_prices": "FROM current_prices",
-    "card_quarantine": """
-        SELECT page_id, card_pos, venue_id, layout, missing FROM cards WHERE missing <> []""",
-    "job_area_shows": AREA_SHOWS,
-    "job_top_shows": f"""
-        FROM ({AREA_SHOWS})
-        WHERE clean_cost <= 25 AND weekday IS DISTINCT FROM 'Tue'
-            AND (indie OR alt OR alternative)""",
-    "job_tiered_shows": """
-        SELECT page_id, card_pos, row_number() OVER (ORDER BY page_id, card_pos) - 1 AS row_idx,
-            venue, name, date, cost, location, advanced_cost, dayof_cost,
-            genres_exact AS genres, rel_artists_all AS rel_artists
-        FROM page_shows WHERE layout = 'tiered' AND cost IS NOT NULL""",
-    "job_listview_shows": """
-        SELECT page_id, card_pos, row_number() OVER (ORDER BY page_id, card_pos) - 1 AS row_idx,
-            venue, name, openers, date, doors, cost, genres_exact AS genres,
-            CASE WHEN rel_artists_all IS NOT NULL THEN rel_artists END AS rel_artists
-        FROM page_shows WHERE layout = 'listview'""",
-    "layout_drift_monitor": """
-        WITH yields AS (
-            SELECT page_id, page.venue_id, page.layout, count(*) FILTER (missing = []) AS n_shows,
-                count(*) FILTER (missing <> []) AS n_rejected
-            FROM (SELECT DISTINCT * FROM listing_pages JOIN venues USING (url)) AS page
-            LEFT JOIN cards USING (page_id) WHERE page.layout <> 'custom' GROUP BY ALL)
-        SELECT *, avg(n_shows) OVER (PARTITION BY venue_id ORDER BY page_id
-                ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS baseline,
-            coalesce(baseline >= 4 AND n_shows < baseline / 2, false) AS drifted
-        FROM yields""",
-    "lookup_backlog": f"""
-        WITH on_sale AS (FROM page_shows WHERE layout <> 'tiered' OR cost IS NOT NULL), needs AS (
-            SELECT 'ticket_page' AS kind, ticket_url AS lookup_key, page_id FROM on_sale
-            WHERE ticket_url LIKE '%dice%' AND ticket_url NOT IN (SELECT url FROM ticket_pages)
-            UNION ALL SELECT 'artist_search', lower(name), page_id FROM on_sale WHERE name <> ''
-                AND lower(name) NOT IN (SELECT query_key FROM ({definition("artist_top_hits")}))
-            UNION ALL SELECT 'artist_related', artist_id, page_id FROM on_sale
-            WHERE artist_id NOT IN (SELECT artist_id FROM artist_related
-                WHERE json_type(try_cast(body AS JSON), '$.artists') = 'ARRAY'))
-        SELECT kind, lookup_key, count(*) AS n_shows, max(page_id) AS last_page_id
-        FROM needs GROUP BY ALL""",
-    "stream_ticket_price_join": """
-        SELECT card.page_id, card_pos, name, ticket_url, min(page.page_id) AS ticket_page_id,
-            arg_min_null(price_text, page.page_id) AS price_text
-        FROM page_shows AS card JOIN fetched_prices AS page ON url = ticket_url
-        WHERE url LIKE '%dice%'
-            AND page.captured_at BETWEEN card.captured_at AND card.captured_at + INTERVAL 1 HOUR
-        GROUP BY ALL""",
-}
+QUERIES = commands()
+PAGE_QUERIES = [name for name in defined_names(from_extracted=True) if name in QUERIES]
 
 # A made-up schedule page: a full card, one without a name, and one with nothing but a name.
 SCHEDULE_PAGE = """
@@ -139,11 +69,11 @@ def exported(spark, path):
     return sorted(lines, key=lambda line: int(line["row_idx"]))
 
 
-@pytest.mark.parametrize("name", EXPECTED)
+@pytest.mark.parametrize("name", PAGE_QUERIES)
 def test_query_matches_the_tree_reader(spark, rough_dir, page_db, monkeypatch, name):
     monkeypatch.setattr("gigsheet.operators.ordered.SLICE_ROWS", 10)
-    assert page_db.sql(EXPECTED[name]).fetchall(), "the tables should give the query some rows"
-    assert_matches_sql(commands()[name](spark, rough_dir), page_db, EXPECTED[name])
+    assert page_db.sql(definition(name)).fetchall(), "the tables should give the query some rows"
+    assert_matches_sql(QUERIES[name](spark, rough_dir), page_db, definition(name))
 
 
 @pytest.mark.parametrize(
