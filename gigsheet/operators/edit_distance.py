@@ -89,7 +89,8 @@ def close_pairs(probes: DataFrame, targets: DataFrame, within: Sequence[str] = (
             .select("_block")
         )
         sparse = lookup(targets, crowded, "_block", "anti").drop("_rest")
-        compared = lookup(probes, sparse, ["_block", *within], "inner")
+        # Spark's size estimates ignore the splitting, so it must not pick a side to broadcast.
+        compared = lookup(probes, sparse.hint("shuffle_hash"), ["_block", *within], "inner")
         found = compared.select(*within, "probe", "target", distance).where(F.col("distance") >= 0)
         pairs = found if pairs is None else pairs.union(found)
         if crowded.isEmpty():

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_ROWS = 1000
+from gigsheet.sources.scratch import materialize
+
+TILE_ROWS = 500
+_TILES_PER_TASK = 400
 
 
 def lookup(
@@ -37,23 +40,29 @@ def tiled_join(
     def bands(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
-    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
-        def count(name: str) -> Column:
-            return F.coalesce(F.col(name), F.lit(1))
+    tiles = F.col("_left_band") * F.col("_right_band")
+    sizes = bands(left, "_left_band").join(bands(right, "_right_band"), list(on))
+    large_keys = materialize(sizes.where(tiles > 1))
+    n_tiles = large_keys.agg(F.sum(tiles)).first()[0]
+    if not n_tiles:
+        return lookup(left, right, on, "inner")
+
+    # The number of tasks is fixed, or Spark would merge them by the size of their input.
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(usual_tasks, n_tiles // _TILES_PER_TASK)
+    tile = [*on, "_left_band", "_right_band"]
 
-        return lookup(side, large_keys, on).select(
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(name, F.lit(1)) for name in (own, other))
+        banded = lookup(side, large_keys, on).select(
             *side.columns,
-            F.pmod(F.xxhash64(*side.columns), count(own)).alias(own),
-            F.explode(F.sequence(F.lit(0), count(other) - 1)).alias(other),
+            F.pmod(F.xxhash64(*side.columns), n_own).alias(own),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
         )
+        return banded.repartition(n_tasks, *tile)
 
-    large_keys = (
-        bands(left, "_left_band")
-        .join(bands(right, "_right_band"), list(on))
-        .where(F.col("_left_band") * F.col("_right_band") > 1)
-    )
     return (
         salted(left, "_left_band", "_right_band")
-        .join(salted(right, "_right_band", "_left_band"), [*on, "_left_band", "_right_band"])
+        .join(salted(right, "_right_band", "_left_band"), tile)
         .drop("_left_band", "_right_band")
     )

@@ -29,7 +29,8 @@ def _terms_of_acts(artists: DataFrame, terms: DataFrame) -> DataFrame:
         for length in range(1, _ANCHOR_LENGTH + 1)
     ]
     anchors = texts.withColumn("anchor", F.explode(F.array_distinct(F.concat(*pieces))))
-    anchored = terms.distinct().withColumn("anchor", F.substring("term", 1, _ANCHOR_LENGTH))
+    vocabulary = materialize(terms.distinct())
+    anchored = vocabulary.withColumn("anchor", F.substring("term", 1, _ANCHOR_LENGTH))
     return (
         lookup(anchors, anchored, "anchor", "inner")
         .where(F.col("text").contains(F.col("term")))

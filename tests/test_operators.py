@@ -70,6 +70,13 @@ def test_tiled_join_gives_each_pair_once(spark, rng):
     assert_same_rows(joined.collect(), expected)
 
 
+def test_tiled_join_spreads_the_output_of_one_key(spark):
+    left, right = (spark.range(200).select(F.lit(0).alias("key"), "id") for _ in range(2))
+    joined = tiled_join(left.toDF("key", "a"), right.toDF("key", "b"), ["key"], tile_rows=20)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 16_000
+
+
 def test_scans_carry_across_the_slices_of_hot_groups(spark, rng, monkeypatch):
     monkeypatch.setattr(ordered, "SLICE_ROWS", 25)
     data = [
