@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from gigsheet.operators.grouping import earliest
 from gigsheet.operators.joins import lookup
 from gigsheet.operators.projection import evaluate_once
-from gigsheet.plans.scrapes.cleaning import CARD_KEY, clean_scrapes
-from gigsheet.sources.tables import read_captures, read_table
+from gigsheet.plans.scrapes.cleaning import CARD_KEY, read_clean_arrivals
 
 SHOW_KEY = ["venue_id", "act", "show_date"]
 _DETAILS = ("name", "openers_text", "cost_text", "price")
@@ -74,17 +73,12 @@ def catalog_of(sightings: DataFrame, venues: DataFrame) -> DataFrame:
     )
 
 
-def _read_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    scrapes = read_captures(spark, data_dir, "scraped_shows")
-    return show_cards(clean_scrapes(scrapes, read_table(spark, data_dir, "venues")))
-
-
 def read_sightings(spark: SparkSession, data_dir: str, layout: str | None = None) -> DataFrame:
     """The sightings at all venues, or at those of one layout."""
-    cards = _read_cards(spark, data_dir)
+    cards = show_cards(read_clean_arrivals(spark, data_dir))
     return sightings_of(cards.where(F.col("layout") == layout) if layout else cards)
 
 
 def read_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shows, computed from all scrapes at once."""
-    return shows_of(_read_cards(spark, data_dir))
+    return shows_of(show_cards(read_clean_arrivals(spark, data_dir)))

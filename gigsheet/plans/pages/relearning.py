@@ -179,7 +179,7 @@ def extract_again(pages: DataFrame, selectors: DataFrame) -> DataFrame:
 def selector_relearn(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The shows recovered from redesigned sites. Writes ``learned_selectors`` for review."""
+    """The shows recovered from redesigned sites. Writes ``learned_selectors``."""
     routed = read_routed_pages(spark, data_dir)
     cards = explode_cards(parse_pages(routed.where(F.col("status") == "ok")))
     shows = materialize(cards.where(is_complete()).select("venue_id", "page_id", *FIELD_NAMES))

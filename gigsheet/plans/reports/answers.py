@@ -28,7 +28,7 @@ def _outline(list_path: str) -> str:
     return f"struct<error: string, {first}: {nested}>"
 
 
-def judge_answers(answers: DataFrame, source: str) -> DataFrame:
+def classify_answers(answers: DataFrame, source: str) -> DataFrame:
     """Each distinct answer with its ``outcome`` and ``n_items``. Only failures keep their body."""
     body, outcome = F.col("body"), F.col("outcome")
     verdict = (
@@ -58,11 +58,11 @@ def api_response_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Good, empty and failed service answers per source and day. Writes ``failed_answers``."""
-    sources = [judge_answers(read_captures(spark, data_dir, name), name) for name in LIST_PATHS]
-    judged = materialize(reduce(DataFrame.union, sources))
-    failed = judged.where(F.col("outcome").isin(*FAILURES)).drop("n_items")
+    sources = [classify_answers(read_captures(spark, data_dir, name), name) for name in LIST_PATHS]
+    classified = materialize(reduce(DataFrame.union, sources))
+    failed = classified.where(F.col("outcome").isin(*FAILURES)).drop("n_items")
     publish_table(failed, f"{output_folder(spark, output_dir)}/failed_answers")
     day = F.col("captured_at").cast("date").alias("day")
-    return judged.groupBy("source", day, "outcome").agg(
+    return classified.groupBy("source", day, "outcome").agg(
         F.count("*").alias("n_responses"), F.sum("n_items").alias("n_items")
     )

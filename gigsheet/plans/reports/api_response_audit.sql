@@ -5,7 +5,7 @@ WITH answers AS (
     UNION SELECT 'artist_related', '$.artists', response_id, captured_at, body FROM artist_related
     UNION SELECT 'ticket_responses', '$._embedded.events', response_id, captured_at, body
     FROM ticket_responses
-), judged AS (
+), classified AS (
     SELECT *, try_cast(body AS JSON) AS parsed, json_array_length(parsed, path) AS n,
         CASE
             WHEN body IS NULL THEN 'no_body'
@@ -18,5 +18,5 @@ WITH answers AS (
 )
 SELECT source, captured_at::DATE AS day, outcome, count(*) AS n_responses,
     sum(if(outcome = 'ok', n, 0))::BIGINT AS n_items
-FROM judged
+FROM classified
 GROUP BY ALL

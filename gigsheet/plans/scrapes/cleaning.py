@@ -39,12 +39,20 @@ def of_known_venues(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.isnotnull("layout"))
 
 
-def read_clean_scrapes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The distinct scraped rows of known venues, cleaned."""
-    scrapes = read_captures(spark, data_dir, "scraped_shows").dropDuplicates(CARD_KEY)
+def read_clean_arrivals(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The cleaned rows of known venues, as often as each arrived.
+
+    Queries that keep few rows start here, and shuffle only those few to drop the copies.
+    """
+    scrapes = read_captures(spark, data_dir, "scraped_shows")
     return of_known_venues(clean_scrapes(scrapes, read_table(spark, data_dir, "venues"), year))
 
 
+def read_clean_scrapes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The distinct cleaned rows of known venues."""
+    return read_clean_arrivals(spark, data_dir, year).dropDuplicates(CARD_KEY)
+
+
 def resolve_years(cleaned: DataFrame, grace_days: int) -> DataFrame:
     """Move each dated row to the year that its capture time suggests.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gigsheet.functions.dates import month_day_slices
 from gigsheet.functions.genres import has_genre, has_genre_after_start
 from gigsheet.plans.artists.answers import read_act_artists
-from gigsheet.plans.scrapes.cleaning import CARD_KEY, read_clean_scrapes
+from gigsheet.plans.scrapes.cleaning import CARD_KEY, read_clean_arrivals
 from gigsheet.plans.scrapes.enrichment import if_exact, of_artists
 
 # The layouts of the area listing, in the order in which it shows them.
@@ -60,8 +60,9 @@ def filter_genre(
 ) -> DataFrame:
     """The scraped shows that have the first genre word, with a flag for each of the words."""
     artists = read_act_artists(spark, data_dir).where(has_genre(F.col("genres"), genre_words[0]))
-    shows = of_artists(read_clean_scrapes(spark, data_dir), artists)
-    return with_genre_flags(shows.select(*CARD_KEY, "name", "genres"), genre_words)
+    shows = of_artists(read_clean_arrivals(spark, data_dir), artists)
+    distinct = shows.select(*CARD_KEY, "name", "genres").dropDuplicates(CARD_KEY)
+    return with_genre_flags(distinct, genre_words)
 
 
 def filter_cheap_or_unknown(
@@ -69,11 +70,12 @@ def filter_cheap_or_unknown(
 ) -> DataFrame:
     """The scraped area shows that cost at most ``max_price`` or whose price is unknown."""
     return (
-        read_clean_scrapes(spark, data_dir)
+        read_clean_arrivals(spark, data_dir)
         .where(F.col("layout").isin(*AREA_LAYOUTS))
         .where(F.coalesce(F.col("clean_cost") <= max_price, F.lit(True)))
         .withColumnRenamed("cost_text", "cost")
         .select(*CARD_KEY, "venue", "name", "clean_date", "cost", "clean_cost")
+        .dropDuplicates(CARD_KEY)
     )
 
 
@@ -86,11 +88,12 @@ def filter_top_shows(
     genre_words: Sequence[str] = GENRE_WORDS,
 ) -> DataFrame:
     """The top shows among the scraped rows of area sites whose pages were not kept."""
-    shows = read_clean_scrapes(spark, data_dir).where(F.col("layout").isin(*AREA_LAYOUTS))
+    shows = read_clean_arrivals(spark, data_dir).where(F.col("layout").isin(*AREA_LAYOUTS))
     return (
         of_artists(shows, read_act_artists(spark, data_dir))
         .where(is_top_show(max_price, skip_weekday, genre_words))
         .select(*CARD_KEY, "venue", "name", "clean_date", "weekday", "clean_cost", "genres")
+        .dropDuplicates(CARD_KEY)
     )
 
 
@@ -99,10 +102,11 @@ def filter_max_price(
 ) -> DataFrame:
     """The scraped tiered shows whose advance price is known and at most ``max_price``."""
     return (
-        read_clean_scrapes(spark, data_dir)
+        read_clean_arrivals(spark, data_dir)
         .where((F.col("layout") == "tiered") & (F.col("price") <= max_price))
         .withColumnsRenamed({"date_text": "date", "price": "advance_price"})
         .select(*CARD_KEY, "venue", "name", "date", "advanced_cost", "dayof_cost", "advance_price")
+        .dropDuplicates(CARD_KEY)
     )
 
 
