@@ -6,7 +6,7 @@ each other. An act's score for a venue is the sum of these affinities plus the s
 venues that book it, and each list is the exact top of that score.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.operators.grouping import top_k
@@ -59,18 +59,32 @@ def learn_affinities(training: DataFrame, popularity: DataFrame, links: DataFram
     return outcomes.groupBy("booked", "act").agg(affinity.alias("affinity"))
 
 
+def _most_popular(venues: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
+    """Each venue with the most booked acts, ``size`` more of them than it has booked itself.
+
+    Places are joined in bands that double in width, so even the largest venue needs few keys.
+    """
+
+    def band(place: Column) -> Column:
+        return F.length(F.bin(place))
+
+    last_place = F.col("n_booked") + size
+    wanted = venues.withColumn("band", F.explode(F.sequence(F.lit(1), band(last_place))))
+    offered = popularity.withColumn("band", band(F.col("place")))
+    return lookup(wanted, offered, "band", "inner").where(F.col("place") <= last_place)
+
+
 def score_candidates(
     venues: DataFrame, training: DataFrame, popularity: DataFrame, affinities: DataFrame, size: int
 ) -> DataFrame:
     """``(venue_id, act, score, place)`` for every new act that could make a venue's list.
 
     An act without affinity scores by popularity alone. So beside the related acts, only the
-    most popular ones count: ``size`` more than the venue has already booked.
+    most popular ones can.
     """
     booked = lookup(training, venues, "venue_id", "semi").select("venue_id", "act")
     related = lookup(booked.toDF("venue_id", "booked"), affinities, "booked", "inner")
-    places = venues.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_booked") + size)))
-    popular = lookup(places, popularity, "place", "inner").withColumn("affinity", F.lit(0.0))
+    popular = _most_popular(venues, popularity, size).withColumn("affinity", F.lit(0.0))
     columns = ["venue_id", "act", "affinity"]
     candidates = (
         related.select(*columns)

@@ -28,7 +28,7 @@ from gigsheet.plans.scrapes.filters import (
     is_top_show,
     with_genre_flags,
 )
-from gigsheet.sources.commits import publish_table
+from gigsheet.sources.commits import publish_quarantine, publish_table
 from gigsheet.sources.scratch import materialize, output_folder
 from gigsheet.sources.show_csv import read_csv, write_csv
 
@@ -42,7 +42,7 @@ def _listed_shows(
     routed = read_routed_pages(spark, data_dir)
     cards = materialize(page_cards(routed, layouts, corrected, with_refused=True))
     publish_table(refused_pages(cards), f"{path}_quarantine/refused_pages")
-    publish_table(rejected_cards(cards), f"{path}_quarantine/rejected_cards")
+    publish_quarantine(rejected_cards(cards), f"{path}_quarantine/rejected_cards")
     shows = drop_sold_out(complete_shows(cards, corrected)).withColumn(
         "layout_rank", F.array_position(F.lit(list(layouts)), F.col("layout"))
     )

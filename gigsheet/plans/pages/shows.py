@@ -14,7 +14,7 @@ from gigsheet.operators.cards import extract_cards_by
 from gigsheet.plans.pages.layouts import LAYOUTS, SPECS, Layout
 from gigsheet.plans.pages.routing import route_pages
 from gigsheet.plans.pages.ticket_prices import ticket_page_prices, with_ticket_prices
-from gigsheet.sources.commits import publish_table
+from gigsheet.sources.commits import publish_quarantine
 from gigsheet.sources.scratch import output_folder
 from gigsheet.sources.tables import read_captures, read_table
 
@@ -169,4 +169,4 @@ def union_venues(
 def card_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every card that lacks a required field. Writes ``rejected_cards``."""
     rejected = rejected_cards(page_cards(read_routed_pages(spark, data_dir)))
-    return publish_table(rejected, f"{output_folder(spark, output_dir)}/rejected_cards")
+    return publish_quarantine(rejected, f"{output_folder(spark, output_dir)}/rejected_cards")

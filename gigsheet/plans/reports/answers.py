@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.functions.answers import read_body
-from gigsheet.sources.commits import publish_table
+from gigsheet.sources.commits import publish_quarantine
 from gigsheet.sources.scratch import materialize, output_folder
 from gigsheet.sources.tables import read_captures
 
@@ -61,7 +61,7 @@ def api_response_audit(
     sources = [classify_answers(read_captures(spark, data_dir, name), name) for name in LIST_PATHS]
     classified = materialize(reduce(DataFrame.union, sources))
     failed = classified.where(F.col("outcome").isin(*FAILURES)).drop("n_items")
-    publish_table(failed, f"{output_folder(spark, output_dir)}/failed_answers")
+    publish_quarantine(failed, f"{output_folder(spark, output_dir)}/failed_answers")
     day = F.col("captured_at").cast("date").alias("day")
     return classified.groupBy("source", day, "outcome").agg(
         F.count("*").alias("n_responses"), F.sum("n_items").alias("n_items")

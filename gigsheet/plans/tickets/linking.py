@@ -10,7 +10,7 @@ from gigsheet.operators.joins import lookup
 from gigsheet.operators.spatial import within_radius
 from gigsheet.plans.catalog.sightings import SHOW_KEY, read_shows
 from gigsheet.plans.tickets.events import music_events, read_events
-from gigsheet.sources.commits import publish_table
+from gigsheet.sources.commits import publish_quarantine, publish_table
 from gigsheet.sources.scratch import materialize, output_folder
 from gigsheet.sources.tables import read_table
 
@@ -80,6 +80,6 @@ def cross_source_calendar(
     )
     linked = materialize(link_venues(events, read_table(spark, data_dir, "venues")))
     is_placed = F.isnotnull("venue_id") & F.isnotnull("act")
-    publish_table(linked.where(~is_placed), f"{output_dir}/unplaced_events")
+    publish_quarantine(linked.where(~is_placed), f"{output_dir}/unplaced_events")
     calendar = merge_calendars(read_shows(spark, data_dir), linked.where(is_placed))
     return publish_table(calendar, f"{output_dir}/calendar")

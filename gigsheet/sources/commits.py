@@ -84,6 +84,11 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def publish_quarantine(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`publish_table`, gathering the few rows of each task into files of a good size."""
+    return publish_table(rows.hint("rebalance"), path)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a published Parquet table."""
     return spark.read.parquet(published_folder(spark, path))
