@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,23 +7,21 @@ import pytest
 from gigsheet.session import build_session
 from tests.support.tables import connect, write_rough_copy
 
-# Many small queries finish sooner without the optimizing compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "gigsheet tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -44,6 +43,23 @@ def settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Runs ``check(name)`` at once for all selected cases of the module's tests by ``name``.
+
+    A small Spark job mostly waits, so several together take little longer than one. Each test
+    then asks its own future for the outcome.
+    """
+
+    def run_all(check):
+        items = [item for item in request.session.items if item.module is request.module]
+        names = [item.callspec.params["name"] for item in items if "name" in item.fixturenames]
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(check, name) for name in names}
+
+    return run_all
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -34,12 +34,11 @@ def assert_same_rows(actual, expected):
     )
 
 
-def assert_matches_sql(frame, database, sql):
-    """The same columns, types and rows."""
+def sql_result(database, sql):
+    """A statement's columns with their Spark types, and its rows."""
     relation = database.sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
-    assert frame.dtypes == list(zip(relation.columns, types))
-    assert_same_rows(frame.collect(), relation.fetchall())
+    return list(zip(relation.columns, types)), relation.fetchall()
 
 
 def defined_rows(database, name, columns="*"):

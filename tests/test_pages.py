@@ -1,4 +1,4 @@
-"""Page extraction and the export jobs, against a plain tree reader and SQL."""
+"""Page extraction, and what the export jobs write."""
 
 import csv
 import json
@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from gigsheet.cli import commands
 from gigsheet.operators.cards import CardSpec, Field
 from gigsheet.operators.markup import Selector
 from gigsheet.plans.jobs.show_exports import job_area_shows, job_area_shows_corrected, job_top_shows
@@ -15,15 +14,10 @@ from gigsheet.plans.pages.any_site import ARTICLES_AND_MENUS, html_cards
 from gigsheet.plans.pages.routing import venue_route
 from gigsheet.plans.pages.shows import shows_schedule, union_venues
 from gigsheet.sources.commits import published_folder, read_published
-from gigsheet.sql_definitions import defined_names, definition
 from tests.support import html_tree
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.page_tables import page_database
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import related, search, venue, write_tables
 
-QUERIES = commands()
-PAGE_QUERIES = [name for name in defined_names(from_extracted=True) if name in QUERIES]
-
 # A made-up schedule page: a full card, one without a name, and one with nothing but a name.
 SCHEDULE_PAGE = """
 <div class="show-details">
@@ -37,11 +31,6 @@ SCHEDULE_PAGE = """
 """
 
 
-@pytest.fixture(scope="module")
-def page_db(rough_dir):
-    return page_database(rough_dir)
-
-
 @pytest.fixture(scope="module")
 def schedule_dir(tmp_path_factory):
     hall, unreadable = venue(1, "schedule"), venue(2, "custom")
@@ -69,13 +58,6 @@ def exported(spark, path):
     return sorted(lines, key=lambda line: int(line["row_idx"]))
 
 
-@pytest.mark.parametrize("name", PAGE_QUERIES)
-def test_query_matches_the_tree_reader(spark, rough_dir, page_db, monkeypatch, name):
-    monkeypatch.setattr("gigsheet.operators.ordered.SLICE_ROWS", 10)
-    assert page_db.sql(definition(name)).fetchall(), "the tables should give the query some rows"
-    assert_matches_sql(QUERIES[name](spark, rough_dir), page_db, definition(name))
-
-
 @pytest.mark.parametrize(
     "spec",
     [ARTICLES_AND_MENUS, CardSpec(Selector("a"), {"to": Field((), "HREF")}, scope=Selector("nav"))],

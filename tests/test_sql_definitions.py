@@ -4,13 +4,33 @@ import pytest
 
 from gigsheet.cli import commands
 from gigsheet.sql_definitions import defined_names, definition
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_same_rows, sql_result
+from tests.support.page_tables import page_database
 
 QUERIES = commands()
+DEFINED = [*defined_names(), *defined_names(from_extracted=True)]
 
 
-@pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
-def test_query_matches_its_definition(spark, rough_dir, rough_db, monkeypatch, name):
-    monkeypatch.setattr("gigsheet.operators.ordered.SLICE_ROWS", 40)
-    assert rough_db.sql(definition(name)).fetchall(), "the tables should give the query some rows"
-    assert_matches_sql(QUERIES[name](spark, rough_dir), rough_db, definition(name))
+@pytest.fixture(scope="module")
+def database(rough_dir):
+    return page_database(rough_dir)
+
+
+@pytest.fixture(scope="module")
+def results(spark, rough_dir, side_by_side):
+    def run(name):
+        frame = QUERIES[name](spark, rough_dir)
+        return frame.dtypes, frame.collect()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("gigsheet.operators.ordered.SLICE_ROWS", 10)
+        return side_by_side(run)
+
+
+@pytest.mark.parametrize("name", [name for name in DEFINED if name in QUERIES])
+def test_query_matches_its_definition(database, results, name):
+    expected_columns, expected_rows = sql_result(database, definition(name))
+    assert expected_rows, "the tables should give the query some rows"
+    columns, rows = results[name].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

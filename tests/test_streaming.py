@@ -2,19 +2,19 @@
 
 import random
 from datetime import timedelta
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gigsheet.cli import commands
-from gigsheet.plans.pages.shows import union_venues
 from gigsheet.sources.commits import CommitLog
 from gigsheet.streaming.catalogs import artist_dimension_merge, show_catalog, ticket_event_catalog
-from gigsheet.streaming.pages import stream_page_shows, stream_ticket_price_join
-from gigsheet.streaming.scrapes import stream_top_show_alerts
+from gigsheet.streaming.pages import stream_ticket_price_join
 from gigsheet.streaming.tickets import stream_earliest_events, stream_price_alerts
 from tests.support.compare import assert_same_rows, defined_rows, rows_of
+from tests.support.page_tables import page_database
 from tests.support.tables import (
     NOON,
     connect,
@@ -36,6 +36,9 @@ STREAMED_TABLES = {
     "stream_crawl_health": ["scraped_shows"],
     "stream_earliest_events": ["ticket_responses"],
     "stream_price_alerts": ["ticket_responses"],
+    "stream_top_show_alerts": ["scraped_shows"],
+    "stream_page_shows": ["listing_pages"],
+    "stream_ticket_price_join": ["listing_pages", "ticket_pages"],
 }
 STATIC_TABLES = ("venues", "ticket_pages", "artist_search")
 
@@ -50,37 +53,46 @@ TICKET_PAGE = (
 )
 
 
-@pytest.fixture
-def run_badly(spark, tiny_dir, tmp_path, monkeypatch):
-    """Runs a job over two shuffled, overlapping deliveries, and stops it within the second."""
-
-    def run(job, streamed):
-        data_dir, output_dir = str(tmp_path / "input"), str(tmp_path / "output")
-        late = {}
-        for name in {*streamed, *STATIC_TABLES}:
-            table = pq.read_table(f"{tiny_dir}/{name}.parquet")
-            if name in streamed:
-                table = table.take(random.Random(3).sample(range(len(table)), len(table)))
-                table, late[name] = table[: len(table) * 3 // 5], table[len(table) * 2 // 5 :]
-            deliver(data_dir, name, table)
-        for name, table in late.items():
-            deliver(data_dir, name, table)
-
-        commit = CommitLog.commit
-
-        def commit_then_stop(log, number, is_full, write):
-            folder = commit(log, number, is_full, write)
-            if number == 1:
-                raise RuntimeError("stopped on purpose")
-            return folder
-
-        with monkeypatch.context() as patch:
-            patch.setattr(CommitLog, "commit", commit_then_stop)
-            with pytest.raises(StreamingQueryException, match="on purpose"):
-                job(spark, data_dir, output_dir, files_per_batch=1)
-        return job(spark, data_dir, output_dir).collect()
-
-    return run
+def deliver_badly(source_dir, data_dir, streamed):
+    """Delivers each streamed table as two shuffled files that overlap."""
+    late = {}
+    for name in {*streamed, *STATIC_TABLES}:
+        table = pq.read_table(f"{source_dir}/{name}.parquet")
+        if name in streamed:
+            table = table.take(random.Random(3).sample(range(len(table)), len(table)))
+            table, late[name] = table[: len(table) * 3 // 5], table[len(table) * 2 // 5 :]
+        deliver(data_dir, name, table)
+    for name, table in late.items():
+        deliver(data_dir, name, table)
+
+
+@pytest.fixture(scope="module")
+def troubled_runs(spark, tiny_dir, tmp_path_factory, side_by_side):
+    """Each job's rows and folder, when it is stopped after every write of its second batch."""
+    commit = CommitLog.commit
+
+    def commit_then_stop(log, number, is_full, write):
+        is_new = number >= log.next_number()
+        folder = commit(log, number, is_full, write)
+        if is_new and number == 1:
+            raise RuntimeError("stopped on purpose")
+        return folder
+
+    def run(name):
+        folder = str(tmp_path_factory.mktemp(name))
+        deliver_badly(tiny_dir, folder, STREAMED_TABLES[name])
+        for stops in count():
+            try:
+                rows = commands()[name](spark, folder, folder, files_per_batch=1).collect()
+            except StreamingQueryException as error:
+                assert "RuntimeError: stopped on purpose" in str(error)
+            else:
+                assert stops > 0
+                return rows, folder
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CommitLog, "commit", commit_then_stop)
+        return side_by_side(run)
 
 
 def stored_rows(spark, path, *columns):
@@ -88,25 +100,20 @@ def stored_rows(spark, path, *columns):
     return rows_of(spark.read.parquet(*folders), *columns)
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_result_matches_the_definition(run_badly, tiny_dir, name):
-    expected = defined_rows(connect(tiny_dir), name)
-    assert expected
-    assert_same_rows(run_badly(commands()[name], STREAMED_TABLES[name]), expected)
-
-
-def test_streamed_page_shows_match_the_batch_result(spark, run_badly, tiny_dir, tmp_path):
-    shows = run_badly(stream_page_shows, ["listing_pages"])
-    assert_same_rows(shows, union_venues(spark, tiny_dir).collect())
-    assert_same_rows(
-        stored_rows(spark, tmp_path / "output/page_shows_quarantine/rejected_cards"),
-        commands()["card_quarantine"](spark, tiny_dir).collect(),
-    )
+@pytest.mark.parametrize("name", sorted(STREAMED_TABLES.keys() - {"stream_top_show_alerts"}))
+def test_result_matches_the_definition(spark, troubled_runs, tiny_dir, name):
+    database, (rows, folder) = page_database(tiny_dir), troubled_runs[name].result()
+    assert rows
+    assert_same_rows(rows, defined_rows(database, name))
+    if name == "stream_page_shows":
+        rejected = stored_rows(spark, f"{folder}/page_shows_quarantine/rejected_cards")
+        assert_same_rows(rejected, defined_rows(database, "card_quarantine"))
 
 
-def test_each_top_show_is_alerted_once(run_badly, tiny_dir):
+@pytest.mark.parametrize("name", ["stream_top_show_alerts"])
+def test_each_top_show_is_alerted_once(troubled_runs, tiny_dir, name):
     qualifying = set(defined_rows(connect(tiny_dir), "top_show_cards"))
-    alerts = run_badly(stream_top_show_alerts, ["scraped_shows"])
+    alerts, _ = troubled_runs[name].result()
     assert qualifying and set(map(tuple, alerts)) <= qualifying
     assert_same_rows([alert[:3] for alert in alerts], {card[:3] for card in qualifying})
 
