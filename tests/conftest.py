@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -10,20 +11,20 @@ from tests.support.tables import connect, write_rough_copy
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "gigsheet tests",
-        {
-            "spark.master": "local[*]",
-            "spark.default.parallelism": "4",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.ui.showConsoleProgress": "false",
-            # No result may depend on the session's time zone.
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        },
-    )
+    test_settings = {
+        "spark.master": "local[*]",
+        "spark.default.parallelism": "4",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.ui.showConsoleProgress": "false",
+        # No result may depend on the session's time zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    }
+    # Started from elsewhere, the Python workers cannot import the library, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("gigsheet tests", test_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
