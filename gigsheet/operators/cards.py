@@ -51,9 +51,9 @@ def selectors_of(*specs: CardSpec) -> set[Selector]:
 
 def _field_value(page: Page, element: int, field: Field) -> str | None:
     for selector in field.path:
-        if not (found := page.find_all(selector, element)):
+        element = page.find(selector, element)
+        if element is None:
             return None
-        element = found[0]
     if field.attribute:
         return page.tags[element].attributes.get(field.attribute.lower())
     return page.text(element)
@@ -61,12 +61,12 @@ def _field_value(page: Page, element: int, field: Field) -> str | None:
 
 def read_cards(page: Page, spec: CardSpec) -> list[dict[str, str | None]] | None:
     """The fields of every card on a page; None if the page lacks the scope."""
-    scopes = page.find_all(spec.scope) if spec.scope else [DOCUMENT]
-    if not scopes:
+    scope = page.find(spec.scope, DOCUMENT) if spec.scope else DOCUMENT
+    if scope is None:
         return None
     return [
         {name: _field_value(page, card, field) for name, field in spec.fields.items()}
-        for card in page.find_all(spec.card, scopes[0])
+        for card in page.find_all(spec.card, scope)
     ]
 
 
@@ -87,7 +87,7 @@ def per_page(
     html: Column,
     *arguments: Column,
 ) -> Column:
-    """``read(page, *arguments)`` for every row. Null HTML counts as an empty page."""
+    """``read(page, *arguments)`` for every row. Null HTML is empty; bad bytes become U+FFFD."""
     read_tag = None
 
     def read_html(text: str | None, *values: Any) -> Any:
@@ -95,7 +95,7 @@ def per_page(
         read_tag = read_tag or tag_reader(selectors)
         return read(Page(text or "", read_tag), *values)
 
-    return per_row(read_html, result_type, html, *arguments)
+    return per_row(read_html, result_type, F.make_valid_utf8(html), *arguments)
 
 
 def cards_type(field_names: Iterable[str]) -> ArrayType:

@@ -33,6 +33,7 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/>\Z""")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CACHED_TAGS = 4096
 
 DOCUMENT = -1
@@ -69,6 +70,11 @@ class Tag(NamedTuple):
     matches: Sequence[Selector] = ()
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Eight digits are already beyond Unicode; thousands would raise an error."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def tag_reader(selectors: Collection[Selector]) -> Callable[[str], Tag]:
     """Classifies markup. The pages of a site repeat the same few tags, so results are cached."""
 
@@ -85,7 +91,7 @@ def tag_reader(selectors: Collection[Selector]) -> Callable[[str], Tag]:
         if match[1]:
             return Tag(name, closes=True)
         rest = markup[match.end() :]
-        attributes = {k.lower(): unescape(a or b or c) for k, a, b, c in _ATTRIBUTE.findall(rest)}
+        attributes = {k.lower(): _decode(a or b or c) for k, a, b, c in _ATTRIBUTE.findall(rest)}
         opens = name not in _VOID and not _SELF_CLOSING.search(rest[-3:])
         matches = [selector for selector in selectors_for(name) if selector.accepts(attributes)]
         return Tag(name, opens, False, attributes, matches)
@@ -130,6 +136,12 @@ class Page:
         found = self._found[selector]
         return found[bisect_right(found, inside) : bisect_left(found, self.end(inside))]
 
+    def find(self, selector: Selector, inside: int) -> int | None:
+        """The first matching descendant of an element, if any."""
+        found = self._found[selector]
+        index = bisect_right(found, inside)
+        return found[index] if index < len(found) and found[index] < self.end(inside) else None
+
     def children(self, element: int, name: str) -> list[int]:
         """The element's direct children with the given tag, in document order."""
         children, position, end = [], element + 1, self.end(element)
@@ -143,7 +155,7 @@ class Page:
     def text(self, element: int) -> str:
         """All text inside the element, trimmed. Indentation between tags counts as one blank."""
         pieces = []
-        for piece in map(unescape, filter(None, self._text_after[element : self.end(element)])):
+        for piece in map(_decode, filter(None, self._text_after[element : self.end(element)])):
             if not piece.strip(" \t\n\r\f"):
                 piece = "\n" if "\n" in piece else " "
             pieces.append(piece)

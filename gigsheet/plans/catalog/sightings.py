@@ -7,10 +7,11 @@ are always ordered by capture, never by when they arrived.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.operators.grouping import earliest
+from gigsheet.operators.grouping import earliest, latest
 from gigsheet.operators.joins import lookup
 from gigsheet.operators.projection import evaluate_once
-from gigsheet.plans.scrapes.cleaning import CARD_KEY, read_clean_arrivals
+from gigsheet.plans.scrapes.cleaning import CARD_KEY, clean_scrapes, read_clean_arrivals
+from gigsheet.sources.tables import read_table
 
 SHOW_KEY = ["venue_id", "act", "show_date"]
 _DETAILS = ("name", "openers_text", "cost_text", "price")
@@ -48,11 +49,21 @@ def sightings_of(cards: DataFrame) -> DataFrame:
     return earliest(_identified(cards), ["capture_id", *SHOW_KEY], "card_pos")
 
 
-def shows_of(cards: DataFrame) -> DataFrame:
-    """One row per show with the details of its last sighting, in a single aggregation."""
+def shows_of(scrapes: DataFrame, venues: DataFrame) -> DataFrame:
+    """One row per show with the details of its last sighting.
+
+    Most rows repeat an earlier capture's name and date word for word, so only the last of each
+    wording is joined with its venue and cleaned.
+    """
+    # One number that is greatest for the first card of the last capture.
     recency = F.col("capture_id").cast("decimal(19,0)") * 2**32 - F.col("card_pos")
-    details = [F.max_by(name, recency).alias(name) for name in _DETAILS]
-    return _identified(cards).groupBy(*SHOW_KEY).agg(*details)
+
+    def last_card(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return latest(rows.withColumn("recency", recency), keys, "recency")
+
+    wordings = last_card(scrapes, ["venue_id", "name_text", "date_text"])
+    cards = _identified(show_cards(clean_scrapes(wordings, venues)))
+    return last_card(cards, SHOW_KEY).select(*SHOW_KEY, *_DETAILS)
 
 
 def with_venue(shows: DataFrame, venues: DataFrame, *columns: Column | str) -> DataFrame:
@@ -81,4 +92,5 @@ def read_sightings(spark: SparkSession, data_dir: str, layout: str | None = None
 
 def read_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shows, computed from all scrapes at once."""
-    return shows_of(show_cards(read_clean_arrivals(spark, data_dir)))
+    scrapes = read_table(spark, data_dir, "scraped_shows")
+    return shows_of(scrapes, read_table(spark, data_dir, "venues"))

@@ -163,7 +163,7 @@ def extract_again(pages: DataFrame, selectors: DataFrame) -> DataFrame:
         in_scope = read_cards(page, spec)
         return read_cards(page, spec._replace(scope=None)) if in_scope is None else in_scope
 
-    arguments = map(F.col, ("html", "layout", "card", "fields"))
+    arguments = [F.make_valid_utf8("html"), *map(F.col, ("layout", "card", "fields"))]
     parsed = lookup(pages, selectors, "venue_id", "inner").select(
         *("page_id", "venue_id", "venue", "layout"),
         F.format_string("%s[%s]", "card.tags", "card.classes").alias("card_selector"),

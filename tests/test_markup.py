@@ -5,8 +5,16 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from gigsheet.operators.cards import CardSpec, Field, read_cards, selectors_of, text_of
+from pyspark.sql import functions as F
+
+from gigsheet.operators.cards import (
+    CardSpec,
+    Field,
+    extract_cards,
+    read_cards,
+    selectors_of,
+    text_of,
+)
 from gigsheet.operators.markup import Page, Selector, tag_reader
 from tests.support import html_tree
 
@@ -62,6 +70,13 @@ def test_indentation_shrinks_but_other_text_is_kept():
     assert texts(html, "p") == ["Fri\n6 a  < b & c"]
 
 
+def test_neither_absurd_entities_nor_invalid_bytes_stop_a_job(spark):
+    assert texts(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "p") == ["A\N{REPLACEMENT CHARACTER}"]
+    html = F.lit("<p>Café".encode("latin-1")).cast("string")
+    found = spark.range(1).select(extract_cards(html, CardSpec(Selector("p"), {"text": Field()})))
+    assert found.first()[0] == [("Caf\N{REPLACEMENT CHARACTER}",)]
+
+
 @pytest.mark.parametrize("piece", ["<a ", "<p></em>", "<!--", "<script>", '<a b="', "<"])
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
