@@ -15,7 +15,7 @@ from gigsheet.sources.commits import CommitLog, publish_table, read_published
 from gigsheet.sources.html_folder import ingest_html_folder, page_checksums
 from gigsheet.sources.scratch import checkpoint_root, materialized
 from gigsheet.sources.show_csv import read_csv, write_csv
-from gigsheet.sources.stored_tables import AppendTable, KeyedTable
+from gigsheet.sources.stored_tables import AppendTable, KeyedTable, read_maintained
 from tests.support.compare import assert_same_rows, rows_of
 
 AWKWARD_TEXT = st.none() | st.text('a ,"\\\n\r\t#\x00é🎷\N{NO-BREAK SPACE}', max_size=6)
@@ -59,6 +59,9 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     assert len(CommitLog(spark, str(tmp_path)).in_force()) == 1
     table.upsert(3, pairs(spark, ("c", 4)))
     assert rows_of(table.read()) == [("a", 5), ("b", 3), ("c", 4)]
+    assert rows_of(read_maintained(spark, str(tmp_path), ["key"])) == rows_of(table.read())
+    with pytest.raises(ValueError, match="key columns"):
+        read_maintained(spark, str(tmp_path))
     assert rows_of(table.read(before=1, only=pairs(spark, ("b", 0)).select("key"))) == [("b", 1)]
 
 
@@ -97,6 +100,17 @@ def test_intermediate_tables_lie_in_the_configured_folder_and_are_freed(spark):
     assert not file.parent.exists()
 
 
+def test_a_local_session_gets_a_checkpoint_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert checkpoint_root(session) == checkpoint_root(session) == folders[1]
+    assert Path(folders[1]).parent == tmp_path
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from gigsheet.cli import commands
 from gigsheet.sources.commits import CommitLog
+from gigsheet.sources.stored_tables import read_maintained
 from gigsheet.streaming.catalogs import artist_dimension_merge, show_catalog, ticket_event_catalog
 from gigsheet.streaming.pages import stream_ticket_price_join
 from gigsheet.streaming.tickets import stream_earliest_events, stream_price_alerts
@@ -96,8 +97,7 @@ def troubled_runs(spark, tiny_dir, tmp_path_factory, side_by_side):
 
 
 def stored_rows(spark, path, *columns):
-    folders = [commit.folder for commit in CommitLog(spark, str(path)).in_force()]
-    return rows_of(spark.read.parquet(*folders), *columns)
+    return rows_of(read_maintained(spark, str(path)), *columns)
 
 
 @pytest.mark.parametrize("name", sorted(STREAMED_TABLES.keys() - {"stream_top_show_alerts"}))
