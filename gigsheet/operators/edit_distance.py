@@ -4,10 +4,13 @@ Cut a target into four segments. Two edits damage at most two of them, so a clos
 the other two, near their original places. Those two segments and the target's length name a
 block, and only texts of one block are compared. A block that is still crowded, as names with a
 common ending make it, is split the same way on the two segments in which its texts can differ.
+Those further cuts go between the start and the ending that all the block's targets share, so
+that every split tells targets apart.
 """
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -37,12 +40,18 @@ def _damages(edited: bool) -> Column:
 
 
 def _split_blocks(rows: DataFrame, edited: bool) -> DataFrame:
-    """Send each row to the sub-blocks of its ``_block``, leaving the damaged text in ``_rest``."""
+    """Send each row to the sub-blocks of its ``_block``, leaving the damaged text in ``_rest``.
+
+    No cut falls within a target's first ``_head`` or last ``_tail`` characters.
+    """
     rest, growth1, growth2 = F.col("_rest"), F.col("growth1"), F.col("growth2")
     target_length = F.length(rest) - growth1 - growth2
+    varying = F.greatest(target_length - F.col("_head") - F.col("_tail"), F.lit(0))
 
     def boundary(segment: str) -> Column:
-        return F.floor(target_length * F.col(segment) / _SEGMENTS).cast("int")
+        number = F.col(segment)
+        inner = F.col("_head") + F.floor(varying * number / _SEGMENTS).cast("int")
+        return F.least(F.when(number == 0, 0).when(number < _SEGMENTS, inner), target_length)
 
     def between(start: Column, end: Column) -> Column:
         return F.substr(rest, start + 1, end - start)
@@ -61,8 +70,35 @@ def _split_blocks(rows: DataFrame, edited: bool) -> DataFrame:
         .withColumns(offsets)
         .where((target_length >= 0) & (a <= b) & (c <= d))
         .withColumns({"_block": block, "_rest": F.concat(between(a, b), between(c, d))})
-        .select(*rows.columns)
+        .select(*rows.drop("_head", "_tail").columns)
+    )
+
+
+def _shared_start(text: Column) -> Column:
+    """How many leading characters a group's texts share: those of its least and greatest."""
+    least, greatest = (F.split(bound(text), "") for bound in (F.min, F.max))
+    agrees = F.zip_with(least, greatest, lambda a, b: a.eqNullSafe(b))
+    return (F.array_position(F.array_append(agrees, False), False) - 1).cast("int")
+
+
+def _crowded_blocks(targets: DataFrame) -> DataFrame | None:
+    """The blocks worth splitting, with their ``_head`` and ``_tail``; None if there are none."""
+    large = materialize(targets.groupBy("_block").count().where(F.col("count") > BLOCK_ROWS))
+    if large.isEmpty():
+        return None
+    crowded = materialize(
+        lookup(targets, large, "_block", "semi")
+        .groupBy("_block")
+        .agg(
+            _shared_start(F.col("_rest")).alias("_head"),
+            _shared_start(F.reverse("_rest")).alias("_tail"),
+            F.max(F.length("_rest")).alias("length"),
+        )
+        # Targets that differ in this little are all close, and no split can separate them.
+        .where(F.col("length") - F.col("_head") - F.col("_tail") > MAX_EDITS)
+        .drop("length")
     )
+    return None if crowded.isEmpty() else crowded
 
 
 def close_pairs(probes: DataFrame, targets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -75,27 +111,24 @@ def close_pairs(probes: DataFrame, targets: DataFrame, within: Sequence[str] = (
         blocked = rows.select(
             *within, text, F.xxhash64(F.lit(0), *within).alias("_block"), F.col(text).alias("_rest")
         )
-        return blocked if within else _split_blocks(blocked, edited=text == "probe")
+        if within:
+            return blocked
+        whole = blocked.withColumns({"_head": F.lit(0), "_tail": F.lit(0)})
+        return _split_blocks(whole, edited=text == "probe")
 
-    probes, targets = in_blocks(probes, "probe"), in_blocks(targets, "target")
-    distance = F.levenshtein("probe", "target", MAX_EDITS).alias("distance")
-    pairs = None
-    while True:
-        crowded = materialize(
-            targets.groupBy("_block")
-            .agg(F.count("*").alias("size"), F.max(F.length("_rest")).alias("undecided"))
-            # Once this little is undecided, a block holds only matches and cannot shrink.
-            .where((F.col("size") > BLOCK_ROWS) & (F.col("undecided") > MAX_EDITS))
-            .select("_block")
-        )
-        sparse = lookup(targets, crowded, "_block", "anti").drop("_rest")
+    def compare(probes: DataFrame, targets: DataFrame) -> DataFrame:
         # Spark's size estimates ignore the splitting, so it must not pick a side to broadcast.
-        compared = lookup(probes, sparse.hint("shuffle_hash"), ["_block", *within], "inner")
-        found = compared.select(*within, "probe", "target", distance).where(F.col("distance") >= 0)
-        pairs = found if pairs is None else pairs.union(found)
-        if crowded.isEmpty():
-            return pairs.distinct()
-        probes, targets = (
-            _split_blocks(materialize(lookup(rows, crowded, "_block", "semi").distinct()), edited)
-            for rows, edited in ((probes, True), (targets, False))
-        )
+        pairs = lookup(probes, targets.hint("shuffle_hash"), ["_block", *within], "inner")
+        distance = F.levenshtein("probe", "target", MAX_EDITS).alias("distance")
+        return pairs.select(*within, "probe", "target", distance).where(F.col("distance") >= 0)
+
+    def split(rows: DataFrame, crowded: DataFrame, edited: bool) -> DataFrame:
+        inside = lookup(rows, crowded, "_block", "semi").distinct()
+        return _split_blocks(materialize(lookup(inside, crowded, "_block")), edited)
+
+    probes, targets = in_blocks(probes, "probe"), in_blocks(targets, "target")
+    found = []
+    while (crowded := _crowded_blocks(targets)) is not None:
+        found.append(compare(probes, lookup(targets, crowded, "_block", "anti")))
+        probes, targets = split(probes, crowded, edited=True), split(targets, crowded, edited=False)
+    return reduce(DataFrame.union, found, compare(probes, targets)).distinct()

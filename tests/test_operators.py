@@ -156,6 +156,20 @@ def test_close_pairs_miss_nothing_in_crowded_blocks(spark, rng, monkeypatch):
     assert_same_rows(found.collect(), [pair for pair in distances if pair[2] <= 2])
 
 
+def test_close_pairs_cut_where_numbered_names_differ(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "BLOCK_ROWS", 30)
+    targets = [f"open mic no. {number} tonight" for number in range(0, 3000, 7)]
+    probes = ["open mic no. 1400 tonight", "pen mic no. 1401 tonight", "open mic no.  tonight"]
+    probes += ["open mic no. 14 tonigth", "open mic no. 1400 tonight!!", "open", ""]
+    found = edit_distance.close_pairs(
+        spark.createDataFrame([(1, probe) for probe in probes], "night int, probe string"),
+        spark.createDataFrame([(1, target) for target in targets], "night int, target string"),
+        within=["night"],
+    )
+    distances = [(1, a, b, edit_distance_of(a, b)) for a, b in product(probes, targets)]
+    assert_same_rows(found.collect(), [pair for pair in distances if pair[3] <= 2])
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_similar_sets_are_exact(spark, rng, threshold):
     sets = [{0, *rng.sample(range(25), rng.randint(1, 12))} for _ in range(120)]
