@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigsheet.operators.joins import lookup
-from gigsheet.sources.scratch import materialize
+from gigsheet.sources.scratch import materialize, scratch_tables
 
 BATCHES_AT_ONCE = 100
 
@@ -56,26 +56,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its nodes.
     """
-    layers = []
-    for step in count():
-        labels = materialize(_merge_locally(edges, step))
-        chosen = labels.groupBy("node").agg(
-            F.min("label").alias("component"), (F.count("*") > 1).alias("is_disputed")
-        )
-        layers.append(chosen.drop("is_disputed"))
-        disputed = chosen.where("is_disputed")
-        if disputed.isEmpty():
-            break
-        edges = (
-            lookup(labels, disputed, "node", "inner")
-            .select(F.col("label").alias("a"), F.col("component").alias("b"))
-            .where(F.col("a") != F.col("b"))
-            .distinct()
-        )
+    with scratch_tables() as hold:
+        layers = []
+        for step in count():
+            labels = hold(_merge_locally(edges, step))
+            chosen = labels.groupBy("node").agg(
+                F.min("label").alias("component"), (F.count("*") > 1).alias("is_disputed")
+            )
+            layers.append(chosen.drop("is_disputed"))
+            disputed = chosen.where("is_disputed")
+            if disputed.isEmpty():
+                break
+            edges = (
+                lookup(labels, disputed, "node", "inner")
+                .select(F.col("label").alias("a"), F.col("component").alias("b"))
+                .where(F.col("a") != F.col("b"))
+                .distinct()
+            )
 
-    components = layers.pop()
-    for layer in reversed(layers):
-        merged = lookup(layer, components.toDF("component", "merged_into"), "component")
-        final = F.coalesce("merged_into", "component")
-        components = merged.select("node", final.alias("component"))
-    return components
+        components = layers.pop()
+        for layer in reversed(layers):
+            merged = lookup(layer, components.toDF("component", "merged_into"), "component")
+            final = F.coalesce("merged_into", "component")
+            components = merged.select("node", final.alias("component"))
+        return materialize(components)

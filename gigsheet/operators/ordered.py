@@ -72,13 +72,13 @@ def total_after(value: Column) -> Scan:
     return Scan(value, adds_up=True, backwards=True)
 
 
-def _cut_points(positions: DataFrame) -> list[dict]:
+def _cut_points(positions: DataFrame, slice_rows: int) -> list[dict]:
     """Evenly spaced sorted positions, kept only inside groups that fill at least one slice.
 
     The sample's size is set by ``MAX_SLICES``, whatever the number of rows.
     """
     total = positions.count()
-    slices = min(MAX_SLICES, max(MIN_SLICES, total // SLICE_ROWS))
+    slices = min(MAX_SLICES, max(MIN_SLICES, total // slice_rows))
     wanted = min(total, slices * _SAMPLES_PER_SLICE)
     sample = positions.sample(wanted / max(total, 1), seed=0)
     stride = max(1, wanted // slices)
@@ -94,11 +94,18 @@ class OrderedGroups:
     stored or materialized.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        slice_rows: int | None = None,
+    ):
         self._keys, self._order = list(keys), list(order)
         self._hash = F.xxhash64(F.lit(0), *keys)
         self._position = F.struct(self._hash.alias("_hash"), *order)
-        self._cuts = _cut_points(rows.select(self._position.alias("position")))
+        positions = rows.select(self._position.alias("position"))
+        self._cuts = _cut_points(positions, slice_rows or SLICE_ROWS)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to the table's rows, or to rows derived from them.

@@ -12,6 +12,14 @@ class Folder:
         self._location = self._new_path(path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same to readers other than Spark."""
+        return self._file_system.makeQualified(self._location).toString()
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The names of the entries; none if the folder does not exist."""
         if not self._file_system.exists(self._location):

@@ -5,8 +5,8 @@ A written table cuts lineage, outlives any executor and tells the optimizer its
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +59,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` function whose tables are all freed after the ``with`` block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
+
+
 class LoopState:
     """The state of an iterative job. Saving a new state frees the one before it."""
 
