@@ -1,6 +1,6 @@
 """Small numpy and Arrow idioms that the tasks of several operators share."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -63,3 +63,20 @@ def list_rows(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 def stack_rows(rows: Sequence[np.ndarray]) -> pa.Array:
     """One list per array; there must be at least one."""
     return list_rows(np.concatenate(rows), offsets_of([len(row) for row in rows]))
+
+
+def encode_by_segment(
+    data: np.ndarray,
+    offsets: np.ndarray,
+    is_border: np.ndarray,
+    encode: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]],
+) -> pa.Array:
+    """The ids of texts that are cut before each marked byte; equal segments are encoded once.
+
+    ``encode`` turns the bytes and offsets of segments into their ids and the offsets of those.
+    """
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    segments = binary_rows(data, borders).dictionary_encode()
+    ids = list_rows(*encode(*bytes_of(segments.dictionary))).take(segments.indices)
+    return list_rows(ids.values, ids.offsets.to_numpy()[np.searchsorted(borders, offsets)])

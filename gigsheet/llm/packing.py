@@ -19,7 +19,7 @@ from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks, mix, off
 from gigsheet.llm.corpus import texts
 from gigsheet.llm.files import read_vocabulary
 from gigsheet.llm.shipping import ship
-from gigsheet.llm.token_ids import DEFAULT_VOCABULARY, Vocabulary
+from gigsheet.llm.token_ids import BYTES_AT_ONCE, DEFAULT_VOCABULARY, Vocabulary
 from gigsheet.operators.ordered import OrderedGroups, total_before
 from gigsheet.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ def _tokenize(vocabulary: Broadcast, dimensions: int, batches: Batches) -> Batch
     encode = vocabulary.value.encoder()
     hashes = mix(np.arange(1, vocabulary.value.size * dimensions + 1, dtype=np.uint64))
     signs = np.where(hashes >> np.uint64(63), 1.0, -1.0).reshape(-1, dimensions)
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=BYTES_AT_ONCE):
         ids, offsets = encode(chunk["text"])
         yield pa.record_batch(
             {
@@ -114,12 +114,14 @@ def pack_documents(
 
     A null or empty text is the end id alone, and a long text fills as many sequences as it needs.
     Documents that tie on the curve follow their ids. Repeated rows and rows with a null id are all
-    packed, other columns are ignored, and an empty table gives no pieces.
+    packed, bytes that are not UTF-8 are read as U+FFFD, other columns are ignored, and an empty
+    table gives no pieces.
     """
     vocabulary = Vocabulary(read_vocabulary(tokenizer_path, DEFAULT_VOCABULARY), end_id)
     tokenize = partial(_tokenize, ship(docs.sparkSession, vocabulary), dimensions)
     tokenized = materialize(
         texts(docs)
+        .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(tokenize, "doc_id long, doc_tokens long, curve_key long, ids binary")
         .withColumn("row", F.monotonically_increasing_id())
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks, list_rows
+from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks, encode_by_segment
 from gigsheet.llm.corpus import texts
 from gigsheet.llm.files import read_vocabulary
 from gigsheet.llm.piece_model import BYTE, NORMAL, UNKNOWN, Piece, PieceModel, parse_model
@@ -68,16 +68,13 @@ class PieceCodec:
         is_border = np.zeros(len(data) + 1, bool)
         if self._splits_at_words:
             is_border[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
-        is_border[offsets] = True
-        borders = np.flatnonzero(is_border)
-        words = binary_rows(data, borders).view(pa.string()).dictionary_encode()
+        return encode_by_segment(data, offsets, is_border, self._encode_words)
 
-        letters, word_offsets = bytes_of(words.dictionary)
-        marked = letters.tobytes().decode().replace(" ", _WORD_MARK)
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        marked = data.tobytes().decode().replace(" ", _WORD_MARK)
         codes = np.frombuffer(marked.encode("utf-32-le"), "<i4")
-        code_offsets = np.searchsorted(np.flatnonzero(letters & 0xC0 != 0x80), word_offsets)
-        paths = list_rows(*self._transducer.shortest_paths(codes, code_offsets)).take(words.indices)
-        return list_rows(paths.values, paths.offsets.to_numpy()[np.searchsorted(borders, offsets)])
+        code_offsets = np.searchsorted(np.flatnonzero(data & 0xC0 != 0x80), offsets)
+        return self._transducer.shortest_paths(codes, code_offsets)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes that lists of ids stand for."""

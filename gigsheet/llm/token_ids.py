@@ -3,21 +3,26 @@
 import json
 import re
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from gigsheet.llm.arrays import offsets_of
+from gigsheet.llm.arrays import bytes_of, encode_by_segment, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+# The more text is encoded at once, the more of its words are repeats.
+BYTES_AT_ONCE = 16 << 20
 
 # How a byte-level tokenizer splits text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern's look-ahead makes the faster engine run out of stack on enormous blanks.
 _SAFE_LENGTH = 100_000
 _ENORMOUS_BLANK = re.compile(rf"(?<!\s)\s{{{_SAFE_LENGTH}}}")
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 def _byte_ranks(settings: dict) -> dict[bytes, int] | None:
@@ -45,6 +50,15 @@ def _byte_ranks(settings: dict) -> dict[bytes, int] | None:
     }
 
 
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """Marks each space after a short character that is no blank; ``_SPLIT`` always cuts there."""
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = (data[1:] == 0x20) & ends_visible[:-1]
+    return is_border
+
+
 class Vocabulary:
     """A ``tokenizers`` JSON file, ready to be sent to tasks. Special tokens are ordinary text."""
 
@@ -64,24 +78,38 @@ class Vocabulary:
     def encoder(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to all their ids, each text's followed by the end id, and offsets.
 
-        Null is empty, and bytes that are not UTF-8 are read as U+FFFD.
+        The texts must be valid UTF-8. Null is empty.
         """
-        general, end = None, np.array([self._end_id], np.uint32)
-        fast = self._ranks and tiktoken.Encoding(
-            "ranks", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
-        )
+        encode = self._word_encoder() if self._ranks else self._text_encoder()
+
+        def with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            lists = encode(texts.fill_null(""))
+            ids, offsets = lists.values.to_numpy().astype(self.id_type), lists.offsets.to_numpy()
+            return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+        return with_ends
+
+    def _text_encoder(self) -> Callable[[pa.Array], pa.Array]:
+        encode = partial(self._tokenizer().encode, add_special_tokens=False)
+        return lambda texts: pa.array((encode(text).ids for text in texts.to_pylist()), _ID_LISTS)
+
+    def _word_encoder(self) -> Callable[[pa.Array], pa.Array]:
+        fast = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
+        token_bytes = np.array([len(token) for token in sorted(self._ranks, key=self._ranks.get)])
 
         def ids_of(text: str) -> np.ndarray:
-            nonlocal general
-            if fast and (len(text) < _SAFE_LENGTH or not _ENORMOUS_BLANK.search(text)):
+            if len(text) < _SAFE_LENGTH or not _ENORMOUS_BLANK.search(text):
                 return fast.encode_to_numpy(text, disallowed_special=())
-            general = general or self._tokenizer()
-            return np.array(general.encode(text, add_special_tokens=False).ids, np.uint32)
-
-        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-            rows = [ids_of(text.decode(errors="replace")) for text in raw]
-            ids = np.concatenate([part for row in rows for part in (row, end)])
-            return ids.astype(self.id_type), offsets_of([len(row) + 1 for row in rows])
+            return np.array(self._tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
+
+        def encode_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+            # Words that meet at a border do not disturb each other, and can share one call.
+            calls = [0, *offsets[~_word_borders(data)[offsets]].tolist()]
+            ids = np.concatenate([ids_of(data[a:b].tobytes().decode()) for a, b in pairwise(calls)])
+            return ids.astype(self.id_type), np.searchsorted(offsets_of(token_bytes[ids]), offsets)
+
+        def encode(texts: pa.Array) -> pa.Array:
+            data, offsets = bytes_of(texts)
+            return encode_by_segment(data, offsets, _word_borders(data), encode_words)
 
         return encode

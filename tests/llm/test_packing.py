@@ -32,11 +32,12 @@ def ids_of(text, name=DEFAULT_VOCABULARY):
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 @settings(deadline=None)
-@given(text=st.text() | st.text(" \n\t\x85\xa0\x1c'slS1!", max_size=40))
-@example(text="a" + " " * 150_000 + "b")
-@example(text="".join(f"{chr(code)}'s a{chr(code)} " for code in range(0x3000)))
-def test_ids_are_those_of_the_tokenizers_library(name, text):
-    assert tokenizers(name)[1](pa.array([text]))[0].tolist() == ids_of(text, name)
+@given(texts=st.lists(st.text() | st.text("  \n\x85\xa0\x1c'sé1!", max_size=40), min_size=1))
+@example(texts=["a" + " " * 150_000 + "b"])
+@example(texts=["".join(f"{chr(code)}'s a{chr(code)}  " for code in range(0x3001))])
+def test_ids_are_those_of_the_tokenizers_library(name, texts):
+    ids, offsets = tokenizers(name)[1](pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [ids_of(t, name) for t in texts]
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 5), (2, 4), (3, 3), (4, 2)])
