@@ -8,9 +8,10 @@ with the most central member of its posting list, and pairs that already lie in
 never formed. What remains is joined in tiles, so no link between components is missed.
 """
 
+import math
 from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 import numpy as np
@@ -26,8 +27,9 @@ from gigsheet.operators.joins import lookup, tiled_join
 from gigsheet.operators.sieve import sieve, sparse_lookup
 from gigsheet.sources.scratch import materialize, scratch_tables
 
-# Posting lists are paired up directly once that makes no more pairs per posting than this.
-_PAIRS_PER_POSTING = 8
+# A list with no more postings than this outside its largest component is paired up directly.
+_FEW_OUTSIDERS = 4
+_TILE_ROWS = 128
 
 
 def _both_sides(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -93,14 +95,16 @@ class _SelfJoin:
         )
         return self._hold(lists.where("n > largest.n"))
 
-    def links_across(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
-        """All links between different components within the given lists."""
-        is_outside = (F.col("component") != F.col("largest.component")).alias("is_outside")
-        members = lookup(postings, lists, "token", "inner")
-        members = self._hold(members.select("token", _posting().alias("y"), is_outside))
-        outsiders = members.where("is_outside").select("token", F.col("y").alias("x"))
-        met = tiled_join(outsiders, members, ["token"])
-        return self.links(met.where("NOT is_outside OR x.node < y.node"))
+    def members(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
+        """Each posting ``y`` of the lists, and whether it lies outside their largest component."""
+        return self._hold(
+            lookup(postings, lists, "token", "inner").select(
+                "token",
+                _posting().alias("y"),
+                F.expr("component != largest.component").alias("is_outside"),
+                F.when(_is_crowded(), F.col("pivot")).alias("pivot"),
+            )
+        )
 
     def links(self, met: DataFrame) -> DataFrame:
         """``(a, b, similarity)`` for the pairs of postings ``(x, y)`` that reach the threshold."""
@@ -142,26 +146,44 @@ class _SelfJoin:
 
     def components(self) -> DataFrame:
         """``(node, component)`` for every distinct set that has a link."""
-        postings, links, n_pairs_before = self.postings(), [], None
+        postings, links, n_pairs_before = self.postings(), [], math.inf
+        n_affordable = postings.count()
         while True:
             lists = self.open_lists(postings)
-            totals = lists.selectExpr("sum(1D * (n - largest.n) * n)", "sum(n)")
-            n_pairs, n_postings = totals.first()
-            is_cheap = not n_pairs or n_pairs <= _PAIRS_PER_POSTING * n_postings
-            if is_cheap or (links and 2 * n_pairs > n_pairs_before):
+            members = self.members(postings, lists)
+            pair_counts = lists.where(_is_crowded()).selectExpr("sum(1D * (n - largest.n) * n)")
+            n_pairs = pair_counts.first()[0] or 0
+            # Pivots are not worth another round once few pairs are left, or they stop helping.
+            if n_pairs <= n_affordable or 2 * n_pairs > n_pairs_before:
                 break
-            members = lookup(postings, lists.select("token", "pivot"), "token", "inner")
-            links.append(self.links(members.select("pivot", _posting()).toDF("x", "y")))
+            crowds = members.where("pivot IS NOT NULL")
+            met = _pairs_across(members.where("pivot IS NULL"), partial(lookup, how="inner"))
+            links.append(self.links(met.union(crowds.select("pivot", "y"))))
             labels = connected_components(reduce(DataFrame.union, links).select("a", "b"))
             # A pivot has now met its whole list, and can leave it.
-            rest = members.where("node != pivot.node").drop("pivot", "component")
+            rest = crowds.where("y.node != pivot.node").select("token", "y.*").drop("component")
             component = F.coalesce("component", "node")
             postings = self._hold(lookup(rest, labels, "node").withColumn("component", component))
             n_pairs_before = n_pairs
-        links.append(self.links_across(postings, lists))
+        links.append(self.links(_pairs_across(members, _in_tiles)))
         return connected_components(reduce(DataFrame.union, links).select("a", "b"))
 
 
+def _is_crowded() -> Column:
+    return F.col("n") - F.col("largest.n") > _FEW_OUTSIDERS
+
+
+def _in_tiles(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    return tiled_join(left, right, [on], _TILE_ROWS)
+
+
+def _pairs_across(members: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    """The pairs of postings ``(x, y)`` of each list, but for those within its largest component."""
+    outsiders = members.where("is_outside").select("token", F.col("y").alias("x"))
+    met = join(members.drop("pivot"), outsiders, "token")
+    return met.where("NOT is_outside OR x.node < y.node").select("x", "y")
+
+
 def _posting() -> Column:
     """Sorts first the set with the fewest rarer shingles, which is the most central one."""
     return F.struct("place", "node", "size", "component")
@@ -242,7 +264,8 @@ def similar_pairs(
     with scratch_tables() as hold:
         join = _SelfJoin(docs, hold, width, threshold, n_orders)
         postings = join.postings()
-        links = join.links_across(postings, join.open_lists(postings))
+        members = join.members(postings, join.open_lists(postings))
+        links = join.links(_pairs_across(members, _in_tiles))
         node = F.coalesce("twin", "node").alias("node")
         names = join.rows.groupBy(node).agg(F.min("key.doc_id").alias("id"))
         ids = F.array_sort(F.array("left.id", "right.id"))

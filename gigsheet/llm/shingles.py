@@ -13,19 +13,25 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigsheet.llm.arrays import Batches, chunks, mix, stack_rows
+from gigsheet.llm.arrays import Batches, chunks, mix, offsets_of, stack_rows
 from gigsheet.llm.words import Words, gram_hashes
 
 # Document frequencies are counted in this many hashed slots, one byte each once broadcast.
 FREQUENCY_SLOTS = 1 << 23
 _CHUNKS_AT_ONCE = 8
+_LONG_WORD = 10
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Each text's sorted distinct shingles. Fewer words than ``width`` are one; none are none."""
+    """Each text's sorted distinct shingles. Fewer words than ``width`` are one; none are none.
+
+    Shingles of long words get the small hashes. In any corpus those are the least likely to recur.
+    """
     words = Words(texts)
     hashes = words.hashes()
-    grams = gram_hashes(hashes, width)
+    missing = offsets_of(np.maximum(_LONG_WORD - words.lengths(), 0))
+    brevity = (missing[width:] - missing[:-width]) * 64 // (_LONG_WORD * width)
+    grams = brevity.view(np.uint64) << np.uint64(58) | gram_hashes(hashes, width) >> np.uint64(6)
     for start, end in pairwise(words.bounds.tolist()):
         if end - start < width:
             yield gram_hashes(hashes[start:end], max(1, end - start))
@@ -72,7 +78,8 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
 def _sign(
     levels: Broadcast, width: int, threshold: Fraction, n_orders: int, batches: Batches
 ) -> Batches:
-    salts = mix(np.arange(1, n_orders + 1, dtype=np.uint64))[:, None] | np.uint64(1)
+    # The first salt is one, which leaves the hashes in their own order.
+    salts = mix(np.arange(n_orders, dtype=np.uint64))[:, None] | np.uint64(1)
     for chunk in chunks(batches):
         sets, prefixes = list(shingle_sets(chunk["text"], width)), []
         for shingles in sets:

@@ -31,9 +31,13 @@ class Words:
         self._starts, self._ends = edges[0::2], edges[1::2]
         self.bounds = np.searchsorted(self._starts, self._offsets)
 
+    def lengths(self) -> np.ndarray:
+        """The number of bytes of each word."""
+        return self._ends - self._starts
+
     def hashes(self) -> np.ndarray:
         """One hash per word, from its bytes taken eight at a time."""
-        lengths = self._ends - self._starts
+        lengths = self.lengths()
         n_parts = (lengths + 7) >> 3
         skipped = ranges(np.zeros_like(n_parts), n_parts) << 3
         eight_at = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
