@@ -5,7 +5,7 @@ the other two, near their original places. Those two segments and the target's l
 block, and only texts of one block are compared. A block that is still crowded, as names with a
 common ending make it, is split the same way on the two segments in which its texts can differ.
 Those further cuts go between the start and the ending that all the block's targets share, so
-that every split tells targets apart.
+that every split tells targets apart. A crowded block that no split can thin out is joined in tiles.
 """
 
 import json
@@ -16,8 +16,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigsheet.operators.joins import lookup
-from gigsheet.sources.scratch import materialize
+from gigsheet.operators.joins import lookup, tiled_join
+from gigsheet.sources.scratch import materialize, materialized
 
 MAX_EDITS = 2
 BLOCK_ROWS = 128
@@ -82,29 +82,33 @@ def _shared_start(text: Column) -> Column:
 
 
 def _crowded_blocks(targets: DataFrame) -> DataFrame | None:
-    """The blocks worth splitting, with their ``_head`` and ``_tail``; None if there are none."""
-    large = materialize(targets.groupBy("_block").count().where(F.col("count") > BLOCK_ROWS))
-    if large.isEmpty():
-        return None
-    crowded = materialize(
-        lookup(targets, large, "_block", "semi")
-        .groupBy("_block")
-        .agg(
-            _shared_start(F.col("_rest")).alias("_head"),
-            _shared_start(F.reverse("_rest")).alias("_tail"),
-            F.max(F.length("_rest")).alias("length"),
+    """The large blocks with their ``_head``, ``_tail`` and least target; None if there are none."""
+    large = targets.groupBy("_block").count().where(F.col("count") > BLOCK_ROWS)
+    with materialized(large) as stored:
+        if stored.isEmpty():
+            return None
+        return materialize(
+            lookup(targets, stored, "_block", "semi")
+            .groupBy("_block")
+            .agg(
+                _shared_start(F.col("_rest")).alias("_head"),
+                _shared_start(F.reverse("_rest")).alias("_tail"),
+                F.max(F.length("_rest")).alias("length"),
+                F.min("target").alias("_least"),
+            )
+            # Targets that differ in less are all close, and no split can separate them.
+            .withColumn("can_split", F.col("length") - F.col("_head") - F.col("_tail") > MAX_EDITS)
         )
-        # Targets that differ in this little are all close, and no split can separate them.
-        .where(F.col("length") - F.col("_head") - F.col("_tail") > MAX_EDITS)
-        .drop("length")
-    )
-    return None if crowded.isEmpty() else crowded
 
 
-def close_pairs(probes: DataFrame, targets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def close_pairs(
+    probes: DataFrame, targets: DataFrame, within: Sequence[str] = (), spanning: bool = False
+) -> DataFrame:
     """Each ``probe`` and ``target`` text at a ``distance`` of at most two code point edits.
 
     Only rows that agree in the ``within`` columns are paired. Both inputs are read several times.
+    If they hold the same texts, ``spanning`` leaves out pairs that others connect anyway: in a
+    crowd of close texts, each is paired with the least one only.
     """
 
     def in_blocks(rows: DataFrame, text: str) -> DataFrame:
@@ -116,19 +120,40 @@ def close_pairs(probes: DataFrame, targets: DataFrame, within: Sequence[str] = (
         whole = blocked.withColumns({"_head": F.lit(0), "_tail": F.lit(0)})
         return _split_blocks(whole, edited=text == "probe")
 
-    def compare(probes: DataFrame, targets: DataFrame) -> DataFrame:
-        # Spark's size estimates ignore the splitting, so it must not pick a side to broadcast.
-        pairs = lookup(probes, targets.hint("shuffle_hash"), ["_block", *within], "inner")
+    def close(pairs: DataFrame) -> DataFrame:
         distance = F.levenshtein("probe", "target", MAX_EDITS).alias("distance")
         return pairs.select(*within, "probe", "target", distance).where(F.col("distance") >= 0)
 
+    def compare(probes: DataFrame, targets: DataFrame) -> DataFrame:
+        # Spark's size estimates ignore the splitting, so it must not pick a side to broadcast.
+        return close(lookup(probes, targets.hint("shuffle_hash"), block, "inner"))
+
+    def compare_crowds(probes: DataFrame, targets: DataFrame, crowds: DataFrame) -> list[DataFrame]:
+        def members(rows: DataFrame, text: str) -> DataFrame:
+            least = crowds.select("_block", "_least")
+            inside = lookup(rows.drop("_rest"), least, "_block", "inner")
+            is_near = F.levenshtein(text, "_least", MAX_EDITS) >= 0
+            return materialize(inside.distinct().withColumn("_near", is_near))
+
+        probes, targets = members(probes, "probe"), members(targets, "target")
+        if not spanning:
+            return [close(tiled_join(probes, targets, block))]
+        return [
+            close(probes.withColumnRenamed("_least", "target")),
+            close(tiled_join(probes.where("NOT _near"), targets, block)),
+            close(tiled_join(probes.where("_near"), targets.where("NOT _near"), block)),
+        ]
+
     def split(rows: DataFrame, crowded: DataFrame, edited: bool) -> DataFrame:
-        inside = lookup(rows, crowded, "_block", "semi").distinct()
-        return _split_blocks(materialize(lookup(inside, crowded, "_block")), edited)
+        cuts = crowded.where("can_split").select("_block", "_head", "_tail")
+        inside = lookup(rows, cuts, "_block", "semi").distinct()
+        return _split_blocks(materialize(lookup(inside, cuts, "_block")), edited)
 
     probes, targets = in_blocks(probes, "probe"), in_blocks(targets, "target")
-    found = []
+    block, found = ["_block", *within], []
     while (crowded := _crowded_blocks(targets)) is not None:
         found.append(compare(probes, lookup(targets, crowded, "_block", "anti")))
+        if not (crowds := crowded.where("NOT can_split")).isEmpty():
+            found += compare_crowds(probes, targets, crowds)
         probes, targets = split(probes, crowded, edited=True), split(targets, crowded, edited=False)
     return reduce(DataFrame.union, found, compare(probes, targets)).distinct()

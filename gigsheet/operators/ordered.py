@@ -10,6 +10,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class Scan:
     """A value folded over the rows on one side of the current row, which is itself left out."""
 
     value: Column
-    adds_up: bool
+    fold: Literal["sum", "least", "nearest"]
     backwards: bool
 
     def over(self, value: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
@@ -36,40 +37,56 @@ class Scan:
             .orderBy(*map(F.desc if self.backwards else F.asc, order))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        if self.adds_up:
+        if self.fold == "sum":
             return F.coalesce(F.sum(value).over(frame), F.lit(0))
+        if self.fold == "least":
+            return F.min(value).over(frame)
         return F.last(value, ignorenulls=True).over(frame)
 
     def summary(self, order: Sequence[str]) -> Column:
         """The fold over a whole slice, as an aggregate."""
-        if self.adds_up:
+        if self.fold == "sum":
             return F.sum(self.value)
+        if self.fold == "least":
+            return F.min(self.value)
         position = F.when(self.value.isNotNull(), F.struct(*order))
         return (F.min_by if self.backwards else F.max_by)(self.value, position)
 
     def combine(self, in_slice: Column, carried: Column) -> Column:
         """Join the fold within a slice to the fold over the slices before it."""
-        return in_slice + F.zeroifnull(carried) if self.adds_up else F.coalesce(in_slice, carried)
+        if self.fold == "sum":
+            return in_slice + F.zeroifnull(carried)
+        return (F.least if self.fold == "least" else F.coalesce)(in_slice, carried)
 
 
 def last_before(value: Column) -> Scan:
     """The nearest earlier non-null value. Wrap a nullable value in a struct for a plain lag."""
-    return Scan(value, adds_up=False, backwards=False)
+    return Scan(value, "nearest", backwards=False)
 
 
 def first_after(value: Column) -> Scan:
     """The nearest later non-null value."""
-    return Scan(value, adds_up=False, backwards=True)
+    return Scan(value, "nearest", backwards=True)
 
 
 def total_before(value: Column) -> Scan:
     """The sum over all earlier rows, 0 for the first."""
-    return Scan(value, adds_up=True, backwards=False)
+    return Scan(value, "sum", backwards=False)
 
 
 def total_after(value: Column) -> Scan:
     """The sum over all later rows, 0 for the last."""
-    return Scan(value, adds_up=True, backwards=True)
+    return Scan(value, "sum", backwards=True)
+
+
+def least_before(value: Column) -> Scan:
+    """The least of all earlier values."""
+    return Scan(value, "least", backwards=False)
+
+
+def least_after(value: Column) -> Scan:
+    """The least of all later values."""
+    return Scan(value, "least", backwards=True)
 
 
 def _cut_points(positions: DataFrame, slice_rows: int) -> list[dict]:

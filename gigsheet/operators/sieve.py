@@ -14,8 +14,8 @@ MAX_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
 
 
-def sieve(rows: DataFrame, table: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in a stored table, and those whose key is certainly not."""
+def mark_suspects(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Add ``_suspect``, which is false only for rows whose key is not in a stored table."""
     n_words = min(MAX_WORDS, table.count() // _KEYS_PER_WORD + 1)
 
     def bit(shift: int) -> Column:
@@ -26,7 +26,13 @@ def sieve(rows: DataFrame, table: DataFrame, on: str) -> tuple[DataFrame, DataFr
     bitmap = table.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
     probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
     is_set = F.zeroifnull("_bits").bitwiseAND(mask) == mask
-    return probed.where(is_set).drop("_word", "_bits"), probed.where(~is_set).drop("_word", "_bits")
+    return probed.withColumn("_suspect", is_set).drop("_word", "_bits")
+
+
+def sieve(rows: DataFrame, table: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a stored table, and those whose key is certainly not."""
+    marked = mark_suspects(rows, table, on)
+    return marked.where("_suspect").drop("_suspect"), marked.where("NOT _suspect").drop("_suspect")
 
 
 def sparse_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:

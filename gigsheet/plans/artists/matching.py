@@ -48,10 +48,11 @@ def closest_artists(shows: DataFrame, artists: DataFrame) -> DataFrame:
     At most two edits are allowed, and only one per four characters of the act.
     """
     artists = materialize(artists.select(F.col("act").alias("target"), "artist_id", "genres"))
-    acts = shows.select(F.col("act").alias("probe")).distinct()
+    # The shortest names can match nothing, and would fill the most crowded blocks.
+    acts = shows.where(F.length("act") >= CHARACTERS_PER_EDIT).selectExpr("act AS probe").distinct()
     unmatched = materialize(acts.join(artists, F.col("probe") == F.col("target"), "anti"))
     best = (
-        close_pairs(unmatched, artists)
+        close_pairs(unmatched, artists.where(F.length("target") >= CHARACTERS_PER_EDIT - 1))
         .where(CHARACTERS_PER_EDIT * F.col("distance") <= F.length("probe"))
         .groupBy("probe")
         .agg(

@@ -20,12 +20,10 @@ def _node(act: str) -> Column:
 
 
 def _misspelt(shows: DataFrame) -> DataFrame:
-    """Edges between the acts of a night that are at most two edits apart."""
-    pairs = close_pairs(
-        shows.withColumnRenamed("act", "probe"), shows.withColumnRenamed("act", "target"), _NIGHT
-    )
-    ordered = pairs.where(F.col("probe") < F.col("target"))
-    return ordered.select(_node("probe").alias("a"), _node("target").alias("b"))
+    """Edges that connect the acts of a night that are at most two edits apart."""
+    probes, targets = (shows.withColumnRenamed("act", side) for side in ("probe", "target"))
+    pairs = close_pairs(probes, targets, _NIGHT, spanning=True).where("probe != target")
+    return pairs.select(_node("probe").alias("a"), _node("target").alias("b"))
 
 
 def _subtitled(shows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gigsheet.functions.geo import place
-from gigsheet.operators import components, edit_distance, ordered, spatial
+from gigsheet.operators import components, edit_distance, ordered, sieve, spatial
 from gigsheet.operators.grouping import earliest, latest, top_k
 from gigsheet.operators.joins import lookup, tiled_join
 from gigsheet.operators.pagerank import pagerank
@@ -170,6 +170,37 @@ def test_close_pairs_cut_where_numbered_names_differ(spark, monkeypatch):
     assert_same_rows(found.collect(), [pair for pair in distances if pair[3] <= 2])
 
 
+def test_a_crowd_of_close_names_is_spanned_by_few_pairs(spark):
+    names = [f"night {chr(0x4E00 + i)}{chr(0x5E00 + i)} live" for i in range(600)]
+    rows = spark.createDataFrame([(1, name) for name in names], "night int, probe string")
+    targets = rows.toDF("night", "target")
+    pairs = edit_distance.close_pairs(rows, targets, ["night"], spanning=True)
+    assert_same_rows(rows_of(pairs, "probe", "target"), [(name, names[0]) for name in names])
+    assert edit_distance.close_pairs(rows, targets, ["night"]).count() == len(names) ** 2
+
+
+@pytest.mark.parametrize("max_words", [1, sieve.MAX_WORDS])
+def test_sparse_lookup_is_a_plain_join_even_when_its_bitmap_is_full(spark, monkeypatch, max_words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
+    rows = spark.range(4000).selectExpr("nullif(id, 7) AS key")
+    table = spark.range(0, 5000, 10).selectExpr("id AS key", "-id AS value")
+    expected = rows.join(table, "key", "left").collect()
+    assert_same_rows(sieve.sparse_lookup(rows, table, "key").collect(), expected)
+    assert (sieve.sieve(rows, table, "key")[0].count() < 600) == (max_words > 1)
+
+
+def test_running_minima_cross_the_slices_of_a_hot_group(spark, rng):
+    values = [rng.randrange(10_000) for _ in range(400)]
+    rows = spark.createDataFrame(enumerate(values), "at int, v int")
+    scanned = ordered.OrderedGroups(rows, [], ["at"], slice_rows=20).scan(
+        rows, before=ordered.least_before(F.col("v")), after=ordered.least_after(F.col("v"))
+    )
+    sides = [(values[:i], values[i + 1 :]) for i in range(400)]
+    expected = [(i, *(min(side, default=None) for side in pair)) for i, pair in enumerate(sides)]
+    assert_same_rows(rows_of(scanned, "at", "before", "after"), expected)
+    assert scanned.select("_slice").distinct().count() > 10
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_similar_sets_are_exact(spark, rng, threshold):
     sets = [{0, *rng.sample(range(25), rng.randint(1, 12))} for _ in range(120)]
