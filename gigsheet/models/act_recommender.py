@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.operators.grouping import top_k
-from gigsheet.operators.joins import lookup
+from gigsheet.operators.joins import lookup, tiled_join
 from gigsheet.operators.ordered import with_row_index
 from gigsheet.plans.artists.answers import read_act_artists, read_related, related_links
 from gigsheet.plans.catalog.sightings import read_shows
@@ -70,8 +70,9 @@ def _most_popular(venues: DataFrame, popularity: DataFrame, size: int) -> DataFr
 
     last_place = F.col("n_booked") + size
     wanted = venues.withColumn("band", F.explode(F.sequence(F.lit(1), band(last_place))))
-    offered = popularity.withColumn("band", band(F.col("place")))
-    return lookup(wanted, offered, "band", "inner").where(F.col("place") <= last_place)
+    needed = popularity.where(F.col("place") <= F.lit(venues.agg(F.max(last_place)).first()[0]))
+    offered = needed.withColumn("band", band(F.col("place")))
+    return tiled_join(wanted, offered, ["band"]).where(F.col("place") <= last_place)
 
 
 def score_candidates(

@@ -1,14 +1,14 @@
-"""Classifies ticketed events without a genre, by naive Bayes on artist tags and venue."""
+"""Classifies ticketed events without a genre, by naive Bayes on artist tags and venue.
+
+The model is a table of counts per token and genre, so it has room for any number of venues.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.functions.genres import genre_set
-from gigsheet.models.training import TEST_FROM, is_before, ticket_venue, train, with_headliner
+from gigsheet.models.training import TEST_FROM, is_before, ticket_venue, with_headliner
+from gigsheet.operators.joins import lookup
 from gigsheet.plans.artists.answers import read_act_artists
 from gigsheet.plans.tickets.events import music_events, read_events
 from gigsheet.sources.commits import publish_table
@@ -17,8 +17,8 @@ from gigsheet.sources.scratch import materialize, output_folder
 # What the ticket service writes when it does not know the genre.
 NO_GENRE = "Undefined"
 
-# Bounds the size of the model, which every task receives.
-MAX_HASHED_WIDTH = 2**18
+# Every token counts as seen this often with every genre.
+SMOOTHING = 0.05
 
 
 def genre_features(events: DataFrame, artists: DataFrame, test_from: str) -> DataFrame:
@@ -34,29 +34,44 @@ def genre_features(events: DataFrame, artists: DataFrame, test_from: str) -> Dat
     )
 
 
-def _pipeline(training: DataFrame) -> Pipeline:
-    """The classifier, with tokens hashed widely enough that few of them collide."""
-    tokens = training.select(F.explode("tokens").alias("token"))
-    n_tokens = tokens.agg(F.approx_count_distinct("token")).first()[0]
-    width = min(2 ** (n_tokens.bit_length() + 4), MAX_HASHED_WIDTH)
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="genre", outputCol="label"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=width),
-            NaiveBayes(smoothing=0.05),
-        ]
-    )
+def count_tokens(training: DataFrame) -> DataFrame:
+    """How often each ``token`` occurs with each ``genre``."""
+    tokens = training.select("genre", F.explode("tokens").alias("token"))
+    return tokens.groupBy("token", "genre").agg(F.count("*").alias("n"))
+
 
+def count_genres(training: DataFrame) -> DataFrame:
+    """Each genre's numbers of events and tokens."""
+    n_tokens = F.sum(F.size("tokens")).alias("n_tokens")
+    return training.groupBy("genre").agg(F.count("*").alias("n_events"), n_tokens)
 
-def predict_genres(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add ``predicted_genre`` and the model's ``confidence`` in it."""
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_genre", labels=model.stages[0].labels
+
+def predict_genres(counts: DataFrame, genres: DataFrame, features: DataFrame) -> DataFrame:
+    """Add ``predicted_genre`` and the model's ``confidence`` in it. Unknown tokens are ignored."""
+    gain = F.struct("genre", F.log1p(F.col("n") / SMOOTHING))
+    tokens = counts.groupBy("token").agg(F.map_from_entries(F.collect_list(gain)).alias("gains"))
+    events = features.select("event_id", F.explode("tokens").alias("token"))
+    known = F.collect_list("gains").alias("gains")
+    options = (
+        lookup(events, tokens, "token")
+        .groupBy("event_id")
+        .agg(known)
+        .withColumn("genres", genres.agg(F.collect_list(F.struct("*"))).scalar())
+        .select("event_id", "gains", F.inline_outer("genres"))
+    )
+    # A genre starts as if it had seen none of the tokens, and gains for each that it has.
+    unseen = F.log(SMOOTHING / (F.col("n_tokens") + SMOOTHING * tokens.count()))
+    start = F.log("n_events") + F.size("gains") * unseen
+    score = F.aggregate("gains", start, lambda s, of: s + F.zeroifnull(of[F.col("genre")]))
+    scored = options.select("event_id", "genre", F.round(score, 9).alias("score"))
+    best = scored.groupBy("event_id").agg(
+        F.max_by("genre", F.struct("score", "genre")).alias("predicted_genre"),
+        F.max("score").alias("best"),
+        F.collect_list("score").alias("scores"),
     )
-    # Without a genre column the model neither sees nor tries to index the event's own.
-    scored = names.transform(model.transform(features.withColumnRenamed("genre", "own_genre")))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.withColumnRenamed("own_genre", "genre").withColumn("confidence", confidence)
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("best")))
+    predictions = best.select("event_id", "predicted_genre", (1 / odds).alias("confidence"))
+    return features.join(predictions, "event_id")
 
 
 def event_genre_model(
@@ -72,10 +87,12 @@ def event_genre_model(
     is_training = F.col("split") == "training"
     training, others = features.where(is_training), features.where(~is_training)
 
-    if model := train(_pipeline(training), training, f"{path}/model"):
-        scored, commonest = predict_genres(model, others), model.stages[0].labels[0]
+    counts = publish_table(count_tokens(training), f"{path}/token_counts")
+    genres = publish_table(count_genres(training), f"{path}/genres")
+    commonest = genres.agg(F.min_by("genre", F.struct(-F.col("n_events"), "genre"))).first()[0]
+    if commonest is not None:
+        scored = materialize(predict_genres(counts, genres, others))
     else:
-        commonest = NO_GENRE
         scored = others.withColumns({"predicted_genre": F.lit(NO_GENRE), "confidence": F.lit(0.0)})
 
     genre = F.col("genre")

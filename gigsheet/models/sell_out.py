@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.models.training import TEST_FROM, is_before, train
+from gigsheet.models.training import MAX_ITERATIONS, TEST_FROM, is_before, train
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.artists.answers import read_act_artists
 from gigsheet.plans.catalog.sightings import SHOW_KEY, read_sightings
@@ -31,11 +31,11 @@ def sell_out_features(sightings: DataFrame, artists: DataFrame) -> DataFrame:
         *(F.min_by(value, "capture_id").alias(name) for name, value in first.items()),
         F.max_by(F.isnull("cost_text"), "capture_id").alias("sold_out"),
     )
-    days_ahead = F.datediff("show_date", "listed_on")
+    price, days_ahead = F.col("price"), F.datediff("show_date", "listed_on")
     signals = [
         _clamped(F.col("popularity"), 100),
         F.isnull("popularity"),
-        _clamped(F.col("price"), 100),
+        F.when((price >= 0) & (price < float("inf")), F.log1p(price)).otherwise(0),
         F.isnull("price"),
         F.dayname("show_date").isin("Fri", "Sat"),
         # A show listed at the last minute has no time left to be seen sold out.
@@ -70,8 +70,8 @@ def sell_out_model(
     is_training = is_before("show_date", test_from)
     later = features.where(~is_training)
 
-    pipeline = Pipeline(stages=[LogisticRegression(family="binomial", regParam=1e-3, maxIter=25)])
-    if model := train(pipeline, features.where(is_training), f"{path}/model"):
+    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=MAX_ITERATIONS)
+    if model := train(Pipeline(stages=[regression]), features.where(is_training), f"{path}/model"):
         scored = predict_sell_outs(model, later)
     else:
         scored = later.withColumn("probability", F.lit(0.5))

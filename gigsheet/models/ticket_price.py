@@ -6,12 +6,19 @@ room for any number of venues.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.models.training import TEST_FROM, is_before, ticket_venue, train, with_headliner
+from gigsheet.models.training import (
+    MAX_ITERATIONS,
+    TEST_FROM,
+    is_before,
+    ticket_venue,
+    train,
+    with_headliner,
+)
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.artists.answers import read_act_artists
 from gigsheet.plans.tickets.events import music_events, read_events
@@ -29,24 +36,27 @@ def price_features(events: DataFrame, artists: DataFrame, test_from: str) -> Dat
         .when(is_before("date", test_from), "training")
         .otherwise("test")
     )
+    popularity = F.col("popularity")
     return with_headliner(events, artists).select(
         "event_id",
         split.alias("split"),
         "low_price",
         ticket_venue().alias("venue_key"),
-        F.when(F.col("popularity").between(0, 100), F.col("popularity") / 100).alias("fame"),
+        F.when(popularity.between(0, 100), popularity / 100).otherwise(0).alias("fame"),
         F.isnull("popularity").alias("is_unknown"),
-        "genre",
+        F.concat_ws(" ", F.lit("genre"), "genre").alias("genre"),
         F.dayname("date").alias("weekday"),
     )
 
 
 def _pipeline() -> Pipeline:
-    inputs = ["fame", "is_unknown", "genre", "weekday"]
+    numbers, flags = ["genre_number", "weekday_number"], ["genre_flags", "weekday_flags"]
     return Pipeline(
         stages=[
-            FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=256),
-            LinearRegression(labelCol="log_price", solver="normal", regParam=1e-3),
+            StringIndexer(inputCols=["genre", "weekday"], outputCols=numbers, handleInvalid="keep"),
+            OneHotEncoder(inputCols=numbers, outputCols=flags),
+            VectorAssembler(inputCols=["fame", "is_unknown", *flags], outputCol="features"),
+            LinearRegression(labelCol="log_price", regParam=1e-3, maxIter=MAX_ITERATIONS),
         ]
     )
 

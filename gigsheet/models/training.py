@@ -13,6 +13,9 @@ from gigsheet.sources.commits import publish
 # Shows before this day are learned from; later ones test the model, as future shows would.
 TEST_FROM = "2023-09-01"
 
+# Fits run until they converge. One that has not after this many iterations is an error.
+MAX_ITERATIONS = 1000
+
 _log = logging.getLogger(__name__)
 
 
@@ -32,9 +35,17 @@ def ticket_venue() -> Column:
     return F.concat_ws("|", "state_code", "city", "venue")
 
 
+def require_convergence(n_iterations: int) -> None:
+    """Refuse a fit that stopped only because it ran out of iterations."""
+    if n_iterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the model has not converged after {n_iterations} iterations")
+
+
 def train(pipeline: Pipeline, training: DataFrame, path: str) -> PipelineModel | None:
     """Fit and publish a model and return it as loaded back; None if there is nothing to learn."""
     if training.isEmpty():
         _log.warning("no training rows for %s; predictions fall back to a constant", path)
         return None
-    return PipelineModel.load(publish(training.sparkSession, path, pipeline.fit(training).save))
+    model = pipeline.fit(training)
+    require_convergence(model.stages[-1].summary.totalIterations)
+    return PipelineModel.load(publish(training.sparkSession, path, model.save))

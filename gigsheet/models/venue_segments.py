@@ -1,28 +1,28 @@
 """Clusters venues by the genres that they book.
 
-K-means runs on profiles hashed to a fixed width, so new genres never change the model's shape.
-It looks for more clusters than wanted and merges them, because an unlucky start would otherwise
-miss a whole kind of venue. Mean profiles and distances are then computed exactly, with one row
-per venue and genre.
+K-means runs on sparse profiles with a dimension for every genre, until its centres stop moving. It
+looks for more clusters than wanted and merges them, because an unlucky start would otherwise miss a
+whole kind of venue. Mean profiles and distances have one row per venue and genre.
 """
 
 from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gigsheet.models.training import MAX_ITERATIONS, require_convergence
 from gigsheet.operators.joins import lookup
-from gigsheet.operators.projection import evaluate_once
+from gigsheet.operators.ordered import with_row_index
 from gigsheet.plans.artists.answers import read_act_artists
 from gigsheet.plans.catalog.sightings import read_shows
 from gigsheet.plans.reports.venues import with_genre_sets
 from gigsheet.sources.commits import publish_table
 from gigsheet.sources.scratch import materialize, output_folder
 
-HASHED_WIDTH = 256
 CLUSTERS_PER_SEGMENT = 3
 
 
@@ -56,23 +56,31 @@ def _merge_clusters(centres: list[np.ndarray], sizes: list[int], n_segments: int
     return [segment_of[cluster] for cluster in range(len(centres))]
 
 
+def _sparse_vectors(profiles: DataFrame) -> DataFrame:
+    """``(venue_id, features)``. No built-in function makes sparse vectors, but JSON holds them."""
+    genres = materialize(profiles.select("genre").distinct())
+    numbered = lookup(profiles, with_row_index(genres, ["genre"]), "genre")
+    entries = F.sort_array(F.collect_list(F.struct("row_idx", "share")))
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(genres.count()).alias("size"),
+        entries["row_idx"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    as_json = F.to_json(F.struct(vector.alias("features")))
+    parsed = F.from_json(as_json, StructType().add("features", VectorUDT()))
+    return numbered.groupBy("venue_id").agg(parsed["features"].alias("features"))
+
+
 def assign_segments(profiles: DataFrame, n_segments: int) -> DataFrame:
     """``(venue_id, segment)``."""
     if profiles.isEmpty():
         return profiles.select("venue_id", F.lit(0).alias("segment"))
-    slots = profiles.groupBy("venue_id", F.pmod(F.hash("genre"), HASHED_WIDTH).alias("slot")).agg(
-        (F.sum("n_shows") / F.max("n_tagged")).alias("share")
-    )
-    filled = slots.groupBy("venue_id").agg(F.collect_list(F.struct("slot", "share")).alias("slots"))
-    venues = evaluate_once(filled, shares=F.map_from_entries("slots"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(HASHED_WIDTH - 1)),
-        lambda slot: F.zeroifnull(F.try_element_at("shares", slot)),
-    )
-    vectors = materialize(venues.select("venue_id", array_to_vector(dense).alias("features")))
+    vectors = materialize(_sparse_vectors(profiles))
     # The default block solver fails when there are fewer distinct profiles than clusters.
-    k_means = KMeans(k=CLUSTERS_PER_SEGMENT * n_segments, maxIter=8, seed=1, solver="row")
-    model = k_means.fit(vectors)
+    k_means = KMeans(k=CLUSTERS_PER_SEGMENT * n_segments, seed=1, solver="row")
+    model = k_means.setMaxIter(MAX_ITERATIONS).fit(vectors)
+    require_convergence(model.summary.numIter)
     segments = _merge_clusters(model.clusterCenters(), model.summary.clusterSizes, n_segments)
     segment = F.get(F.lit(segments), "prediction").alias("segment")
     return model.transform(vectors).select("venue_id", segment)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gigsheet.models import event_genre, ticket_price
 from gigsheet.models.act_recommender import venue_act_recommender
 from gigsheet.models.sell_out import sell_out_features, sell_out_model
-from gigsheet.models.venue_segments import venue_segments
+from gigsheet.models.venue_segments import assign_segments, venue_segments
 from gigsheet.plans.artists.answers import read_act_artists
 from gigsheet.plans.catalog.sightings import read_sightings
 from gigsheet.plans.tickets.events import read_events
@@ -177,3 +177,17 @@ def test_show_models_cope_with_a_single_venue_that_never_sells_out(spark, tmp_pa
     assert rows_of(venue_segments(spark, data_dir)) == [(1, 5, 0, 0.0)]
     picks = venue_act_recommender(spark, data_dir)
     assert rows_of(picks, "venue_id", "rank", "act", "held_out_act") == [(1, 1, "f", "e")]
+
+
+def test_no_two_genres_share_a_dimension(spark):
+    # These two genres collide when hashed to 256 slots.
+    rows = [(i, ["anchor pop", "badger soul"][i % 2], 1.0) for i in range(10)]
+    profiles = spark.createDataFrame(rows, "venue_id long, genre string, share double")
+    kinds = {(row.venue_id % 2, row.segment) for row in assign_segments(profiles, 8).collect()}
+    assert len(kinds) == len({segment for _, segment in kinds}) == 2
+
+
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("gigsheet.models.training.MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        sell_out_model(spark, sample_dir)
