@@ -36,35 +36,41 @@ def _voters(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(_from_neighbours(with_self, nodes).select("node", "neighbour", weight))
 
 
-def label_communities(pairs: DataFrame, max_steps: int = 30, settled: float = 0.995) -> DataFrame:
-    """``(node, label)`` by label propagation, until the given share of nodes is content."""
+def _wanted_labels(voters: DataFrame, labels: DataFrame) -> DataFrame:
+    votes = (
+        _from_neighbours(voters, labels.select("node", "label"))
+        .groupBy("node", "label")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    wanted = F.max_by("label", F.struct("weight", F.xxhash64("label")))
+    return votes.groupBy("node").agg(wanted.alias("now_wanted"))
+
+
+def label_communities(pairs: DataFrame, max_steps: int = 500) -> DataFrame:
+    """``(node, label)`` by label propagation, until no node wants another label.
+
+    After the first step, only nodes next to a move vote again. Reaching ``max_steps`` is an error.
+    """
     nodes = _nodes(pairs)
-    voters = _voters(pairs, nodes)
-    labels, state = nodes.select("node", F.col("node").alias("label")), LoopState()
+    voters, state = _voters(pairs, nodes), LoopState()
+    labels, voting = nodes.selectExpr("node", "node AS label", "node AS wanted"), voters
     for step in range(max_steps):
-        is_own = F.col("node") == F.col("neighbour")
-        votes = (
-            _from_neighbours(voters, labels.select("node", "label"))
-            .groupBy("node", "label")
-            .agg(F.sum("weight").alias("weight"), F.bool_or(is_own).alias("is_own"))
-        )
-        choices = votes.groupBy("node").agg(
-            F.max_by("label", "is_own").alias("held"),
-            F.max_by("label", F.struct("weight", F.xxhash64("label"))).alias("wanted"),
-        )
+        held, wanted = F.col("label"), F.coalesce("now_wanted", "wanted")
         # If all nodes moved at once, two neighbours could swap labels for ever.
-        waits = F.pmod(F.xxhash64(F.lit(step), "node"), 5) == 0
+        moves = (held != wanted) & (F.pmod(F.xxhash64(F.lit(step), "node"), 5) != 0)
         labels = state.save(
-            choices.select(
+            labels.join(_wanted_labels(voting, labels), "node", "left").select(
                 "node",
-                F.when(waits, F.col("held")).otherwise(F.col("wanted")).alias("label"),
-                (F.col("held") == F.col("wanted")).cast("int").alias("is_content"),
+                F.when(moves, wanted).otherwise(held).alias("label"),
+                wanted.alias("wanted"),
+                moves.alias("has_moved"),
             )
         )
-        content = labels.agg(F.avg("is_content")).first()[0]
-        if content is None or content >= settled:
-            break
-    return labels.select("node", "label")
+        if labels.where("has_moved OR label != wanted").isEmpty():
+            return labels.select("node", "label")
+        stirred = _from_neighbours(voters, labels.where("has_moved")).select("node").distinct()
+        voting = lookup(voters, stirred, "node", "semi")
+    raise RuntimeError(f"communities have not settled after {max_steps} steps")
 
 
 def embed_nodes(pairs: DataFrame, dimensions: int = 32, steps: int = 3) -> DataFrame:

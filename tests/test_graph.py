@@ -7,6 +7,7 @@ from itertools import combinations, count, permutations
 import numpy as np
 import pytest
 
+from gigsheet.operators.neighbourhoods import label_communities, neighbour_pairs
 from gigsheet.plans.artists.graph import (
     artist_communities,
     artist_embeddings,
@@ -85,6 +86,18 @@ def test_communities_are_tight_and_of_a_size_to_browse(spark, rough_dir, links):
     by_chance = sum((volume / (2 * len(links))) ** 2 for volume in volumes.values())
     assert inside - by_chance > 0.6
 
+    ties = Counter([*links, *((dst, src) for src, dst in links)])
+    degrees, votes = Counter(node for node, _ in ties), defaultdict(Counter)
+    for (node, other), n_links in [*ties.items(), *(((node, node), 1) for node in degrees)]:
+        votes[node][community[other]] += np.ceil(1e6 * n_links / np.sqrt(degrees[other]))
+    assert all(own[community[node]] == max(own.values()) for node, own in votes.items())
+
+
+def test_communities_that_have_not_settled_are_an_error(spark):
+    links = spark.createDataFrame(permutations("abcd", 2), "src string, dst string")
+    with pytest.raises(RuntimeError, match="not settled"):
+        label_communities(neighbour_pairs(links), max_steps=1)
+
 
 def test_linked_artists_get_close_unit_vectors(spark, rough_dir, links):
     rows = artist_embeddings(spark, rough_dir).collect()
