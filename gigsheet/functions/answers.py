@@ -1,43 +1,93 @@
 """Strict reading of the JSON bodies that the artist and ticket services answer with.
 
-Spark's JSON parsers stop after the first value and ignore what follows. So each body is parsed
-inside an envelope whose end mark is only reached if the body is exactly one value.
+Spark's JSON parser stops after the first value and ignores what follows. So each body is parsed
+inside a list whose end mark is only reached if the body is exactly one value. The list and the mark
+bear a name that no body can know, so none can close the list and open it again.
 """
 
+import uuid
+from collections.abc import Callable, Collection, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+_SECRET = f"_{uuid.uuid4().hex}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a lambda computes it once, however often it is looked at."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _misplaced_values(kind: DataType, name: str = "") -> Iterator[str]:
+    """Patterns for anything but text where text is declared, which ``from_json`` lets through."""
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _misplaced_values(field.dataType, field.name)
+    elif kind == ArrayType(StringType()):
+        yield rf'{name}"\s*+:\s*+\[(?:[\s,]|null|"{_STRING_CONTENT}")*+[^\]]'
+    elif isinstance(kind, ArrayType):
+        yield from _misplaced_values(kind.elementType)
+    elif kind == StringType():
+        yield rf'{name}"\s*+:\s*+[^"n]'
+
+
+def _typed(value: Column, kind: DataType, any_type: Collection[str]) -> Column:
+    """A JSON value, in which every string starts with a tilde, if it is of this type."""
+    if isinstance(kind, StructType):
+
+        def members(parsed: Column) -> Column:
+            def member(name: str) -> Column:
+                raw = parsed[f"~{name}"]
+                return raw if name in any_type else _typed(raw, kind[name].dataType, ())
+
+            return F.struct(*(member(name).alias(name) for name in kind.names))
+
+        as_texts = ", ".join(f"`~{name}` string" for name in kind.names)
+        return F.when(value.startswith("{"), _once(F.from_json(value, as_texts), members))
+    if isinstance(kind, ArrayType):
+        items = F.from_json(value, "array<string>")
+        return F.transform(items, lambda item: _typed(item, kind.elementType, ()))
+    if kind == StringType():
+        return F.when(value.startswith("~"), F.substr(value, F.lit(2)))
+    return value.try_cast(kind)
+
 
-_END_MARK = "end of body"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+def _read_by_level(body: Column, kind: DataType, any_type: Collection[str]) -> Column:
+    marked = F.regexp_replace(body, f'"({_STRING_CONTENT}"?)', '"~$1')
+    envelope = F.concat(F.lit("["), marked, F.lit(f',"{_SECRET}"]'))
 
+    def unwrap(values: Column) -> Column:
+        return F.when(F.get(values, 1) == _SECRET, _typed(values[0], kind, any_type))
 
-def _read_any_shape(body: Column, schema: str) -> Column:
-    envelope = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(envelope, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(envelope, "$[0]", schema))
+    return _once(F.from_json(envelope, "array<string>", _STRICT), unwrap)
 
 
-def read_body(body: Column, schema: str) -> Column:
+def read_body(body: Column, schema: str, any_type: Collection[str] = ()) -> Column:
     """The body as the declared struct; null unless all of it is one valid JSON object.
 
-    A member that is absent or of another shape nulls only itself. ``from_json`` would drop a
-    whole list over such a member, so the few bodies that do not fit the schema are read again
-    as variants, which is slower but forgiving.
+    A member that is absent or of another type nulls only itself, and of a repeated member the last
+    counts. The top-level text members named in ``any_type`` are not null if they hold anything.
+    ``from_json`` would drop a whole list over one odd member, so the few bodies that do not fit
+    the schema are read again a level at a time.
     """
+    kind = DataType.fromDDL(schema)
+    # An escaped letter could hide a member's name from the patterns.
+    suspicious = rf'"(?:{"|".join(sorted(set(_misplaced_values(kind))))})'
+    is_plain = ~body.rlike(suspicious) & ~body.rlike(r"\\u00[3-7]")
+    with_mark = StructType(list(kind)).add(_SECRET, "boolean").simpleString()
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), body, F.lit(f'],"end":"{_END_MARK}"}}')),
-        f"values array<{schema}>, end string, misfit string",
-        _STRICT,
+        F.concat(F.lit(f'{{"{_SECRET}":['), body, F.lit(f',{{"{_SECRET}":true}}]}}')),
+        f"{_SECRET} array<{with_mark}>, misfit string",
+        {**_STRICT, "columnNameOfCorruptRecord": "misfit"},
     )
 
     def unwrap(parsed: Column) -> Column:
-        is_whole = (parsed["end"] == _END_MARK) & (F.size(parsed["values"]) == 1)
-        fits = is_whole & parsed["misfit"].isNull()
-        return F.when(fits, parsed["values"][0]).otherwise(_read_any_shape(body, schema))
+        fits = F.get(parsed[_SECRET], 1)[_SECRET] & parsed["misfit"].isNull()
+        return F.when(fits, parsed[_SECRET][0].dropFields(_SECRET))
 
-    # Passing the envelope through a lambda parses it once, however often it is looked at.
-    return F.transform(F.array(envelope), unwrap)[0]
+    fitting = F.when(is_plain, _once(envelope, unwrap))
+    return F.coalesce(fitting, _read_by_level(body, kind, any_type))

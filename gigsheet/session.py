@@ -14,8 +14,6 @@ SETTINGS = {
     # One job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # A service answer that repeats a member is still valid JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams accept rows however late, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -230,3 +230,23 @@ def test_only_wholly_valid_bodies_are_read(spark):
         return answers.read_body(body, "struct<list: array<struct<n: int>>>")["list"]
 
     assert dict(zip(expected, apply(spark, read, expected))) == expected
+
+
+def test_bodies_with_odd_members_keep_the_rest_and_cannot_escape(spark):
+    # Made-up answers, malformed on purpose.
+    expected = {
+        '{"list": [{"id": "a", "min": true}]}': [("a", None, None)],
+        '{"list": [{"id": {"en": "X"}}, {"id": ["x"]}, {"id": 5}]}': [(None, None, None)] * 3,
+        '{"list": [{"\\u0069d": 5, "min": 2}]}': [(None, 2.0, None)],
+        '{"list": [{"tags": ["a\\"]", 1, null, "~"]}]}': [(None, None, ['a"]', None, None, "~"])],
+        '{"x": 1, "x": 2, "list": [{"id": "a", "id": "b", "tags": 7}]}': [("b", None, None)],
+        '{"list": [{"id": "a"}]}],"x":[': None,
+        '{"list": [{"id": "a"}]}],"x":[1': None,
+        '{"list": "[{}]"}': None,
+    }
+
+    def read(body):
+        schema = "struct<list: array<struct<id: string, min: double, tags: array<string>>>>"
+        return answers.read_body(body, schema)["list"]
+
+    assert dict(zip(expected, apply(spark, read, expected))) == expected
