@@ -2,7 +2,8 @@
 
 Sites are sloppy, so the rules are lenient. Tag and attribute names ignore case. An end tag
 closes everything opened since its start tag, a stray one is ignored, and the page's end closes
-the rest. Comments, scripts and styles hold neither elements nor text.
+the rest. A tag that the page's end cuts off is text. Comments, scripts and styles hold neither
+elements nor text.
 """
 
 import re
@@ -18,7 +19,9 @@ from gigsheet.functions.text import WHITE_SPACE
 # The HTML elements that never have children.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+>?"""
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
+_TAG_REST = f"{_ATTRIBUTES}>?"
+_CUT_OFF_TAG = re.compile(f"</[^>]*+|<[a-zA-Z]{_ATTRIBUTES}")
 _MARKUP = re.compile(
     rf"""(<(?:
         /[^>]*+>?
@@ -107,6 +110,8 @@ class Page:
 
     def __init__(self, html: str, read_tag: Callable[[str], Tag]):
         pieces = _MARKUP.split(html)
+        if len(pieces) > 1 and _CUT_OFF_TAG.fullmatch(pieces[-2]):
+            pieces[-3:] = ["".join(pieces[-3:])]
         self.tags = list(map(read_tag, pieces[1::2]))
         self._text_after = pieces[2::2]
         self._found = found = defaultdict(list)

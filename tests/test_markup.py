@@ -62,7 +62,13 @@ def test_one_class_may_be_among_others_but_several_must_be_exact():
 
 
 def test_only_end_tags_and_the_end_of_the_page_close_elements():
-    assert texts("<div><p>a</em><p>b</div>c<p>d<b cla", "p") == ["ab", "b", "d"]
+    assert texts("<div><p>a</em><p>b</div>c<p>d<b cla", "p") == ["ab", "b", "d<b cla"]
+
+
+@pytest.mark.parametrize("tag", ["<b", "</b", "<a title='x > y", '<a href="x>', "<script src"])
+def test_a_cut_off_tag_is_text_but_a_cut_off_script_or_comment_is_not(tag):
+    assert texts(f"<p>a {tag}", "p") == [f"a {tag}"]
+    assert texts(f"<p>a<script>{tag}", "p") == texts(f"<p>a<!-- {tag}", "p") == ["a"]
 
 
 def test_indentation_shrinks_but_other_text_is_kept():
