@@ -63,4 +63,7 @@ def stream_captures(
     # A plain path must be a folder, whereas a pattern may also match a single file.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", data_dir)
     files = reader.parquet(f"{folder}/{{{name}.parquet}}")
+    cores = spark.sparkContext.defaultParallelism
+    if files_per_batch and 2 * files_per_batch <= cores:
+        return files.repartition(cores, files.columns[0])
     return _spread_if_small(files, read_table(spark, data_dir, name))

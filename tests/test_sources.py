@@ -1,6 +1,7 @@
 """Publishing, stored tables, CSV and saved pages."""
 
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -65,6 +66,14 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     assert rows_of(table.read(before=1, only=pairs(spark, ("b", 0)).select("key"))) == [("b", 1)]
 
 
+def test_a_small_lookup_asks_parquet_for_its_own_bucket_only(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["key"], pairs(spark).schema)
+    table.replace(0, pairs(spark, *((str(n), n) for n in range(500))))
+    found = table.read(only=pairs(spark, ("7", 0)).select("key"))
+    found.explain("formatted")
+    assert "EqualTo(_bucket," in capsys.readouterr().out and rows_of(found) == [("7", 7)]
+
+
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_LIST), min_size=60))
 def test_csv_round_trip(spark, tmp_path_factory, cells):
@@ -85,12 +94,14 @@ def test_saved_pages_load_unchanged_and_only_once(spark, tmp_path):
     html = " <p>é🎷\r\n</p>\n"
     for name in ("1.html", "march/2.html", "index.html", "3.txt"):
         (saved / name).write_bytes(html.encode())
+    (saved / "march" / "1.html").write_text("a second file with the same id")
     for _ in range(2):
         assert rows_of(ingest_html_folder(spark, str(saved), output)) == [(1, html), (2, html)]
     (saved / "4.html").write_text("abc")
     checksums = page_checksums(ingest_html_folder(spark, str(saved), output))
     sizes = rows_of(checksums, "page_id", "n_bytes", "n_chars")
     assert sizes == [(1, 17, 13), (2, 17, 13), (4, 3, 3)]
+    assert checksums.where("page_id = 1").first().sha256 == sha256(html.encode()).hexdigest()
 
 
 def test_intermediate_tables_lie_in_the_configured_folder_and_are_freed(spark):
