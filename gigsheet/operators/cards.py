@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from gigsheet.operators import markup
 from gigsheet.operators.markup import DOCUMENT, Page, Selector, tag_reader
@@ -110,17 +110,18 @@ def extract_cards(html: Column, spec: CardSpec) -> Column:
     )
 
 
-def extract_cards_by(html: Column, kind: Column, specs: Mapping[str, CardSpec]) -> Column:
-    """Like :func:`extract_cards`, with the spec that ``kind`` names; no cards for other kinds.
+def extract_cards_each_way(html: Column, specs: Mapping[str, CardSpec]) -> Column:
+    """A map from each spec's name to what :func:`extract_cards` finds with it, in one pass.
 
     The structs have the fields of all specs, null where a spec lacks one.
     """
 
-    def read(page: Page, name: str | None) -> list | None:
-        return read_cards(page, specs[name]) if name in specs else []
+    def read(page: Page) -> list[tuple]:
+        return [(name, read_cards(page, spec)) for name, spec in specs.items()]
 
     names = dict.fromkeys(name for spec in specs.values() for name in spec.fields)
-    return per_page(read, selectors_of(*specs.values()), cards_type(names), html, kind)
+    result_type = MapType(StringType(), cards_type(names))
+    return per_page(read, selectors_of(*specs.values()), result_type, html)
 
 
 def text_at_path(html: Column, path: str) -> Column:

@@ -4,7 +4,8 @@ Each job parses its pages once, sets aside ``refused_pages`` and ``rejected_card
 ``<export>_quarantine``, and replaces its exports as a whole or not at all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from gigsheet.functions.prices import advance_cost, clean_cost, day_of_cost
 from gigsheet.operators.ordered import with_row_index
 from gigsheet.plans.artists.answers import read_artist_lookup
 from gigsheet.plans.pages.routing import refused_pages
-from gigsheet.plans.pages.shows import complete_shows, page_cards, read_routed_pages, rejected_cards
+from gigsheet.plans.pages.shows import complete_shows, page_cards, read_parsed_pages, rejected_cards
 from gigsheet.plans.pages.ticket_prices import ticket_page_prices, with_ticket_prices
 from gigsheet.plans.scrapes.cleaning import CARD_KEY, read_clean_scrapes
 from gigsheet.plans.scrapes.enrichment import if_exact, with_artist
@@ -29,25 +30,28 @@ from gigsheet.plans.scrapes.filters import (
     with_genre_flags,
 )
 from gigsheet.sources.commits import publish_quarantine, publish_table
-from gigsheet.sources.scratch import materialize, output_folder
+from gigsheet.sources.scratch import materialize, materialized, output_folder
 from gigsheet.sources.show_csv import read_csv, write_csv
 
 _PLACE = ("page_id", "card_pos", "row_idx")
 
 
+@contextmanager
 def _listed_shows(
     spark: SparkSession, data_dir: str, path: str, layouts: Sequence[str], corrected: bool = False
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """The shows on sale with their artists, numbered by layout, page and place on the page."""
-    routed = read_routed_pages(spark, data_dir)
-    cards = materialize(page_cards(routed, layouts, corrected, with_refused=True))
-    publish_table(refused_pages(cards), f"{path}_quarantine/refused_pages")
-    publish_quarantine(rejected_cards(cards), f"{path}_quarantine/rejected_cards")
-    shows = drop_sold_out(complete_shows(cards, corrected)).withColumn(
-        "layout_rank", F.array_position(F.lit(list(layouts)), F.col("layout"))
-    )
-    numbered = with_row_index(shows, ["layout_rank", "page_id", "card_pos"])
-    return with_artist(numbered, read_artist_lookup(spark, data_dir))
+    found = page_cards(read_parsed_pages(spark, data_dir, layouts), layouts, corrected)
+    if "grid" in layouts:
+        found = with_ticket_prices(found, ticket_page_prices(spark, data_dir))
+    with materialized(found) as cards:
+        publish_table(refused_pages(cards), f"{path}_quarantine/refused_pages")
+        publish_quarantine(rejected_cards(cards), f"{path}_quarantine/rejected_cards")
+        shows = drop_sold_out(complete_shows(cards, corrected)).withColumn(
+            "layout_rank", F.array_position(F.lit(list(layouts)), F.col("layout"))
+        )
+        numbered = with_row_index(shows, ["layout_rank", "page_id", "card_pos"])
+        yield with_artist(numbered, read_artist_lookup(spark, data_dir))
 
 
 def _export(shows: DataFrame, path: str) -> DataFrame:
@@ -72,9 +76,8 @@ def job_area_shows(
     and artists, for the ones that the README lists.
     """
     path = f"{output_folder(spark, output_dir)}/area_shows"
-    shows = _listed_shows(spark, data_dir, path, AREA_LAYOUTS, corrected)
     date, weekday = date_and_weekday(F.col("date"), F.col("layout"), year, corrected)
-    cleaned = with_ticket_prices(shows, ticket_page_prices(spark, data_dir)).select(
+    columns = (
         *_PLACE,
         *("name", "openers", "date", "doors", "cost", "venue", "genres"),
         top_related(F.col("related_names"), corrected).alias("rel_artists"),
@@ -82,7 +85,8 @@ def job_area_shows(
         date.alias("clean_date"),
         weekday.alias("weekday"),
     )
-    return _export(with_genre_flags(cleaned, genre_words), path)
+    with _listed_shows(spark, data_dir, path, AREA_LAYOUTS, corrected) as shows:
+        return _export(with_genre_flags(shows.select(*columns), genre_words), path)
 
 
 def job_top_shows(
@@ -130,7 +134,7 @@ def job_tiered_shows(
     Artists are matched by exact name. Exports ``tiered_shows``.
     """
     path = f"{output_folder(spark, output_dir)}/tiered_shows"
-    shows = _listed_shows(spark, data_dir, path, ["tiered"]).select(
+    columns = (
         *_PLACE,
         *("venue", "name", "date", "cost", "location"),
         advance_cost(F.col("cost")).alias("advanced_cost"),
@@ -138,7 +142,8 @@ def job_tiered_shows(
         if_exact(F.col("genres")).alias("genres"),
         if_exact(F.col("related_names")).alias("rel_artists"),
     )
-    return _export(shows, path)
+    with _listed_shows(spark, data_dir, path, ["tiered"]) as shows:
+        return _export(shows.select(*columns), path)
 
 
 def job_listview_shows(
@@ -149,13 +154,14 @@ def job_listview_shows(
     Artists are matched by exact name. Exports ``listview_shows``.
     """
     path = f"{output_folder(spark, output_dir)}/listview_shows"
-    shows = _listed_shows(spark, data_dir, path, ["listview"]).select(
+    columns = (
         *_PLACE,
         *("venue", "name", "openers", "date", "doors", "cost"),
         if_exact(F.col("genres")).alias("genres"),
         if_exact(top_related(F.col("related_names"))).alias("rel_artists"),
     )
-    return _export(shows, path)
+    with _listed_shows(spark, data_dir, path, ["listview"]) as shows:
+        return _export(shows.select(*columns), path)
 
 
 def shows_csv_reload(

@@ -11,8 +11,7 @@ from gigsheet.plans.pages.shows import (
     explode_cards,
     is_complete,
     page_cards,
-    parse_pages,
-    read_routed_pages,
+    read_parsed_pages,
 )
 from gigsheet.plans.pages.ticket_prices import is_priced_link
 from gigsheet.plans.scrapes.filters import drop_sold_out
@@ -25,11 +24,11 @@ MIN_BASELINE = 4
 DRIFT_SHARE = 0.5
 
 
-def page_yields(routed: DataFrame) -> DataFrame:
+def page_yields(parsed: DataFrame) -> DataFrame:
     """Each distinct page of a supported layout, with its numbers of shows and rejected cards."""
-    parsed = parse_pages(routed.where(F.col("layout").isin(*LAYOUTS)))
+    supported = parsed.where(F.col("layout").isin(*LAYOUTS))
     return (
-        explode_cards(parsed.dropDuplicates(["page_id"]))
+        explode_cards(supported.dropDuplicates(["page_id"]))
         .groupBy("page_id", "venue_id", "layout")
         .agg(
             F.count_if(is_complete()).alias("n_shows"),
@@ -90,13 +89,13 @@ def missing_lookups(
 
 def layout_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's yield, flagged when it drops suddenly: the sign of a redesign or an outage."""
-    return flag_drift(page_yields(read_routed_pages(spark, data_dir)))
+    return flag_drift(page_yields(read_parsed_pages(spark, data_dir)))
 
 
 def lookup_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What the fetcher should capture next for the shows on sale. Writes ``fetch_backlog``."""
     backlog = missing_lookups(
-        drop_sold_out(complete_shows(page_cards(read_routed_pages(spark, data_dir)))),
+        drop_sold_out(complete_shows(page_cards(read_parsed_pages(spark, data_dir)))),
         read_table(spark, data_dir, "ticket_pages"),
         artist_top_hits(spark, data_dir),
         read_related(spark, data_dir),

@@ -3,10 +3,13 @@
 Shows stay listed for weeks, so the first pages after a redesign still hold texts that earlier
 pages gave as names, dates or prices. A field whose selector finds nothing any more moves to the
 selector that finds most of its known texts. The card is then the kind of element that best wraps
-one name together with the other fields.
+one name together with the other fields. A site may have gone through several designs, which are
+told apart by where their pages keep the known names.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from bisect import bisect_left
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -22,35 +25,41 @@ from gigsheet.operators.cards import (
 from gigsheet.operators.grouping import latest
 from gigsheet.operators.joins import lookup
 from gigsheet.operators.markup import Page, Selector, tag_reader
+from gigsheet.operators.sieve import sparse_lookup
 from gigsheet.plans.pages.layouts import FIELD_NAMES, SPECS
 from gigsheet.plans.pages.shows import (
     complete_shows,
     explode_cards,
     is_complete,
-    parse_pages,
-    read_routed_pages,
+    read_parsed_pages,
     split_show_text,
 )
+from gigsheet.plans.pages.ticket_prices import ticket_page_prices, with_ticket_prices
 from gigsheet.sources.commits import publish_table
-from gigsheet.sources.scratch import materialize, output_folder
+from gigsheet.sources.scratch import materialize, output_folder, scratch_tables
+from gigsheet.sources.tables import read_table
 
 MIN_KNOWN_TEXTS = 2
+# An element with more tags inside is a container, whose text is not that of a field.
+MAX_TAGS_IN_FIELD = 32
 
+_DESIGN = ["venue_id", "design"]
 _SELECTOR = "struct<tags: string, classes: string>"
 _ELEMENTS = f"""
     array<struct<
-        element: int, ancestors: array<int>, path: array<{_SELECTOR}>,
+        element: int, last_inside: int, depth: int, path: array<{_SELECTOR}>,
         text: string, href: string, old_field: string>>
 """
 
 
-def broken_pages(routed: DataFrame, shows: DataFrame) -> DataFrame:
-    """The readable pages that come after their venue's last page with a show."""
-    last_good = shows.groupBy("venue_id").agg(F.max("page_id").alias("last_good"))
-    pages = lookup(routed.where(F.col("status") == "ok"), last_good, "venue_id")
-    broken = pages.where(F.isnull("last_good") | (F.col("page_id") > F.col("last_good")))
-    columns = ["page_id", "venue_id", "venue", "layout", "html"]
-    return broken.select(*columns).dropDuplicates(["page_id"])
+def broken_pages(pages: DataFrame, cards: DataFrame) -> DataFrame:
+    """The pages of supported layouts that gave no show, with their HTML."""
+    yields = cards.groupBy("page_id", "venue_id", "venue", "layout").agg(
+        F.count_if(is_complete()).alias("n_shows")
+    )
+    broken = materialize(yields.where("n_shows = 0").drop("n_shows"))
+    found = sparse_lookup(pages.select("page_id", "html"), broken, "page_id", "inner")
+    return found.dropDuplicates(["page_id"])
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
@@ -62,15 +71,18 @@ def page_elements(pages: DataFrame) -> DataFrame:
     def describe(page: Page, layout: str) -> list[tuple]:
         fields = SPECS[layout].fields
         old = {e: name for name, field in fields.items() for e in page.find_all(field.path[0])}
-        described, selectors, ancestors = [], {}, []
-        for element in page.find_all(Selector()):
-            tag = page.tags[element]
-            ancestors = [ancestor for ancestor in ancestors if page.end(ancestor) > element]
-            selectors[element] = own = (tag.name, " ".join(tag.attributes.get("class", "").split()))
-            anchor = [] if own[1] else [selectors[a] for a in ancestors if selectors[a][1]][-1:]
-            text, href = page.text(element), tag.attributes.get("href")
-            described.append((element, ancestors, [*anchor, own], text, href, old.get(element)))
-            ancestors = [*ancestors, element]
+        elements, described, ancestors = page.find_all(Selector()), [], []
+        for element in elements:
+            tag, end = page.tags[element], max(page.end(element), element + 1)
+            while ancestors and ancestors[-1][0] <= element:
+                ancestors.pop()
+            own = (tag.name, " ".join(tag.attributes.get("class", "").split()))
+            anchor = ancestors[-1][1] if ancestors and not own[1] else []
+            text = page.text(element) if end - element <= MAX_TAGS_IN_FIELD else None
+            place = (element, elements[bisect_left(elements, end) - 1], len(ancestors))
+            readings = (text, tag.attributes.get("href"), old.get(element))
+            described.append((*place, [*anchor, own], *readings))
+            ancestors.append((end, [own] if own[1] else anchor))
         return described
 
     wanted, result_type = {Selector(), *selectors_of(*SPECS.values())}, DataType.fromDDL(_ELEMENTS)
@@ -78,29 +90,42 @@ def page_elements(pages: DataFrame) -> DataFrame:
     return pages.select("venue_id", "layout", "page_id", F.inline(elements))
 
 
+def with_designs(elements: DataFrame, shows: DataFrame) -> DataFrame:
+    """Add ``design``, a hash of the path at which an element's page has the most known names."""
+    names = shows.select("venue_id", F.col("name").alias("text")).where("text != ''").distinct()
+    paths = (
+        lookup(elements.where(F.isnotnull("text")), names, ["venue_id", "text"], "semi")
+        .groupBy("page_id", "path")
+        .agg(F.count("*").alias("n_known"), F.max(-F.col("depth")).alias("height"))
+    )
+    best = latest(paths, ["page_id"], "n_known", "height", "path")
+    designs = best.select("page_id", F.xxhash64("path").alias("design"))
+    return elements.join(designs, "page_id", "left").fillna({"design": 0})
+
+
 def learn_fields(elements: DataFrame, shows: DataFrame) -> DataFrame:
-    """``(venue_id, field, path, attribute)`` for the fields whose old selector finds nothing."""
+    """Per design, the ``path`` and ``attribute`` of each field whose old selector finds nothing."""
     known = shows.unpivot("venue_id", list(FIELD_NAMES), "field", "value")
     readings = F.create_map(F.lit(""), "text", F.lit("href"), "href")
     values = (
         elements.select("*", F.explode(readings).alias("attribute", "value"))
         .where(F.col("value") != "")
-        .groupBy("venue_id", "path", "attribute", "value")
-        .agg(F.max(F.size("ancestors")).alias("depth"))
+        .groupBy(*_DESIGN, "path", "attribute", "value")
+        .agg(F.max("depth").alias("depth"))
     )
     # Among equally good selectors, one with classes of its own wins, then the innermost.
     evidence = (
         lookup(known.distinct(), values, ["venue_id", "value"], "inner")
-        .groupBy("venue_id", "path", "attribute", "field")
+        .groupBy(*_DESIGN, "path", "attribute", "field")
         .agg(F.count("*").alias("n_known"), F.max("depth").alias("depth"))
         .withColumn("is_direct", F.size("path") == 1)
         .where(F.col("n_known") >= MIN_KNOWN_TEXTS)
     )
-    meanings = latest(evidence, ["venue_id", "path", "attribute"], "n_known", "field")
-    best = latest(meanings, ["venue_id", "field"], "n_known", "is_direct", "depth", "path")
-    working = elements.select("venue_id", F.col("old_field").alias("field")).distinct()
-    return best.join(working, ["venue_id", "field"], "anti").select(
-        "venue_id", "field", "path", "attribute"
+    meanings = latest(evidence, [*_DESIGN, "path", "attribute"], "n_known", "field")
+    best = latest(meanings, [*_DESIGN, "field"], "n_known", "is_direct", "depth", "path")
+    working = elements.select(*_DESIGN, F.col("old_field").alias("field")).distinct()
+    return best.join(working, [*_DESIGN, "field"], "anti").select(
+        *_DESIGN, "field", "path", "attribute"
     )
 
 
@@ -115,43 +140,37 @@ def _is_state_of_old_card(card: Column) -> Column:
 
 
 def learn_cards(elements: DataFrame, fields: DataFrame) -> DataFrame:
-    """``(venue_id, card)``: the selector that wraps the most fields around single names."""
-    labelled = lookup(elements, fields, ["venue_id", "path"]).select(
-        "page_id", F.coalesce("field", "old_field").alias("field"), "ancestors"
-    )
-    wrappers = (
-        labelled.where(F.isnotnull("field"))
-        .withColumn("element", F.explode("ancestors"))
-        .groupBy("page_id", "element")
-        .agg(
-            F.count_if(F.col("field") == "name").alias("n_names"),
-            F.count_distinct("field").alias("n_fields"),
-        )
-        .where((F.col("n_names") == 1) & (F.col("n_fields") > 1))
-    )
+    """Per design, the ``card`` selector that wraps the most fields around single names."""
+    field = F.coalesce("field", "old_field")
+    so_far = Window.partitionBy("page_id").orderBy("element")
+    counts = F.array(*(F.count_if(field == name).over(so_far) for name in FIELD_NAMES))
+    counted = lookup(elements, fields, [*_DESIGN, "path"]).withColumn("before", counts)
+    counted = counted.dropDuplicates(["page_id", "element"])
+    ends = counted.selectExpr("page_id", "element AS last_inside", "before AS after")
+    # What lies inside an element is the difference of two running counts.
+    inside = F.zip_with("after", "before", lambda after, before: after - before)
     scores = (
-        wrappers.join(elements, ["page_id", "element"])
-        .groupBy("venue_id", "layout", F.element_at("path", -1).alias("card"))
-        .agg(F.sum("n_fields").alias("score"), F.max(F.size("ancestors")).alias("depth"))
+        counted.join(ends, ["page_id", "last_inside"])
+        .withColumn("n_fields", F.size(F.array_remove(inside, 0)))
+        .where((inside[FIELD_NAMES.index("name")] == 1) & (F.col("n_fields") > 1))
+        .groupBy(*_DESIGN, "layout", F.element_at("path", -1).alias("card"))
+        .agg(F.sum("n_fields").alias("score"), F.max("depth").alias("depth"))
     )
-    best = latest(scores, ["venue_id"], "score", "depth", "card")
-    return best.where(~_is_state_of_old_card(F.col("card"))).select("venue_id", "card")
+    best = latest(scores, _DESIGN, "score", "depth", "card")
+    return best.where(~_is_state_of_old_card(F.col("card"))).select(*_DESIGN, "card")
 
 
-def learn_selectors(pages: DataFrame, shows: DataFrame) -> DataFrame:
-    """Per redesigned venue, its ``card`` selector and the ``fields`` that have moved."""
-    elements = materialize(page_elements(pages))
-    earlier = lookup(shows, pages.select("venue_id").distinct(), "venue_id", "semi")
-    fields = materialize(learn_fields(elements, earlier))
-    moved = fields.groupBy("venue_id").agg(
+def learn_selectors(elements: DataFrame, fields: DataFrame) -> DataFrame:
+    """Per venue and design, its ``card`` selector and the ``fields`` that have moved."""
+    moved = fields.groupBy(*_DESIGN).agg(
         F.sort_array(F.collect_list(F.struct("field", "path", "attribute"))).alias("fields")
     )
-    selectors = learn_cards(elements, fields).join(moved, "venue_id", "left")
+    selectors = learn_cards(elements, fields).join(moved, _DESIGN, "left")
     return selectors.withColumn("fields", F.coalesce("fields", F.array()))
 
 
 def extract_again(pages: DataFrame, selectors: DataFrame) -> DataFrame:
-    """The shows of the pages, read with their venue's learned selectors and the layout's rules."""
+    """The shows of the pages, read with each of their venue's designs and the layout's rules."""
 
     def read(html: str, layout: str, card: dict, moved: list[dict]) -> list:
         fields = dict(SPECS[layout].fields)
@@ -165,12 +184,14 @@ def extract_again(pages: DataFrame, selectors: DataFrame) -> DataFrame:
 
     arguments = [F.make_valid_utf8("html"), *map(F.col, ("layout", "card", "fields"))]
     parsed = lookup(pages, selectors, "venue_id", "inner").select(
-        *("page_id", "venue_id", "venue", "layout"),
+        *("page_id", "venue_id", "venue", "layout", "design"),
         F.format_string("%s[%s]", "card.tags", "card.classes").alias("card_selector"),
         F.col("fields.field").alias("relearned_fields"),
         per_row(read, cards_type(FIELD_NAMES), *arguments).alias("cards"),
     )
-    return complete_shows(split_show_text(explode_cards(parsed))).select(
+    n_values = sum(F.size(F.array_compact(F.col("cards")[name])) for name in FIELD_NAMES)
+    fullest = latest(parsed.withColumn("n_values", n_values), ["page_id"], "n_values", "design")
+    return complete_shows(split_show_text(explode_cards(fullest))).select(
         *("page_id", "card_pos", "venue_id", "layout", "card_selector", "relearned_fields"),
         *("name", "openers", "date", "doors", "cost", "location", "ticket_url"),
     )
@@ -179,10 +200,20 @@ def extract_again(pages: DataFrame, selectors: DataFrame) -> DataFrame:
 def selector_relearn(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The shows recovered from redesigned sites. Writes ``learned_selectors``."""
-    routed = read_routed_pages(spark, data_dir)
-    cards = explode_cards(parse_pages(routed.where(F.col("status") == "ok")))
-    shows = materialize(cards.where(is_complete()).select("venue_id", "page_id", *FIELD_NAMES))
-    pages = materialize(broken_pages(routed, shows))
-    path = f"{output_folder(spark, output_dir)}/learned_selectors"
-    return extract_again(pages, publish_table(learn_selectors(pages, shows), path))
+    """The shows recovered from redesigned sites, with prices from their ticket pages.
+
+    Writes ``learned_selectors``, and the pages that still give no show as ``unreadable_pages``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    with scratch_tables() as hold:
+        cards = hold(explode_cards(read_parsed_pages(spark, data_dir).where("status = 'ok'")))
+        pages = hold(broken_pages(read_table(spark, data_dir, "listing_pages"), cards))
+        venues = pages.select("venue_id").distinct()
+        known = lookup(cards.where(is_complete()), venues, "venue_id", "semi")
+        elements = hold(with_designs(hold(page_elements(pages)), known))
+        learned = learn_selectors(elements, hold(learn_fields(elements, known)))
+        selectors = publish_table(learned, f"{output_dir}/learned_selectors")
+        shows = materialize(extract_again(pages, selectors))
+        unreadable = pages.drop("html").join(shows, "page_id", "anti")
+        publish_table(unreadable, f"{output_dir}/unreadable_pages")
+    return with_ticket_prices(shows, ticket_page_prices(spark, data_dir))

@@ -7,14 +7,17 @@ from gigsheet.operators.grouping import earliest
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.pages.layouts import LAYOUTS
 from gigsheet.sources.commits import publish, publish_table
-from gigsheet.sources.scratch import output_folder
+from gigsheet.sources.scratch import materialize, output_folder
 from gigsheet.sources.tables import read_table
 
 ROUTE_COLUMNS = ("page_id", "url", "venue_id", "venue", "layout", "status")
 
 
 def route_pages(pages: DataFrame, venues: DataFrame) -> DataFrame:
-    """Add the venue with exactly the page's url, and a ``status``: 'ok' or why it is refused."""
+    """Add the venue with exactly the page's url, and a ``status``: 'ok' or why it is refused.
+
+    The HTML is dropped before the join, so take from it first whatever is needed.
+    """
     status = (
         F.when(F.col("venue_id").isNull(), "unknown_url")
         .when(~F.col("layout").isin(*LAYOUTS), "unsupported_layout")
@@ -23,8 +26,8 @@ def route_pages(pages: DataFrame, venues: DataFrame) -> DataFrame:
     )
     # A url registered twice must not double its pages.
     registry = earliest(venues.select("url", "venue_id", "venue", "layout"), ["url"], "venue_id")
-    routed = lookup(pages.withColumn("has_html", F.col("html") != ""), registry, "url")
-    return routed.withColumn("status", status).drop("has_html")
+    narrow = pages.withColumn("has_html", F.col("html") != "").drop("html")
+    return lookup(narrow, registry, "url").withColumn("status", status).drop("has_html")
 
 
 def refused_pages(routed: DataFrame) -> DataFrame:
@@ -40,16 +43,20 @@ def venue_route(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     output_dir = output_folder(spark, output_dir)
     pages = read_table(spark, data_dir, "listing_pages")
-    routed = route_pages(pages, read_table(spark, data_dir, "venues"))
-    # One shuffle brings copies together, splits a busy day and gives each task few folders.
-    folders = ["layout", "capture_day"]
+    routed = materialize(route_pages(pages, read_table(spark, data_dir, "venues")).distinct())
+    # One shuffle brings a page, its copies and its route together, splits a busy day and gives
+    # each task few folders.
+    routes = routed.where(F.col("status") == "ok")
+    parts = routes.unionByName(pages, allowMissingColumns=True)
     n_tasks = max(pages.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     accepted = (
-        routed.where(F.col("status") == "ok")
-        .withColumn("capture_day", F.col("captured_at").cast("date"))
-        .repartitionByRange(n_tasks, *folders, "page_id")
-        .dropDuplicates([*folders, "page_id"])
+        parts.withColumn("capture_day", F.col("captured_at").cast("date"))
+        .repartitionByRange(n_tasks, "capture_day", "page_id")
+        .groupBy("capture_day", "page_id")
+        .agg(*(F.max(name).alias(name) for name in parts.columns if name != "page_id"))
+        .where(F.isnotnull("status"))
     )
-    publish(spark, f"{output_dir}/accepted_pages", accepted.write.partitionBy(*folders).parquet)
+    writer = accepted.write.partitionBy("layout", "capture_day")
+    publish(spark, f"{output_dir}/accepted_pages", writer.parquet)
     publish_table(refused_pages(routed), f"{output_dir}/refused_pages")
-    return routed.select(*ROUTE_COLUMNS).distinct()
+    return routed.select(*ROUTE_COLUMNS)

@@ -1,6 +1,7 @@
 """Extracts shows from listing pages, all layouts in one pass.
 
-Pages delivered twice are dropped after parsing, when they have shrunk to their cards.
+Pages are parsed where they are read. They meet the venue registry, and those delivered twice are
+dropped, only when they have shrunk to their cards.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from gigsheet.functions.names import clean_headliner, clean_openers
 from gigsheet.functions.prices import split_doors_cost
-from gigsheet.operators.cards import extract_cards_by
+from gigsheet.operators.cards import extract_cards_each_way
+from gigsheet.operators.sieve import mark_suspects
 from gigsheet.plans.pages.layouts import LAYOUTS, SPECS, Layout
 from gigsheet.plans.pages.routing import route_pages
 from gigsheet.plans.pages.ticket_prices import ticket_page_prices, with_ticket_prices
@@ -36,10 +38,23 @@ def _absent(layout: Layout) -> Column:
     return F.array_remove(names, "")
 
 
-def parse_pages(routed: DataFrame) -> DataFrame:
-    """Replace each routed page's HTML by its ``cards``; null if it lacks the listing section."""
-    layout = F.when(F.col("status") == "ok", F.col("layout"))
-    return routed.withColumn("cards", extract_cards_by(F.col("html"), layout, SPECS)).drop("html")
+def parse_pages(
+    pages: DataFrame, venues: DataFrame, layouts: Sequence[str] = tuple(LAYOUTS)
+) -> DataFrame:
+    """The routed pages of these layouts and the refused ones, with ``cards`` in place of HTML.
+
+    The cards are null if a page lacks its listing section, and a refused page has none.
+    """
+    unknown = sorted(set(layouts) - set(LAYOUTS))
+    if unknown:
+        raise ValueError(f"unsupported layouts {unknown}; choose from {list(LAYOUTS)}")
+    html, is_ok, is_wanted = F.col("html"), F.col("status") == "ok", F.col("layout").isin(*layouts)
+    if 2 * len(layouts) < len(LAYOUTS):
+        pages = mark_suspects(pages, venues.where(is_wanted), "url")
+        html = F.when(F.col("_suspect"), html)
+    parsed = pages.withColumn("cards", extract_cards_each_way(html, SPECS)).drop("_suspect")
+    own_cards = F.when(is_ok, F.try_element_at("cards", "layout")).otherwise(F.array())
+    return route_pages(parsed, venues).where(is_wanted | ~is_ok).withColumn("cards", own_cards)
 
 
 def explode_cards(parsed: DataFrame) -> DataFrame:
@@ -82,20 +97,13 @@ def split_show_text(cards: DataFrame, carry: bool = True) -> DataFrame:
 
 
 def page_cards(
-    routed: DataFrame,
-    layouts: Sequence[str] = tuple(LAYOUTS),
-    corrected: bool = False,
-    with_refused: bool = False,
+    parsed: DataFrame, layouts: Sequence[str] = tuple(LAYOUTS), corrected: bool = False
 ) -> DataFrame:
-    """The cards, complete or not, of the distinct pages of the given layouts.
+    """The cards, complete or not, of distinct pages that were parsed for the given layouts.
 
-    ``with_refused`` keeps a row for every refused page too, so that one scan serves both.
+    Every refused page keeps a row too, so that one scan serves both.
     """
-    unknown = sorted(set(layouts) - set(LAYOUTS))
-    if unknown:
-        raise ValueError(f"unsupported layouts {unknown}; choose from {list(LAYOUTS)}")
-    is_wanted = F.col("layout").isin(*layouts) | (F.lit(with_refused) & (F.col("status") != "ok"))
-    cards = explode_cards(parse_pages(routed.where(is_wanted)).dropDuplicates(["page_id"]))
+    cards = explode_cards(parsed.dropDuplicates(["page_id"]))
     has_show_text = any("show_text" in SPECS[name].fields for name in layouts)
     return split_show_text(cards, carry=has_show_text and not corrected)
 
@@ -121,14 +129,16 @@ def rejected_cards(cards: DataFrame) -> DataFrame:
     return cards.where(~is_complete()).select(*columns)
 
 
-def read_routed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured listing pages with their venue and status, ready to be parsed."""
+def read_parsed_pages(
+    spark: SparkSession, data_dir: str, layouts: Sequence[str] = tuple(LAYOUTS)
+) -> DataFrame:
+    """The captured listing pages with their venue, status and cards."""
     pages = read_captures(spark, data_dir, "listing_pages")
-    return route_pages(pages, read_table(spark, data_dir, "venues"))
+    return parse_pages(pages, read_table(spark, data_dir, "venues"), layouts)
 
 
 def _shows_of(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
-    return complete_shows(page_cards(read_routed_pages(spark, data_dir), [layout]))
+    return complete_shows(page_cards(read_parsed_pages(spark, data_dir, [layout]), [layout]))
 
 
 def shows_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,11 +172,11 @@ def union_venues(
     spark: SparkSession, data_dir: str, *, layouts: Sequence[str] = tuple(LAYOUTS)
 ) -> DataFrame:
     """The shows of sites of all the given layouts in one table; what a layout lacks is null."""
-    shows = complete_shows(page_cards(read_routed_pages(spark, data_dir), layouts))
+    shows = complete_shows(page_cards(read_parsed_pages(spark, data_dir, layouts), layouts))
     return with_ticket_prices(shows, ticket_page_prices(spark, data_dir)).select(*UNION_COLUMNS)
 
 
 def card_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every card that lacks a required field. Writes ``rejected_cards``."""
-    rejected = rejected_cards(page_cards(read_routed_pages(spark, data_dir)))
+    rejected = rejected_cards(page_cards(read_parsed_pages(spark, data_dir)))
     return publish_quarantine(rejected, f"{output_folder(spark, output_dir)}/rejected_cards")

@@ -22,16 +22,17 @@ def read_prices(ticket_pages: DataFrame) -> DataFrame:
 
 
 def current_prices(ticket_pages: DataFrame) -> DataFrame:
-    """The price text of each url's latest capture. Earlier captures are never parsed."""
-    return read_prices(latest(ticket_pages.select("url", "page_id", "html"), ["url"], "page_id"))
+    """The price text of each url's latest capture. Parsing first keeps pages out of the shuffle."""
+    return latest(read_prices(ticket_pages.select("url", "page_id", "html")), ["url"], "page_id")
 
 
 def with_ticket_prices(shows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Fill in ``cost`` from the linked page for the shows that have a priced link."""
-    link = F.col("ticket_url")
-    linked = shows.withColumn("url", F.when(is_priced_link(link), link))
-    priced = lookup(linked, prices.select("url", "price_text"), "url")
-    return priced.withColumn("cost", F.coalesce("cost", "price_text")).select(*shows.columns)
+    """Fill in ``cost`` from the linked page. Only shows with a priced link go through the join."""
+    is_linked = is_priced_link(F.col("ticket_url")).eqNullSafe(True)
+    by_link = prices.select(F.col("url").alias("ticket_url"), "price_text")
+    linked = lookup(shows.where(is_linked), by_link, "ticket_url")
+    priced = linked.withColumn("cost", F.coalesce("cost", "price_text")).select(*shows.columns)
+    return priced.union(shows.where(~is_linked))
 
 
 def ticket_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Shows and their prices, extracted as pages arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.operators.joins import lookup
-from gigsheet.plans.pages.routing import refused_pages, route_pages
+from gigsheet.operators.ordered import OrderedGroups, least_after, least_before
+from gigsheet.plans.pages.routing import refused_pages
 from gigsheet.plans.pages.shows import (
     UNION_COLUMNS,
     complete_shows,
@@ -25,6 +26,8 @@ from gigsheet.sources.tables import read_table, stream_captures
 from gigsheet.streaming.runner import catch_up, stored_first, within_range_of
 
 _HOUR_MICROS = 3_600_000_000
+_MOMENT = ("ticket_url", "hour", "offset")
+_CARD = ("page_id", "card_pos", "name", "ticket_url")
 
 
 def stream_page_shows(
@@ -41,7 +44,7 @@ def stream_page_shows(
     """
     output_dir = output_folder(spark, output_dir)
     pages = stream_captures(spark, data_dir, "listing_pages", files_per_batch)
-    parsed = parse_pages(route_pages(pages, read_table(spark, data_dir, "venues")))
+    parsed = parse_pages(pages, read_table(spark, data_dir, "venues"))
     cards = explode_cards(parsed)
 
     path = f"{output_dir}/page_shows"
@@ -92,27 +95,29 @@ def link_timeline(cards: DataFrame, ticket_pages: DataFrame) -> DataFrame:
         F.struct(F.col("page_id").alias("ticket_page_id"), "price_text").alias("fetch"),
     )
     linked = cards.where(is_priced_link(F.col("ticket_url")))
-    listings = linked.select("page_id", "card_pos", "name", "ticket_url", "captured_at")
+    listings = linked.select(*_CARD, "captured_at")
     return _on_the_clock(listings).unionByName(fetches, allowMissingColumns=True)
 
 
-def price_cards(timeline: DataFrame) -> DataFrame:
-    """Each card with the least page fetched within an hour after it.
+def timeline_moments(timeline: DataFrame) -> DataFrame:
+    """Each group's distinct offsets, with the least page fetched then and just an hour later."""
+    fetches = (F.min(F.when(F.col("hours_ahead") == n, F.col("fetch"))) for n in (0, 1))
+    return timeline.groupBy(*_MOMENT).agg(*fetches).toDF(*_MOMENT, "this_hour", "next_hour")
 
-    Two running minima over the timeline find that page without pairing cards with pages.
-    """
 
-    def least_fetch(hours_ahead: int, order: Column) -> Column:
-        fetch = F.when(F.col("hours_ahead") == hours_ahead, F.col("fetch"))
-        return F.min(fetch).over(Window.partitionBy("ticket_url", "hour").orderBy(order))
+def price_cards(timeline: DataFrame, moments: DataFrame) -> DataFrame:
+    """Each card with the least page fetched within an hour after it.
 
-    best = F.least(least_fetch(0, F.desc("offset")), least_fetch(1, F.asc("offset")))
-    return (
-        timeline.distinct()
-        .withColumn("best", best)
-        .where(F.isnotnull("page_id") & F.isnotnull("best"))
-        .select("page_id", "card_pos", "name", "ticket_url", "best.*")
+    Two running minima over the timeline's stored moments find that page without pairing cards
+    with pages, and a busy hour of one url is scanned in slices.
+    """
+    scanned = OrderedGroups(moments, ["ticket_url", "hour"], ["offset"]).scan(
+        moments, later=least_after(F.col("this_hour")), earlier=least_before(F.col("next_hour"))
     )
+    best = F.least("this_hour", "later", "earlier", "next_hour").alias("best")
+    priced = scanned.select(*_MOMENT, best).where(F.isnotnull("best"))
+    cards = timeline.where(F.isnotnull("page_id")).distinct()
+    return lookup(cards, priced, _MOMENT, "inner").select(*_CARD, "best.*")
 
 
 def stream_ticket_price_join(
@@ -129,20 +134,22 @@ def stream_ticket_price_join(
     """
     output_dir = output_folder(spark, output_dir)
     listing_pages = stream_captures(spark, data_dir, "listing_pages", files_per_batch)
-    routed = route_pages(listing_pages, read_table(spark, data_dir, "venues"))
-    cards = complete_shows(explode_cards(parse_pages(routed.where(F.col("layout") == "grid"))))
+    parsed = parse_pages(listing_pages, read_table(spark, data_dir, "venues"), ["grid"])
+    cards = complete_shows(explode_cards(parsed))
     ticket_pages = stream_captures(spark, data_dir, "ticket_pages", files_per_batch)
     arrivals = link_timeline(cards, ticket_pages)
 
     timeline = AppendTable(spark, f"{output_dir}/link_timeline", arrivals.schema)
-    schema = price_cards(timeline.read()).schema
+    schema = arrivals.select(*_CARD, "fetch.*").schema
     priced = KeyedTable(spark, f"{output_dir}/priced_cards", ["page_id", "card_pos"], schema)
 
     def join(batch: DataFrame, batch_id: int) -> None:
         added, group = timeline.append(batch_id, batch), ["ticket_url", "hour"]
         earlier = within_range_of(timeline.read(before=batch_id), added, "hour")
         touched = lookup(earlier, added.select(*group).distinct(), group, "semi")
-        priced.upsert(batch_id, price_cards(added.unionByName(touched)))
+        affected = added.unionByName(touched)
+        with materialized(timeline_moments(affected)) as moments:
+            priced.upsert(batch_id, price_cards(affected, moments))
 
     catch_up(arrivals, f"{output_dir}/_progress/priced_cards", join)
     return priced.read()

@@ -28,7 +28,9 @@ def shuffled_columns(frame, capsys):
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
-@pytest.mark.parametrize("name", ["enrich_shows", "html_cards", "job_ticket_events"])
+@pytest.mark.parametrize(
+    "name", ["enrich_shows", "html_cards", "job_ticket_events", "shows_feed", "union_venues"]
+)
 def test_raw_documents_are_parsed_before_any_shuffle(spark, tiny_dir, at_scale, capsys, name):
     shuffled = shuffled_columns(QUERIES[name](spark, tiny_dir).repartition(2), capsys)
     assert shuffled and not shuffled & {"html", "body"}
@@ -40,8 +42,8 @@ def test_raw_documents_are_parsed_before_any_shuffle(spark, tiny_dir, at_scale,
         ("shows_schedule", "ArrowEvalPython", 1),
         ("html_cards", "ArrowEvalPython", 1),
         ("enrich_shows", "Python", 0),
-        ("enrich_shows", "from_json", 2),
-        ("ticket_market_rollup", "from_json", 1),
+        ("enrich_shows", "columnNameOfCorruptRecord", 2),
+        ("ticket_market_rollup", "columnNameOfCorruptRecord", 1),
         ("opener_lineups", "initcap", 1),
     ],
 )
@@ -58,9 +60,14 @@ def test_nothing_is_gathered_in_one_task_or_paired_blindly(spark, tiny_dir, at_s
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin", plan)
 
 
-def test_only_the_latest_ticket_pages_are_parsed(spark, tiny_dir, capsys):
+def test_ticket_pages_shrink_to_their_price_before_the_latest_is_kept(spark, tiny_dir, capsys):
     plan = explained(QUERIES["ticket_page_prices"](spark, tiny_dir), "simple", capsys)
-    assert plan.index("ArrowEvalPython") < plan.index("Aggregate")
+    assert "max_by(price_text" in plan and "max_by(html" not in plan
+
+
+def test_linked_and_unlinked_shows_share_one_parse(spark, tiny_dir, at_scale):
+    plan = final_plan(QUERIES["union_venues"](spark, tiny_dir))
+    assert "Union" in plan and plan.count("ArrowEvalPython") == 2
 
 
 def test_top_k_is_cut_before_the_shuffle(spark, tiny_dir, capsys):

@@ -2,10 +2,11 @@
 
 import re
 
-from gigsheet.plans.pages.relearning import selector_relearn
+from gigsheet.plans.pages.relearning import page_elements, selector_relearn
 from gigsheet.sources.commits import read_published
 from tests.support import html_tree
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.pages import TICKET_PAGE, grid_page
 from tests.support.tables import venue, write_tables
 
 FIELDS = ("date", "doors", "cost", "location", "ticket_url")
@@ -60,3 +61,24 @@ def test_sold_out_cards_and_error_pages_are_no_redesign(spark, tmp_path):
     pages = [{"page_id": n, "url": hall["url"], "html": html} for n, html in enumerate(versions)]
     data_dir = write_tables(tmp_path, venues=[hall], listing_pages=pages)
     assert rows_of(selector_relearn(spark, data_dir)) == []
+
+
+def test_repeated_and_rolled_back_redesigns_are_recovered_with_their_prices(spark, tmp_path):
+    hall, original = venue(1, "grid"), grid_page("Owls", "Wren")
+    versions = [original, redesigned(original), original, redesigned(redesigned(original)), "<p>"]
+    pages = [{"page_id": n, "url": hall["url"], "html": html} for n, html in enumerate(versions)]
+    data_dir = write_tables(
+        tmp_path,
+        venues=[hall],
+        listing_pages=pages,
+        ticket_pages=[{"page_id": 1, "url": "https://dice.example/Owls", "html": TICKET_PAGE}],
+    )
+    recovered = rows_of(selector_relearn(spark, data_dir, data_dir), "page_id", "name", "cost")
+    assert recovered == [(n, *show) for n in (1, 3) for show in (("Owls", "$18"), ("Wren", None))]
+    assert rows_of(read_published(spark, f"{data_dir}/unreadable_pages"), "page_id") == [(4,)]
+
+
+def test_the_element_table_grows_in_step_with_a_deeply_nested_page(spark):
+    page = (1, "feed", 1, "<li>unclosed item" * 3000)
+    pages = spark.createDataFrame([page], "venue_id int, layout string, page_id int, html string")
+    assert sum(len(row.text or "") for row in page_elements(pages).collect()) < len(page[-1])
