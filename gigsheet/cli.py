@@ -7,7 +7,9 @@ its keyword-only parameters are the command's options.
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from typing import get_args
 
@@ -17,6 +19,7 @@ from gigsheet import models, plans, streaming
 from gigsheet.session import build_session
 from gigsheet.sources.commits import publish_table
 from gigsheet.sources.html_folder import ingest_html_folder
+from gigsheet.sources.show_csv import export_log
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -70,11 +73,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query."""
+    """Run one query, and print the current folder of each export that it writes."""
     options = vars(build_parser().parse_args(arguments))
     query, input_dir, result_path = (options.pop(name) for name in ("query", "input", "result"))
     spark = SparkSession.getActiveSession() or build_session(f"gigsheet {query.__name__}")
-    rows = query(spark, input_dir, **options)
+    export_log.setLevel(logging.INFO)
+    export_log.addHandler(printer := logging.StreamHandler(sys.stdout))
+    try:
+        rows = query(spark, input_dir, **options)
+    finally:
+        export_log.removeHandler(printer)
     if result_path:
         publish_table(rows, result_path)
     else:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gigsheet.functions.dates import month_day_slices
 from gigsheet.functions.genres import has_genre, has_genre_after_start
+from gigsheet.functions.text import parse_number
 from gigsheet.plans.artists.answers import read_act_artists
 from gigsheet.plans.scrapes.cleaning import CARD_KEY, read_clean_arrivals
 from gigsheet.plans.scrapes.enrichment import if_exact, of_artists
@@ -50,6 +51,27 @@ def is_top_show(
     return has_any_genre(genre_words) & is_affordable & ~F.col("weekday").eqNullSafe(skip_weekday)
 
 
+def is_cheap_or_unknown(max_price: float = CHEAP_PRICE) -> Column:
+    """Whether an area show's ``clean_cost`` is at most ``max_price``, or unknown."""
+    return F.coalesce(F.col("clean_cost") <= max_price, F.lit(True))
+
+
+def advance_price() -> Column:
+    """A tiered show's ``advanced_cost`` as a number."""
+    return parse_number(F.replace("advanced_cost", F.lit("$")))
+
+
+def is_cheap_in_advance(max_price: float = CHEAP_PRICE) -> Column:
+    """Whether a tiered show's advance price is known and at most ``max_price``."""
+    return F.coalesce(advance_price() <= max_price, F.lit(False))
+
+
+def is_on_weekday(weekday: str = "Fri") -> Column:
+    """Whether a tiered show's printed ``date`` opens with these three letters."""
+    _, day = month_day_slices(F.col("date"))
+    return day.eqNullSafe(weekday)
+
+
 def drop_sold_out(shows: DataFrame) -> DataFrame:
     """Drop the tiered shows without a ``cost``, which is how those sites say sold out."""
     return shows.where((F.col("layout") != "tiered") | F.isnotnull("cost"))
@@ -72,7 +94,7 @@ def filter_cheap_or_unknown(
     return (
         read_clean_arrivals(spark, data_dir)
         .where(F.col("layout").isin(*AREA_LAYOUTS))
-        .where(F.coalesce(F.col("clean_cost") <= max_price, F.lit(True)))
+        .where(is_cheap_or_unknown(max_price))
         .withColumnRenamed("cost_text", "cost")
         .select(*CARD_KEY, "venue", "name", "clean_date", "cost", "clean_cost")
         .dropDuplicates(CARD_KEY)
@@ -127,7 +149,7 @@ def filter_friday_indie(
     month, day = month_day_slices(F.col("date"))
     has_word = has_genre if corrected else has_genre_after_start
     return (
-        of_artists(cheap.where(day == weekday), read_act_artists(spark, data_dir))
+        of_artists(cheap.where(is_on_weekday(weekday)), read_act_artists(spark, data_dir))
         .withColumns({"month": month, "day": day, "genres": if_exact(F.col("genres"))})
         .where(has_word(F.col("genres"), genre_word))
         .select(*CARD_KEY, "venue", "name", "month", "day", "advance_price", "genres")

@@ -1,5 +1,7 @@
 """Show tables as CSV folders: a header in every file, ``row_idx`` first and lists as JSON."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -16,6 +18,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+export_log = logging.getLogger(__name__)
+
 
 def _is_list(field: StructField) -> bool:
     return isinstance(field.dataType, ArrayType)
@@ -27,14 +31,16 @@ def _column(field: StructField) -> Column:
 
 
 def write_csv(shows: DataFrame, path: str) -> str:
-    """Replace the export at ``path`` and return the folder that holds its files."""
+    """Replace the export at ``path`` and log and return the folder that holds its files."""
     cells = [
         F.to_json(_column(field)).alias(field.name) if _is_list(field) else _column(field)
         for field in shows.schema
         if field.name != "row_idx"
     ]
     lines = shows.select("row_idx", *cells).sortWithinPartitions("row_idx")
-    return publish(shows.sparkSession, path, lines.write.options(**_DIALECT).csv)
+    folder = publish(shows.sparkSession, path, lines.write.options(**_DIALECT).csv)
+    export_log.info("%s is now in %s", path, folder)
+    return folder
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -20,7 +20,7 @@ def test_a_job_that_writes_needs_an_output_folder():
         build_parser().parse_args(["show_catalog", "--input", "in"])
 
 
-def test_runs_a_job_and_saves_its_result(spark, tmp_path):
+def test_runs_a_job_and_saves_its_result(spark, tmp_path, capsys):
     events = [event("a", "2024-05-01T00:00:00Z"), event("b", "2024-05-02T00:00:00Z"), event("c")]
     data_dir = write_tables(tmp_path, ticket_responses=[response(1, *events)])
     folders = ["--input", data_dir, "--output", data_dir, "--result", f"{data_dir}/result"]
@@ -28,3 +28,4 @@ def test_runs_a_job_and_saves_its_result(spark, tmp_path):
     assert rows_of(read_published(spark, f"{data_dir}/result"), "event_id") == [("a",)]
     export = spark.read.csv(published_folder(spark, f"{data_dir}/ticket_events"), header=True)
     assert rows_of(export, "row_idx", "event_id") == [("0", "a")]
+    assert published_folder(spark, f"{data_dir}/ticket_events") in capsys.readouterr().out

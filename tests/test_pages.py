@@ -9,13 +9,20 @@ import pytest
 
 from gigsheet.operators.cards import CardSpec, Field
 from gigsheet.operators.markup import Selector
-from gigsheet.plans.jobs.show_exports import job_area_shows, job_area_shows_corrected, job_top_shows
+from gigsheet.plans.jobs.example_lists import job_example_lists
+from gigsheet.plans.jobs.show_exports import (
+    job_area_shows,
+    job_area_shows_corrected,
+    job_listview_shows,
+    job_top_shows,
+)
 from gigsheet.plans.pages.any_site import ARTICLES_AND_MENUS, html_cards
 from gigsheet.plans.pages.routing import venue_route
-from gigsheet.plans.pages.shows import shows_schedule, union_venues
+from gigsheet.plans.pages.shows import card_quarantine, shows_schedule, union_venues
 from gigsheet.sources.commits import published_folder, read_published
 from tests.support import html_tree
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.pages import FEED_PAGE, LISTVIEW_PAGE, TICKET_PAGE, TIERED_PAGE, grid_page
 from tests.support.tables import related, search, venue, write_tables
 
 # A made-up schedule page: a full card, one without a name, and one with nothing but a name.
@@ -124,3 +131,46 @@ def test_bad_arguments_are_refused(spark, schedule_dir):
         union_venues(spark, schedule_dir, layouts=["custom"])
     with pytest.raises(ValueError, match="same name"):
         job_area_shows(spark, schedule_dir, genre_words=["indie", "Venue"])
+
+
+@pytest.fixture(scope="module")
+def layouts_dir(tmp_path_factory):
+    pages = {"feed": FEED_PAGE, "listview": LISTVIEW_PAGE, "tiered": TIERED_PAGE}
+    pages["grid"] = grid_page("Owls")
+    halls = [venue(number, layout) for number, layout in enumerate(pages)]
+    return write_tables(
+        tmp_path_factory.mktemp("layouts"),
+        venues=halls,
+        listing_pages=[
+            {"page_id": hall["venue_id"], "url": hall["url"], "html": pages[hall["layout"]]}
+            for hall in halls
+        ],
+        ticket_pages=[{"page_id": 1, "url": "https://dice.example/Owls", "html": TICKET_PAGE}],
+        artist_search=[search(1, "Owls", {"id": "a1", "name": "Owls", "genres": ["dark indie"]})],
+    )
+
+
+def test_each_layout_gives_the_fields_of_a_handwritten_page(spark, layouts_dir):
+    assert rows_of(union_venues(spark, layouts_dir).drop("page_id", "captured_at", "venue")) == [
+        (0, "feed", "Owls", "Fox", "Fri Jan 6", "7 pm", "$15", None),
+        (0, "grid", "Owls", "Friends of Owls", "Fri\n6\nJan", "6 pm", "$18", None),
+        (0, "tiered", "Owls", None, "Fri, Jan 06", None, "$20 adv / $23 day of", "Back Room"),
+        (1, "listview", "Wren", "Fox", "Fri 06 Jan", "8 pm", "$25.00", None),
+    ]
+    assert rows_of(card_quarantine(spark, layouts_dir), "layout", "missing") == [
+        ("feed", ["name", "date", "doors"]),
+        ("grid", ["name", "date", "ticket_url"]),
+        ("listview", ["name", "date", "doors"]),
+        ("tiered", ["name", "date", "location"]),
+    ]
+
+
+def test_example_lists_are_cut_from_the_jobs_tables_and_exported(spark, layouts_dir, tmp_path):
+    listed = job_example_lists(spark, layouts_dir, str(tmp_path))
+    expected = {"area_indie": [0, 2], "area_cheap": [0, 2]}
+    expected |= {f"tiered_{rule}": [0] for rule in ("cheap", "indie", "friday_indie")}
+    pairs = [(name, row_idx) for name, rows in expected.items() for row_idx in rows]
+    assert_same_rows(rows_of(listed, "list_name", "row_idx"), pairs)
+    job_listview_shows(spark, layouts_dir, str(tmp_path))
+    for name, rows in (expected | {"tiered_shows": [0], "listview_shows": [0]}).items():
+        assert [int(line["row_idx"]) for line in exported(spark, tmp_path / name)] == rows

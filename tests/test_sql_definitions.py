@@ -1,14 +1,24 @@
 """Every query that has a SQL definition returns exactly its columns, types and rows."""
 
+import inspect
+
 import pytest
 
 from gigsheet.cli import commands
+from gigsheet.sources.commits import read_published
 from gigsheet.sql_definitions import defined_names, definition
 from tests.support.compare import assert_same_rows, sql_result
 from tests.support.page_tables import page_database
 
 QUERIES = commands()
 DEFINED = [*defined_names(), *defined_names(from_extracted=True)]
+# The queries that also store their result, and under which name.
+STORED_AS = {
+    "lookup_backlog": "fetch_backlog",
+    "recrawl_plan": "recrawl_plan",
+    "saved_filter_matches": "filter_matches",
+    "show_price_history": "price_history",
+}
 
 
 @pytest.fixture(scope="module")
@@ -17,10 +27,13 @@ def database(rough_dir):
 
 
 @pytest.fixture(scope="module")
-def results(spark, rough_dir, side_by_side):
+def results(spark, rough_dir, side_by_side, tmp_path_factory):
+    outputs = tmp_path_factory.mktemp("outputs")
+
     def run(name):
-        frame = QUERIES[name](spark, rough_dir)
-        return frame.dtypes, frame.collect()
+        writes = "output_dir" in inspect.signature(QUERIES[name]).parameters
+        frame = QUERIES[name](spark, rough_dir, *([str(outputs / name)] if writes else []))
+        return frame.dtypes, frame.collect(), outputs / name
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("gigsheet.operators.ordered.SLICE_ROWS", 10)
@@ -28,9 +41,11 @@ def results(spark, rough_dir, side_by_side):
 
 
 @pytest.mark.parametrize("name", [name for name in DEFINED if name in QUERIES])
-def test_query_matches_its_definition(database, results, name):
+def test_query_matches_its_definition(spark, database, results, name):
     expected_columns, expected_rows = sql_result(database, definition(name))
     assert expected_rows, "the tables should give the query some rows"
-    columns, rows = results[name].result()
+    columns, rows, folder = results[name].result()
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
+    if name in STORED_AS:
+        assert_same_rows(read_published(spark, str(folder / STORED_AS[name])).collect(), rows)
