@@ -32,12 +32,14 @@ _FEW_OUTSIDERS = 4
 _TILE_ROWS = 128
 
 
-def _both_sides(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _both_sides(pairs: DataFrame, nodes: DataFrame, sifted: bool = False) -> DataFrame:
     """Add the columns of ``nodes`` to each pair ``(a, b)``, as structs ``left`` and ``right``."""
+    joined = pairs
     for end, name in (("a", "left"), ("b", "right")):
         details = F.struct(*nodes.drop("node").columns).alias(name)
-        pairs = lookup(pairs, nodes.select(F.col("node").alias(end), details), end, "inner")
-    return pairs
+        side = nodes.select(F.col("node").alias(end), details)
+        joined = lookup(joined, sieve(side, pairs, end)[0] if sifted else side, end, "inner")
+    return joined
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -116,9 +118,9 @@ class _SelfJoin:
             .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b")
             .distinct()
         )
-        signed, _ = sieve(self._signed, _ends(pairs), "node")
-        filters = signed.select("node", "size", "parities", "other_prefixes")
-        candidates = self._hold(_both_sides(pairs, filters).where(self._passes()).select("a", "b"))
+        filters = self._signed.select("node", "size", "parities", "other_prefixes")
+        passing = _both_sides(pairs, filters, sifted=True).where(self._passes())
+        candidates = self._hold(passing.select("a", "b"))
 
         wanted = self._signed.join(_ends(candidates).distinct(), "node").select("key", "node")
         fetched = sparse_lookup(self._docs, self._hold(wanted), "key", "inner")
@@ -151,9 +153,9 @@ class _SelfJoin:
         while True:
             lists = self.open_lists(postings)
             members = self.members(postings, lists)
-            pair_counts = lists.where(_is_crowded()).selectExpr("sum(1D * (n - largest.n) * n)")
-            n_pairs = pair_counts.first()[0] or 0
-            # Pivots are not worth another round once few pairs are left, or they stop helping.
+            unmerged = lists.where(_is_crowded()).where("n > 2 * largest.n")
+            n_pairs = unmerged.selectExpr("sum(1D * (n - largest.n) * n)").first()[0] or 0
+            # Pivots are worth a round while lists without a main component hold ever fewer pairs.
             if n_pairs <= n_affordable or 2 * n_pairs > n_pairs_before:
                 break
             crowds = members.where("pivot IS NOT NULL")
