@@ -7,6 +7,7 @@ bear a name that no body can know, so none can close the list and open it again.
 
 import uuid
 from collections.abc import Callable, Collection, Iterator
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,15 +67,16 @@ def _read_by_level(body: Column, kind: DataType, any_type: Collection[str]) -> C
     return _once(F.from_json(envelope, "array<string>", _STRICT), unwrap)
 
 
-def read_body(body: Column, schema: str, any_type: Collection[str] = ()) -> Column:
-    """The body as the declared struct; null unless all of it is one valid JSON object.
+@cache
+def read_body(schema: str, any_type: tuple[str, ...] = ()) -> Column:
+    """A row's ``body`` as the declared struct; null unless all of it is one valid JSON object.
 
     A member that is absent or of another type nulls only itself, and of a repeated member the last
     counts. The top-level text members named in ``any_type`` are not null if they hold anything.
     ``from_json`` would drop a whole list over one odd member, so the few bodies that do not fit
     the schema are read again a level at a time.
     """
-    kind = DataType.fromDDL(schema)
+    body, kind = F.col("body"), DataType.fromDDL(schema)
     # An escaped letter could hide a member's name from the patterns.
     suspicious = rf'"(?:{"|".join(sorted(set(_misplaced_values(kind))))})'
     is_plain = ~body.rlike(suspicious) & ~body.rlike(r"\\u00[3-7]")

@@ -6,7 +6,7 @@ room for any number of venues.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +44,15 @@ def price_features(events: DataFrame, artists: DataFrame, test_from: str) -> Dat
         ticket_venue().alias("venue_key"),
         F.when(popularity.between(0, 100), popularity / 100).otherwise(0).alias("fame"),
         F.isnull("popularity").alias("is_unknown"),
-        F.concat_ws(" ", F.lit("genre"), "genre").alias("genre"),
-        F.dayname("date").alias("weekday"),
+        F.array(F.concat_ws(" ", F.lit("genre"), "genre"), F.dayname("date")).alias("traits"),
     )
 
 
 def _pipeline() -> Pipeline:
-    numbers, flags = ["genre_number", "weekday_number"], ["genre_flags", "weekday_flags"]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=["genre", "weekday"], outputCols=numbers, handleInvalid="keep"),
-            OneHotEncoder(inputCols=numbers, outputCols=flags),
-            VectorAssembler(inputCols=["fame", "is_unknown", *flags], outputCol="features"),
+            CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=2**31 - 1),
+            VectorAssembler(inputCols=["fame", "is_unknown", "flags"], outputCol="features"),
             LinearRegression(labelCol="log_price", regParam=1e-3, maxIter=MAX_ITERATIONS),
         ]
     )

@@ -22,7 +22,7 @@ RELATED_BODY = "struct<artists: array<struct<id: string, name: string>>>"
 
 def search_answers(artist_search: DataFrame) -> DataFrame:
     """Every search with its lower-cased ``query_key`` and its ``items``, null if unusable."""
-    items = read_body(F.col("body"), SEARCH_BODY)["artists"]["items"]
+    items = read_body(SEARCH_BODY)["artists"]["items"]
     return evaluate_once(artist_search, items=items).select(
         F.lower("query_text").alias("query_key"), "response_id", "captured_at", "items"
     )
@@ -54,7 +54,7 @@ def latest_hits(hits: DataFrame) -> DataFrame:
 
 def related_answers(artist_related: DataFrame) -> DataFrame:
     """Every usable related-artist answer, with its ``items``."""
-    items = read_body(F.col("body"), RELATED_BODY)["artists"]
+    items = read_body(RELATED_BODY)["artists"]
     answers = evaluate_once(artist_related, items=items)
     return answers.where(F.isnotnull("items")).select("artist_id", "response_id", "items")
 

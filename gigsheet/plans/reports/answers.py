@@ -39,7 +39,7 @@ def classify_answers(answers: DataFrame, source: str) -> DataFrame:
         .otherwise("empty")
     )
     return (
-        answers.withColumn("parsed", read_body(body, _outline(LIST_PATHS[source]), ["error"]))
+        answers.withColumn("parsed", read_body(_outline(LIST_PATHS[source]), ("error",)))
         .withColumn("length", F.array_size(f"parsed.{LIST_PATHS[source]}"))
         .withColumn("outcome", verdict)
         .select(

@@ -33,7 +33,7 @@ _CATALOG_DETAILS = (
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by its ``events``; null if it is malformed or lists none."""
-    events = read_body(F.col("body"), RESPONSE_BODY)["_embedded"]["events"]
+    events = read_body(RESPONSE_BODY)["_embedded"]["events"]
     return responses.select("response_id", "captured_at", events.alias("events"))
 
 

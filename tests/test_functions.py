@@ -225,11 +225,13 @@ def test_only_wholly_valid_bodies_are_read(spark):
         "": None,
         None: None,
     }
+    assert lists_in(spark, expected, "n: int") == expected
 
-    def read(body):
-        return answers.read_body(body, "struct<list: array<struct<n: int>>>")["list"]
 
-    assert dict(zip(expected, apply(spark, read, expected))) == expected
+def lists_in(spark, bodies, members):
+    parsed = answers.read_body(f"struct<list: array<struct<{members}>>>")
+    rows = spark.createDataFrame(zip(bodies), "body string")
+    return dict(rows.select("body", parsed["list"]).collect())
 
 
 def test_bodies_with_odd_members_keep_the_rest_and_cannot_escape(spark):
@@ -244,9 +246,4 @@ def test_bodies_with_odd_members_keep_the_rest_and_cannot_escape(spark):
         '{"list": [{"id": "a"}]}],"x":[1': None,
         '{"list": "[{}]"}': None,
     }
-
-    def read(body):
-        schema = "struct<list: array<struct<id: string, min: double, tags: array<string>>>>"
-        return answers.read_body(body, schema)["list"]
-
-    assert dict(zip(expected, apply(spark, read, expected))) == expected
+    assert lists_in(spark, expected, "id: string, min: double, tags: array<string>") == expected
