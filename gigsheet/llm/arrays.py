@@ -21,6 +21,8 @@ def chunks(
         cuts = np.flatnonzero(np.diff(ends // size)) + 1
         for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch.slice(start, stop - start)
+    # A worker outlives its task, and should not sit on that task's buffers.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

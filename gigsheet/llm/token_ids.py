@@ -15,7 +15,7 @@ from gigsheet.llm.arrays import bytes_of, encode_by_segment, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # The more text is encoded at once, the more of its words are repeats.
-BYTES_AT_ONCE = 16 << 20
+BYTES_AT_ONCE = 8 << 20
 
 # How a byte-level tokenizer splits text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
