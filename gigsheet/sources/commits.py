@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gigsheet.sources.folders import Folder
 
+FULL = -1
+
 
 class Commit(NamedTuple):
-    """One finished write. A full one replaces all earlier commits; any other adds to them."""
+    """One finished write. It replaces the commits from number ``since`` on; all, if ``FULL``."""
 
     number: int
-    is_full: bool
+    since: int
     folder: str
 
 
@@ -39,8 +41,9 @@ class CommitLog:
         found = []
         for name in self._marks.names():
             number, kind, _ = name.split("-")
-            found.append(Commit(int(number), kind == "full", f"{self.path}/{name}"))
-        return sorted(found)
+            since = {"full": FULL, "batch": number}.get(kind, kind.removeprefix("since"))
+            found.append(Commit(int(number), int(since), f"{self.path}/{name}"))
+        return sorted(found, key=lambda commit: (commit.number, -commit.since))
 
     def next_number(self) -> int:
         """The first number after those of all commits."""
@@ -48,16 +51,20 @@ class CommitLog:
 
     def in_force(self, before: int | None = None) -> list[Commit]:
         """The commits that make up the output now, or just before the given number."""
-        commits = [c for c in self.commits() if before is None or c.number < before]
-        start = max((i for i, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[start:]
-
-    def commit(self, number: int, is_full: bool, write: Callable[[str], None]) -> str:
+        standing = []
+        for commit in reversed(self.commits()):
+            if before is None or commit.number < before:
+                standing.append(commit)
+                before = commit.since
+        return standing[::-1]
+
+    def commit(self, number: int, since: int, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, unless this number is committed; return its folder."""
         for commit in self.commits():
-            if (commit.number, commit.is_full) == (number, is_full):
+            if (commit.number, commit.since) == (number, since):
                 return commit.folder
-        name = f"{number:06d}-{'full' if is_full else 'batch'}-{uuid.uuid4().hex}"
+        kind = {FULL: "full", number: "batch"}.get(since, f"since{since:06d}")
+        name = f"{number:06d}-{kind}-{uuid.uuid4().hex}"
         write(f"{self.path}/{name}")
         self._marks.touch(name)
         return f"{self.path}/{name}"
@@ -66,7 +73,7 @@ class CommitLog:
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Replace an output by what ``write`` puts into the folder it is given; return that folder."""
     log = CommitLog(spark, path)
-    return log.commit(log.next_number(), True, write)
+    return log.commit(log.next_number(), FULL, write)
 
 
 def published_folder(spark: SparkSession, path: str) -> str:

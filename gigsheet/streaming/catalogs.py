@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.operators.joins import lookup
+from gigsheet.operators.grouping import latest
 from gigsheet.plans.artists.answers import (
     artist_dimension,
     first_hits,
@@ -49,7 +49,7 @@ def show_catalog(
     venues = read_table(spark, data_dir, "venues")
     scrapes = stream_captures(spark, data_dir, "scraped_shows", files_per_batch)
     cards = show_cards(clean_scrapes(scrapes, venues)).withColumn("reason", unidentified_because())
-    history = AppendTable(spark, f"{output_dir}/show_cards", cards.schema)
+    history = AppendTable(spark, f"{output_dir}/show_cards", cards.schema, [*SHOW_KEY, *CARD_KEY])
     quarantine = AppendTable(spark, f"{output_dir}/unidentified_cards", cards.schema)
     schema = catalog_of(sightings_of(history.read()), venues).schema
     shows = KeyedTable(spark, f"{output_dir}/shows", SHOW_KEY, schema)
@@ -59,8 +59,8 @@ def show_catalog(
         set_aside = within_range_of(quarantine.read(before=batch_id), added, "capture_id")
         unidentified = added.where(F.isnotnull("reason")).join(set_aside, CARD_KEY, "anti")
         quarantine.append(batch_id, unidentified.dropDuplicates(CARD_KEY))
-        earlier = within_range_of(history.read(before=batch_id), added, "show_date")
-        touched = lookup(earlier, added.select(*SHOW_KEY).distinct(), SHOW_KEY, "semi")
+        earlier = history.read(before=batch_id, only=added.select(*SHOW_KEY))
+        touched = within_range_of(earlier, added, "show_date")
         shows.upsert(batch_id, catalog_of(sightings_of(added.unionByName(touched)), venues))
 
     catch_up(cards, f"{output_dir}/_progress/shows", upsert)
@@ -103,12 +103,15 @@ def artist_dimension_merge(
     """One row per matched artist with genres and related names, for runs to share.
 
     Maintains ``artists``, and the ``top_hits`` and ``related_lists`` behind them. An artist is
-    deleted once no name's latest usable search matches it.
+    deleted once no name's latest usable search matches it. ``matched_names`` holds the matching
+    hits once more, by artist, so that a batch finds an artist's other names without a full scan.
     """
     output_dir = output_folder(spark, output_dir)
     searches = first_hits(stream_captures(spark, data_dir, "artist_search", files_per_batch))
     answers = related_answers(stream_captures(spark, data_dir, "artist_related", files_per_batch))
-    hits = KeyedTable(spark, f"{output_dir}/top_hits", ["query_key"], latest_hits(searches).schema)
+    hit_schema, match_key = latest_hits(searches).schema, ["artist_id", "query_key"]
+    hits = KeyedTable(spark, f"{output_dir}/top_hits", ["query_key"], hit_schema)
+    matches = KeyedTable(spark, f"{output_dir}/matched_names", match_key, hit_schema)
     lists = KeyedTable(spark, f"{output_dir}/related_lists", ["artist_id"], answers.schema)
     artist_schema = artist_dimension(hits.read(), lists.read()).schema
     artists = KeyedTable(spark, f"{output_dir}/artists", ["artist_id"], artist_schema)
@@ -118,12 +121,15 @@ def artist_dimension_merge(
         new_hits = batch.where(F.isnotnull("query_key"))
         hits.merge(batch_id, new_hits, latest_hits)
         lists.merge(batch_id, batch.where(F.isnull("query_key")), latest_related)
-        old_hits = hits.read(before=batch_id, only=new_hits.select("query_key"))
+        names = new_hits.select("query_key")
+        old_hits = hits.read(before=batch_id, only=names).withColumn("is_current", F.lit(False))
+        top_hits = hits.read(only=None if matches.is_new(batch_id) else names)
+        versions = old_hits.union(top_hits.withColumn("is_current", F.lit(True)))
+        matching = versions.where(F.col("is_match") & F.isnotnull("artist_id"))
+        matches.upsert(batch_id, latest(matching, match_key, "is_current"), F.col("is_current"))
         affected = batch.select("artist_id").union(old_hits.select("artist_id")).dropna().distinct()
         with materialized(affected) as ids:
-            current = artist_dimension(
-                lookup(hits.read(), ids, "artist_id", "semi"), lists.read(only=ids)
-            )
+            current = artist_dimension(matches.read(only=ids), lists.read(only=ids))
             artists.upsert(batch_id, ids.join(current, "artist_id", "left"), F.isnotnull("name"))
 
     both = searches.unionByName(answers, allowMissingColumns=True)

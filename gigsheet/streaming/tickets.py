@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.operators.grouping import latest
+from gigsheet.operators.joins import lookup
 from gigsheet.plans.jobs.ticket_events import (
     LIST_SIZE,
     SEARCH_END,
@@ -15,7 +16,7 @@ from gigsheet.plans.jobs.ticket_events import (
     is_searched,
 )
 from gigsheet.plans.tickets.events import event_versions, flatten_events, parse_responses
-from gigsheet.sources.scratch import output_folder
+from gigsheet.sources.scratch import materialized, output_folder
 from gigsheet.sources.stored_tables import KeyedTable
 from gigsheet.sources.tables import stream_captures
 from gigsheet.streaming.runner import catch_up, stored_first
@@ -26,6 +27,16 @@ def _stream_versions(spark: SparkSession, data_dir: str, files_per_batch: int |
     return event_versions(flatten_events(parse_responses(responses)))
 
 
+def _states_with_vacancies(lists: DataFrame, contenders: DataFrame, size: int) -> DataFrame:
+    """The states in whose list an event from beyond its old end may now have a place."""
+    resized = lists.where(~F.col("list_size").eqNullSafe(size)).select("state_code")
+    order = F.struct("start_ts", "event_id")
+    ends = lists.where(F.col("row_idx") == size - 1).select("state_code", order.alias("list_end"))
+    in_time = lookup(contenders, ends, "state_code", "inner").where(order <= F.col("list_end"))
+    filled = in_time.groupBy("state_code").count().where(F.col("count") >= size)
+    return ends.join(filled, "state_code", "anti").select("state_code").union(resized).distinct()
+
+
 def stream_earliest_events(
     spark: SparkSession,
     data_dir: str,
@@ -39,7 +50,7 @@ def stream_earliest_events(
     """Every state's earliest music events between two UTC times. Maintains ``earliest_events``.
 
     All ``eligible_events`` are stored too, because any of them can move up into a list when
-    another is postponed.
+    another is postponed. They are read only then; any other batch needs just the lists.
     """
     output_dir = output_folder(spark, output_dir)
     details = ["event_id", "name", "start_ts", "venue", "low_price"]
@@ -49,21 +60,30 @@ def stream_earliest_events(
     )
     schema = versions.select("state_code", *details).schema
     eligible = KeyedTable(spark, f"{output_dir}/eligible_events", ["event_id"], schema)
-    place = ["state_code", "row_idx"]
+    place, list_size = ["state_code", "row_idx"], F.lit(size).alias("list_size")
 
-    def current_lists() -> DataFrame:
-        return earliest_per_state(eligible.read(), size).select(*place, *details)
+    def ranked(events: DataFrame) -> DataFrame:
+        return earliest_per_state(events, size).select(*place, *details, list_size)
 
-    lists = KeyedTable(spark, f"{output_dir}/earliest_events", place, current_lists().schema)
+    list_schema = ranked(eligible.read()).schema
+    lists = KeyedTable(spark, f"{output_dir}/earliest_events", place, list_schema)
 
     @stored_first
     def refresh(batch: DataFrame, batch_id: int) -> None:
         eligible.upsert(batch_id, batch, keep=F.col("is_eligible"))
-        lists.replace(batch_id, current_lists())
+        listed = lists.read(before=batch_id)
+        unchanged = lookup(listed, batch.select("event_id"), "event_id", "anti")
+        contenders = batch.where("is_eligible").select(*schema.names)
+        contenders = contenders.union(unchanged.select(*schema.names))
+        with materialized(_states_with_vacancies(listed, contenders, size)) as vacant:
+            if not vacant.isEmpty():
+                refills = lookup(eligible.read(), vacant, "state_code", "semi")
+                contenders = lookup(contenders, vacant, "state_code", "anti").unionByName(refills)
+            lists.replace(batch_id, ranked(contenders))
 
     events = latest(versions, ["event_id"], "response_id")
     catch_up(events, f"{output_dir}/_progress/earliest_events", refresh, "update")
-    return lists.read()
+    return lists.read().drop("list_size")
 
 
 def stream_price_alerts(

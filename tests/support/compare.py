@@ -46,6 +46,18 @@ def defined_rows(database, name, columns="*"):
     return database.sql(f"SELECT {columns} FROM ({definition(name)})").fetchall()
 
 
+def rows_scanned(frame):
+    """How many rows the frame's file scans deliver. Adaptive execution must be off."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(i) for i in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if "parquet" in scan.nodeName()
+    )
+
+
 def final_plan(frame):
     """The physical plan with which the frame ran."""
     frame.collect()

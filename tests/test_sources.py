@@ -17,7 +17,7 @@ from gigsheet.sources.html_folder import ingest_html_folder, page_checksums
 from gigsheet.sources.scratch import checkpoint_root, materialized
 from gigsheet.sources.show_csv import read_csv, write_csv
 from gigsheet.sources.stored_tables import AppendTable, KeyedTable, read_maintained
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, rows_scanned
 
 AWKWARD_TEXT = st.none() | st.text('a ,"\\\n\r\t#\x00é🎷\N{NO-BREAK SPACE}', max_size=6)
 AWKWARD_LIST = st.none() | st.lists(AWKWARD_TEXT, max_size=2)
@@ -74,6 +74,43 @@ def test_a_small_lookup_asks_parquet_for_its_own_bucket_only(spark, tmp_path, ca
     assert "EqualTo(_bucket," in capsys.readouterr().out and rows_of(found) == [("7", 7)]
 
 
+def numbered(spark, *bounds, value=0):
+    keys = spark.range(*bounds, numPartitions=1).select(F.col("id").cast("string").alias("key"))
+    return keys.withColumn("value", F.lit(value))
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], pairs(spark).schema, compact_after=3)
+    log, some = CommitLog(spark, str(tmp_path)), numbered(spark, 0, 9).select("key")
+    table.upsert(0, numbered(spark, 0, 50_000))
+    [large] = log.in_force()
+    for batch_id in (1, 2, 3, 3, 4, 5, 5, 6):
+        batch = pairs(spark, ("0", batch_id), (str(batch_id), None))
+        table.upsert(batch_id, batch, keep=F.isnotnull("value"))
+        assert log.in_force()[0] == large and len(log.in_force()) <= 3
+    assert rows_of(table.read(only=some)) == [("0", 6), ("7", 0), ("8", 0)]
+    assert rows_of(table.read(before=5, only=some))[:2] == [("0", 4), ("5", 0)]
+
+    for batch_id in (7, 8, 9):
+        table.upsert(batch_id, numbered(spark, 8, 60_000, value=batch_id))
+    assert large not in log.in_force()
+    assert rows_of(table.read(only=some)) == [("0", 6), ("7", 0), ("8", 9)]
+
+
+def test_a_small_lookup_reads_little_of_a_long_history(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    table = AppendTable(spark, str(tmp_path), pairs(spark).schema, ["key"], compact_after=4)
+    for batch_id in (0, 1, 2, 3, 4, 4, 5):
+        table.append(batch_id, numbered(spark, 0, 200_000, value=batch_id))
+    assert len(CommitLog(spark, str(tmp_path)).in_force()) == 2
+    whole = read_maintained(spark, str(tmp_path))
+    assert (whole.columns, whole.count()) == (["key", "value"], 1_200_000)
+    found = table.read(only=numbered(spark, 0, 20).select("key"))
+    assert 0 < rows_scanned(found) < 120_000
+    assert_same_rows(found.collect(), [(str(key), n) for key in range(20) for n in range(6)])
+    assert rows_of(table.read(only=pairs(spark).select("key"))) == []
+
+
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_LIST), min_size=60))
 def test_csv_round_trip(spark, tmp_path_factory, cells):

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from gigsheet.cli import commands
 from gigsheet.sources.commits import CommitLog
-from gigsheet.sources.stored_tables import read_maintained
+from gigsheet.sources.stored_tables import KeyedTable, read_maintained
 from gigsheet.streaming.catalogs import artist_dimension_merge, show_catalog, ticket_event_catalog
 from gigsheet.streaming.pages import stream_ticket_price_join
 from gigsheet.streaming.tickets import stream_earliest_events, stream_price_alerts
@@ -72,9 +72,9 @@ def troubled_runs(spark, tiny_dir, tmp_path_factory, side_by_side):
     """Each job's rows and folder, when it is stopped after every write of its second batch."""
     commit = CommitLog.commit
 
-    def commit_then_stop(log, number, is_full, write):
+    def commit_then_stop(log, number, since, write):
         is_new = number >= log.next_number()
-        folder = commit(log, number, is_full, write)
+        folder = commit(log, number, since, write)
         if is_new and number == 1:
             raise RuntimeError("stopped on purpose")
         return folder
@@ -153,6 +153,42 @@ def test_an_artist_is_deleted_when_its_name_finds_another(spark, tmp_path):
     assert rows_of(artists, "artist_id", "rel_artists") == [("new", ["FOX"])]
 
 
+def test_an_artist_stays_while_another_name_still_finds_it(spark, tmp_path):
+    names = [search(n, name, {"id": "old", "name": name}) for n, name in enumerate(["Owl", "Owls"])]
+    data_dir = write_tables(tmp_path, artist_search=names, artist_related=[related(1, "new")])
+
+    def artists():
+        return rows_of(artist_dimension_merge(spark, data_dir, data_dir), "artist_id", "name")
+
+    assert artists() == [("old", "Owls")]
+    deliver(data_dir, "artist_search", [search(2, "Owls", {"id": "new", "name": "Owls"})])
+    assert artists() == [("new", "Owls"), ("old", "Owl")]
+
+
+def test_stored_events_are_read_only_when_a_list_has_a_vacancy(spark, tmp_path, monkeypatch):
+    replace, read_stored = KeyedTable.replace, []
+
+    def note_inputs(table, batch_id, rows):
+        read_stored.append(any("/eligible_events/" in file for file in rows.inputFiles()))
+        replace(table, batch_id, rows)
+
+    def earliest(arrival, size=2):
+        deliver(data_dir, "ticket_responses", [arrival])
+        lists = stream_earliest_events(spark, data_dir, data_dir, size=size)
+        return "".join(name for _, name in rows_of(lists, "row_idx", "event_id"))
+
+    def on(day, name):
+        return event(name, f"2023-01-{day}T20:00:00Z")
+
+    monkeypatch.setattr(KeyedTable, "replace", note_inputs)
+    data_dir = str(tmp_path)
+    assert earliest(response(1, on(11, "a"), on(13, "b"), on(15, "c"))) == "ab"
+    assert earliest(response(2, on(20, "a"), on(13, "b"), on(12, "d"))) == "db"
+    assert earliest(response(3, on(19, "d"), on(17, "e"))) == "bc"
+    assert earliest(response(4, on(25, "f")), size=3) == "bce"
+    assert read_stored == [False, False, True, True]
+
+
 def test_a_postponed_or_disqualified_event_gives_up_its_place(spark, tmp_path):
     events = [event(name, f"2023-01-1{day}T20:00:00Z") for day, name in enumerate("abcd")]
     data_dir = write_tables(tmp_path, ticket_responses=[response(2, *events)])
