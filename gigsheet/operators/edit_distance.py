@@ -157,3 +157,22 @@ def close_pairs(
             found += compare_crowds(probes, targets, crowds)
         probes, targets = split(probes, crowded, edited=True), split(targets, crowded, edited=False)
     return reduce(DataFrame.union, found, compare(probes, targets)).distinct()
+
+
+def _with_one_gap(rows: DataFrame, text: str) -> DataFrame:
+    """Each row once for every character that a gap can replace and every place it can go into."""
+    places = F.explode(F.sequence(F.lit(0), F.length(text))).alias("_place")
+    gaps = rows.select(text, places).withColumn("_width", F.explode(F.lit([0, 1])))
+    end = F.col("_place") + F.col("_width")
+    block = F.xxhash64(F.left(text, "_place"), F.substr(text, end + 1))
+    return gaps.where(end <= F.length(text)).select(text, block.alias("_block"))
+
+
+def one_edit_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each ``probe`` and ``target`` text at a ``distance`` of at most one edit; for short texts.
+
+    Two such texts agree on both sides of a gap, and no others do, so only true pairs are formed.
+    """
+    pairs = tiled_join(_with_one_gap(probes, "probe"), _with_one_gap(targets, "target"), ["_block"])
+    distance = F.levenshtein("probe", "target", 1).alias("distance")
+    return pairs.select("probe", "target", distance).where(F.col("distance") >= 0).distinct()

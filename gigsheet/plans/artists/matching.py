@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.functions.names import split_lineup
-from gigsheet.operators.edit_distance import close_pairs
+from gigsheet.operators.edit_distance import MAX_EDITS, close_pairs, one_edit_pairs
 from gigsheet.operators.grouping import latest
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.artists.answers import read_act_artists, search_answers
@@ -42,18 +42,25 @@ def match_outcomes(shows: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def _allowed_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Short names are searched for one edit only; for two, nearly all would be paired up."""
+    long_enough = MAX_EDITS * CHARACTERS_PER_EDIT
+    is_long, length = F.length("probe") >= long_enough, F.length("target")
+    short = one_edit_pairs(probes.where(~is_long), targets.where(length <= long_enough))
+    long = close_pairs(probes.where(is_long), targets.where(length >= long_enough - MAX_EDITS))
+    return long.unionByName(short)
+
+
 def closest_artists(shows: DataFrame, artists: DataFrame) -> DataFrame:
     """For each act without an artist, the artist whose name is the fewest edits away.
 
     At most two edits are allowed, and only one per four characters of the act.
     """
     artists = materialize(artists.select(F.col("act").alias("target"), "artist_id", "genres"))
-    # The shortest names can match nothing, and would fill the most crowded blocks.
     acts = shows.where(F.length("act") >= CHARACTERS_PER_EDIT).selectExpr("act AS probe").distinct()
     unmatched = materialize(acts.join(artists, F.col("probe") == F.col("target"), "anti"))
     best = (
-        close_pairs(unmatched, artists.where(F.length("target") >= CHARACTERS_PER_EDIT - 1))
-        .where(CHARACTERS_PER_EDIT * F.col("distance") <= F.length("probe"))
+        _allowed_pairs(unmatched, artists)
         .groupBy("probe")
         .agg(
             F.min(F.struct("distance", "target")).alias("best"),

@@ -156,6 +156,19 @@ def test_close_pairs_miss_nothing_in_crowded_blocks(spark, rng, monkeypatch):
     assert_same_rows(found.collect(), [pair for pair in distances if pair[2] <= 2])
 
 
+def test_one_edit_pairs_match_brute_force(spark, rng):
+    probes, targets = (
+        sorted({"".join(rng.choices("abé🎷", k=rng.randrange(7))) for _ in range(200)})
+        for _ in range(2)
+    )
+    found = edit_distance.one_edit_pairs(
+        spark.createDataFrame(zip([None, *probes]), "probe string"),
+        spark.createDataFrame(zip([None, *targets]), "target string"),
+    )
+    distances = [(a, b, edit_distance_of(a, b)) for a, b in product(probes, targets)]
+    assert_same_rows(found.collect(), [pair for pair in distances if pair[2] <= 1])
+
+
 def test_close_pairs_cut_where_numbered_names_differ(spark, monkeypatch):
     monkeypatch.setattr(edit_distance, "BLOCK_ROWS", 30)
     targets = [f"open mic no. {number} tonight" for number in range(0, 3000, 7)]
