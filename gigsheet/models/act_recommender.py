@@ -59,7 +59,7 @@ def learn_affinities(training: DataFrame, popularity: DataFrame, links: DataFram
     return outcomes.groupBy("booked", "act").agg(affinity.alias("affinity"))
 
 
-def _most_popular(venues: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
+def most_popular(venues: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
     """Each venue with the most booked acts, ``size`` more of them than it has booked itself.
 
     Places are joined in bands that double in width, so even the largest venue needs few keys.
@@ -85,7 +85,7 @@ def score_candidates(
     """
     booked = lookup(training, venues, "venue_id", "semi").select("venue_id", "act")
     related = lookup(booked.toDF("venue_id", "booked"), affinities, "booked", "inner")
-    popular = _most_popular(venues, popularity, size).withColumn("affinity", F.lit(0.0))
+    popular = most_popular(venues, popularity, size).withColumn("affinity", F.lit(0.0))
     columns = ["venue_id", "act", "affinity"]
     candidates = (
         related.select(*columns)

@@ -16,6 +16,7 @@ from gigsheet.plans.artists.graph import (
     genre_propagation,
 )
 from gigsheet.plans.catalog.identity import identity_clusters, show_identity_clusters
+from gigsheet.sources.commits import read_published
 from tests.support.compare import assert_same_rows, defined_rows, rows_of
 from tests.support.plain import clusters_of, edit_distance_of
 
@@ -92,6 +93,10 @@ def test_communities_are_tight_and_of_a_size_to_browse(spark, rough_dir, links):
         votes[node][community[other]] += np.ceil(1e6 * n_links / np.sqrt(degrees[other]))
     assert all(own[community[node]] == max(own.values()) for node, own in votes.items())
 
+    at_home = Counter(node for node, other in ties if community[node] == community[other])
+    shares = {node: at_home[node] / degree for node, degree in degrees.items()}
+    assert {row.artist_id: row.inside_share for row in rows} == pytest.approx(shares)
+
 
 def test_communities_that_have_not_settled_are_an_error(spark):
     links = spark.createDataFrame(permutations("abcd", 2), "src string, dst string")
@@ -99,8 +104,9 @@ def test_communities_that_have_not_settled_are_an_error(spark):
         label_communities(neighbour_pairs(links), max_steps=1)
 
 
-def test_linked_artists_get_close_unit_vectors(spark, rough_dir, links):
-    rows = artist_embeddings(spark, rough_dir).collect()
+def test_linked_artists_get_close_unit_vectors(spark, rough_dir, links, tmp_path):
+    rows = artist_embeddings(spark, rough_dir, str(tmp_path)).collect()
+    assert_same_rows(read_published(spark, str(tmp_path / "artist_vectors")).collect(), rows)
     neighbours = Counter(end for pair in set(map(frozenset, links)) for end in pair)
     assert {row.artist_id: row.n_neighbours for row in rows} == neighbours
     vectors = np.array([row.embedding for row in rows])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gigsheet.models import event_genre, ticket_price
-from gigsheet.models.act_recommender import venue_act_recommender
+from gigsheet.models.act_recommender import most_popular, venue_act_recommender
 from gigsheet.models.sell_out import sell_out_features, sell_out_model
 from gigsheet.models.venue_segments import assign_segments, venue_segments
 from gigsheet.plans.artists.answers import read_act_artists
@@ -191,3 +191,11 @@ def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, sample_dir, monkey
     monkeypatch.setattr("gigsheet.models.training.MAX_ITERATIONS", 2)
     with pytest.raises(RuntimeError, match="not converged"):
         sell_out_model(spark, sample_dir)
+
+
+def test_the_acts_that_every_venue_is_offered_are_joined_in_many_tasks(spark):
+    venues = spark.range(40_000).selectExpr("id AS venue_id", "5 AS n_booked")
+    popularity = spark.range(1000).selectExpr("string(id) AS act", "id AS place")
+    shares = most_popular(venues, popularity, 10).groupBy("place", F.spark_partition_id()).count()
+    per_place = shares.groupBy("place").agg(F.sum("count"), F.max("count") < 16_000)
+    assert_same_rows(per_place.collect(), [(place, 40_000, True) for place in range(16)])

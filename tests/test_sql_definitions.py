@@ -7,13 +7,14 @@ import pytest
 from gigsheet.cli import commands
 from gigsheet.sources.commits import read_published
 from gigsheet.sql_definitions import defined_names, definition
-from tests.support.compare import assert_same_rows, sql_result
+from tests.support.compare import assert_same_rows, defined_rows, rows_of, sql_result
 from tests.support.page_tables import page_database
 
 QUERIES = commands()
 DEFINED = [*defined_names(), *defined_names(from_extracted=True)]
 # The queries that also store their result, and under which name.
 STORED_AS = {
+    "cross_source_calendar": "calendar",
     "lookup_backlog": "fetch_backlog",
     "recrawl_plan": "recrawl_plan",
     "saved_filter_matches": "filter_matches",
@@ -49,3 +50,14 @@ def test_query_matches_its_definition(spark, database, results, name):
     assert_same_rows(rows, expected_rows)
     if name in STORED_AS:
         assert_same_rows(read_published(spark, str(folder / STORED_AS[name])).collect(), rows)
+
+
+def test_every_music_event_is_in_the_calendar_or_set_aside(spark, database, rough_dir, tmp_path):
+    calendar = QUERIES["cross_source_calendar"](spark, rough_dir, str(tmp_path))
+    names = dict(defined_rows(database, "music_events", "event_id, name"))
+    venues = dict(defined_rows(database, "ticket_venue_links", "event_id, venue_id"))
+    named = (key for key, name in names.items() if name and name.strip())
+    placed = {key for key in named if venues[key] is not None}
+    unplaced = rows_of(read_published(spark, str(tmp_path / "unplaced_events")), "event_id")
+    assert unplaced and sum(n for (n,) in rows_of(calendar, "n_events")) == len(placed)
+    assert_same_rows(unplaced, zip(names.keys() - placed))
