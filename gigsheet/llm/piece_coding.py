@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks, encode_by_segment
 from gigsheet.llm.corpus import texts
 from gigsheet.llm.files import read_vocabulary
-from gigsheet.llm.piece_model import BYTE, NORMAL, UNKNOWN, Piece, PieceModel, parse_model
+from gigsheet.llm.piece_model import BYTE, CONTROL, UNKNOWN, Piece, PieceModel, parse_model
 from gigsheet.llm.piece_transducer import PieceTransducer
 from gigsheet.llm.shipping import ship
 
@@ -30,9 +30,9 @@ _CHUNK_BYTES = 6 << 20
 def _surface(piece: Piece) -> bytes:
     if piece.kind == BYTE:
         return bytes.fromhex(piece.text[3:5])
-    if piece.kind == NORMAL:
-        return piece.text.replace(_WORD_MARK, " ").encode()
-    return " ⁇ ".encode() if piece.kind == UNKNOWN else b""
+    if piece.kind == UNKNOWN:
+        return " ⁇ ".encode()
+    return b"" if piece.kind == CONTROL else piece.text.replace(_WORD_MARK, " ").encode()
 
 
 class PieceCodec:

@@ -6,7 +6,7 @@ from io import BytesIO
 from typing import NamedTuple
 
 # The file format's numbers for the kinds of pieces and of models.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
 
 
@@ -57,8 +57,10 @@ def parse_model(content: bytes) -> PieceModel:
     model_type, blank_is_suffix = trainer.get(3, _UNIGRAM), trainer.get(24)
     if model_type not in (_UNIGRAM, _BPE) or blank_is_suffix or not normaliser.get(5, True):
         raise ValueError("only unigram and BPE models that mark the start of words are supported")
-    if {piece.kind for piece in pieces} - {NORMAL, UNKNOWN, CONTROL, BYTE}:
-        raise ValueError("user-defined and unused pieces are not supported")
+    if {piece.kind for piece in pieces} - {NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE}:
+        raise ValueError("unused pieces are not supported")
+    if any(piece.kind == USER_DEFINED and " " in piece.text for piece in pieces):
+        raise ValueError("user-defined pieces with unmarked spaces are not supported")
     return PieceModel(
         content,
         pieces,

@@ -7,18 +7,23 @@ Weights are tropical: they add up along a path, and the lightest path wins.
 A unigram piece weighs its negative log probability. A BPE piece weighs one, but infinitely much
 after a piece from which merging would not have left it apart. Exactly one path then has a finite
 weight, and it is the segmentation that merging gives.
+
+A user-defined piece weighs next to nothing in a unigram model. In a BPE model its leftmost, longest
+occurrences are arcs that every path must take.
 """
 
+import re
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
 from gigsheet.llm.arrays import mix, offsets_of, ranges
-from gigsheet.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
+from gigsheet.llm.piece_model import BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 _ROOT = 0
 _UNKNOWN_PENALTY = 10
+_USER_DEFINED_COST = 0.1
 _REMEMBERED_PAIRS = 1 << 21
 
 
@@ -86,8 +91,12 @@ class PieceTransducer:
         def ids_of(kind: int) -> dict[str, int]:
             return {piece.text: i for i, piece in enumerate(model.pieces) if piece.kind == kind}
 
-        ids, byte_ids = ids_of(NORMAL), ids_of(BYTE)
+        ids, byte_ids, user_ids = ids_of(NORMAL), ids_of(BYTE), ids_of(USER_DEFINED)
         costs = {text: -model.pieces[i].score for text, i in ids.items()}
+        fallback = max(costs.values()) + _UNKNOWN_PENALTY
+        self._forced_ids = user_ids if model.is_bpe else {}
+        if not model.is_bpe:
+            ids, costs = ids | user_ids, costs | dict.fromkeys(user_ids, _USER_DEFINED_COST)
         (self._unknown_id,) = ids_of(UNKNOWN).values()
         self._byte_ids = np.array([byte_ids[text] for text in sorted(byte_ids)], np.int32)
 
@@ -99,7 +108,6 @@ class PieceTransducer:
         arcs = (states[text[:-1]] << 21 | ord(text[-1]) for text in states if text)
         self._arcs, self._stranger = pd.Index([-1, *arcs], np.int64), len(states)
 
-        fallback = max(costs.values()) + _UNKNOWN_PENALTY
         weights = [costs.get(text, fallback if len(text) == 1 else np.inf) for text in states]
         self._weights = np.array([*weights, fallback])
         self._outputs = np.array([ids.get(t, self._unknown_id) for t in (*states, None)], np.int32)
@@ -140,20 +148,34 @@ class PieceTransducer:
             frontier = frontier[~is_cut[frontier + 1]] + 1
         return state_at, start_at
 
+    def _forced_arcs(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The starts, lengths and ids of the arcs that every path takes."""
+        arcs = []
+        if self._forced_ids:
+            longest_first = sorted(self._forced_ids, key=len, reverse=True)
+            find = re.compile("|".join(map(re.escape, longest_first))).finditer
+            text = codes.tobytes().decode("utf-32-le")
+            found = (hit for bounds in pairwise(offsets.tolist()) for hit in find(text, *bounds))
+            arcs = [(hit.start(), len(hit[0]), self._forced_ids[hit[0]]) for hit in found]
+        return np.array(arcs, np.int64).reshape(-1, 3).T
+
     def shortest_paths(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ids on the lightest path of each range of code points, and their offsets."""
         # No piece spans two characters that no piece has side by side, so all paths meet there.
         is_cut = np.ones(len(codes) + 1, bool)
         is_cut[1:-1] = self._bonds.get_indexer(codes[:-1].astype(np.int64) << 21 | codes[1:]) < 0
-        is_cut[offsets] = True
+        forced_starts, forced_lengths, forced_ids = self._forced_arcs(codes, offsets)
+        is_cut[offsets] = is_cut[ranges(forced_starts, forced_lengths + 1)] = True
         state_at, start_at = self._lightest_arcs(codes, is_cut)
 
         is_end, ends = np.zeros(len(codes), bool), np.flatnonzero(is_cut[1:])
         while len(ends):
             is_end[ends] = True
             ends = start_at[ends][~is_cut[start_at[ends]]] - 1
+        is_end[ranges(forced_starts, forced_lengths - 1)] = False
         ends = np.flatnonzero(is_end)
         ids, offsets = self._outputs[state_at[ends]], np.searchsorted(ends, offsets)
+        ids[np.searchsorted(ends, forced_starts)] = forced_ids
         return self._fall_back(ids, offsets, codes[ends])
 
     def _fall_back(

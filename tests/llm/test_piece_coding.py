@@ -7,12 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from gigsheet.llm.corpus import read_corpus
 from gigsheet.llm.files import read_vocabulary
 from gigsheet.llm.piece_coding import DEFAULT_MODEL, PieceCodec, decode_documents, encode_documents
-from gigsheet.llm.piece_model import BYTE, NORMAL, UNKNOWN, parse_model
+from gigsheet.llm.piece_model import BYTE, NORMAL, UNKNOWN, USER_DEFINED, parse_model
 from tests.llm.samples import documents, odd_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows, final_plan, rows_of
 
@@ -64,9 +64,37 @@ def test_made_up_unigram_and_bpe_models_agree_with_the_library(options):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def test_a_model_with_user_defined_pieces_is_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        parse_model(made_up_model(True, False, False, [("<mask>", 0, 4)]))
+@pytest.mark.parametrize("options", list(product([False, True], repeat=3)))
+def test_user_defined_pieces_agree_with_the_library(options):
+    marks = ("<m>", "<m>>", "<é>", "\n", "\n\n\t", "c<")
+    codec, library = codecs(*options, tuple((mark, 0, USER_DEFINED) for mark in marks))
+    rng, parts = random.Random(3), [*"aaabbbcc  é<m>", *marks]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(1500)]
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode(ids).cast(pa.string()).to_pylist() == library.decode(ids.to_pylist())
+
+
+@pytest.mark.parametrize("is_bpe", [False, True])
+def test_a_character_map_is_applied_before_the_pieces(is_bpe):
+    folding = SentencePieceNormalizer(
+        rule_name="nmt_nfkc_cf",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    content = made_up_model(is_bpe, True, True) + folding.serialized_model_proto()
+    model, library = parse_model(content), SentencePieceProcessor(model_proto=content)
+    rng, letters = random.Random(4), "abcABＣ  \t\xa0▁ﬁe\u0301"
+    texts = ["".join(rng.choices(letters, k=rng.randrange(30))) for _ in range(500)]
+    assert model.has_character_map
+    assert PieceCodec(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("piece", [("ab▁ab", 0, 5), ("a  b", 0, USER_DEFINED)])
+def test_pieces_that_would_be_encoded_wrongly_are_refused(piece):
+    with pytest.raises(ValueError, match="not supported"):
+        parse_model(made_up_model(True, False, False, [piece]))
 
 
 def test_documents_survive_a_round_trip_without_a_shuffle(spark, tiny_dir):
