@@ -46,6 +46,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _UNDATED = "1970-01-01T00:00:00Z"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
+_GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 1 << 14
 _RECORDS_PER_BATCH = 256
 
@@ -171,11 +172,19 @@ def _inflate(path: str) -> Iterator[tuple[int, bytes]]:
         raise ValueError(f"{path} is cut off in the record at offset {member_offset}")
 
 
+def _plain_pieces(path: str) -> Iterator[tuple[int, bytes]]:
+    with open_for_reading(path) as file:
+        while piece := file.read(1 << 22):
+            yield file.tell() - len(piece), piece
+
+
 def _raw_records(path: str) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """The offset, header fields and block of each record."""
+    with open_for_reading(path) as file:
+        is_compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     buffer, offset, fields = bytearray(), 0, None
-    for member_offset, piece in _inflate(path):
-        offset = offset if buffer else member_offset
+    for piece_offset, piece in _inflate(path) if is_compressed else _plain_pieces(path):
+        offset = offset if buffer else piece_offset
         buffer += piece
         while (head_end := buffer.find(_BLANK_LINE)) >= 0:
             fields = fields or _fields(buffer[:head_end])
@@ -185,7 +194,8 @@ def _raw_records(path: str) -> Iterator[tuple[int, dict[str, str], bytes]]:
                 break
             yield offset, fields, bytes(buffer[start:end])
             del buffer[: end + len(_BLANK_LINE)]
-            offset, fields = member_offset, None
+            offset = piece_offset if is_compressed else offset + end + len(_BLANK_LINE)
+            fields = None
     if buffer:
         raise ValueError(f"{path} is cut off in the record at offset {offset}")
 
@@ -219,11 +229,11 @@ def _captures(path: str) -> Iterator[dict[str, Any]]:
 
 
 def read_warc(archives: DataFrame, *, with_payload: bool = False) -> DataFrame:
-    """One row of ``RECORD`` per response or revisit in the ``.warc.gz`` files listed in ``path``.
+    """One row of ``RECORD`` per response or revisit in the archives listed in ``path``.
 
     A response's size and digest are computed from the bytes read. A revisit states those of the
     full payload, and has a null ``payload``. ``timestamp`` has 14 digits. Records of other types
-    are skipped, and an archive that is cut off is an error.
+    are skipped. An archive may be plain or gzipped, and one that is cut off is an error.
     """
     schema = RECORD.append(pa.field("payload", pa.binary())) if with_payload else RECORD
 

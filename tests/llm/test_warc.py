@@ -81,6 +81,21 @@ def test_an_archive_compressed_whole_is_read_and_a_cut_one_refused(spark, tmp_pa
         read_warc(listed).count()
 
 
+def test_an_uncompressed_archive_is_indexed_by_byte_offsets(spark, tmp_path):
+    manifest = archive(spark, tmp_path, PAGES)
+    parts = [Path(row.path.removeprefix("file:")) for row in manifest.collect()]
+    content = b"".join(gzip.decompress(part.read_bytes()) for part in parts) * 2
+    (tmp_path / "twice.warc").write_bytes(content)
+    (tmp_path / "empty.warc").touch()
+    paths = [(str(path),) for path in tmp_path.glob("*.warc")]
+    records = read_warc(spark.createDataFrame(paths, "path string")).collect()
+    expected = read_warc(manifest).drop("archive", "offset").collect()
+    assert_same_rows([row[:-2] for row in records], expected * 2)
+    offsets = {row.offset for row in records}
+    assert len(offsets) == len(records)
+    assert all(content.startswith(b"WARC/1.1\r\nWARC-Type", offset) for offset in offsets)
+
+
 def test_histories_are_globally_ordered_and_a_hot_url_is_split(spark, tmp_path):
     urls = [f"http://www.site{i % 17 if i % 2 else 'hot'}.example/" for i in range(600)]
     times = [NOON + timedelta(hours=i * 37 % 50) for i in range(600)]
