@@ -3,7 +3,7 @@
 The streams' state is one small row per event, and each batch passes on only the events in it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gigsheet.operators.grouping import latest
@@ -16,25 +16,41 @@ from gigsheet.plans.jobs.ticket_events import (
     is_searched,
 )
 from gigsheet.plans.tickets.events import event_versions, flatten_events, parse_responses
-from gigsheet.sources.scratch import materialized, output_folder
+from gigsheet.sources.scratch import output_folder
 from gigsheet.sources.stored_tables import KeyedTable
 from gigsheet.sources.tables import stream_captures
 from gigsheet.streaming.runner import catch_up, stored_first
 
+_ORDER = ("start_ts", "event_id")
+_LISTED = ("event_id", "name", "start_ts", "venue", "low_price")
+
 
 def _stream_versions(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     responses = stream_captures(spark, data_dir, "ticket_responses", files_per_batch)
     return event_versions(flatten_events(parse_responses(responses)))
 
 
-def _states_with_vacancies(lists: DataFrame, contenders: DataFrame, size: int) -> DataFrame:
-    """The states in whose list an event from beyond its old end may now have a place."""
-    resized = lists.where(~F.col("list_size").eqNullSafe(size)).select("state_code")
-    order = F.struct("start_ts", "event_id")
-    ends = lists.where(F.col("row_idx") == size - 1).select("state_code", order.alias("list_end"))
-    in_time = lookup(contenders, ends, "state_code", "inner").where(order <= F.col("list_end"))
-    filled = in_time.groupBy("state_code").count().where(F.col("count") >= size)
-    return ends.join(filled, "state_code", "anti").select("state_code").union(resized).distinct()
+def _shortlisted(events: DataFrame, depth: int) -> DataFrame:
+    """Each state's first ``depth`` events, and the ``horizon`` up to which none is missing.
+
+    Events without a horizon are all that their state has.
+    """
+    last = F.when(F.col("row_idx") == depth - 1, F.struct(*_ORDER))
+    horizon = F.coalesce(F.max(last).over(Window.partitionBy("state_code")), "horizon")
+    ranked = earliest_per_state(events, depth)
+    return ranked.select("state_code", "row_idx", *_LISTED, horizon.alias("horizon"))
+
+
+def _contenders(shortlists: DataFrame, batch: DataFrame, size: int) -> DataFrame | None:
+    """The events within each state's horizon after a batch; None if they cannot fill some list."""
+    horizons = shortlists.where("row_idx = 0 AND horizon IS NOT NULL")["state_code", "horizon"]
+    unchanged = lookup(shortlists, batch.select("event_id"), "event_id", "anti")
+    columns = ["state_code", *_LISTED]
+    known = batch.where("is_eligible").select(columns).union(unchanged.select(columns))
+    is_within = F.isnull("horizon") | (F.struct(*_ORDER) <= F.col("horizon"))
+    contenders = lookup(known, horizons, "state_code").where(is_within)
+    filled = contenders.groupBy("state_code").count().where(F.col("count") >= size)
+    return contenders if horizons.join(filled, "state_code", "anti").isEmpty() else None
 
 
 def stream_earliest_events(
@@ -49,41 +65,38 @@ def stream_earliest_events(
 ) -> DataFrame:
     """Every state's earliest music events between two UTC times. Maintains ``earliest_events``.
 
-    All ``eligible_events`` are stored too, because any of them can move up into a list when
-    another is postponed. They are read only then; any other batch needs just the lists.
+    A postponed event gives its place to the next on its state's shortlist, which is twice as long
+    as the list. All ``eligible_events`` are stored too, but read only when a shortlist runs out.
     """
     output_dir = output_folder(spark, output_dir)
-    details = ["event_id", "name", "start_ts", "venue", "low_price"]
     is_eligible = is_searched(start, end) & F.isnotnull("state_code")
     versions = _stream_versions(spark, data_dir, files_per_batch).select(
-        "state_code", *details, "response_id", is_eligible.alias("is_eligible")
+        "state_code", *_LISTED, "response_id", is_eligible.alias("is_eligible")
     )
-    schema = versions.select("state_code", *details).schema
+    schema = versions.select("state_code", *_LISTED).schema
     eligible = KeyedTable(spark, f"{output_dir}/eligible_events", ["event_id"], schema)
-    place, list_size = ["state_code", "row_idx"], F.lit(size).alias("list_size")
 
-    def ranked(events: DataFrame) -> DataFrame:
-        return earliest_per_state(events, size).select(*place, *details, list_size)
+    def all_events() -> DataFrame:
+        return eligible.read().withColumn("horizon", F.lit(None))
 
-    list_schema = ranked(eligible.read()).schema
-    lists = KeyedTable(spark, f"{output_dir}/earliest_events", place, list_schema)
+    place, ranked = ["state_code", "row_idx"], _shortlisted(all_events(), size)
+    shortlists = KeyedTable(spark, f"{output_dir}/event_shortlists", place, ranked.schema)
+    lists = KeyedTable(spark, f"{output_dir}/earliest_events", place, ranked.drop("horizon").schema)
 
     @stored_first
     def refresh(batch: DataFrame, batch_id: int) -> None:
         eligible.upsert(batch_id, batch, keep=F.col("is_eligible"))
-        listed = lists.read(before=batch_id)
-        unchanged = lookup(listed, batch.select("event_id"), "event_id", "anti")
-        contenders = batch.where("is_eligible").select(*schema.names)
-        contenders = contenders.union(unchanged.select(*schema.names))
-        with materialized(_states_with_vacancies(listed, contenders, size)) as vacant:
-            if not vacant.isEmpty():
-                refills = lookup(eligible.read(), vacant, "state_code", "semi")
-                contenders = lookup(contenders, vacant, "state_code", "anti").unionByName(refills)
-            lists.replace(batch_id, ranked(contenders))
-
-    events = latest(versions, ["event_id"], "response_id")
-    catch_up(events, f"{output_dir}/_progress/earliest_events", refresh, "update")
-    return lists.read().drop("list_size")
+        events = None
+        if not shortlists.is_new(batch_id):
+            events = _contenders(shortlists.read(before=batch_id), batch, size)
+        if events is None:
+            events = all_events()
+        shortlists.replace(batch_id, _shortlisted(events, 2 * size))
+        lists.replace(batch_id, shortlists.read().where(F.col("row_idx") < size))
+
+    current = latest(versions, ["event_id"], "response_id")
+    catch_up(current, f"{output_dir}/_progress/earliest_events", refresh, "update")
+    return lists.read()
 
 
 def stream_price_alerts(

@@ -165,11 +165,12 @@ def test_an_artist_stays_while_another_name_still_finds_it(spark, tmp_path):
     assert artists() == [("new", "Owls"), ("old", "Owl")]
 
 
-def test_stored_events_are_read_only_when_a_list_has_a_vacancy(spark, tmp_path, monkeypatch):
-    replace, read_stored = KeyedTable.replace, []
+def test_stored_events_are_read_only_when_a_shortlist_runs_out(spark, tmp_path, monkeypatch):
+    replace, read_stored = KeyedTable.replace, set()
 
     def note_inputs(table, batch_id, rows):
-        read_stored.append(any("/eligible_events/" in file for file in rows.inputFiles()))
+        if any("/eligible_events/" in file for file in rows.inputFiles()):
+            read_stored.add(batch_id)
         replace(table, batch_id, rows)
 
     def earliest(arrival, size=2):
@@ -182,11 +183,12 @@ def test_stored_events_are_read_only_when_a_list_has_a_vacancy(spark, tmp_path,
 
     monkeypatch.setattr(KeyedTable, "replace", note_inputs)
     data_dir = str(tmp_path)
-    assert earliest(response(1, on(11, "a"), on(13, "b"), on(15, "c"))) == "ab"
-    assert earliest(response(2, on(20, "a"), on(13, "b"), on(12, "d"))) == "db"
-    assert earliest(response(3, on(19, "d"), on(17, "e"))) == "bc"
-    assert earliest(response(4, on(25, "f")), size=3) == "bce"
-    assert read_stored == [False, False, True, True]
+    assert earliest(response(1, *map(on, range(11, 17), "abcdef"))) == "ab"
+    assert earliest(response(2, on(20, "a"), on(21, "b"), on(19, "g"))) == "cd"
+    assert earliest(response(3, on(22, "c"), on(10, "h"))) == "hd"
+    assert earliest(response(4, on(23, "h"))) == "de"
+    assert earliest(response(5, on(25, "i")), size=5) == "defga"
+    assert read_stored == {0, 3, 4}
 
 
 def test_a_postponed_or_disqualified_event_gives_up_its_place(spark, tmp_path):
