@@ -7,7 +7,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path, self._jvm = path, spark._jvm
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._location = self._new_path(path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -24,7 +24,11 @@ class Folder:
         """The names of the entries; none if the folder does not exist."""
         if not self._file_system.exists(self._location):
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
+        # Joined in the JVM, the names cost one round trip in all and not three each.
+        entries = self._file_system.listStatus(self._location)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""

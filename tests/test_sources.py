@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gigsheet.operators.grouping import latest
 from gigsheet.sources.commits import CommitLog, publish_table, read_published
+from gigsheet.sources.folders import Folder
 from gigsheet.sources.html_folder import ingest_html_folder, page_checksums
 from gigsheet.sources.scratch import checkpoint_root, materialized
 from gigsheet.sources.show_csv import read_csv, write_csv
@@ -97,6 +98,32 @@ def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     assert rows_of(table.read(only=some)) == [("0", 6), ("7", 0), ("8", 9)]
 
 
+def test_a_table_without_keys_merges_small_folders_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gigsheet.sources.stored_tables.SMALL_FOLDER_BYTES", 20_000)
+    table = AppendTable(spark, str(tmp_path), pairs(spark).schema, compact_after=2)
+    log = CommitLog(spark, str(tmp_path))
+    for batch_id in (0, 1, 2):
+        table.append(batch_id, numbered(spark, 10_000, value=batch_id))
+    large = log.in_force()
+    assert len(large) == 3
+    for batch_id in (3, 4, 5, 5, 6, 7, 7, 8):
+        added = table.append(batch_id, numbered(spark, 1, value=batch_id))
+        assert rows_of(added) == [("0", batch_id)]
+        assert log.in_force()[:3] == large and len(log.in_force()) <= 5
+    counts = [(n, 10_000 if n < 3 else 1) for n in range(9)]
+    assert rows_of(read_maintained(spark, str(tmp_path)).groupBy("value").count()) == counts
+    assert rows_of(table.read(before=5).groupBy("value").count()) == counts[:5]
+
+
+def test_a_folder_lists_names_of_any_kind(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    assert folder.names() == Folder(spark, str(tmp_path / "absent")).names() == []
+    names = ["100%", "a, b", "two\nlines"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert sorted(folder.names()) == names
+
+
 def test_a_small_lookup_reads_little_of_a_long_history(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     table = AppendTable(spark, str(tmp_path), pairs(spark).schema, ["key"], compact_after=4)
