@@ -1,8 +1,8 @@
 """Joins of wide rows to a table that matches few of them, without shuffling the others.
 
 The table's keys are hashed into a bitmap of at most ``MAX_WORDS`` 64-bit words, which is
-broadcast. A row whose bit is clear has no partner and stays where it is. A table too large for the
-bitmap only makes more rows go through the join; the result is the same.
+broadcast. A row whose bit is clear has no partner and stays where it is. A table that would fill
+the bitmap gets none: all rows then go through the join, in one scan and with the same result.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +12,18 @@ from gigsheet.operators.joins import lookup
 
 MAX_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
+# With this many keys in each word, three in four rows without a partner pass all the same.
+_FULL_WORD = 64
 
 
 def mark_suspects(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     """Add ``_suspect``, which is false only for rows whose key is not in a stored table."""
-    n_words = min(MAX_WORDS, table.count() // _KEYS_PER_WORD + 1)
+    n_keys = table.count()
+    if n_keys > MAX_WORDS * _FULL_WORD:
+        n_keys = table.agg(F.approx_count_distinct(F.xxhash64(on))).first()[0]
+        if n_keys > MAX_WORDS * _FULL_WORD:
+            return rows.withColumn("_suspect", F.lit(True))
+    n_words = min(MAX_WORDS, n_keys // _KEYS_PER_WORD + 1)
 
     def bit(shift: int) -> Column:
         place = F.shiftrightunsigned(F.xxhash64(on), shift) % 64
