@@ -11,6 +11,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +22,26 @@ from gigsheet.sources.commits import publish_table
 from gigsheet.sources.html_folder import ingest_html_folder
 from gigsheet.sources.show_csv import export_log
 
+Commands = dict[str, Callable[..., DataFrame]]
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """All queries and jobs by name."""
+
+def commands_in(module: ModuleType) -> Commands:
+    """The queries and jobs that one module defines, by name."""
+    return {
+        name: member
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__
+        and list(inspect.signature(member).parameters)[1:2] == ["data_dir"]
+        and not name.startswith(("_", "read_"))
+    }
+
+
+def commands() -> Commands:
+    """All listing queries and jobs by name."""
     found = {ingest_html_folder.__name__: ingest_html_folder}
     for package in (plans, streaming, models):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(module.name)).items():
-                if not inspect.isfunction(member) or member.__module__ != module.name:
-                    continue
-                takes_tables = list(inspect.signature(member).parameters)[1:2] == ["data_dir"]
-                if takes_tables and not name.startswith(("_", "read_")):
-                    found[name] = member
+            found |= commands_in(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
@@ -50,14 +59,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per query."""
+def build_parser(queries: Commands | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per query, by default for all listing queries."""
     parser = argparse.ArgumentParser(prog="gigsheet")
     subparsers = parser.add_subparsers(required=True, metavar="query")
-    for name, query in commands().items():
+    for name, query in (queries or commands()).items():
         description = inspect.getdoc(query)
         command = subparsers.add_parser(
-            name, help=description.splitlines()[0], description=description
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
         command.set_defaults(query=query)
         command.add_argument("--input", required=True, help="folder to read")
@@ -72,9 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Commands | None = None) -> None:
     """Run one query, and print the current folder of each export that it writes."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(queries).parse_args(arguments))
     query, input_dir, result_path = (options.pop(name) for name in ("query", "input", "result"))
     spark = SparkSession.getActiveSession() or build_session(f"gigsheet {query.__name__}")
     export_log.setLevel(logging.INFO)
