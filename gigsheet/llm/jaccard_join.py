@@ -146,6 +146,12 @@ class _SelfJoin:
         sizes = F.expr("left.size + right.size")
         return reduce(and_, [*share, self._suffices((sizes - n_different) / 2, sizes)])
 
+    def all_links(self) -> DataFrame:
+        """``(a, b, similarity)`` for every link between two distinct sets."""
+        postings = self.postings()
+        members = self.members(postings, self.open_lists(postings))
+        return self.links(_pairs_across(members, _in_tiles))
+
     def components(self) -> DataFrame:
         """``(node, component)`` for every distinct set that has a link."""
         postings, links, n_pairs_before = self.postings(), [], math.inf
@@ -265,11 +271,30 @@ def similar_pairs(
     """
     with scratch_tables() as hold:
         join = _SelfJoin(docs, hold, width, threshold, n_orders)
-        postings = join.postings()
-        members = join.members(postings, join.open_lists(postings))
-        links = join.links(_pairs_across(members, _in_tiles))
         node = F.coalesce("twin", "node").alias("node")
         names = join.rows.groupBy(node).agg(F.min("key.doc_id").alias("id"))
         ids = F.array_sort(F.array("left.id", "right.id"))
-        named = _both_sides(links, names).select(ids[0], ids[1], "similarity")
+        named = _both_sides(join.all_links(), names).select(ids[0], ids[1], "similarity")
         return materialize(named.toDF("doc_id", "other_id", "similarity"))
+
+
+def link_counts(
+    docs: DataFrame, *, width: int = 5, threshold: float = 0.8, n_orders: int = 3
+) -> DataFrame:
+    """``(doc_id, set_id, n_links)`` for every row: how many other rows it links with.
+
+    ``set_id`` is the name under which :func:`similar_pairs` lists the row's set. Rows with equal
+    sets, repeated ones included, link with each other and are counted without being paired up. A
+    null or wordless text names its own set and has no links. This costs as much as all pairs.
+    """
+    with scratch_tables() as hold:
+        join = _SelfJoin(docs, hold, width, threshold, n_orders)
+        rows = hold(join.rows.select("key.doc_id", F.coalesce("twin", "node").alias("node")))
+        sets = rows.groupBy("node").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n"))
+        links = join.all_links()
+        both_ways = links.select("a", "b").union(links.select("b", "a")).toDF("node", "partner")
+        partners = lookup(both_ways, sets.selectExpr("node AS partner", "n"), "partner", "inner")
+        outside = partners.groupBy("node").agg(F.sum("n").alias("n_outside"))
+        n_links = (F.col("n") - 1 + F.zeroifnull("n_outside")).alias("n_links")
+        counted = lookup(sets, outside, "node").select("node", "set_id", n_links)
+        return materialize(lookup(rows, counted, "node", "inner").drop("node"))

@@ -1,10 +1,16 @@
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from gigsheet.llm import jaccard_join
-from gigsheet.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from gigsheet.llm.jaccard_join import (
+    drop_near_duplicates,
+    link_counts,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from tests.llm.samples import documents, edited, odd_rows, prose, split_words
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -58,6 +64,18 @@ def test_pairs_equal_brute_force(spark):
     assert_same_rows(similar_pairs(documents(spark, rows)).collect(), expected)
 
 
+def test_link_counts_equal_brute_force(spark):
+    ids, sets = zip(*((doc_id, shingles(text, 5)) for doc_id, text in families()))
+    n_links = Counter(end for i, j, _ in links(sets, 0.8) for end in (i, j))
+
+    def name(own):
+        sharing = (i for i, other in zip(ids, sets) if other == own and i is not None)
+        return min(sharing, default=None)
+
+    expected = [(ids[i], name(own) if own else ids[i], n_links[i]) for i, own in enumerate(sets)]
+    assert_same_rows(link_counts(documents(spark, families())).collect(), expected)
+
+
 def test_a_crowd_of_near_copies_costs_few_comparisons_each(spark, monkeypatch):
     compared, overlaps = [], jaccard_join._overlaps
 
@@ -83,3 +101,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+    assert link_counts(documents(spark, [])).collect() == []
