@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigsheet.operators.joins import lookup
-from gigsheet.sources.scratch import LoopState, materialize, materialized
+from gigsheet.sources.scratch import LoopState, materialize, materialized, scratch_tables
 
 STEPS_PER_CYCLE = 8
 
@@ -38,7 +38,7 @@ def _flows(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
         "id", "to", (damping / F.col("out_links")).alias("share")
     )
     # An empty flow to itself keeps each node, and its history, in every step.
-    return materialize(shares.union(nodes.select("id", "id", F.lit(0.0))))
+    return shares.union(nodes.select("id", "id", F.lit(0.0)))
 
 
 def _cycle(flows: DataFrame, start: DataFrame) -> DataFrame:
@@ -86,16 +86,17 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """``(node, score, in_links, out_links)`` for distinct links ``(src, dst)`` between nodes."""
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance must be positive")
-    with materialized(links) as stored:
-        nodes = _nodes(stored)
-        flows = _flows(stored, nodes, damping)
-
-    state, residual = LoopState(), float("inf")
-    scores = nodes.select("id", F.lit(1.0).alias("x0"))
-    while residual > tolerance / (2 + tolerance):
-        iterates = state.save(_cycle(flows, scores))
-        estimate, residual = _best_estimate(iterates)
-        scores = iterates.select("id", estimate.alias("x0"))
+    with scratch_tables() as hold:
+        with materialized(links) as stored:
+            nodes = _nodes(stored)
+            flows = hold(_flows(stored, nodes, damping))
+
+        state, residual = LoopState(), float("inf")
+        scores = nodes.select("id", F.lit(1.0).alias("x0"))
+        while residual > tolerance / (2 + tolerance):
+            iterates = state.save(_cycle(flows, scores))
+            estimate, residual = _best_estimate(iterates)
+            scores = iterates.select("id", estimate.alias("x0"))
     total = scores.agg(F.sum("x0")).first()[0]
     return scores.join(nodes, "id").select(
         "node", (F.col("x0") / total).alias("score"), "in_links", "out_links"

@@ -7,11 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gigsheet.sources.folders import Folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -32,6 +35,8 @@ class ScratchFolder(Folder):
         super().__init__(spark, f"{checkpoint_root(spark)}/gigsheet-{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
+        if scope := _scope.get():
+            scope.callback(self.discard)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write the rows here and read them back."""
@@ -66,6 +71,18 @@ def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda rows: tables.enter_context(materialized(rows))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Frees, after the ``with`` block, every scratch folder that a job made within it.
+
+    A job cannot free the tables that its result still reads. An application that runs many jobs
+    should run each, and save its result, in such a block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 class LoopState:
     """The state of an iterative job. Saving a new state frees the one before it."""
 

@@ -15,7 +15,7 @@ from gigsheet.operators.grouping import latest
 from gigsheet.sources.commits import CommitLog, publish_table, read_published
 from gigsheet.sources.folders import Folder
 from gigsheet.sources.html_folder import ingest_html_folder, page_checksums
-from gigsheet.sources.scratch import checkpoint_root, materialized
+from gigsheet.sources.scratch import checkpoint_root, materialize, materialized, scratch_scope
 from gigsheet.sources.show_csv import read_csv, write_csv
 from gigsheet.sources.stored_tables import AppendTable, KeyedTable, read_maintained
 from tests.support.compare import assert_same_rows, rows_of, rows_scanned
@@ -175,6 +175,21 @@ def test_intermediate_tables_lie_in_the_configured_folder_and_are_freed(spark):
     assert not file.parent.exists()
 
 
+def test_a_scope_frees_only_the_scratch_tables_made_within_it(spark, tmp_path):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(1))
+    with pytest.raises(RuntimeError, match="on purpose"), scratch_scope():
+        outer = materialize(spark.range(2))
+        with scratch_scope(), materialized(outer) as passing:
+            inner = materialize(passing)
+            published = publish_table(inner, str(tmp_path))
+        assert exists(outer) and not exists(inner)
+        raise RuntimeError("stopped on purpose")
+    assert not exists(outer) and exists(before) and rows_of(published) == [(0,), (1,)]
+
+
 def test_a_local_session_gets_a_checkpoint_folder_of_its_own(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     folders = [None]
