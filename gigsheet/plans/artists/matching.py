@@ -9,6 +9,7 @@ from gigsheet.operators.grouping import latest
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.artists.answers import read_act_artists, search_answers
 from gigsheet.plans.catalog.sightings import SHOW_KEY, read_shows
+from gigsheet.session import run_together
 from gigsheet.sources.scratch import materialize
 from gigsheet.sources.tables import read_captures
 
@@ -46,8 +47,12 @@ def _allowed_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Short names are searched for one edit only; for two, nearly all would be paired up."""
     long_enough = MAX_EDITS * CHARACTERS_PER_EDIT
     is_long, length = F.length("probe") >= long_enough, F.length("target")
-    short = one_edit_pairs(probes.where(~is_long), targets.where(length <= long_enough))
-    long = close_pairs(probes.where(is_long), targets.where(length >= long_enough - MAX_EDITS))
+    long_targets = targets.where(length >= long_enough - MAX_EDITS)
+    short, long = run_together(
+        probes.sparkSession,
+        lambda: one_edit_pairs(probes.where(~is_long), targets.where(length <= long_enough)),
+        lambda: close_pairs(probes.where(is_long), long_targets),
+    )
     return long.unionByName(short)
 
 

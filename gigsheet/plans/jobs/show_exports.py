@@ -29,6 +29,7 @@ from gigsheet.plans.scrapes.filters import (
     is_top_show,
     with_genre_flags,
 )
+from gigsheet.session import run_together
 from gigsheet.sources.commits import publish_quarantine, publish_table
 from gigsheet.sources.scratch import materialize, materialized, output_folder
 from gigsheet.sources.show_csv import read_csv, write_csv
@@ -45,13 +46,17 @@ def _listed_shows(
     if "grid" in layouts:
         found = with_ticket_prices(found, ticket_page_prices(spark, data_dir))
     with materialized(found) as cards:
-        publish_table(refused_pages(cards), f"{path}_quarantine/refused_pages")
-        publish_quarantine(rejected_cards(cards), f"{path}_quarantine/rejected_cards")
         shows = drop_sold_out(complete_shows(cards, corrected)).withColumn(
             "layout_rank", F.array_position(F.lit(list(layouts)), F.col("layout"))
         )
-        numbered = with_row_index(shows, ["layout_rank", "page_id", "card_pos"])
-        yield with_artist(numbered, read_artist_lookup(spark, data_dir))
+        numbered, artists, *_ = run_together(
+            spark,
+            lambda: with_row_index(shows, ["layout_rank", "page_id", "card_pos"]),
+            lambda: read_artist_lookup(spark, data_dir),
+            lambda: publish_table(refused_pages(cards), f"{path}_quarantine/refused_pages"),
+            lambda: publish_quarantine(rejected_cards(cards), f"{path}_quarantine/rejected_cards"),
+        )
+        yield with_artist(numbered, artists)
 
 
 def _export(shows: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,11 @@
-"""A Spark session with the settings that suit this library's jobs."""
+"""A Spark session with the settings that suit this library's jobs, and steps that share it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -29,3 +33,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or reuse a session. The master and its resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one fills the cores that another leaves idle.
+
+    All have ended when their results are returned, or when the first one's error is raised.
+    """
+    # Each step needs its own copy of the caller's job properties, as Spark writes to them.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in running]

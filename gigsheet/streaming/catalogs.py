@@ -26,6 +26,7 @@ from gigsheet.plans.tickets.events import (
     merge_entries,
     parse_responses,
 )
+from gigsheet.session import run_together
 from gigsheet.sources.scratch import materialized, output_folder
 from gigsheet.sources.stored_tables import AppendTable, KeyedTable
 from gigsheet.sources.tables import read_table, stream_captures
@@ -54,15 +55,20 @@ def show_catalog(
     schema = catalog_of(sightings_of(history.read()), venues).schema
     shows = KeyedTable(spark, f"{output_dir}/shows", SHOW_KEY, schema)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        added = history.append(batch_id, batch)
-        set_aside = within_range_of(quarantine.read(before=batch_id), added, "capture_id")
-        unidentified = added.where(F.isnotnull("reason")).join(set_aside, CARD_KEY, "anti")
+    def set_aside(added: DataFrame, batch_id: int) -> None:
+        earlier = within_range_of(quarantine.read(before=batch_id), added, "capture_id")
+        unidentified = added.where(F.isnotnull("reason")).join(earlier, CARD_KEY, "anti")
         quarantine.append(batch_id, unidentified.dropDuplicates(CARD_KEY))
+
+    def recompute(added: DataFrame, batch_id: int) -> None:
         earlier = history.read(before=batch_id, only=added.select(*SHOW_KEY))
         touched = within_range_of(earlier, added, "show_date")
         shows.upsert(batch_id, catalog_of(sightings_of(added.unionByName(touched)), venues))
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        added = history.append(batch_id, batch)
+        run_together(spark, lambda: set_aside(added, batch_id), lambda: recompute(added, batch_id))
+
     catch_up(cards, f"{output_dir}/_progress/shows", upsert)
     return shows.read()
 

@@ -20,6 +20,7 @@ from gigsheet.plans.pages.ticket_prices import (
     ticket_page_prices,
     with_ticket_prices,
 )
+from gigsheet.session import run_together
 from gigsheet.sources.scratch import materialized, output_folder
 from gigsheet.sources.stored_tables import AppendTable, KeyedTable
 from gigsheet.sources.tables import read_table, stream_captures
@@ -62,9 +63,12 @@ def stream_page_shows(
             new_pages = seen.append(batch_id, unseen)
             new_cards = explode_cards(new_pages)
             new_shows = complete_shows(split_show_text(new_cards))
-            shows.append(batch_id, with_ticket_prices(new_shows, prices))
-            refused.append(batch_id, refused_pages(new_pages))
-            rejected.append(batch_id, rejected_cards(new_cards))
+            run_together(
+                spark,
+                lambda: shows.append(batch_id, with_ticket_prices(new_shows, prices)),
+                lambda: refused.append(batch_id, refused_pages(new_pages)),
+                lambda: rejected.append(batch_id, rejected_cards(new_cards)),
+            )
 
         catch_up(parsed, f"{output_dir}/_progress/page_shows", append)
     return shows.read()

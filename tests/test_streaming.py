@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from itertools import count
+from threading import Lock
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,20 +70,25 @@ def deliver_badly(source_dir, data_dir, streamed):
 
 @pytest.fixture(scope="module")
 def troubled_runs(spark, tiny_dir, tmp_path_factory, side_by_side):
-    """Each job's rows and folder, when it is stopped after every write of its second batch."""
-    commit = CommitLog.commit
+    """Each job's rows and folder, when it is stopped after every write of its second batch.
+
+    Of writes that run at once, only one gets through before each stop.
+    """
+    commit, turns = CommitLog.commit, {}
 
     def commit_then_stop(log, number, since, write):
-        is_new = number >= log.next_number()
-        folder = commit(log, number, since, write)
-        if is_new and number == 1:
-            raise RuntimeError("stopped on purpose")
-        return folder
+        if number != 1 or number < log.next_number():
+            return commit(log, number, since, write)
+        [job] = (folder for folder in list(turns) if log.path.startswith(f"{folder}/"))
+        if turns[job].acquire(blocking=False):
+            commit(log, number, since, write)
+        raise RuntimeError("stopped on purpose")
 
     def run(name):
         folder = str(tmp_path_factory.mktemp(name))
         deliver_badly(tiny_dir, folder, STREAMED_TABLES[name])
         for stops in count():
+            turns[folder] = Lock()
             try:
                 rows = commands()[name](spark, folder, folder, files_per_batch=1).collect()
             except StreamingQueryException as error:
