@@ -91,8 +91,13 @@ class LoopState:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the next state and read it back."""
-        previous, self._folder = self._folder, ScratchFolder(rows.sparkSession)
-        saved = self._folder.hold(rows)
+        return self.advance(rows.sparkSession, lambda: rows)
+
+    def advance(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """Save the state that ``step`` returns, and free the scratch tables that it made."""
+        previous, self._folder = self._folder, ScratchFolder(spark)
+        with scratch_scope():
+            saved = self._folder.hold(step())
         if previous:
             previous.discard()
         return saved

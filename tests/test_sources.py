@@ -15,7 +15,13 @@ from gigsheet.operators.grouping import latest
 from gigsheet.sources.commits import CommitLog, publish_table, read_published
 from gigsheet.sources.folders import Folder
 from gigsheet.sources.html_folder import ingest_html_folder, page_checksums
-from gigsheet.sources.scratch import checkpoint_root, materialize, materialized, scratch_scope
+from gigsheet.sources.scratch import (
+    LoopState,
+    checkpoint_root,
+    materialize,
+    materialized,
+    scratch_scope,
+)
 from gigsheet.sources.show_csv import read_csv, write_csv
 from gigsheet.sources.stored_tables import AppendTable, KeyedTable, read_maintained
 from tests.support.compare import assert_same_rows, rows_of, rows_scanned
@@ -175,10 +181,24 @@ def test_intermediate_tables_lie_in_the_configured_folder_and_are_freed(spark):
     assert not file.parent.exists()
 
 
-def test_a_scope_frees_only_the_scratch_tables_made_within_it(spark, tmp_path):
-    def exists(rows):
-        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+def exists(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+
+def test_a_step_of_a_loop_leaves_only_the_new_state(spark):
+    state, made = LoopState(), []
+    first = state.save(spark.range(2))
+
+    def step():
+        made.append(materialize(first.select(F.col("id") + 1)))
+        return made[0]
 
+    second = state.advance(spark, step)
+    assert rows_of(second) == [(1,), (2,)]
+    assert not exists(first) and not exists(made[0])
+
+
+def test_a_scope_frees_only_the_scratch_tables_made_within_it(spark, tmp_path):
     before = materialize(spark.range(1))
     with pytest.raises(RuntimeError, match="on purpose"), scratch_scope():
         outer = materialize(spark.range(2))
