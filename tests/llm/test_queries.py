@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gigsheet.llm import queries, query_sql
+from gigsheet.sources.folders import Folder
+from gigsheet.sources.scratch import checkpoint_root
 from tests.llm.samples import documents, odd_rows, paragraphs
 from tests.llm.test_packing import ids_of
 from tests.support.compare import assert_same_rows, sql_result
@@ -41,7 +43,7 @@ def run_pipeline(spark, folder, rows):
     return packed
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_each_stage_of_the_pipeline_takes_effect_and_only_the_result_stays(spark, tmp_path):
     first, second, shared = paragraphs(1, 200), paragraphs(2, 200), paragraphs(3, 75)
     rows = [
         # Made-up junk. Being rejected first, it is not the one that keeps the passage.
@@ -53,7 +55,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     ]
     clean = {row for row in odd_rows() if (row[1] or "").endswith(".")}
     expected = [(i, ids_of(text)) for i, text in [rows[1], (3, second), *clean]]
+    shared_folder = Folder(spark, checkpoint_root(spark))
+    before = set(shared_folder.names())
     assert_same_rows(run_pipeline(spark, tmp_path, rows), expected)
+    assert len(set(shared_folder.names()) - before) == 1
 
 
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
