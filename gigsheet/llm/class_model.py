@@ -92,20 +92,26 @@ def _count_words(n_endings: int, batches: Batches) -> Batches:
 def _count_bigrams(lexicon: Broadcast, batches: Batches) -> Batches:
     tokens = map(_tokens, chunks(batches, size=_CHUNK_BYTES))
     look_up = lexicon.value.look_up
-    streams = (look_up(words)[0].astype(np.uint16)[numbers] for words, numbers, _ in tokens)
+    streams = (look_up(words)[0].astype(np.uint32)[numbers] for words, numbers, _ in tokens)
     while parts := list(islice(streams, _CHUNKS_AT_ONCE)):
         yield word_classes.neighbour_rows(np.concatenate(parts))
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """``END`` and at most ``limit`` words, by falling count. A histogram finds where to stop."""
+def _most_frequent(
+    vocabulary: DataFrame, min_count: int, limit: int
+) -> tuple[pa.Array, np.ndarray]:
+    """``END`` and all words seen ``min_count`` times, by falling count.
+
+    Rarer words follow while there are at most ``limit`` in all. A histogram finds where to stop.
+    """
     level = F.floor(16 * F.log2("n"))
     lowest, n_words = math.inf, 0
     for value, n in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
         if (n_words := n_words + n) > limit:
             break
         lowest = value
-    table = vocabulary.where((level >= lowest) | (F.col("word") == END)).toArrow()
+    is_own = (F.col("n") >= min_count) | (F.col("word") == END)
+    table = vocabulary.where(is_own | (level >= lowest)).toArrow()
     n_ends = pc.sum(table.filter(pc.field("word") == END)["n"], min_count=0).as_py()
     table = table.filter(pc.field("word") != END)
     table = table.sort_by([("n", "descending"), ("word", "ascending")])
@@ -117,7 +123,6 @@ def fit_class_model(
     docs: DataFrame,
     *,
     n_classes: int = 64,
-    max_own_words: int = 8192,
     min_own_count: int = 20,
     n_endings: int = 1024,
     max_broadcast_words: int = 1 << 18,
@@ -126,26 +131,24 @@ def fit_class_model(
 ) -> ClassModel:
     """Learn from every token of every row; a null text is empty, and no rows give a flat model.
 
-    Tokens are the words, with A to Z lower-cased, and one ``END`` per text. Up to
-    ``max_own_words`` words seen ``min_own_count`` times are clustered on their own, and the rest in
-    ``n_endings`` groups. Each group also stands for one unseen word. ``max_broadcast_words`` only
-    decides which counts are joined, as long as it leaves room for the words of their own.
+    Tokens are the words, with A to Z lower-cased, and one ``END`` per text. Every word seen
+    ``min_own_count`` times is clustered on its own, and the rest in ``n_endings`` groups. Each
+    group also stands for one unseen word. ``max_broadcast_words`` only decides which counts of the
+    rarer words are joined; words of their own are always broadcast.
     """
-    if max_own_words + n_endings > word_classes.MAX_UNITS:
-        raise ValueError(f"at most {word_classes.MAX_UNITS} words and groups can be clustered")
     corpus = texts(docs).select("text")
     vocabulary = materialize(
         corpus.mapInArrow(partial(_count_words, n_endings), "word string, n long, ending int")
         .groupBy("word", "ending")
         .agg(F.sum("n").alias("n"))
     )
-    words, counts = _most_frequent(vocabulary, max_broadcast_words)
-    n_own = min(max_own_words, 1 + np.count_nonzero(counts[1:] >= min_own_count))
+    words, counts = _most_frequent(vocabulary, min_own_count, max_broadcast_words)
+    n_own = 1 + int(np.count_nonzero(counts[1:] >= min_own_count))
 
     own = Lexicon(words.take(np.arange(n_own)), counts[:n_own], n_own, n_endings)
     count_bigrams = partial(_count_bigrams, ship(docs.sparkSession, own))
     bigrams = corpus.mapInArrow(count_bigrams, word_classes.NEIGHBOURS)
-    with materialized(word_classes.sum_neighbours(bigrams, n_own + n_endings)) as neighbours:
+    with materialized(word_classes.sum_neighbours(bigrams)) as neighbours:
         classes, seen = word_classes.exchange_classes(
             neighbours, n_own + n_endings, n_classes, tolerance=tolerance, max_sweeps=max_sweeps
         )

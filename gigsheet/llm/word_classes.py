@@ -8,8 +8,6 @@ search from swinging (Uszkoreit and Brants, 2008). Only counts per class leave t
 
 import warnings
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,44 +17,55 @@ from pyspark.sql import functions as F
 
 from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks
 
-MAX_UNITS = 1 << 16
 NEIGHBOURS = "unit long, successors binary, predecessors binary"
 
 _SIDES = ("successors", "predecessors")
-_NEIGHBOUR = np.dtype([("unit", "<u2"), ("count", "<f4")])
+_NEIGHBOUR = np.dtype([("unit", "<u4"), ("count", "<f4")])
 _STEPS_PER_SWEEP = 3
+_UNITS_PER_STEP = 1 << 16
 _MAX_TASKS = 256
 
 
-def neighbour_rows(stream: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``NEIGHBOURS`` for a circular stream of units."""
-    current = stream.astype(np.uint32)
-    previous, columns = np.roll(current, 1), []
-    for own, other in ((previous, current), (current, previous)):
-        cells, counts = np.unique(own << 16 | other, return_counts=True)
+def _rows_of(sides: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Rows of ``NEIGHBOURS`` from each side's sorted ``unit << 32 | neighbour`` and counts."""
+    columns = []
+    for cells, counts in sides:
         entries = np.empty(len(cells), _NEIGHBOUR)
-        entries["unit"], entries["count"] = cells & 0xFFFF, counts
-        offsets = np.flatnonzero(np.diff((cells >> 16).view(np.int32), prepend=-1, append=-1))
+        entries["unit"], entries["count"] = cells & 0xFFFFFFFF, counts
+        offsets = np.flatnonzero(np.diff(cells >> 32, prepend=-1, append=-1))
         columns.append(binary_rows(entries, offsets))
-    units = (cells[offsets[:-1]] >> 16).astype(np.int64)
-    return pa.record_batch([units, *columns], ["unit", *_SIDES])
+    return pa.record_batch([cells[offsets[:-1]] >> 32, *columns], ["unit", *_SIDES])
+
+
+def neighbour_rows(stream: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``NEIGHBOURS`` for a circular stream of units."""
+    previous = np.roll(stream, 1)
+    pairs = ((previous, stream), (stream, previous))
+    cells = (own.astype(np.int64) << 32 | other for own, other in pairs)
+    return _rows_of([np.unique(side, return_counts=True) for side in cells])
 
 
-def sum_neighbours(rows: DataFrame, n_units: int) -> DataFrame:
-    """Add up the rows of each unit, one at a time. No row has more than ``n_units`` entries."""
+def _summed(rows: pa.Table) -> pa.RecordBatch:
+    sides = []
+    for side in _SIDES:
+        data, offsets = bytes_of(rows[side].combine_chunks())
+        entries, sizes = data.view(_NEIGHBOUR), np.diff(offsets) // _NEIGHBOUR.itemsize
+        cells = np.repeat(rows["unit"].to_numpy() << 32, sizes) | entries["unit"]
+        cells, places = np.unique(cells, return_inverse=True)
+        sides.append((cells, np.bincount(places, entries["count"])))
+    return _rows_of(sides)
+
+
+def sum_neighbours(rows: DataFrame) -> DataFrame:
+    """Add up the rows of each unit, in time that follows their entries."""
 
     def add_up(batches: Batches) -> Batches:
-        parts = (row for chunk in chunks(batches, "successors") for row in chunk.to_pylist())
-        for unit, own_parts in groupby(parts, itemgetter("unit")):
-            totals, merged = {side: np.zeros(n_units) for side in _SIDES}, {"unit": [unit]}
-            for part in own_parts:
-                for side, counts in totals.items():
-                    entries = np.frombuffer(part[side], _NEIGHBOUR)
-                    counts[entries["unit"]] += entries["count"]
-            for side, counts in totals.items():
-                seen = np.flatnonzero(counts > 0)
-                merged[side] = [np.rec.fromarrays([seen, counts[seen]], _NEIGHBOUR).tobytes()]
-            yield pa.record_batch(merged)
+        unfinished = []
+        for chunk in chunks(batches, "successors"):
+            summed = _summed(pa.Table.from_batches([*unfinished, chunk]))
+            yield summed.slice(0, len(summed) - 1)
+            unfinished = [summed.slice(len(summed) - 1)]
+        yield from unfinished
 
     return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(add_up, NEIGHBOURS)
 
@@ -65,6 +74,10 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def log_likelihood(transitions: np.ndarray) -> float:
     """The part of the corpus's log likelihood that depends on the classes, per token."""
     total = _x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum()
@@ -105,12 +118,14 @@ class _Contexts(NamedTuple):
         """The class that gains most from this unit, and the transition counts once it is there."""
         outgoing, incoming, repeats = self
         rest = self.add_to(transitions, home, -1)
-        before, sizes = _x_log_x(rest), rest.sum(axis=1)
-        cells = _x_log_x(rest + outgoing) - before + (_x_log_x(rest + incoming[:, None]) - before).T
-        within = _x_log_x(rest.diagonal() + outgoing + incoming + repeats) - before.diagonal()
-        np.fill_diagonal(cells, within)
-        growth = _x_log_x(sizes + outgoing.sum() + repeats) - _x_log_x(sizes)
-        gains = cells.sum(axis=1) - 2 * growth
+        gains = _growth(rest.diagonal(), outgoing + incoming + repeats)
+        gains -= 2 * _growth(rest.sum(axis=1), outgoing.sum() + repeats)
+        # Most units are rare words, which have met only a few classes.
+        for counts, added in ((rest.T, outgoing), (rest, incoming)):
+            [met] = added.nonzero()
+            cells = _growth(counts[met], added[met, None])
+            cells[np.arange(len(met)), met] = 0
+            gains += cells.sum(axis=0)
         best = int(gains.argmax() if gains.max() > gains[home] + 1e-9 else home)
         return best, self.add_to(rest, best, 1)
 
@@ -155,12 +170,13 @@ def exchange_classes(
     the share ``tolerance``. A step that makes it worse is undone, and later steps are smaller.
     Reaching ``max_sweeps`` gives a warning.
     """
-    # The table is bounded by MAX_UNITS squared, and each task returns one small matrix.
+    # Each task returns one small matrix.
     cores = neighbours.sparkSession.sparkContext.defaultParallelism
     neighbours = neighbours.coalesce(min(cores, _MAX_TASKS))
     classes = np.arange(n_units) % n_classes
     transitions = _count_transitions(neighbours, classes, n_classes)
-    n_steps = _STEPS_PER_SWEEP
+    # A step's movers are collected, so a large vocabulary is swept in more steps.
+    n_steps = max(_STEPS_PER_SWEEP, -(-n_units // _UNITS_PER_STEP))
     for sweep in range(max_sweeps):
         turn, gains = F.pmod(F.xxhash64(F.lit(sweep), "unit"), n_steps), [0.0]
         for step in range(n_steps):

@@ -96,6 +96,18 @@ def test_held_out_documents_are_predicted_better_than_by_unigrams(spark, tiny_di
     assert sum(row.score - row.base_score for row in scores if row.held_out) > 0
 
 
+def test_every_frequent_word_of_a_large_vocabulary_is_clustered_on_its_own(spark):
+    words = [f"word{i}" for i in range(66_000)]
+    rows = [(i, " ".join(words[i : i + 100] * 20)) for i in range(0, len(words), 100)]
+    model = fit_class_model(documents(spark, rows), n_classes=4, max_broadcast_words=25)
+    assert len(set(units_of(model, words))) == len(words) == model.lexicon.n_own - 1
+
+    classes = model.classes[units_of(model, [token for _, text in rows for token in tokens(text)])]
+    seen = np.bincount(np.roll(classes, 1) * 4 + classes, minlength=16).reshape(4, 4)
+    smoothed = seen + 4 * model.class_masses / model.class_masses.sum()
+    assert model.transitions == pytest.approx(smoothed / smoothed.sum(axis=1, keepdims=True))
+
+
 def test_no_documents(spark):
     model = fit_class_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).collect() == []
