@@ -8,12 +8,16 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
+import numpy as np
+
 Match = tuple[int, int, int]
 
 # What each skipped word of either document costs a chain, where a matched word earns one.
 GAP_COST = 0.1
 # A chain is aligned in separate parts where it skips more words than this.
 MAX_GAP = 100
+# An alignment ends once its score has fallen this far below its best.
+_MAX_DROP = MAX_GAP / 4
 
 
 class _PrefixMaximum:
@@ -118,17 +122,52 @@ def _extend(words: Sequence[int], source: Sequence[int], chain: Iterable[Match])
     return grown
 
 
+def _best_continuation(words: Sequence[int], source: Sequence[int]) -> list[tuple[int, int]]:
+    """The matched places of the best alignment that starts where both sequences do.
+
+    A match earns one and an edit costs one. A longest common subsequence would give up a passage's
+    last few words for chance matches far beyond them.
+    """
+    if not words or not source:
+        return []
+    gains, columns = np.where(np.equal.outer(words, source), 1, -1), np.arange(len(source) + 1)
+    rows, best = [-columns], (0, 0, 0)
+    for i, gain in enumerate(gains, 1):
+        row = rows[-1] - 1
+        np.maximum(row[1:], rows[-1][:-1] + gain, out=row[1:])
+        rows.append(row := np.maximum.accumulate(row + columns) - columns)
+        j = int(row.argmax())
+        best = max(best, (row[j], i, j))
+        if row[j] <= best[0] - _MAX_DROP:
+            break
+    places, (_, i, j) = [], best
+    while i and j:
+        if rows[i][j] == rows[i - 1][j - 1] + gains[i - 1, j - 1]:
+            i, j = i - 1, j - 1
+            if gains[i, j] > 0:
+                places.append((i, j))
+        elif rows[i][j] == rows[i - 1][j] - 1:
+            i -= 1
+        else:
+            j -= 1
+    return places[::-1]
+
+
 def _fill_gaps(words: Sequence[int], source: Sequence[int], exact: list[Match]) -> list[Match]:
-    """An alignment of both sequences that runs through the exact matches."""
-    blocks, i, j = [], 0, 0
-    for start, source_start, length in [*exact, (len(words), len(source), 1)]:
+    """An alignment that runs through the exact matches, and beyond them as far as it gains."""
+    if not exact:
+        return []
+    i, j, _ = exact[0]
+    before = _best_continuation(words[:i][::-1], source[:j][::-1])
+    blocks = [(i - 1 - x, j - 1 - y, 1) for x, y in reversed(before)]
+    for start, source_start, length in exact:
         overlap = max(i - start, j - source_start, 0)
         if overlap < length:
             between = _common_words(words[i:start], source[j:source_start])
             blocks += [(i + x, j + y, 1) for x, y in between]
             blocks.append((start + overlap, source_start + overlap, length - overlap))
             i, j = start + length, source_start + length
-    return blocks[:-1]
+    return blocks + [(i + x, j + y, 1) for x, y in _best_continuation(words[i:], source[j:])]
 
 
 def _best_stretches(blocks: list[Match], edit_cost: float) -> Iterator[list[Match]]:
@@ -139,7 +178,7 @@ def _best_stretches(blocks: list[Match], edit_cost: float) -> Iterator[list[Matc
         last = first
         for i in range(first + 1, len(blocks)):
             score -= edit_cost * _edits(blocks[i - 1], blocks[i])
-            if score <= max(0, best - MAX_GAP / 4):
+            if score <= max(0, best - _MAX_DROP):
                 break
             if (score := score + blocks[i][2]) > best:
                 best, last = score, i

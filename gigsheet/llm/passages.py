@@ -1,6 +1,6 @@
 """Finds and removes passages that an earlier document already has, verbatim or lightly edited.
 
-1. Each document is reduced to its minimizers: the least word k-mer of every few in a row.
+1. Every word k-mer is a seed, with k so small that each passage keeps some despite its edits.
 2. Every seed is joined to its first occurrence in the corpus only, so a passage that a million
    documents share makes a million matches, not their square.
 3. Where a passage has several earlier occurrences, its seeds may lead to different partial copies.
@@ -13,10 +13,9 @@ A text is shuffled only if it has, or is the source of, such a chain.
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,40 +23,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigsheet.llm.arrays import Batches, binary_rows, chunks, ranges
+from gigsheet.llm.arrays import Batches, binary_rows, chunks, list_rows, ranges
+from gigsheet.llm.buckets import BLOCKS, by_bucket, unpack
 from gigsheet.llm.chaining import Match, align_chain, collinear_chains, fuse
 from gigsheet.llm.corpus import texts
+from gigsheet.llm.seeding import OCCURRENCE, PassageSearch, SharedSeeds, all_seeds, link_seeds
 from gigsheet.llm.words import Words, gram_hashes
 from gigsheet.operators.joins import lookup
 from gigsheet.operators.sieve import sieve, sparse_lookup
-from gigsheet.sources.scratch import materialize, materialized, scratch_tables
+from gigsheet.sources.scratch import free_shuffles, materialize, materialized, scratch_tables
 
 _SEED = "seed long, doc_id long, start int, is_first boolean"
 _SPAN = ("doc_id", "source_id", "start", "end", "source_start", "source_end")
 _SPAN_COLUMNS = ", ".join(f"{name} long" for name in _SPAN)
+_CHAIN = f"{_SPAN_COLUMNS}, matches binary"
+_LEADS = f"""doc_id long, chains array<struct<{_CHAIN}>>,
+    stretches array<struct<first int, last int>>"""
 _ROWS_PER_BATCH = 2048
+_SEEDS_PER_BUCKET = 1 << 19
 
 Hold = Callable[[DataFrame], DataFrame]
 
 
-class PassageSearch(NamedTuple):
-    """What counts as a passage, and how densely texts are seeded.
-
-    A passage has ``min_words`` words, and ``min_identity`` of its alignment are matches. One seed
-    of ``seed_words`` words is taken from every ``window`` in a row.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 6
-    window: int = 12
-
-    @property
-    def min_seeded(self) -> int:
-        """The least number of words that the seeds of a verbatim passage span."""
-        return self.min_words - 2 * (self.window - 1)
-
-
 def _fingerprints(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
@@ -67,8 +54,10 @@ def _fingerprints(batches: Batches) -> Batches:
         yield pa.record_batch(columns)
 
 
-def _set_copies_aside(docs: DataFrame, min_words: int, hold: Hold) -> tuple[DataFrame, DataFrame]:
-    """One row per text that needs searching, and the passages that are whole copied texts."""
+def _set_copies_aside(
+    docs: DataFrame, min_words: int, hold: Hold
+) -> tuple[DataFrame, DataFrame, int]:
+    """One row per text to search, the passages that are whole copied texts, and the word count."""
     by_id = hold(
         docs.mapInArrow(_fingerprints, "doc_id long, n_words long, digest binary")
         .groupBy("doc_id")
@@ -92,7 +81,8 @@ def _set_copies_aside(docs: DataFrame, min_words: int, hold: Hold) -> tuple[Data
     irregular = hold(irregular.groupBy("doc_id").agg(F.max("is_skipped").alias("is_skipped")))
     suspects, others = sieve(docs, irregular, "doc_id")
     searched = lookup(suspects, irregular, "doc_id").where("is_skipped IS NOT TRUE")
-    return others.union(searched.select("doc_id", "text").distinct()), whole
+    n_words = usable.agg(F.sum("n_words")).first()[0] or 0
+    return others.union(searched.select("doc_id", "text").distinct()), whole, n_words
 
 
 def _seed_rows(
@@ -110,25 +100,6 @@ def _seed_rows(
     )
 
 
-def _minimizers(search: PassageSearch, batches: Batches) -> Batches:
-    def sliding(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
-        n_windows = len(values) - search.window + 1
-        return reduce(extreme, (values[i : i + n_windows] for i in range(search.window)))
-
-    for chunk in chunks(batches):
-        words = Words(chunk["text"])
-        grams = gram_hashes(words.hashes(), search.seed_words)
-        sizes = np.diff(words.bounds)
-        n_inside = np.where(sizes >= search.min_words, sizes - search.seed_words + 1, 0)
-        inside = ranges(words.bounds[:-1], n_inside)
-        # A window that leaves its text has a zero in it, and so chooses none of the text's k-mers.
-        padded = np.zeros(len(grams) + 2 * search.window, np.uint64)
-        padded[inside + search.window - 1] = grams[inside]
-        highest_minimum = sliding(np.maximum, sliding(np.minimum, padded))
-        chosen = inside[highest_minimum[inside] == grams[inside]]
-        yield _seed_rows(chunk, words.bounds, grams, chosen)
-
-
 def _long_seeds(search: PassageSearch, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         words, stretches = Words(chunk["text"]), chunk["stretches"]
@@ -153,21 +124,40 @@ def _shared_seeds(seeds: DataFrame, hold: Hold) -> DataFrame:
             return hold(sparse_lookup(stored, shared, "seed", "inner").drop("seed", "is_first"))
 
 
-def _crowded_stretches(occurrences: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per document, where a passage could start whose seeds all occur three times or more."""
-    start, in_order = F.col("start"), Window.partitionBy("doc_id").orderBy("start")
-    is_break = start - F.lag(start).over(in_order) > search.window
-    first = F.min(start) - (search.window - 1)
-    last = F.max(start) + search.seed_words + (search.window - 1) - search.min_words
-    return (
-        occurrences.where("n > 2")
-        .withColumn("run", F.count_if(is_break).over(in_order))
-        .groupBy("doc_id", "run")
-        .agg(F.greatest(first, F.lit(0)).alias("first"), last.alias("last"))
-        .where("first <= last")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("stretches"))
-    )
+def _framed(min_words: int, doc_id: int, source_id: int, chain: list[Match]) -> dict:
+    """A chain with the ranges of both texts around it; its matches count from their starts."""
+    start, source_start = (max(place - min_words, 0) for place in chain[0][:2])
+    end, source_end = (place + chain[-1][2] + min_words for place in chain[-1][:2])
+    matches = np.array([(i - start, j - source_start, n) for i, j, n in chain], np.int32)
+    span = (doc_id, source_id, start, end, source_start, source_end)
+    return dict(zip(_SPAN, span), matches=matches.tobytes())
+
+
+def _read_leads(search: PassageSearch, batches: Batches) -> Batches:
+    def per_document(doc_ids: np.ndarray, owners: np.ndarray, items: pa.RecordBatch) -> pa.Array:
+        order = np.argsort(owners, kind="stable")
+        offsets = np.append(np.searchsorted(owners[order], doc_ids), len(owners))
+        return list_rows(items.take(order).to_struct_array(), offsets)
+
+    chain_type = pa.schema({**dict.fromkeys(_SPAN, pa.int64()), "matches": pa.binary()})
+    for occurrences in unpack(batches, OCCURRENCE):
+        seeds = SharedSeeds(occurrences, search)
+        chains = [_framed(search.min_words, *found) for found in seeds.chains()]
+        chains = pa.RecordBatch.from_pylist(chains, chain_type)
+        leads = {"doc_id": seeds.doc_ids}
+        leads["chains"] = per_document(seeds.doc_ids, chains["doc_id"].to_numpy(), chains)
+        runs = seeds.crowded_runs()
+        leads["stretches"] = per_document(seeds.doc_ids, runs.pop("doc_id"), pa.record_batch(runs))
+        yield pa.record_batch(leads)
+
+
+def _leads(docs: DataFrame, n_words: int, search: PassageSearch) -> DataFrame:
+    """Rows of ``_LEADS``: per document, what :class:`SharedSeeds` makes of its seeds."""
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(2 * n_tasks, n_words // _SEEDS_PER_BUCKET)
+    seeds = by_bucket(docs.mapInArrow(partial(all_seeds, search, n_buckets), BLOCKS))
+    occurrences = by_bucket(seeds.mapInArrow(partial(link_seeds, n_buckets), BLOCKS))
+    return occurrences.mapInArrow(partial(_read_leads, search), _LEADS)
 
 
 def _runs(starts: list[int], max_step: int) -> Iterator[list[int]]:
@@ -175,59 +165,43 @@ def _runs(starts: list[int], max_step: int) -> Iterator[list[int]]:
     return (starts[i:j] for i, j in pairwise([0, *cuts, len(starts)]) if i < j)
 
 
-def _promising_chains(
-    anchors: list[tuple], search: PassageSearch
-) -> Iterator[tuple[int, list[Match]]]:
-    """One document's chains that are worth aligning, with their sources.
-
-    A chain is so if it spans a good part of a passage. A lone seed is so if it occurs nowhere else
-    and lies amid other shared seeds, for it may be the only one that leads to the full copy.
-    """
-    short = [start for _, start, length, *_ in anchors if length < search.min_words]
-    long = [start for _, start, length, *_ in anchors if length == search.min_words]
-    dense_runs = (
-        run
-        for run in _runs(short, search.window)
-        if run[-1] + search.seed_words - run[0] >= search.min_seeded
-    )
-    dense = {start for run in dense_runs for start in run}
+def _chains_by_source(anchors: list[tuple], min_words: int) -> Iterator[tuple[int, list[Match]]]:
+    """All of one document's chains, with their sources."""
+    long = [start for _, start, length, *_ in anchors if length == min_words]
     # A few long seeds cover the same words as all those in between.
-    covering = {start for run in _runs(long, 1) for start in (*run[:: search.min_words], run[-1])}
+    covering = {start for run in _runs(long, 1) for start in (*run[::min_words], run[-1])}
 
-    matches, telling = defaultdict(list), defaultdict(set)
-    for _, start, length, source_id, source_start, n_occurrences in anchors:
-        if length < search.min_words or start in covering:
+    matches = defaultdict(list)
+    for _, start, length, source_id, source_start in anchors:
+        if length < min_words or start in covering:
             matches[source_id].append((start, source_start, length))
-        if n_occurrences == 2 and start in dense:
-            telling[source_id].add(start)
     for source_id, own in matches.items():
         for chain in collinear_chains(fuse(own)) if len(own) > 1 else [own]:
-            span = range(chain[0][0], chain[-1][0] + chain[-1][2])
-            if 3 * len(span) >= search.min_words or not telling[source_id].isdisjoint(span):
-                yield source_id, chain
-
-
-def _chain(search: PassageSearch, batches: Batches) -> Batches:
-    """Each chain with the ranges of both texts around it; its matches count from their starts."""
+            yield source_id, chain
 
-    def framed(doc_id: int, source_id: int, chain: list[Match]) -> dict:
-        matches = np.array(chain, np.int32)
-        start, source_start = corner = np.maximum(matches[0, :2] - search.min_words, 0)
-        end, source_end = matches[-1, :2] + matches[-1, 2] + search.min_words
-        matches[:, :2] -= corner
-        span = map(int, (doc_id, source_id, start, end, source_start, source_end))
-        return dict(zip(_SPAN, span), matches=matches.tobytes())
 
+def _chain(min_words: int, batches: Batches) -> Batches:
     anchors = (row for b in batches for row in zip(*(c.to_numpy().tolist() for c in b.columns)))
     chains = (
-        framed(doc_id, *found)
+        _framed(min_words, doc_id, *found)
         for doc_id, own in groupby(anchors, itemgetter(0))
-        for found in _promising_chains(list(own), search)
+        for found in _chains_by_source(list(own), min_words)
     )
     while rows := list(islice(chains, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(rows)
 
 
+def _chained(anchors: DataFrame, length: int, search: PassageSearch) -> DataFrame:
+    """The chains of those matches of ``length`` words that lead to earlier documents."""
+    return (
+        anchors.where("doc_id > source_id")
+        .select("doc_id", "start", F.lit(length).alias("length"), "source_id", "source_start")
+        .repartition("doc_id")
+        .sortWithinPartitions("doc_id", "start")
+        .mapInArrow(partial(_chain, search.min_words), _CHAIN)
+    )
+
+
 def _hash_words(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
@@ -236,8 +210,13 @@ def _hash_words(batches: Batches) -> Batches:
 
 
 def _align(search: PassageSearch, batches: Batches) -> Batches:
+    min_pairs = search.min_shared(2)
+
     def passages(row: dict) -> Iterator[dict]:
         words, source = (np.frombuffer(row[of], np.uint32).tolist() for of in ("words", "source"))
+        # Most short chains are a shared line, with fewer shared word pairs than any passage has.
+        if sum(map(set(pairwise(source)).__contains__, pairwise(words))) < min_pairs:
+            return
         chain = np.frombuffer(row["matches"], np.int32).reshape(-1, 3).tolist()
         corners = (row["start"], row["start"], row["source_start"], row["source_start"])
         found = align_chain(words, source, chain, search.min_words, search.min_identity)
@@ -262,42 +241,52 @@ def _with_words(chains: DataFrame, docs: DataFrame, hold: Hold) -> DataFrame:
     return chains
 
 
+def _aligned(chains: DataFrame, docs: DataFrame, search: PassageSearch, keep: Hold) -> DataFrame:
+    """The passages along the chains, stored by ``keep``."""
+    with scratch_tables() as hold:
+        framed = _with_words(hold(chains), docs, hold)
+        free_shuffles(docs.sparkSession)
+        columns = f"{_SPAN_COLUMNS}, identity double"
+        passages = keep(framed.mapInArrow(partial(_align, search), columns))
+    free_shuffles(docs.sparkSession)
+    return passages
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other. Of equal ones, that of the first source stays."""
+    order = ("start", F.desc("end"), "source_id", "source_start", "source_end", F.desc("identity"))
+    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = passages.withColumn("reached", F.max("end").over(before))
+    return reached.where(F.col("end") > F.zeroifnull("reached")).drop("reached")
+
+
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """``(doc_id, source_id, start, end, source_start, source_end, identity)`` per passage.
 
     Places count words from 0, ends excluded; words are compared with A to Z lower-cased. The source
     has a smaller id, so a passage's first document is never listed for it, and neither are repeats
     within one text. Every verbatim run of ``min_words`` words that an earlier document has lies
-    within listed passages, which may overlap. Edited passages are found if a few seeds survive.
+    within listed passages, which may overlap. Every edited passage keeps seeds, wherever its edits
+    are; its ends are where its alignment scores best.
 
     Null, empty and short texts have no passages, and long ones are searched whole. Repeated rows
     are one document. Rows without an id, or whose id names different texts, take no part. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    if not 1 < search.seed_words <= search.min_words - search.window:
-        raise ValueError("a window of seeds of two or more words must fit into every passage")
+    if search.seed_words < 2:
+        raise ValueError("every passage must keep an unedited run of two or more words")
     docs = texts(docs).where("doc_id IS NOT NULL")
     with scratch_tables() as hold:
-        searched, whole_copies = _set_copies_aside(docs, search.min_words, hold)
-        short = _shared_seeds(searched.mapInArrow(partial(_minimizers, search), _SEED), hold)
-        crowded = sparse_lookup(docs, hold(_crowded_stretches(short, search)), "doc_id", "inner")
-        crowded = crowded.dropDuplicates(["doc_id"])
+        searched, whole_copies, n_words = _set_copies_aside(docs, search.min_words, hold)
+        leads = hold(_leads(searched, n_words, search))
+        free_shuffles(docs.sparkSession)
+        stretches = leads.where("size(stretches) > 0").select("doc_id", "stretches")
+        crowded = sparse_lookup(docs, stretches, "doc_id", "inner").dropDuplicates(["doc_id"])
         long = _shared_seeds(crowded.mapInArrow(partial(_long_seeds, search), _SEED), hold)
 
-        anchors = short.withColumn("length", F.lit(search.seed_words)).unionByName(
-            long.withColumn("length", F.lit(search.min_words))
-        )
-        chains = hold(
-            anchors.where("doc_id > source_id")
-            .select("doc_id", "start", "length", "source_id", "source_start", "n")
-            .repartition("doc_id")
-            .sortWithinPartitions("doc_id", "start")
-            .mapInArrow(partial(_chain, search), f"{_SPAN_COLUMNS}, matches binary")
-        )
-        aligned = _with_words(chains, docs, hold).mapInArrow(
-            partial(_align, search), f"{_SPAN_COLUMNS}, identity double"
-        )
-        return materialize(aligned.distinct().unionByName(whole_copies))
+        chains = leads.select(F.inline("chains")).union(_chained(long, search.min_words, search))
+        passages = _aligned(chains, docs, search, hold)
+        return materialize(_outermost(passages).unionByName(whole_copies))
 
 
 def _cut(originals: pa.Array, passages: pa.Array) -> pa.Array:

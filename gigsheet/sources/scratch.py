@@ -3,6 +3,7 @@
 A written table cuts lineage, outlives any executor and tells the optimizer its true size.
 """
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -83,6 +84,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished queries, which waits for garbage collection."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 class LoopState:
     """The state of an iterative job. Saving a new state frees the one before it."""
 

@@ -69,6 +69,41 @@ def test_edited_passages_are_found_and_short_or_shuffled_ones_left_alone(spark):
         assert len(words) > 105 and words <= set(range(62, 203))
 
 
+def changed(words, places):
+    """The words with those at some places replaced by made-up ones."""
+    return [f"changed{i}" if i in places else word for i, word in enumerate(words)]
+
+
+def aligned_words(text, source_text):
+    """By brute force, the words in passages along any pair of words that both texts have."""
+    words, source = split_words(text), split_words(source_text)
+    places = defaultdict(list)
+    for j, pair in enumerate(pairwise(source)):
+        places[pair].append(j)
+    matches = fuse((i, j, 2) for i, pair in enumerate(pairwise(words)) for j in places[pair])
+    passages = (p for match in matches for p in align_chain(words, source, [match], 50, 0.8))
+    return {word for start, end, *_ in passages for word in range(start, end)}
+
+
+def test_short_and_heavily_edited_passages_are_found_as_by_brute_force(spark):
+    rng, pairs = random.Random(2), []
+    for i in range(60):
+        source = prose(f"even{i}", 60)
+        pairs.append((source, changed(source, range(4, 57, 5 + i % 6))))
+    # The only unedited run of four words or more has eleven.
+    pairs.append((source := prose("one run", 50), changed(source, range(2, 39, 4))))
+    for i in range(400):
+        source = prose(f"uneven{i}", rng.randint(50, 60))
+        pairs.append((source, edited(source, i, int(len(source) * rng.uniform(0.1, 0.2)))))
+    texts = [around(i, passage) for i, passage in enumerate(sum(pairs, ()))]
+    expected = {i: aligned_words(texts[i], texts[i - 1]) for i in range(1, len(texts), 2)}
+    found = found_words(find_passages(documents(spark, enumerate(texts))).collect())
+
+    assert set(found) == {i for i, words in expected.items() if words}
+    assert set(found) > set(range(1, 122, 2)) and len(found) > 350
+    assert all(len(words & expected[i]) >= 50 for i, words in found.items())
+
+
 def test_a_passage_of_very_many_documents_makes_one_match_each(spark):
     shared = prose("shared", 60)
     rows = [(i, " ".join([f"before{i}", *shared, f"after{i}"])) for i in range(400)]
