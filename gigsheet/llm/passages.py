@@ -1,11 +1,13 @@
 """Finds and removes passages that an earlier document already has, verbatim or lightly edited.
 
 1. Every word k-mer is a seed, with k so small that each passage keeps some despite its edits.
-2. Every seed is joined to its first occurrence in the corpus only, so a passage that a million
-   documents share makes a million matches, not their square.
+2. Every seed is joined to its first and its preceding occurrence in the corpus, so a passage that
+   a million documents share makes two million matches, not their square.
 3. Where a passage has several earlier occurrences, its seeds may lead to different partial copies.
    Such stretches are seeded again, with every k-mer as long as the shortest wanted passage.
 4. The matches between two documents are chained, and promising chains are aligned word by word.
+5. A stretch of common seeds that is still not within a passage is aligned with one copy of every
+   distinct earlier stretch that has one of its rarest seeds.
 
 A text is shuffled only if it has, or is the source of, such a chain.
 """
@@ -20,7 +22,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gigsheet.llm.arrays import Batches, binary_rows, chunks, list_rows, ranges
@@ -29,7 +31,7 @@ from gigsheet.llm.chaining import Match, align_chain, collinear_chains, fuse
 from gigsheet.llm.corpus import texts
 from gigsheet.llm.seeding import OCCURRENCE, PassageSearch, SharedSeeds, all_seeds, link_seeds
 from gigsheet.llm.words import Words, gram_hashes
-from gigsheet.operators.joins import lookup
+from gigsheet.operators.joins import lookup, tiled_join
 from gigsheet.operators.sieve import sieve, sparse_lookup
 from gigsheet.sources.scratch import free_shuffles, materialize, materialized, scratch_tables
 
@@ -38,6 +40,7 @@ _SPAN = ("doc_id", "source_id", "start", "end", "source_start", "source_end")
 _SPAN_COLUMNS = ", ".join(f"{name} long" for name in _SPAN)
 _CHAIN = f"{_SPAN_COLUMNS}, matches binary"
 _LEADS = f"""doc_id long, chains array<struct<{_CHAIN}>>,
+    probes array<struct<start int, seed long, shape long, low int, high int>>,
     stretches array<struct<first int, last int>>"""
 _ROWS_PER_BATCH = 2048
 _SEEDS_PER_BUCKET = 1 << 19
@@ -146,6 +149,8 @@ def _read_leads(search: PassageSearch, batches: Batches) -> Batches:
         chains = pa.RecordBatch.from_pylist(chains, chain_type)
         leads = {"doc_id": seeds.doc_ids}
         leads["chains"] = per_document(seeds.doc_ids, chains["doc_id"].to_numpy(), chains)
+        probes = seeds.probes()
+        leads["probes"] = per_document(seeds.doc_ids, probes.pop("doc_id"), pa.record_batch(probes))
         runs = seeds.crowded_runs()
         leads["stretches"] = per_document(seeds.doc_ids, runs.pop("doc_id"), pa.record_batch(runs))
         yield pa.record_batch(leads)
@@ -160,6 +165,27 @@ def _leads(docs: DataFrame, n_words: int, search: PassageSearch) -> DataFrame:
     return occurrences.mapInArrow(partial(_read_leads, search), _LEADS)
 
 
+def _hidden_anchors(leads: DataFrame, passages: DataFrame, hold: Hold) -> DataFrame:
+    """Joins the probes that no passage surrounds to the first copy of each distinct stretch."""
+
+    def is_open(probe: Column) -> Column:
+        return ~F.exists("spans", lambda span: (span.start <= probe.low) & (probe.high <= span.end))
+
+    span = F.struct("start", "end")
+    found = passages.groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
+    probed = leads.where("size(probes) > 0").select("doc_id", "probes")
+    unsettled = hold(
+        probed.join(found, "doc_id", "left")
+        .withColumn("spans", F.coalesce("spans", F.array()))
+        .select("doc_id", F.inline(F.filter("probes", is_open)))
+        .select("doc_id", "start", "seed")
+    )
+    suspects, _ = sieve(probed.select("doc_id", F.inline("probes")), unsettled, "seed")
+    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
+    firsts = suspects.groupBy("seed", "shape").agg(F.min(place).alias("place"))
+    return tiled_join(unsettled, hold(firsts.select("seed", "place.*")), ["seed"])
+
+
 def _runs(starts: list[int], max_step: int) -> Iterator[list[int]]:
     cuts = [i for i in range(1, len(starts)) if starts[i] - starts[i - 1] > max_step]
     return (starts[i:j] for i, j in pairwise([0, *cuts, len(starts)]) if i < j)
@@ -286,6 +312,8 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
 
         chains = leads.select(F.inline("chains")).union(_chained(long, search.min_words, search))
         passages = _aligned(chains, docs, search, hold)
+        hidden = _chained(_hidden_anchors(leads, passages, hold), search.seed_words, search)
+        passages = passages.union(_aligned(hidden, docs, search, hold))
         return materialize(_outermost(passages).unionByName(whole_copies))
 
 

@@ -15,9 +15,12 @@ from gigsheet.llm.words import Words, gram_hashes
 
 _PLACE = [("doc_id", "<i8"), ("start", "<i4")]
 _SEED = np.dtype([("seed", "<u8"), *_PLACE])
-_LINKS = ("first",)
+_LINKS = ("first", "preceding")
 
-OCCURRENCE = np.dtype([*_PLACE, ("n", "<u4"), *((link, _PLACE) for link in _LINKS)])
+# A seed that ``stutters`` is one word over and over.
+OCCURRENCE = np.dtype(
+    [*_PLACE, ("n", "<u4"), ("stutters", "?"), *((link, _PLACE) for link in _LINKS)]
+)
 
 
 class PassageSearch(NamedTuple):
@@ -92,8 +95,12 @@ def link_seeds(n_buckets: int, batches: Batches) -> Batches:
 
         firsts, lasts, group = _groups(_starts_of_groups(seeds["seed"]))
         partners = {"first": firsts[group]}
+        own_firsts, _, own = _groups(_starts_of_groups(seeds["seed"], seeds["doc_id"]))
+        partners["preceding"] = np.maximum(own_firsts[own] - 1, firsts[group])
         found = np.empty(len(seeds), OCCURRENCE)
         found["n"] = (lasts - firsts + 1)[group]
+        follows_itself = ~_starts_of_groups(own, seeds["start"] - np.arange(len(seeds)))
+        found["stutters"] = np.bincount(group, follows_itself)[group] > 0
         for field, _ in _PLACE:
             found[field] = seeds[field]
             for link, rows in partners.items():
@@ -127,6 +134,7 @@ class SharedSeeds:
         """``(row, source_id, source_start)`` per link, by document, source and place."""
         seeds = self._seeds
         is_used = {"first": seeds["first"]["doc_id"] < seeds["doc_id"]}
+        is_used["preceding"] = seeds["preceding"] != seeds["first"]
         rows = np.concatenate([np.flatnonzero(is_used[link]) for link in _LINKS])
         ids, starts = (
             np.concatenate([seeds[link][field][is_used[link]] for link in _LINKS])
@@ -173,3 +181,42 @@ class SharedSeeds:
         first, last = starts[firsts], starts[lasts] + self._width - self._search.min_words
         fits = first <= last
         return {"doc_id": doc_ids[fits], "first": first[fits], "last": last[fits]}
+
+    def probes(self) -> dict[str, np.ndarray]:
+        """The seeds that may be the rarest of a passage whose seeds all occur three times or more.
+
+        Such a seed forms a dense stretch with others that are about as common or more so. Copies
+        of the stretch have one ``shape``, and the passage's seeds lie from ``low`` to ``high``.
+
+        Stuttering seeds count as the commonest of all. Two runs of one word match at every offset,
+        so a run is probed at its start only, and its shape is whether it can hold a passage.
+        """
+        min_words, min_identity = self._search
+        seeds, levels, parts = self._seeds, np.log2(self._seeds["n"] - 1).astype(int), []
+        # A seed is named by its first occurrence.
+        names = mix(seeds["first"]["doc_id"].astype(np.uint64))
+        names = mix(names + seeds["first"]["start"].astype(np.uint64))
+        top = levels.max(initial=0) + 1
+        levels[seeds["stutters"]] = top
+        for level in range(1, top + 1):
+            rows = np.flatnonzero(levels >= level)
+            rows = rows[self._is_dense(self._places[rows], int(min_words * min_identity))]
+            places, starts = self._places[rows], seeds["start"][rows]
+            firsts, lasts, stretch = _groups(np.diff(places, prepend=-2 * min_words) > min_words)
+            offsets = starts - starts[firsts][stretch]
+            shapes = np.add.reduceat(mix(names[rows] + offsets.astype(np.uint64)), firsts)
+            columns = {
+                "doc_id": seeds["doc_id"][rows],
+                "start": starts,
+                "seed": names[rows].view(np.int64),
+                "shape": shapes[stretch].view(np.int64) + offsets,
+                "low": np.maximum(starts[firsts][stretch], starts - min_words),
+                "high": np.minimum(starts[lasts][stretch] + self._width, starts + min_words),
+            }
+            is_rarest = levels[rows] == level
+            if level == top:
+                is_rarest = _starts_of_groups(places - np.arange(len(rows)))
+                firsts, lasts, run = _groups(is_rarest)
+                columns["shape"] = (lasts - firsts + self._width >= min_words)[run].astype(np.int64)
+            parts.append({name: values[is_rarest] for name, values in columns.items()})
+        return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}

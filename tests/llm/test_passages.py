@@ -104,6 +104,23 @@ def test_short_and_heavily_edited_passages_are_found_as_by_brute_force(spark):
     assert all(len(words & expected[i]) >= 50 for i, words in found.items())
 
 
+def test_partial_copies_before_and_after_the_source_do_not_hide_an_edited_copy(spark):
+    texts, expected = [], {}
+    for i in range(40):
+        source = prose(f"quoted{i}", 80)
+        excerpts = [part for n in range(1 + i % 5) for part in (source[: 45 - n], source[35 + n :])]
+        copy = changed(source, [40] if i < 20 else range(4, 77, 5 + i % 7))
+        for passage in [*excerpts, source, *excerpts * (i % 2), copy]:
+            texts.append(around(len(texts), passage))
+        expected[len(texts) - 1] = len(texts) - 2 - len(excerpts) * (i % 2)
+    passages = find_passages(documents(spark, enumerate(texts))).collect()
+
+    assert {row.doc_id: row.source_id for row in passages} == expected
+    for doc_id, words in found_words(passages).items():
+        assert words >= set(range(70, 150))
+        assert words <= aligned_words(texts[doc_id], texts[expected[doc_id]])
+
+
 def test_a_passage_of_very_many_documents_makes_one_match_each(spark):
     shared = prose("shared", 60)
     rows = [(i, " ".join([f"before{i}", *shared, f"after{i}"])) for i in range(400)]
