@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 from gigsheet.functions.text import WHITE_SPACE
@@ -102,6 +103,13 @@ def tag_reader(selectors: Collection[Selector]) -> Callable[[str], Tag]:
     return read_tag
 
 
+def _shown(raw: str) -> str:
+    piece = _decode(raw)
+    if not raw or piece.strip(" \t\n\r\f"):
+        return piece
+    return "\n" if "\n" in piece else " "
+
+
 class Page:
     """A page as a flat list of tags. An element is the position of its start tag in that list.
 
@@ -159,9 +167,20 @@ class Page:
 
     def text(self, element: int) -> str:
         """All text inside the element, trimmed. Indentation between tags counts as one blank."""
-        pieces = []
-        for piece in map(_decode, filter(None, self._text_after[element : self.end(element)])):
-            if not piece.strip(" \t\n\r\f"):
-                piece = "\n" if "\n" in piece else " "
-            pieces.append(piece)
+        pieces = map(_shown, filter(None, self._text_after[element : self.end(element)]))
         return "".join(pieces).strip(WHITE_SPACE)
+
+    def short_texts(self, elements: list[int], max_length: int) -> list[str | None]:
+        """Each element's :meth:`text`, or None if it is longer. Deep nesting adds no work."""
+        pieces = [_shown(piece or "") for piece in self._text_after]
+        whole, offsets = "".join(pieces), [0, *accumulate(map(len, pieces))]
+        filled = [i for i, piece in enumerate(pieces) if piece.strip(WHITE_SPACE)]
+        starts = [offsets[i + 1] - len(pieces[i].lstrip(WHITE_SPACE)) for i in filled]
+        stops = [offsets[i] + len(pieces[i].rstrip(WHITE_SPACE)) for i in filled]
+
+        def text(element: int) -> str | None:
+            first, last = bisect_left(filled, element), bisect_left(filled, self.end(element)) - 1
+            start, stop = (starts[first], stops[last]) if first <= last else (0, 0)
+            return whole[start:stop] if stop - start <= max_length else None
+
+        return list(map(text, elements))

@@ -40,8 +40,6 @@ from gigsheet.sources.scratch import materialize, output_folder, scratch_tables
 from gigsheet.sources.tables import read_table
 
 MIN_KNOWN_TEXTS = 2
-# An element with more tags inside is a container, whose text is not that of a field.
-MAX_TAGS_IN_FIELD = 32
 
 _DESIGN = ["venue_id", "design"]
 _SELECTOR = "struct<tags: string, classes: string>"
@@ -62,23 +60,28 @@ def broken_pages(pages: DataFrame, cards: DataFrame) -> DataFrame:
     return found.dropDuplicates(["page_id"])
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
+def page_elements(pages: DataFrame, shows: DataFrame | None = None) -> DataFrame:
     """Every element, with the ``path`` that selects it and the field it is by the old selectors.
 
-    An element without classes is selected through its nearest ancestor that has some.
+    An element without classes is selected through its nearest ancestor that has some. A ``text``
+    is null if it is longer than every value of the venue's known ``shows``, and so can equal none.
     """
+    max_length = F.lit(0)
+    if shows is not None:
+        longest = F.max(F.greatest(*map(F.length, FIELD_NAMES))).alias("max_length")
+        pages = lookup(pages, shows.groupBy("venue_id").agg(longest), "venue_id")
+        max_length = F.zeroifnull("max_length")
 
-    def describe(page: Page, layout: str) -> list[tuple]:
+    def describe(page: Page, layout: str, max_length: int) -> list[tuple]:
         fields = SPECS[layout].fields
         old = {e: name for name, field in fields.items() for e in page.find_all(field.path[0])}
         elements, described, ancestors = page.find_all(Selector()), [], []
-        for element in elements:
+        for element, text in zip(elements, page.short_texts(elements, max_length)):
             tag, end = page.tags[element], max(page.end(element), element + 1)
             while ancestors and ancestors[-1][0] <= element:
                 ancestors.pop()
             own = (tag.name, " ".join(tag.attributes.get("class", "").split()))
             anchor = ancestors[-1][1] if ancestors and not own[1] else []
-            text = page.text(element) if end - element <= MAX_TAGS_IN_FIELD else None
             place = (element, elements[bisect_left(elements, end) - 1], len(ancestors))
             readings = (text, tag.attributes.get("href"), old.get(element))
             described.append((*place, [*anchor, own], *readings))
@@ -86,7 +89,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
         return described
 
     wanted, result_type = {Selector(), *selectors_of(*SPECS.values())}, DataType.fromDDL(_ELEMENTS)
-    elements = per_page(describe, wanted, result_type, F.col("html"), F.col("layout"))
+    elements = per_page(describe, wanted, result_type, F.col("html"), F.col("layout"), max_length)
     return pages.select("venue_id", "layout", "page_id", F.inline(elements))
 
 
@@ -210,7 +213,7 @@ def selector_relearn(
         pages = hold(broken_pages(read_table(spark, data_dir, "listing_pages"), cards))
         venues = pages.select("venue_id").distinct()
         known = lookup(cards.where(is_complete()), venues, "venue_id", "semi")
-        elements = hold(with_designs(hold(page_elements(pages)), known))
+        elements = hold(with_designs(hold(page_elements(pages, known)), known))
         learned = learn_selectors(elements, hold(learn_fields(elements, known)))
         selectors = publish_table(learned, f"{output_dir}/learned_selectors")
         shows = materialize(extract_again(pages, selectors))

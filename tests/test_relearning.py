@@ -2,6 +2,7 @@
 
 import re
 
+from gigsheet.plans.pages.layouts import FIELD_NAMES
 from gigsheet.plans.pages.relearning import page_elements, selector_relearn
 from gigsheet.sources.commits import read_published
 from tests.support import html_tree
@@ -82,3 +83,16 @@ def test_the_element_table_grows_in_step_with_a_deeply_nested_page(spark):
     page = (1, "feed", 1, "<li>unclosed item" * 3000)
     pages = spark.createDataFrame([page], "venue_id int, layout string, page_id int, html string")
     assert sum(len(row.text or "") for row in page_elements(pages).collect()) < len(page[-1])
+
+
+def test_a_text_is_read_whatever_its_tags_unless_no_known_value_is_as_long(spark):
+    name = "Owls" * 10
+    # A made-up design with one span per letter.
+    heading = "".join(f"<span>{letter}</span>" for letter in name)
+    page = (1, "feed", 1, f"<h2> {heading} </h2><h3>{name}!</h3>" + "<li>unclosed item" * 3000)
+    pages = spark.createDataFrame([page], "venue_id long, layout string, page_id int, html string")
+    shows = spark.createDataFrame([{"venue_id": 1, **dict.fromkeys(FIELD_NAMES, ""), "name": name}])
+    elements = page_elements(pages, shows).collect()
+    texts = {row.path[-1].tags: row.text for row in elements}
+    assert (texts["h2"], texts["h3"]) == (name, None)
+    assert sum(len(row.text or "") for row in elements) < len(page[-1])
