@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.llm.capture_index import capture_histories
+from gigsheet.llm.centroids import assign_clusters, centroid_digest, fit_centroids, with_inertia
 from gigsheet.llm.class_model import fit_class_model, score_documents
 from gigsheet.llm.corpus import read_corpus
 from gigsheet.llm.impact_search import quantise, top_inner_products
@@ -13,6 +14,13 @@ from gigsheet.llm.passages import cut_passages
 from gigsheet.llm.piece_coding import encode_documents
 from gigsheet.llm.quality import judge_quality
 from gigsheet.llm.url_rules import judge_urls, parse_rules
+from gigsheet.llm.vector_codes import (
+    codebooks_digest,
+    encode_vectors,
+    fit_codebooks,
+    with_group_error,
+)
+from gigsheet.llm.vectors import integer_vectors
 from gigsheet.llm.warc import read_warc, write_warc
 from gigsheet.sources.scratch import output_folder
 
@@ -78,3 +86,24 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict under ``URL_RULES``."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     return judge_urls(pages, parse_rules(spark, URL_RULES))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of four bytes, with its error and that of all vectors of its label."""
+    vectors = integer_vectors(read_corpus(spark, data_dir, "embeddings"), 1024, "label")
+    codebooks = fit_codebooks(vectors, n_parts=4, rounds=4)
+    return with_group_error(encode_vectors(vectors, codebooks), "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector of 64 components in one of 16 clusters, with the inertia of the clustering."""
+    vectors = integer_vectors(read_corpus(spark, data_dir, "embeddings"), 64)
+    centroids = fit_centroids(vectors, 16, dimensions=64, rounds=3)
+    clustered = with_inertia(assign_clusters(vectors, centroids))
+    return clustered.withColumn("centroid_sha256", centroid_digest(F.col("cluster"), centroids))

@@ -1,5 +1,6 @@
-"""Documents for the tests. All texts here are made up, the damaged ones on purpose."""
+"""Documents and vectors for the tests. All texts here are made up, the damaged ones on purpose."""
 
+import math
 import random
 import re
 import string
@@ -13,6 +14,7 @@ _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 CLASHING = """
     key row node size words lines n ids digest payload capture host path rule verdict kept quality
     passages start length seed vector score shard position url_key _word _bits _route _slice
+    term terms table fingerprint code error cell cluster distance nearest inertia
 """.split()
 
 ODD_TEXTS = [
@@ -77,3 +79,31 @@ def odd_rows(first_id=9000):
         (first_id + 101, paragraphs("this", 80)),
         (first_id + 101, paragraphs("that", 80)),
     ]
+
+
+def embedding_rows(n_rows, dimensions):
+    """``(vec_id, embedding, label)``: a third equal, some on a coarse grid, and some odd ones."""
+    rng = random.Random(n_rows)
+
+    def vector(i):
+        if i % 3 == 0:
+            return [0.25] * dimensions
+        return [rng.gauss(0, 0.2) if i % 3 == 1 else rng.randint(-1, 1) / 2 for _ in range(dimensions)]
+
+    rows = [(i, vector(i), rng.choice([None, 0, 0, 1, i])) for i in range(n_rows)]
+    odd = [[bad, *vector(1)[1:]] for bad in (None, math.nan, -math.inf)] + [None, [], [0.5]]
+    rows += [(-1 - i, embedding, 1) for i, embedding in enumerate(odd)]
+    return [*rows, rows[1], rows[1], (2, vector(1), 0), (None, vector(1), 0), (5, [*vector(1), 1.0], 0)]
+
+
+def write_embeddings(spark, folder, rows):
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    with_clashing_columns(table).write.parquet(f"{folder}/embeddings.parquet")
+
+
+def usable_vectors(rows, scale):
+    return [
+        (i, [math.floor(scale * x) for x in embedding], label)
+        for i, embedding, label in rows
+        if embedding is not None and all(x is not None and math.isfinite(x) for x in embedding)
+    ]
