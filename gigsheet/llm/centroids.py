@@ -30,7 +30,7 @@ def _squared_distance(vector: Column, centroid: Sequence[int]) -> Column:
 
 
 def nearest_centroid(vector: Column, centroids: Centroids) -> Column:
-    """``(distance, cluster)`` of the nearest of one or more centroids; the first, if several tie."""
+    """``(distance, cluster)`` of the nearest of one or more centroids; the first of a tie."""
     choices = (
         F.struct(_squared_distance(vector, centroid).alias("distance"), F.lit(i).alias("cluster"))
         for i, centroid in enumerate(centroids)
@@ -51,7 +51,7 @@ def _sum_type(vectors: DataFrame) -> str:
 
 
 def _moved(vectors: DataFrame, centroids: Centroids, sum_type: str) -> Centroids:
-    """Each centroid at the floored mean of the vectors nearest to it, or where it was if none is."""
+    """Each centroid at the floored mean of its vectors, or where it was if it has none."""
     cluster = nearest_centroid(F.col("vector"), centroids)["cluster"].alias("cluster")
     sums = (F.expr(f"sum(vector[{i}]::{sum_type})") for i in range(len(centroids[0])))
     totals = vectors.select(cluster, "vector").groupBy("cluster").agg(F.count("*"), *sums)
@@ -92,12 +92,12 @@ def assign_clusters(vectors: DataFrame, centroids: Centroids) -> DataFrame:
 
 
 def with_inertia(assigned: DataFrame) -> DataFrame:
-    """Add ``cluster_inertia`` and ``inertia``: distances summed over a row's cluster and over all."""
+    """Add ``cluster_inertia`` and ``inertia``: the distances of a row's cluster, and of all."""
     assigned = materialize(assigned)
     totals = dict(assigned.groupBy("cluster").agg(saturating_sum("distance")).collect())
     by_cluster = _literal(totals.get(number, 0) for number in range(max(totals, default=0) + 1))
-    inertia = F.lit(min(sum(totals.values()), LONG_MAX)).cast("long")
-    return assigned.withColumns({"cluster_inertia": F.get(by_cluster, "cluster"), "inertia": inertia})
+    inertia = F.lit(min(sum(totals.values()), LONG_MAX)).cast("long").alias("inertia")
+    return assigned.select("*", F.get(by_cluster, "cluster").alias("cluster_inertia"), inertia)
 
 
 def centroid_digest(cluster: Column, centroids: Centroids) -> Column:

@@ -44,7 +44,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    """The hashes of a text's distinct terms: the lower-cased runs between blanks and punctuation."""
+    """The hashes of a text's distinct terms: lower-cased runs between blanks and punctuation."""
     words = F.array_remove(F.split(F.lower(F.ifnull(text, F.lit(""))), _BETWEEN_TERMS), "")
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
@@ -142,7 +142,7 @@ def with_fingerprints(
     """Add, under ``name``, the fingerprint of each row's whole text: eight characters per subset.
 
     It depends on nothing but the text and the lexicon, so equal texts have equal fingerprints. A
-    text with fewer than ``min_terms`` terms of the lexicon is signed with all its terms, or it would
+    text with fewer than ``min_terms`` terms of the lexicon is signed with all its terms, lest it
     look like unrelated ones. A null text is empty, and has dashes for all its signatures.
 
     Every row is kept with all its columns, whatever they hold; one called ``name`` is replaced. An
@@ -160,7 +160,8 @@ def likeness(fingerprint: Column, other: Column) -> Column:
 
     It runs from 0 to 1. Two texts without any term are alike, and a null fingerprint gives null.
     """
-    signatures = (F.regexp_extract_all(side, F.lit("." * _DIGITS), 0) for side in (fingerprint, other))
+    one_signature = F.lit("." * _DIGITS)
+    signatures = (F.regexp_extract_all(side, one_signature, 0) for side in (fingerprint, other))
     agreements = F.zip_with(*signatures, lambda a, b: F.when(F.greatest(a, b) != _NO_TERMS, a == b))
 
     def share(told: Column) -> Column:

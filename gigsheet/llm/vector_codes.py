@@ -48,7 +48,7 @@ class EqualAverageSearch:
         return iter(sorted(range(len(self._steps)), key=lambda step: abs(step - home)))
 
     def _best_of(self, step: int, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each part's nearest entry of one step, and its distance less the part's squared length."""
+        """Each part's nearest entry of one step, and the distance less its squared length."""
         entries = self._entries[self._steps[step]]
         offsets = parts @ (-2 * entries.T) + (entries * entries).sum(axis=1)
         self.n_compared += offsets.size
@@ -67,7 +67,8 @@ class EqualAverageSearch:
             if len(rows):
                 found, offsets = self._best_of(step, parts[rows])
                 distances = squares[rows] + offsets
-                wins = (distances < best[rows]) | (distances == best[rows]) & (found < indexes[rows])
+                is_tie = distances == best[rows]
+                wins = np.where(is_tie, found < indexes[rows], distances < best[rows])
                 indexes[rows[wins]], best[rows[wins]] = found[wins], distances[wins]
         return indexes, best
 
@@ -122,7 +123,7 @@ def _sum_parts(shared: Broadcast, batches: Batches) -> Batches:
 def fit_codebooks(
     vectors: DataFrame, *, n_parts: int, rounds: int, n_entries: int = MAX_ENTRIES
 ) -> np.ndarray:
-    """The entries by part, index and place, after so many rounds over all ``(vec_id, vector)`` rows.
+    """The entries by part, index and place, after some rounds over all ``(vec_id, vector)`` rows.
 
     They start as the parts of the rows with the least ids. Rows without an id come last, and rows
     with one id in the order of their vectors. A round replaces each entry by the floored mean of
@@ -134,7 +135,7 @@ def fit_codebooks(
     """
     longest = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
     if n_entries > MAX_ENTRIES or longest > MAX_DIMENSIONS:
-        raise ValueError(f"at most {MAX_ENTRIES} entries of {MAX_DIMENSIONS} components are allowed")
+        raise ValueError(f"at most {MAX_ENTRIES} entries of {MAX_DIMENSIONS} components will fit")
     firsts = vectors.orderBy(F.asc_nulls_last("vec_id"), "vector").select("vector").head(n_entries)
     firsts = pa.array([row.vector for row in firsts], pa.list_(pa.int64()))
     codebooks = _cut_into_parts(firsts, n_parts, -(-longest // n_parts)).copy()
@@ -173,9 +174,10 @@ def encode_vectors(vectors: DataFrame, codebooks: np.ndarray) -> DataFrame:
     """
     n_parts, n_entries, width = codebooks.shape
     rows = vectors.drop("code", "error").where(F.isnotnull("vector") & F.lit(n_entries > 0))
-    schema = StructType(rows.drop("vector").schema.fields).add("code", "binary").add("error", "long")
+    rows = rows.withColumn("vector", F.slice("vector", 1, n_parts * width))
+    schema = StructType([*rows.drop("vector").schema]).add("code", "binary").add("error", "long")
     encode = partial(_encode, rows.sparkSession.sparkContext.broadcast(codebooks))
-    return rows.withColumn("vector", F.slice("vector", 1, n_parts * width)).mapInArrow(encode, schema)
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_vectors(coded: DataFrame, codebooks: np.ndarray) -> DataFrame:

@@ -86,14 +86,13 @@ def embedding_rows(n_rows, dimensions):
     rng = random.Random(n_rows)
 
     def vector(i):
-        if i % 3 == 0:
-            return [0.25] * dimensions
-        return [rng.gauss(0, 0.2) if i % 3 == 1 else rng.randint(-1, 1) / 2 for _ in range(dimensions)]
+        return [(0.25, rng.gauss(0, 0.2), rng.randint(-1, 1) / 2)[i % 3] for _ in range(dimensions)]
 
     rows = [(i, vector(i), rng.choice([None, 0, 0, 1, i])) for i in range(n_rows)]
     odd = [[bad, *vector(1)[1:]] for bad in (None, math.nan, -math.inf)] + [None, [], [0.5]]
     rows += [(-1 - i, embedding, 1) for i, embedding in enumerate(odd)]
-    return [*rows, rows[1], rows[1], (2, vector(1), 0), (None, vector(1), 0), (5, [*vector(1), 1.0], 0)]
+    rows += [(2, vector(1), 0), (None, vector(1), 0), (5, [*vector(1), 1.0], 0)]
+    return [*rows, rows[1], rows[1]]
 
 
 def write_embeddings(spark, folder, rows):

@@ -65,8 +65,8 @@ def test_likeness_falls_with_the_share_of_changed_terms(spark):
     lexicon = fit_lexicon(documents(spark, enumerate(map(" ".join, texts))))
 
     def against(change):
-        pairs = [(" ".join(own), " ".join(change(own, texts[i - 1]))) for i, own in enumerate(texts)]
-        return likenesses(spark, lexicon, pairs)
+        changed = (" ".join(change(own, texts[i - 1])) for i, own in enumerate(texts))
+        return likenesses(spark, lexicon, list(zip(map(" ".join, texts), changed)))
 
     assert set(against(lambda own, _: [*reversed(own), "THE", "never-seen"])) == {1.0}
     touched = against(lambda own, _: edited(own, 0, 3))

@@ -87,7 +87,7 @@ def test_the_samples_are_coded_as_by_brute_force(spark, sample_dir):
     [
         (embedding_rows(900, 8), np.int64),
         ([(7, [], None)], np.int64),
-        ([(i, [math.ldexp(i % 300 - 149, 44), i / 7, 0.0, 1e9], i % 2) for i in range(310)], object),
+        ([(i, [math.ldexp(i % 300 - 149, 44), i / 7, 0.0, 1e9], 1) for i in range(310)], object),
     ],
     ids=["odd rows and ties", "one empty vector", "huge components"],
 )
