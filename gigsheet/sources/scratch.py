@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gigsheet.sources.folders import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -90,6 +92,21 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+@contextmanager
+def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Has Spark remove the shuffle files of each query in the ``with`` block when the query ends.
+
+    By default they stay until the driver happens to collect its garbage. A job that stores the
+    result of each step never reads them again, and so needs the disk of its largest step only.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class LoopState:
     """The state of an iterative job. Saving a new state frees the one before it."""
 
