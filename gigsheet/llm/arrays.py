@@ -36,6 +36,18 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def starts_of_groups(*keys: np.ndarray) -> np.ndarray:
+    """Marks the first row, and those in which a key changes."""
+    is_new = np.ones(len(keys[0]), bool)
+    is_new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return is_new
+
+
+def groups(is_new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and the last row of each group, and the group of each row."""
+    return np.flatnonzero(is_new), np.flatnonzero(np.roll(is_new, -1)), np.cumsum(is_new) - 1
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of unsigned 64-bit values: the SplitMix64 finaliser."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,57 +1,95 @@
-"""Shuffles numpy records that are too small and too many to travel as one Spark row each."""
+"""Shuffles numpy records that are too small and too many to travel as one Spark row each.
 
-from collections.abc import Iterable, Iterator
+A row is a compressed block of records for one bucket. No task fills more than ``MAX_FAN_OUT``
+blocks at a time, or they would shrink to single records as the buckets grow in number. Records
+reach their buckets in as many shuffles as that takes: one for half a billion, two for a thousand
+times as many.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from gigsheet.llm.arrays import Batches, chunks
 
-BLOCKS = "bucket long, n_records long, block binary"
+MAX_FAN_OUT = 1024
+RECORDS_PER_BUCKET = 1 << 19
 
+_BLOCKS = "bucket long, n_records long, block binary"
 _BYTES_AT_ONCE = 16 << 20
+# Each record travels with the number of the bucket that it is bound for.
+_ADDRESS = np.dtype("<u4")
+
+# Yields arrays of records, each with the hashes that choose their buckets.
+Producer = Callable[[Batches], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
-def _blocks(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    buckets = np.concatenate([buckets for _, buckets in parts])
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-    data = np.concatenate([records.view(np.uint8) for records, _ in parts]).reshape(len(order), -1)
-    data, buckets = data.take(order, axis=0), buckets[order].astype(np.int64)
-    cuts, codec = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1)), pa.Codec("zstd")
+def _blocks(data: np.ndarray, sender: int, n_settled: int) -> pa.RecordBatch:
+    """Send rows of bytes to buckets that have the low digits of their addresses.
+
+    The high digits are the sender's, which keeps the buckets on the way as small as the last.
+    """
+    digits = data[:, -_ADDRESS.itemsize :].copy().view(_ADDRESS).ravel() % n_settled
+    order = np.argsort(digits.astype(np.min_scalar_type(n_settled)), kind="stable")
+    data, digits = data.take(order, axis=0), digits[order].astype(np.int64)
+    cuts, codec = np.flatnonzero(np.diff(digits, prepend=-1, append=-1)), pa.Codec("zstd")
     # With the same byte of all records side by side, the unused high bytes take no room.
     blocks = [codec.compress(data[i:j].T.tobytes(), asbytes=True) for i, j in pairwise(cuts)]
-    columns = {"bucket": buckets[cuts[:-1]], "n_records": np.diff(cuts), "block": blocks}
-    return pa.record_batch(columns)
+    buckets = sender - sender % n_settled + digits[cuts[:-1]]
+    return pa.record_batch({"bucket": buckets, "n_records": np.diff(cuts), "block": blocks})
 
 
-def pack(parts: Iterable[tuple[np.ndarray, np.ndarray]], n_buckets: int) -> Batches:
-    """Rows of ``BLOCKS`` for arrays of records, each with the hashes that choose their buckets."""
-    waiting, n_bytes = [], 0
-    for records, hashes in parts:
-        waiting.append((records, hashes % np.uint64(n_buckets)))
+def _send(produce: Producer, n_buckets: int, fan_out: int, batches: Batches) -> Batches:
+    sender, waiting, n_bytes = TaskContext.get().partitionId() * fan_out % n_buckets, [], 0
+    for records, hashes in produce(batches):
+        fields = (records, (hashes % np.uint64(n_buckets)).astype(_ADDRESS))
+        waiting.append(np.hstack([own.view(np.uint8).reshape(-1, own.itemsize) for own in fields]))
         if (n_bytes := n_bytes + records.nbytes) >= _BYTES_AT_ONCE:
-            yield _blocks(waiting)
+            yield _blocks(np.concatenate(waiting), sender, fan_out)
             waiting, n_bytes = [], 0
     if n_bytes:
-        yield _blocks(waiting)
-
+        yield _blocks(np.concatenate(waiting), sender, fan_out)
 
-def by_bucket(blocks: DataFrame) -> DataFrame:
-    """Bring the blocks of each bucket together, for :func:`unpack`."""
-    return blocks.repartition("bucket").sortWithinPartitions("bucket")
 
-
-def unpack(batches: Batches, record: np.dtype) -> Iterator[np.ndarray]:
-    """All records of one bucket after another."""
-    codec = pa.Codec("zstd")
+def _received(batches: Batches, record: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket's number, and one row of bytes for each of its addressed records."""
+    codec, width = pa.Codec("zstd"), record.itemsize + _ADDRESS.itemsize
 
     def planes(row: dict) -> np.ndarray:
-        data = codec.decompress(row["block"], row["n_records"] * record.itemsize, asbytes=True)
-        return np.frombuffer(data, np.uint8).reshape(record.itemsize, -1)
+        data = codec.decompress(row["block"], row["n_records"] * width, asbytes=True)
+        return np.frombuffer(data, np.uint8).reshape(width, -1)
 
     rows = (row for chunk in chunks(batches, "block") for row in chunk.to_pylist())
-    for _, own in groupby(rows, itemgetter("bucket")):
-        yield np.concatenate([*map(planes, own)], axis=1).T.ravel().view(record)
+    for bucket, own in groupby(rows, itemgetter("bucket")):
+        yield bucket, np.concatenate([*map(planes, own)], axis=1).T
+
+
+def _relay(record: np.dtype, n_settled: int, batches: Batches) -> Batches:
+    for bucket, data in _received(batches, record):
+        yield _blocks(data, bucket, n_settled)
+
+
+def into_buckets(rows: DataFrame, produce: Producer, record: np.dtype, n_records: int) -> DataFrame:
+    """The blocks of about ``n_records`` records, bucket by bucket, for :func:`unpack`."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_wanted = max(2 * n_tasks, n_records // RECORDS_PER_BUCKET)
+    n_shuffles = math.ceil(math.log(n_wanted, MAX_FAN_OUT))
+    fan_out = min(math.ceil(n_wanted ** (1 / n_shuffles)), MAX_FAN_OUT)
+    steps = [partial(_send, produce, fan_out**n_shuffles, fan_out)]
+    steps += [partial(_relay, record, fan_out**n) for n in range(2, n_shuffles + 1)]
+    for step in steps:
+        rows = rows.mapInArrow(step, _BLOCKS).repartition("bucket").sortWithinPartitions("bucket")
+    return rows
+
+
+def unpack(batches: Batches, record: np.dtype) -> Iterator[np.ndarray]:
+    """All records of one bucket after another."""
+    for _, data in _received(batches, record):
+        yield data[:, : record.itemsize].ravel().view(record)

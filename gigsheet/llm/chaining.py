@@ -1,16 +1,18 @@
 """Turns the seed matches between two documents into chains, and a chain into aligned passages.
 
-A match is ``(start, source_start, length)``, counted in words.
+A match is ``(start, source_start, length)`` and a passage ``(start, end, source_start, source_end,
+identity)``, counted in words.
 """
 
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 Match = tuple[int, int, int]
+Passage = tuple[int, int, int, int, float]
 
 # What each skipped word of either document costs a chain, where a matched word earns one.
 GAP_COST = 0.1
@@ -18,6 +20,8 @@ GAP_COST = 0.1
 MAX_GAP = 100
 # An alignment ends once its score has fallen this far below its best.
 _MAX_DROP = MAX_GAP / 4
+# A word that neither text has elsewhere is no chance match, and makes up for this many edits.
+_RARE_WORTH = 4
 
 
 class _PrefixMaximum:
@@ -122,15 +126,24 @@ def _extend(words: Sequence[int], source: Sequence[int], chain: Iterable[Match])
     return grown
 
 
-def _best_continuation(words: Sequence[int], source: Sequence[int]) -> list[tuple[int, int]]:
+def _worths(words: Sequence[int], source: Sequence[int]) -> np.ndarray:
+    """What a match of each word earns."""
+    _, numbers, counts = np.unique([*words, *source], return_inverse=True, return_counts=True)
+    return np.where(counts[numbers[: len(words)]] <= 2, _RARE_WORTH, 1)
+
+
+def _best_continuation(
+    words: Sequence[int], source: Sequence[int], worths: np.ndarray
+) -> list[tuple[int, int]]:
     """The matched places of the best alignment that starts where both sequences do.
 
-    A match earns one and an edit costs one. A longest common subsequence would give up a passage's
-    last few words for chance matches far beyond them.
+    A match earns its word's worth and an edit costs one. A longest common subsequence would give up
+    a passage's last few words for chance matches far beyond them.
     """
     if not words or not source:
         return []
-    gains, columns = np.where(np.equal.outer(words, source), 1, -1), np.arange(len(source) + 1)
+    gains = np.where(np.equal.outer(words, source), worths[:, None], -1)
+    columns = np.arange(len(source) + 1)
     rows, best = [-columns], (0, 0, 0)
     for i, gain in enumerate(gains, 1):
         row = rows[-1] - 1
@@ -153,12 +166,14 @@ def _best_continuation(words: Sequence[int], source: Sequence[int]) -> list[tupl
     return places[::-1]
 
 
-def _fill_gaps(words: Sequence[int], source: Sequence[int], exact: list[Match]) -> list[Match]:
+def _fill_gaps(
+    words: Sequence[int], source: Sequence[int], worths: np.ndarray, exact: list[Match]
+) -> list[Match]:
     """An alignment that runs through the exact matches, and beyond them as far as it gains."""
     if not exact:
         return []
     i, j, _ = exact[0]
-    before = _best_continuation(words[:i][::-1], source[:j][::-1])
+    before = _best_continuation(words[:i][::-1], source[:j][::-1], worths[:i][::-1])
     blocks = [(i - 1 - x, j - 1 - y, 1) for x, y in reversed(before)]
     for start, source_start, length in exact:
         overlap = max(i - start, j - source_start, 0)
@@ -167,50 +182,81 @@ def _fill_gaps(words: Sequence[int], source: Sequence[int], exact: list[Match])
             blocks += [(i + x, j + y, 1) for x, y in between]
             blocks.append((start + overlap, source_start + overlap, length - overlap))
             i, j = start + length, source_start + length
-    return blocks + [(i + x, j + y, 1) for x, y in _best_continuation(words[i:], source[j:])]
+    after = _best_continuation(words[i:], source[j:], worths[i:])
+    return blocks + [(i + x, j + y, 1) for x, y in after]
 
 
-def _best_stretches(blocks: list[Match], edit_cost: float) -> Iterator[list[Match]]:
-    """Split an alignment into stretches that each end where their score is highest."""
+def _best_stretches(blocks: list[Match], gains: Sequence[int]) -> Iterator[list[Match]]:
+    """Split an alignment into stretches that each end where their score is last at its highest."""
     first = 0
     while first < len(blocks):
-        score = best = blocks[first][2]
+        score = best = gains[first]
         last = first
         for i in range(first + 1, len(blocks)):
-            score -= edit_cost * _edits(blocks[i - 1], blocks[i])
-            if score <= max(0, best - _MAX_DROP):
+            score -= _edits(blocks[i - 1], blocks[i])
+            if score < max(0, best - _MAX_DROP):
                 break
-            if (score := score + blocks[i][2]) > best:
+            if (score := score + gains[i]) >= best:
                 best, last = score, i
         yield blocks[first : last + 1]
         first = last + 1
 
 
-def _passage(stretch: list[Match]) -> tuple[int, int, int, int, float]:
+def _passage(stretch: list[Match]) -> Passage:
     (start, source_start, _), (last, source_last, length) = stretch[0], stretch[-1]
     matched = sum(block[2] for block in stretch)
     identity = matched / (matched + sum(_edits(*pair) for pair in pairwise(stretch)))
     return start, last + length, source_start, source_last + length, identity
 
 
+def _alike_parts(stretch: list[Match], min_words: int, min_identity: float) -> list[list[Match]]:
+    """Few parts of a stretch that are long and alike enough, and cover all other such parts."""
+    # A part is alike enough if the balance after it is no lower than that before it.
+    before, after = [], []
+    for i, block in enumerate(stretch):
+        before.append(after[-1] - min_identity * _edits(stretch[i - 1], block) if i else 0.0)
+        after.append(before[-1] + (1 - min_identity) * block[2])
+    best_from_the_end, parts = list(accumulate(reversed(after), max)), []
+    for first, balance in enumerate(before):
+        last = len(stretch) - 1 - bisect_left(best_from_the_end, balance - 1e-6)
+        n_words = stretch[last][0] + stretch[last][2] - stretch[first][0]
+        if n_words >= min_words and (not parts or last > parts[-1][1]):
+            if len(parts) > 1 and first <= parts[-2][1]:
+                parts.pop()
+            parts.append((first, last))
+    return [stretch[first : last + 1] for first, last in parts]
+
+
+def _passages_along(
+    blocks: list[Match], gains: Sequence[int], min_words: int, min_identity: float
+) -> list[Passage]:
+    stretches = _best_stretches(blocks, gains)
+    return [_passage(p) for own in stretches for p in _alike_parts(own, min_words, min_identity)]
+
+
+def proven_passages(chain: list[Match], min_words: int, min_identity: float) -> list[Passage]:
+    """The passages that a chain holds even if no word in its gaps matches."""
+    return _passages_along(chain, [length for *_, length in chain], min_words, min_identity)
+
+
 def align_chain(
     words: Sequence[int],
     source: Sequence[int],
     chain: Iterable[Match],
     min_words: int,
     min_identity: float,
-) -> list[tuple[int, int, int, int, float]]:
-    """``(start, end, source_start, source_end, identity)`` of the passages along a chain.
+) -> list[Passage]:
+    """The passages along a chain: all parts of its alignment that are long and alike enough.
 
-    Identity is the share of matched words among matches and edits. Every verbatim stretch of
-    ``min_words`` that holds one of the chain's matches lies inside a passage.
+    Identity is the share of matched words among matches and edits. An alignment ends where further
+    matches no longer make up for the edits before them, so that a common word, met by chance, does
+    not turn a shorter quote into a passage. Every verbatim stretch of ``min_words`` that holds one
+    of the chain's matches lies inside a passage.
     """
-    exact, passages = _extend(words, source, chain), []
-    strict_cost = min_identity / max(1 - min_identity, 1e-9)
-    for stretch in _best_stretches(_fill_gaps(words, source, exact), 1):
-        is_alike = _passage(stretch)[-1] >= min_identity
-        passages += map(_passage, [stretch] if is_alike else _best_stretches(stretch, strict_cost))
-    passages = [passage for passage in passages if passage[1] - passage[0] >= min_words]
+    exact, worths = _extend(words, source, chain), _worths(words, source)
+    blocks, earned = _fill_gaps(words, source, worths, exact), [0, *worths.cumsum().tolist()]
+    gains = [earned[start + length] - earned[start] for start, _, length in blocks]
+    passages = _passages_along(blocks, gains, min_words, min_identity)
     for start, source_start, length in exact:
         if length >= min_words and not any(p[0] <= start <= p[1] - length for p in passages):
             passages.append(_passage([(start, source_start, length)]))

@@ -1,49 +1,39 @@
 """Finds and removes passages that an earlier document already has, verbatim or lightly edited.
 
 1. Every word k-mer is a seed, with k so small that each passage keeps some despite its edits.
-2. Every seed is joined to its first and its preceding occurrence in the corpus, so a passage that
-   a million documents share makes two million matches, not their square.
-3. Where a passage has several earlier occurrences, its seeds may lead to different partial copies.
-   Such stretches are seeded again, with every k-mer as long as the shortest wanted passage.
-4. The matches between two documents are chained, and promising chains are aligned word by word.
-5. A stretch of common seeds that is still not within a passage is aligned with one copy of every
-   distinct earlier stretch that has one of its rarest seeds.
-
-A text is shuffled only if it has, or is the source of, such a chain.
+2. Every seed is joined to its first place in the corpus, which represents all that have it.
+3. The matches between two documents are chained. A chain may prove a passage by itself.
+4. Where a text has enough shared seeds for a passage but none is proven, its representatives may
+   be partial copies that hide the full one. Such regions are seeded again with keys that partial
+   copies lack, and steps 2 and 3 are repeated among them.
+5. The chains are aligned word by word.
+
+Each seed makes one link, so all steps grow in proportion to the corpus, however many documents
+share a line or a template.
 """
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigsheet.llm.arrays import Batches, binary_rows, chunks, list_rows, ranges
-from gigsheet.llm.buckets import BLOCKS, by_bucket, unpack
-from gigsheet.llm.chaining import Match, align_chain, collinear_chains, fuse
+from gigsheet.llm.arrays import Batches, binary_rows, chunks
+from gigsheet.llm.chaining import align_chain
 from gigsheet.llm.corpus import texts
-from gigsheet.llm.seeding import OCCURRENCE, PassageSearch, SharedSeeds, all_seeds, link_seeds
-from gigsheet.llm.words import Words, gram_hashes
-from gigsheet.operators.joins import lookup, tiled_join
-from gigsheet.operators.sieve import sieve, sparse_lookup
-from gigsheet.sources.scratch import free_shuffles, materialize, materialized, scratch_tables
-
-_SEED = "seed long, doc_id long, start int, is_first boolean"
-_SPAN = ("doc_id", "source_id", "start", "end", "source_start", "source_end")
-_SPAN_COLUMNS = ", ".join(f"{name} long" for name in _SPAN)
-_CHAIN = f"{_SPAN_COLUMNS}, matches binary"
-_LEADS = f"""doc_id long, chains array<struct<{_CHAIN}>>,
-    probes array<struct<start int, seed long, shape long, low int, high int>>,
-    stretches array<struct<first int, last int>>"""
-_ROWS_PER_BATCH = 2048
-_SEEDS_PER_BUCKET = 1 << 19
+from gigsheet.llm.leads import LEADS, SPAN, region_leads, text_leads
+from gigsheet.llm.seed_links import link_seeds
+from gigsheet.llm.seeding import WORD, PassageSearch, region_seeds, text_seeds
+from gigsheet.llm.words import Words
+from gigsheet.operators.joins import lookup
+from gigsheet.operators.sieve import sieve
+from gigsheet.sources.scratch import materialize, passing_shuffles, scratch_tables
+
+_PASSAGES = ", ".join([*(f"{name} long" for name in SPAN), "identity double"])
 
 Hold = Callable[[DataFrame], DataFrame]
 
@@ -57,10 +47,8 @@ def _fingerprints(batches: Batches) -> Batches:
         yield pa.record_batch(columns)
 
 
-def _set_copies_aside(
-    docs: DataFrame, min_words: int, hold: Hold
-) -> tuple[DataFrame, DataFrame, int]:
-    """One row per text to search, the passages that are whole copied texts, and the word count."""
+def _set_copies_aside(docs: DataFrame, min_words: int, hold: Hold) -> tuple[DataFrame, DataFrame]:
+    """One row per text to search, and the passages that are whole copied texts."""
     by_id = hold(
         docs.mapInArrow(_fingerprints, "doc_id long, n_words long, digest binary")
         .groupBy("doc_id")
@@ -77,205 +65,78 @@ def _set_copies_aside(
     )
     copies = lookup(usable, firsts.where("n > 1"), "digest", "inner").where("doc_id > source_id")
     whole = copies.selectExpr("doc_id", "source_id", "0L", "n_words", "0L", "n_words", "1D")
-    whole = hold(whole.toDF(*_SPAN, "identity"))
+    whole = hold(whole.toDF(*SPAN, "identity"))
 
     irregular = by_id.where("n_rows > 1").selectExpr("doc_id", "is_ambiguous AS is_skipped")
     irregular = irregular.union(whole.selectExpr("doc_id", "true"))
     irregular = hold(irregular.groupBy("doc_id").agg(F.max("is_skipped").alias("is_skipped")))
     suspects, others = sieve(docs, irregular, "doc_id")
     searched = lookup(suspects, irregular, "doc_id").where("is_skipped IS NOT TRUE")
-    n_words = usable.agg(F.sum("n_words")).first()[0] or 0
-    return others.union(searched.select("doc_id", "text").distinct()), whole, n_words
-
-
-def _seed_rows(
-    chunk: pa.RecordBatch, bounds: np.ndarray, grams: np.ndarray, chosen: np.ndarray
-) -> pa.RecordBatch:
-    """``is_first`` marks the first occurrence of a seed within its document."""
-    rows, seeds = np.searchsorted(bounds, chosen, "right") - 1, grams[chosen].view(np.int64)
-    return pa.record_batch(
-        {
-            "seed": seeds,
-            "doc_id": chunk["doc_id"].take(rows),
-            "start": (chosen - bounds[rows]).astype(np.int32),
-            "is_first": ~pd.Index(seeds + rows).duplicated(),
-        }
-    )
-
-
-def _long_seeds(search: PassageSearch, batches: Batches) -> Batches:
-    for chunk in chunks(batches):
-        words, stretches = Words(chunk["text"]), chunk["stretches"]
-        rows = np.repeat(np.arange(len(chunk)), stretches.value_lengths())
-        places = stretches.flatten().flatten()
-        first, last = (words.bounds[rows] + place.to_numpy() for place in places)
-        last = np.minimum(last, words.bounds[rows + 1] - search.min_words)
-        chosen = ranges(first, np.maximum(last - first + 1, 0))
-        yield _seed_rows(chunk, words.bounds, gram_hashes(words.hashes(), search.min_words), chosen)
-
-
-def _shared_seeds(seeds: DataFrame, hold: Hold) -> DataFrame:
-    """The occurrences of seeds that several documents have, with the first and the count."""
-    with materialized(seeds) as stored:
-        firsts = stored.groupBy("seed").agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("start", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_start"),
-            F.max("doc_id").alias("last_id"),
-            F.count("*").alias("n"),
-        )
-        with materialized(firsts.where("source_id < last_id").drop("last_id")) as shared:
-            return hold(sparse_lookup(stored, shared, "seed", "inner").drop("seed", "is_first"))
-
-
-def _framed(min_words: int, doc_id: int, source_id: int, chain: list[Match]) -> dict:
-    """A chain with the ranges of both texts around it; its matches count from their starts."""
-    start, source_start = (max(place - min_words, 0) for place in chain[0][:2])
-    end, source_end = (place + chain[-1][2] + min_words for place in chain[-1][:2])
-    matches = np.array([(i - start, j - source_start, n) for i, j, n in chain], np.int32)
-    span = (doc_id, source_id, start, end, source_start, source_end)
-    return dict(zip(_SPAN, span), matches=matches.tobytes())
-
-
-def _read_leads(search: PassageSearch, batches: Batches) -> Batches:
-    def per_document(doc_ids: np.ndarray, owners: np.ndarray, items: pa.RecordBatch) -> pa.Array:
-        order = np.argsort(owners, kind="stable")
-        offsets = np.append(np.searchsorted(owners[order], doc_ids), len(owners))
-        return list_rows(items.take(order).to_struct_array(), offsets)
-
-    chain_type = pa.schema({**dict.fromkeys(_SPAN, pa.int64()), "matches": pa.binary()})
-    for occurrences in unpack(batches, OCCURRENCE):
-        seeds = SharedSeeds(occurrences, search)
-        chains = [_framed(search.min_words, *found) for found in seeds.chains()]
-        chains = pa.RecordBatch.from_pylist(chains, chain_type)
-        leads = {"doc_id": seeds.doc_ids}
-        leads["chains"] = per_document(seeds.doc_ids, chains["doc_id"].to_numpy(), chains)
-        probes = seeds.probes()
-        leads["probes"] = per_document(seeds.doc_ids, probes.pop("doc_id"), pa.record_batch(probes))
-        runs = seeds.crowded_runs()
-        leads["stretches"] = per_document(seeds.doc_ids, runs.pop("doc_id"), pa.record_batch(runs))
-        yield pa.record_batch(leads)
-
-
-def _leads(docs: DataFrame, n_words: int, search: PassageSearch) -> DataFrame:
-    """Rows of ``_LEADS``: per document, what :class:`SharedSeeds` makes of its seeds."""
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(2 * n_tasks, n_words // _SEEDS_PER_BUCKET)
-    seeds = by_bucket(docs.mapInArrow(partial(all_seeds, search, n_buckets), BLOCKS))
-    occurrences = by_bucket(seeds.mapInArrow(partial(link_seeds, n_buckets), BLOCKS))
-    return occurrences.mapInArrow(partial(_read_leads, search), _LEADS)
-
-
-def _hidden_anchors(leads: DataFrame, passages: DataFrame, hold: Hold) -> DataFrame:
-    """Joins the probes that no passage surrounds to the first copy of each distinct stretch."""
-
-    def is_open(probe: Column) -> Column:
-        return ~F.exists("spans", lambda span: (span.start <= probe.low) & (probe.high <= span.end))
-
-    span = F.struct("start", "end")
-    found = passages.groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
-    probed = leads.where("size(probes) > 0").select("doc_id", "probes")
-    unsettled = hold(
-        probed.join(found, "doc_id", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .select("doc_id", F.inline(F.filter("probes", is_open)))
-        .select("doc_id", "start", "seed")
-    )
-    suspects, _ = sieve(probed.select("doc_id", F.inline("probes")), unsettled, "seed")
-    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
-    firsts = suspects.groupBy("seed", "shape").agg(F.min(place).alias("place"))
-    return tiled_join(unsettled, hold(firsts.select("seed", "place.*")), ["seed"])
-
-
-def _runs(starts: list[int], max_step: int) -> Iterator[list[int]]:
-    cuts = [i for i in range(1, len(starts)) if starts[i] - starts[i - 1] > max_step]
-    return (starts[i:j] for i, j in pairwise([0, *cuts, len(starts)]) if i < j)
-
-
-def _chains_by_source(anchors: list[tuple], min_words: int) -> Iterator[tuple[int, list[Match]]]:
-    """All of one document's chains, with their sources."""
-    long = [start for _, start, length, *_ in anchors if length == min_words]
-    # A few long seeds cover the same words as all those in between.
-    covering = {start for run in _runs(long, 1) for start in (*run[::min_words], run[-1])}
-
-    matches = defaultdict(list)
-    for _, start, length, source_id, source_start in anchors:
-        if length < min_words or start in covering:
-            matches[source_id].append((start, source_start, length))
-    for source_id, own in matches.items():
-        for chain in collinear_chains(fuse(own)) if len(own) > 1 else [own]:
-            yield source_id, chain
-
-
-def _chain(min_words: int, batches: Batches) -> Batches:
-    anchors = (row for b in batches for row in zip(*(c.to_numpy().tolist() for c in b.columns)))
-    chains = (
-        _framed(min_words, doc_id, *found)
-        for doc_id, own in groupby(anchors, itemgetter(0))
-        for found in _chains_by_source(list(own), min_words)
-    )
-    while rows := list(islice(chains, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _chained(anchors: DataFrame, length: int, search: PassageSearch) -> DataFrame:
-    """The chains of those matches of ``length`` words that lead to earlier documents."""
-    return (
-        anchors.where("doc_id > source_id")
-        .select("doc_id", "start", F.lit(length).alias("length"), "source_id", "source_start")
-        .repartition("doc_id")
-        .sortWithinPartitions("doc_id", "start")
-        .mapInArrow(partial(_chain, search.min_words), _CHAIN)
-    )
+    return others.union(hold(searched.select("doc_id", "text").distinct())), whole
 
 
 def _hash_words(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        hashes = binary_rows(words.hashes().astype(np.uint32), words.bounds)
+        hashes = binary_rows(words.hashes().astype(WORD), words.bounds)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "words": hashes})
 
 
+def _with_words(ranges: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the hashed ``words`` from ``start`` to ``end`` of ``doc_id`` to stored rows."""
+    suspects, _ = sieve(docs, ranges, "doc_id")
+    hashed = suspects.mapInArrow(_hash_words, "doc_id long, words binary")
+    start, end = (F.col(name) * WORD.itemsize for name in ("start", "end"))
+    joined = lookup(ranges, hashed, "doc_id", "inner")
+    return joined.withColumn("words", F.substring("words", start + 1, end - start))
+
+
+def candidate_chains(docs: DataFrame, search: PassageSearch, hold: Hold = materialize) -> DataFrame:
+    """The chains worth aligning among texts with distinct ids, each with the ranges around it."""
+    links = link_seeds(docs, partial(text_seeds, search))
+    leads = hold(links.mapInArrow(partial(text_leads, search), LEADS))
+    regions = leads.where("source_id IS NULL").select("doc_id", "start", "end", "anchors")
+    links = link_seeds(hold(_with_words(regions, docs)), partial(region_seeds, search))
+    further = hold(links.mapInArrow(partial(region_leads, search), LEADS))
+    return leads.where("source_id IS NOT NULL").union(further).drop("anchors")
+
+
 def _align(search: PassageSearch, batches: Batches) -> Batches:
     min_pairs = search.min_shared(2)
 
     def passages(row: dict) -> Iterator[dict]:
-        words, source = (np.frombuffer(row[of], np.uint32).tolist() for of in ("words", "source"))
+        words, source = (np.frombuffer(row[of], WORD).tolist() for of in ("words", "source"))
         # Most short chains are a shared line, with fewer shared word pairs than any passage has.
         if sum(map(set(pairwise(source)).__contains__, pairwise(words))) < min_pairs:
             return
         chain = np.frombuffer(row["matches"], np.int32).reshape(-1, 3).tolist()
         corners = (row["start"], row["start"], row["source_start"], row["source_start"])
-        found = align_chain(words, source, chain, search.min_words, search.min_identity)
-        for *places, identity in found:
+        for *places, identity in align_chain(words, source, chain, *search):
             span = (row["doc_id"], row["source_id"], *map(sum, zip(corners, places)))
-            yield dict(zip(_SPAN, span), identity=identity)
+            yield dict(zip(SPAN, span), identity=identity)
 
     for chunk in chunks(batches, "words"):
         if rows := [passage for row in chunk.to_pylist() for passage in passages(row)]:
             yield pa.RecordBatch.from_pylist(rows)
 
 
-def _with_words(chains: DataFrame, docs: DataFrame, hold: Hold) -> DataFrame:
-    """Add the hashed ``words`` and ``source`` words of each chain's two ranges."""
-    involved = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-    suspects, _ = sieve(docs, involved, "doc_id")
-    hashed = hold(suspects.mapInArrow(_hash_words, "doc_id long, words binary").distinct())
-    for key, name, side in (("doc_id", "words", ""), ("source_id", "source", "source_")):
-        start, end = F.col(f"{side}start"), F.col(f"{side}end")
-        chains = lookup(chains, hashed.toDF(key, name), key, "inner")
-        chains = chains.withColumn(name, F.substring(name, 4 * start + 1, 4 * (end - start)))
-    return chains
-
-
-def _aligned(chains: DataFrame, docs: DataFrame, search: PassageSearch, keep: Hold) -> DataFrame:
-    """The passages along the chains, stored by ``keep``."""
-    with scratch_tables() as hold:
-        framed = _with_words(hold(chains), docs, hold)
-        free_shuffles(docs.sparkSession)
-        columns = f"{_SPAN_COLUMNS}, identity double"
-        passages = keep(framed.mapInArrow(partial(_align, search), columns))
-    free_shuffles(docs.sparkSession)
-    return passages
+def _aligned(chains: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages along stored chains. One join cuts the ranges of both sides out of the texts."""
+    sides = chains.selectExpr(
+        "struct(*) AS chain",
+        "stack(2, doc_id, start, end, source_id, source_start, source_end) AS (doc_id, start, end)",
+    )
+    is_own = F.col("doc_id") == F.col("chain.doc_id")
+    framed = (
+        _with_words(sides, docs)
+        .groupBy("chain")
+        .agg(
+            F.max(F.when(is_own, F.col("words"))).alias("words"),
+            F.max(F.when(~is_own, F.col("words"))).alias("source"),
+        )
+        .select("chain.*", "words", "source")
+    )
+    return framed.mapInArrow(partial(_align, search), _PASSAGES)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -292,8 +153,12 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     Places count words from 0, ends excluded; words are compared with A to Z lower-cased. The source
     has a smaller id, so a passage's first document is never listed for it, and neither are repeats
     within one text. Every verbatim run of ``min_words`` words that an earlier document has lies
-    within listed passages, which may overlap. Every edited passage keeps seeds, wherever its edits
-    are; its ends are where its alignment scores best.
+    within listed passages, which may overlap.
+
+    An edited passage keeps seeds wherever its edits are, and is aligned with the document that has
+    them first. Where those are partial copies, the source is found by the words that they lack.
+    That is likely but not certain: it takes two such words close together, which no still earlier
+    document has in about the same place.
 
     Null, empty and short texts have no passages, and long ones are searched whole. Repeated rows
     are one document. Rows without an id, or whose id names different texts, take no part. Other
@@ -302,18 +167,9 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     if search.seed_words < 2:
         raise ValueError("every passage must keep an unedited run of two or more words")
     docs = texts(docs).where("doc_id IS NOT NULL")
-    with scratch_tables() as hold:
-        searched, whole_copies, n_words = _set_copies_aside(docs, search.min_words, hold)
-        leads = hold(_leads(searched, n_words, search))
-        free_shuffles(docs.sparkSession)
-        stretches = leads.where("size(stretches) > 0").select("doc_id", "stretches")
-        crowded = sparse_lookup(docs, stretches, "doc_id", "inner").dropDuplicates(["doc_id"])
-        long = _shared_seeds(crowded.mapInArrow(partial(_long_seeds, search), _SEED), hold)
-
-        chains = leads.select(F.inline("chains")).union(_chained(long, search.min_words, search))
-        passages = _aligned(chains, docs, search, hold)
-        hidden = _chained(_hidden_anchors(leads, passages, hold), search.seed_words, search)
-        passages = passages.union(_aligned(hidden, docs, search, hold))
+    with passing_shuffles(docs.sparkSession), scratch_tables() as hold:
+        searched, whole_copies = _set_copies_aside(docs, search.min_words, hold)
+        passages = _aligned(candidate_chains(searched, search, hold), searched, search)
         return materialize(_outermost(passages).unionByName(whole_copies))
 
 

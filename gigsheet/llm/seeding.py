@@ -1,26 +1,30 @@
-"""Finds the word k-mers that documents share, and from them the places that are worth aligning."""
+"""The keys by which the places that may share a passage find each other.
+
+All texts are seeded with their word k-mers. Those lead to the first document that has them, which
+may hold only part of a passage. So crowded regions are seeded again, with keys that a partial copy
+lacks: whole runs of a passage's length, and single words tied to a partial copy beside them.
+"""
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from gigsheet.llm.arrays import Batches, chunks, mix, ranges
-from gigsheet.llm.buckets import pack, unpack
-from gigsheet.llm.chaining import MAX_GAP, Match, collinear_chains, fuse
+from gigsheet.llm.arrays import Batches, bytes_of, chunks, mix, ranges
+from gigsheet.llm.seed_links import SEED
 from gigsheet.llm.words import Words, gram_hashes
 
-_PLACE = [("doc_id", "<i8"), ("start", "<i4")]
-_SEED = np.dtype([("seed", "<u8"), *_PLACE])
-_LINKS = ("first", "preceding")
+# A hashed word, as alignments and regions hold it.
+WORD = np.dtype("<u4")
+# A run of a region's words that is first found at ``source_start`` in another place.
+ANCHOR = np.dtype([("start", "<i4"), ("end", "<i4"), ("source_id", "<i8"), ("source_start", "<i4")])
 
-# A seed that ``stutters`` is one word over and over.
-OCCURRENCE = np.dtype(
-    [*_PLACE, ("n", "<u4"), ("stutters", "?"), *((link, _PLACE) for link in _LINKS)]
-)
+_ANCHORS_PER_SIDE = 4
+# Two places of a word get one key if edits have shifted it by much less than this.
+_BAND_WORDS = 16
+_NO_KEY = np.iinfo(np.uint64).max
 
 
 class PassageSearch(NamedTuple):
@@ -50,173 +54,81 @@ class PassageSearch(NamedTuple):
         return max((k for k in range(1, self.min_words) if self.min_shared(k) > 0), default=0)
 
 
-def _starts_of_groups(*keys: np.ndarray) -> np.ndarray:
-    """Marks the first row, and those in which a key changes."""
-    is_new = np.ones(len(keys[0]), bool)
-    is_new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    return is_new
-
-
-def _groups(is_new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first and the last row of each group, and the group of each row."""
-    return np.flatnonzero(is_new), np.flatnonzero(np.roll(is_new, -1)), np.cumsum(is_new) - 1
+def _seeds(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    seeds = np.empty(len(keys), SEED)
+    for name, values in zip(SEED.names, (keys.view(np.int64), doc_ids, starts, length)):
+        seeds[name] = values
+    return seeds
 
 
-def all_seeds(search: PassageSearch, n_buckets: int, batches: Batches) -> Batches:
-    """Blocks of every k-mer of the texts that can hold a passage, in buckets by k-mer."""
+def text_seeds(search: PassageSearch, batches: Batches) -> Iterator[np.ndarray]:
+    """A ``SEED`` for every k-mer of the texts that can hold a passage."""
     width = search.seed_words
-
-    def seeds() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for chunk in chunks(batches):
-            words = Words(chunk["text"])
-            sizes = np.diff(words.bounds)
-            n_inside = np.where(sizes >= search.min_words, sizes - width + 1, 0)
-            grams = gram_hashes(words.hashes(), width)[ranges(words.bounds[:-1], n_inside)]
-            records = np.empty(len(grams), _SEED)
-            # Forty bits tell the seeds of one bucket apart, and alignment checks the words.
-            records["seed"] = grams >> np.uint64(24)
-            records["doc_id"] = np.repeat(chunk["doc_id"].to_numpy(), n_inside)
-            records["start"] = ranges(np.zeros_like(n_inside), n_inside)
-            yield records, grams
-
-    return pack(seeds(), n_buckets)
-
-
-def link_seeds(n_buckets: int, batches: Batches) -> Batches:
-    """Blocks of every ``OCCURRENCE`` of a seed that several documents have, in buckets by id."""
-
-    def linked(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        seeds = seeds.take(np.argsort(seeds["seed"]))
-        is_new = _starts_of_groups(seeds["seed"])
-        firsts, _, group = _groups(is_new)
-        is_shared = np.logical_or.reduceat(_starts_of_groups(seeds["doc_id"]) & ~is_new, firsts)
-        seeds = seeds.compress(is_shared[group])
-        seeds = seeds.take(np.lexsort([seeds[key] for key in ("start", "doc_id", "seed")]))
-
-        firsts, lasts, group = _groups(_starts_of_groups(seeds["seed"]))
-        partners = {"first": firsts[group]}
-        own_firsts, _, own = _groups(_starts_of_groups(seeds["seed"], seeds["doc_id"]))
-        partners["preceding"] = np.maximum(own_firsts[own] - 1, firsts[group])
-        found = np.empty(len(seeds), OCCURRENCE)
-        found["n"] = (lasts - firsts + 1)[group]
-        follows_itself = ~_starts_of_groups(own, seeds["start"] - np.arange(len(seeds)))
-        found["stutters"] = np.bincount(group, follows_itself)[group] > 0
-        for field, _ in _PLACE:
-            found[field] = seeds[field]
-            for link, rows in partners.items():
-                found[link][field] = seeds[field][rows]
-        return found, mix(found["doc_id"].astype(np.uint64))
-
-    return pack(map(linked, unpack(batches, _SEED)), n_buckets)
-
-
-class SharedSeeds:
-    """All shared seeds of some documents. A place is ``document's number << 32 | word``."""
-
-    def __init__(self, occurrences: np.ndarray, search: PassageSearch):
-        self.doc_ids, numbers = np.unique(occurrences["doc_id"], return_inverse=True)
-        places = numbers << 32 | occurrences["start"]
-        order = np.argsort(places)
-        self._seeds, self._places = occurrences.take(order), places[order]
-        self._search, self._width = search, search.seed_words
-
-    def _is_dense(self, places: np.ndarray, min_span: int) -> np.ndarray:
-        """Marks the seeds that, with others, cover half a passage and span ``min_span`` words."""
-        min_words, ends = self._search.min_words, places + self._width
-        covered = np.cumsum(np.minimum(np.diff(places, prepend=0), self._width))
-        last = np.searchsorted(ends, places + min_words, "right") - 1
-        last = np.maximum(last, np.searchsorted(ends[:-1], places + min_span))
-        span, n_covered = ends[last] - places, covered[last] - covered + self._width
-        is_start = (span >= min_span) & (2 * n_covered >= np.maximum(span, min_words))
-        return np.maximum.accumulate(np.where(is_start, last, -1)) >= np.arange(len(places))
-
-    def _links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``(row, source_id, source_start)`` per link, by document, source and place."""
-        seeds = self._seeds
-        is_used = {"first": seeds["first"]["doc_id"] < seeds["doc_id"]}
-        is_used["preceding"] = seeds["preceding"] != seeds["first"]
-        rows = np.concatenate([np.flatnonzero(is_used[link]) for link in _LINKS])
-        ids, starts = (
-            np.concatenate([seeds[link][field][is_used[link]] for link in _LINKS])
-            for field, _ in _PLACE
-        )
-        order = np.lexsort([rows, ids, self._places[rows] >> 32])
-        return rows[order], ids[order], starts[order]
-
-    def chains(self) -> Iterator[tuple[int, int, list[Match]]]:
-        """``(doc_id, source_id, chain)`` of the chains that are worth aligning, however short.
-
-        They are so where two documents share as many seeds as a passage keeps at the least. A lone
-        seed is so if it occurs nowhere else and lies amid other shared seeds, for it may be the
-        only one that leads to the full copy.
-        """
-        width, min_seeds = self._width, self._search.min_shared(self._width)
-        rows, source_ids, source_starts = self._links()
-        places = self._places[rows]
-        is_telling = ((self._seeds["n"] == 2) & self._is_dense(self._places, 0))[rows]
-        steps = np.diff(places, prepend=0)
-        is_new = _starts_of_groups(places >> 32, source_ids) | (steps > MAX_GAP + width)
-        group = np.cumsum(is_new) - 1
-        is_promising = (np.bincount(group) >= min_seeds) | (np.bincount(group, is_telling) > 0)
-
-        firsts, lasts, run = _groups(_starts_of_groups(group, places - source_starts) | (steps > 1))
-        own = self._seeds.take(rows[firsts])
-        columns = [group[firsts], own["doc_id"], source_ids[firsts], own["start"]]
-        columns += [source_starts[firsts], lasts - firsts + width, np.bincount(run, is_telling)]
-        runs = zip(*(column[is_promising[group[firsts]]].tolist() for column in columns))
-        for (_, doc_id, source_id), near in groupby(runs, itemgetter(0, 1, 2)):
-            near = list(near)
-            matches, telling = [run[3:6] for run in near], {run[3] for run in near if run[6]}
-            for chain in collinear_chains(fuse(matches)) if len(matches) > 1 else [matches]:
-                # Matches that overlap beside an edit divide a passage's seeds between two chains.
-                is_seeded = 2 * sum(length - width + 1 for *_, length in chain) >= min_seeds
-                if is_seeded or any(not telling.isdisjoint(range(i, i + n)) for i, _, n in chain):
-                    yield doc_id, source_id, chain
-
-    def crowded_runs(self) -> dict[str, np.ndarray]:
-        """Where a verbatim passage could start whose seeds all occur three times or more."""
-        rows = np.flatnonzero(self._seeds["n"] > 2)
-        firsts, lasts, _ = _groups(_starts_of_groups(self._places[rows] - np.arange(len(rows))))
-        starts, doc_ids = self._seeds["start"][rows], self._seeds["doc_id"][rows[firsts]]
-        first, last = starts[firsts], starts[lasts] + self._width - self._search.min_words
-        fits = first <= last
-        return {"doc_id": doc_ids[fits], "first": first[fits], "last": last[fits]}
-
-    def probes(self) -> dict[str, np.ndarray]:
-        """The seeds that may be the rarest of a passage whose seeds all occur three times or more.
-
-        Such a seed forms a dense stretch with others that are about as common or more so. Copies
-        of the stretch have one ``shape``, and the passage's seeds lie from ``low`` to ``high``.
-
-        Stuttering seeds count as the commonest of all. Two runs of one word match at every offset,
-        so a run is probed at its start only, and its shape is whether it can hold a passage.
+    for chunk in chunks(batches):
+        words = Words(chunk["text"])
+        sizes = np.diff(words.bounds)
+        n_inside = np.where(sizes >= search.min_words, sizes - width + 1, 0)
+        keys = gram_hashes(words.hashes(), width)[ranges(words.bounds[:-1], n_inside)]
+        doc_ids = np.repeat(chunk["doc_id"].to_numpy(), n_inside)
+        yield _seeds(keys, doc_ids, ranges(np.zeros_like(n_inside), n_inside), width)
+
+
+class _Regions:
+    """The words of some ``(doc_id, start, words, anchors)`` rows, numbered through all of them."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        data, offsets = bytes_of(rows["words"])
+        self._rows, self._words = rows, data.view(WORD).astype(np.uint64)
+        self._bounds = offsets // WORD.itemsize
+        self._row_of = np.repeat(np.arange(len(rows)), np.diff(self._bounds))
+
+    def _seeds_at(self, places: np.ndarray, keys: np.ndarray, length: int) -> np.ndarray:
+        rows = self._row_of[places]
+        doc_ids, starts = (self._rows[name].to_numpy()[rows] for name in ("doc_id", "start"))
+        return _seeds(keys[places], doc_ids, starts + places - self._bounds[rows], length)
+
+    def runs(self, length: int) -> np.ndarray:
+        """A seed for every run of so many words."""
+        places = ranges(self._bounds[:-1], np.diff(self._bounds) - length + 1)
+        return self._seeds_at(places, gram_hashes(mix(self._words), length), length)
+
+    def anchored_words(self, reach: int) -> Iterator[np.ndarray]:
+        """For each word a seed with an anchor before it, and one with an anchor after it.
+
+        The key names the anchor's source, the word, and roughly where the source would have it. Of
+        the nearest anchors, that with the least key counts, so two texts tend to choose the same.
+        Anchors that continue the word's own are passed over: their source has the word already.
         """
-        min_words, min_identity = self._search
-        seeds, levels, parts = self._seeds, np.log2(self._seeds["n"] - 1).astype(int), []
-        # A seed is named by its first occurrence.
-        names = mix(seeds["first"]["doc_id"].astype(np.uint64))
-        names = mix(names + seeds["first"]["start"].astype(np.uint64))
-        top = levels.max(initial=0) + 1
-        levels[seeds["stutters"]] = top
-        for level in range(1, top + 1):
-            rows = np.flatnonzero(levels >= level)
-            rows = rows[self._is_dense(self._places[rows], int(min_words * min_identity))]
-            places, starts = self._places[rows], seeds["start"][rows]
-            firsts, lasts, stretch = _groups(np.diff(places, prepend=-2 * min_words) > min_words)
-            offsets = starts - starts[firsts][stretch]
-            shapes = np.add.reduceat(mix(names[rows] + offsets.astype(np.uint64)), firsts)
-            columns = {
-                "doc_id": seeds["doc_id"][rows],
-                "start": starts,
-                "seed": names[rows].view(np.int64),
-                "shape": shapes[stretch].view(np.int64) + offsets,
-                "low": np.maximum(starts[firsts][stretch], starts - min_words),
-                "high": np.minimum(starts[lasts][stretch] + self._width, starts + min_words),
-            }
-            is_rarest = levels[rows] == level
-            if level == top:
-                is_rarest = _starts_of_groups(places - np.arange(len(rows)))
-                firsts, lasts, run = _groups(is_rarest)
-                columns["shape"] = (lasts - firsts + self._width >= min_words)[run].astype(np.int64)
-            parts.append({name: values[is_rarest] for name, values in columns.items()})
-        return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        data, offsets = bytes_of(self._rows["anchors"])
+        anchors, places = data.view(ANCHOR), np.arange(len(self._words))
+        rows = np.repeat(np.arange(len(self._rows)), np.diff(offsets) // ANCHOR.itemsize)
+        starts, ends = (self._bounds[rows] + anchors[name] for name in ("start", "end"))
+        sources = mix(anchors["source_id"].astype(np.uint64))
+        shifts = anchors["source_start"] - starts
+        diagonals = sources + shifts.view(np.uint64)
+
+        before, after = (np.searchsorted(edges, places, "right") for edges in (ends, starts))
+        own = np.where(before < after, diagonals[after - 1], _NO_KEY)
+        for nearest, step, edges in ((before - 1, -1, ends), (after, 1, starts)):
+            least, near = np.full(len(places), _NO_KEY), places
+            for skipped in range(_ANCHORS_PER_SIDE):
+                wanted = nearest[near] + skipped * step
+                i = wanted.clip(0, len(anchors) - 1)
+                is_near = (i == wanted) & (rows[i] == self._row_of[near])
+                is_near &= np.abs(edges[i] - near) < reach
+                near, i = near[is_near], i[is_near]
+                words = self._words[near]
+                bands = ((near + shifts[i]).view(np.uint64) + words) // np.uint64(_BAND_WORDS)
+                keys = mix(sources[i] + (words << np.uint64(32)) + bands)
+                keys[diagonals[i] == own[near]] = _NO_KEY
+                least[near] = np.minimum(least[near], keys)
+            yield self._seeds_at(np.flatnonzero(least != _NO_KEY), mix(least), 1)
+
+
+def region_seeds(search: PassageSearch, batches: Batches) -> Iterator[np.ndarray]:
+    """The anchored words of the regions that have anchors, and the long runs of all others."""
+    for chunk in chunks(batches, "words"):
+        if len(plain := chunk.filter(chunk["anchors"].is_null())):
+            yield _Regions(plain).runs(search.min_words)
+        if len(anchored := chunk.filter(chunk["anchors"].is_valid())):
+            yield from _Regions(anchored).anchored_words(search.min_words)

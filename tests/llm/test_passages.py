@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from gigsheet.llm.chaining import GAP_COST, align_chain, collinear_chains, fuse
 from gigsheet.llm.passages import (
     PassageSearch,
+    candidate_chains,
     cut_passages,
     drop_repeated_passages,
     find_passages,
@@ -121,6 +123,84 @@ def test_partial_copies_before_and_after_the_source_do_not_hide_an_edited_copy(s
         assert words <= aligned_words(texts[doc_id], texts[expected[doc_id]])
 
 
+def holds_a_passage(words, source):
+    """By trying every alignment, whether one spans 50 words and has four matches per edit."""
+    i, j = np.nonzero(np.equal.outer(np.array(words, object), source))
+    balances = np.where(np.eye(len(i)), 1, -np.inf)
+    for last in range(len(i)):
+        [before] = np.nonzero((i < i[last]) & (j < j[last]))
+        edits = np.maximum(i[last] - i[before], j[last] - j[before]) - 1
+        balances[:last, last] = (balances[:last, before] + 1 - 4 * edits).max(1, initial=-np.inf)
+    return ((balances >= 0) & (i - i[:, None] >= 49)).any()
+
+
+def short_copy(source, rng):
+    return [source[:50]], changed(source[:50], rng.sample(range(1, 49), 8))
+
+
+def copy_at_the_limit(source, rng):
+    return [source[:55]], edited(source[:55], rng.random(), 10)
+
+
+def copy_with_quoted_seeds_only(source, rng):
+    quotes = [source[:40]] * rng.choice([1, 1, 12])
+    return [*quotes, source, *quotes], changed(source, range(36, 80, 4))
+
+
+def copy_with_no_word_pair_beyond_a_quote(source, rng):
+    return [source[:44], source, source[:44]], changed(source[:56], range(40, 56, 2))
+
+
+def copy_of_a_source_quoted_in_snippets(source, rng):
+    size = rng.choice([4, 6, 9, 20])
+    snippets = [source[i : i + size] for i in range(0, 60, size - 3)]
+    copy = rng.choice([changed(source, range(4, 60, 5)), edited(source, 0, 9)])
+    return [*snippets, source], copy[:59]
+
+
+def test_recall_against_an_exhaustive_aligner(spark, record_property):
+    kinds = [short_copy, copy_at_the_limit, copy_with_quoted_seeds_only]
+    kinds += [copy_with_no_word_pair_beyond_a_quote, copy_of_a_source_quoted_in_snippets]
+    rng, passages, expected = random.Random(5), [], defaultdict(set)
+    for kind in kinds:
+        for i in range(200):
+            source = prose(f"{kind.__name__}{i}", 80)
+            earlier, copy = kind(source, rng)
+            passages += [*earlier, copy]
+            if holds_a_passage(copy, source):
+                expected[kind.__name__].add(len(passages) - 1)
+    docs = documents(spark, [(i, around(i, passage)) for i, passage in enumerate(passages)])
+    found = find_passages(docs).collect()
+
+    assert all(row.end - row.start >= 50 and row.identity >= 0.8 for row in found)
+    recalled = {name: len(ids & {row.doc_id for row in found}) for name, ids in expected.items()}
+    record_property("recall", {name: (n, len(expected[name])) for name, n in recalled.items()})
+    assert len(expected) == len(kinds) and min(map(len, expected.values())) > 150
+    assert all(recalled[name] >= 0.95 * len(ids) for name, ids in expected.items()), recalled
+
+
+def test_a_template_too_short_for_a_passage_makes_few_chains_per_document(spark, record_property):
+    template, rng = prose("template", 46), random.Random(6)
+
+    def filled(i):
+        slots = rng.sample(range(46), 3)
+        return around(i, [f"slot{i}x{j}" if j in slots else template[j] for j in range(46)])
+
+    rows = [(i, filled(i)) for i in range(1600)]
+    sizes = (100, 1600)
+    corpora = (documents(spark, rows[:size]).select("doc_id", "text") for size in sizes)
+    few, many = (candidate_chains(docs, PassageSearch()).count() for docs in corpora)
+    record_property("chains", {100: few, 1600: many})
+    assert many < 1.25 * 16 * few and many < 8 * 1600
+
+
+def test_edited_runs_of_one_word_are_found_wherever_the_edits_are(spark):
+    copies = [changed(["la"] * 200, range(first, 200, 23)) for first in range(0, 23, 4)]
+    rows = [(i, around(i, words)) for i, words in enumerate([["la"] * 200, *copies])]
+    found = found_words(find_passages(documents(spark, rows)).collect())
+    assert set(found) == set(range(1, len(rows))) and min(map(len, found.values())) >= 150
+
+
 def test_a_passage_of_very_many_documents_makes_one_match_each(spark):
     shared = prose("shared", 60)
     rows = [(i, " ".join([f"before{i}", *shared, f"after{i}"])) for i in range(400)]
