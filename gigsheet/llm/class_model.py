@@ -3,11 +3,12 @@
     P(word | previous word) = P(its class | previous class) * P(word | its class)
 
 Frequent words are clustered one by one. All other words, seen or not, are clustered in groups that
-share an ending. Every word keeps its own exact count: the counts of the most frequent words are
-broadcast, and the long tail, which has no hot keys, is joined.
+share an ending. Every word keeps its own exact count. The counts and classes of a fixed number of
+the most frequent words are broadcast; those of the long tail, which has no hot keys, are joined.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
@@ -16,15 +17,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigsheet.llm import word_classes
-from gigsheet.llm.arrays import Batches, bytes_of, chunks, list_rows, mix
+from gigsheet.llm import bigrams
+from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks, list_rows, mix
 from gigsheet.llm.corpus import texts
 from gigsheet.llm.shipping import ship
-from gigsheet.llm.words import lowered
-from gigsheet.sources.scratch import materialize, materialized
+from gigsheet.llm.word_classes import WordClasses
+from gigsheet.llm.words import Words, lowered
+from gigsheet.operators.joins import lookup
+from gigsheet.sources.scratch import ScratchFolder, materialize, passing_shuffles, scratch_scope
 
 # The token that ends a text. No word is empty.
 END = ""
@@ -32,6 +35,9 @@ END = ""
 _ENDING_BYTES = 3
 _CHUNK_BYTES = 8 << 20
 _CHUNKS_AT_ONCE = 4
+_CLASS = np.dtype("<u2")
+# Bounds the bitmap of the tail's words at 16 MB.
+_MAX_BITMAP_WORDS = 1 << 21
 
 
 class Lexicon(NamedTuple):
@@ -50,7 +56,11 @@ class Lexicon(NamedTuple):
 
 
 class ClassModel(NamedTuple):
-    """A fitted model. A word's emission probability is its count plus one over its class's mass."""
+    """A fitted model. A word's emission probability is its count plus one over its class's mass.
+
+    ``classes`` are those of the lexicon's units. ``vocabulary`` has ``(word, n, word_class)`` for
+    all words beyond the lexicon, with a null class for those that are clustered by their ending.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
@@ -89,34 +99,94 @@ def _count_words(n_endings: int, batches: Batches) -> Batches:
         yield pa.record_batch({"word": merged.dictionary, "n": totals, "ending": endings})
 
 
-def _count_bigrams(lexicon: Broadcast, batches: Batches) -> Batches:
-    tokens = map(_tokens, chunks(batches, size=_CHUNK_BYTES))
-    look_up = lexicon.value.look_up
-    streams = (look_up(words)[0].astype(np.uint32)[numbers] for words, numbers, _ in tokens)
-    while parts := list(islice(streams, _CHUNKS_AT_ONCE)):
-        yield word_classes.neighbour_rows(np.concatenate(parts))
+def _tail_units(n_endings: int, words: pa.Array) -> np.ndarray:
+    """A negative number for each word, made of its hash and its ending."""
+    hashes = (mix(Words(words).hashes()) >> np.uint64(2)).view(np.int64)
+    return ~(hashes - hashes % n_endings + _endings(words, n_endings))
 
 
-def _most_frequent(
-    vocabulary: DataFrame, min_count: int, limit: int
-) -> tuple[pa.Array, np.ndarray]:
-    """``END`` and all words seen ``min_count`` times, by falling count.
+def _bigrams_of(shared: Broadcast, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The units of all bigrams. A word that passes the bitmap is taken for a tail unit."""
+    lexicon, bitmap = shared.value
 
-    Rarer words follow while there are at most ``limit`` in all. A histogram finds where to stop.
-    """
+    def units_of(chunk: pa.RecordBatch) -> np.ndarray:
+        words, numbers, _ = _tokens(chunk)
+        units, places = lexicon.look_up(words)
+        units, unlisted = units.astype(np.int64), np.flatnonzero(places < 0)
+        if len(bitmap) and len(unlisted):
+            tail = _tail_units(lexicon.n_endings, words.take(unlisted))
+            is_suspect = bitmap[(tail >> 22) % len(bitmap)] >> (tail >> 16 & 63) & 1 == 1
+            units[unlisted[is_suspect]] = tail[is_suspect]
+        return units[numbers]
+
+    streams = map(units_of, chunks(batches, size=_CHUNK_BYTES))
+    return ((np.roll(stream, 1), stream) for stream in streams)
+
+
+def _count_head_bigrams(shared: Broadcast, batches: Batches) -> Batches:
+    within_head = (
+        np.stack(pair, dtype=np.int32, casting="unsafe").compress(np.minimum(*pair) >= 0, axis=1)
+        for pair in _bigrams_of(shared, batches)
+    )
+    while parts := list(islice(within_head, _CHUNKS_AT_ONCE)):
+        yield bigrams.head_rows(*np.concatenate(parts, axis=1))
+
+
+def _list_other_bigrams(shared: Broadcast, batches: Batches) -> Batches:
+    for first, second in _bigrams_of(shared, batches):
+        yield pa.record_batch({"first": first, "second": second}).filter((first < 0) | (second < 0))
+
+
+def _bitmap_of(tail: DataFrame) -> np.ndarray:
+    bitmap = np.zeros(min(tail.count(), _MAX_BITMAP_WORDS), np.int64)
+    if len(bitmap):
+        place = F.pmod(F.shiftright("unit", 22), len(bitmap))
+        bits = F.expr("bit_or(shiftleft(1L, int(shiftright(unit, 16) & 63)))")
+        np.put(bitmap, *map(np.asarray, tail.groupBy(place).agg(bits).toArrow().columns))
+    return bitmap
+
+
+def _count_bigrams(corpus: DataFrame, lexicon: Lexicon, tail: DataFrame) -> list[DataFrame]:
+    """The stored bigrams within the head, and all others, as :class:`WordClasses` takes them."""
+    bitmap = _bitmap_of(tail)
+    shared = ship(corpus.sparkSession, (lexicon, bitmap))
+    head = corpus.mapInArrow(partial(_count_head_bigrams, shared), bigrams.NEIGHBOURS)
+    pairs = corpus.mapInArrow(partial(_list_other_bigrams, shared), "first long, second long")
+    pairs = pairs.where(F.lit(len(bitmap) > 0))
+    confirmed = tail.select("unit", F.col("unit").alias("confirmed")).distinct()
+    for side in ("first", "second"):
+        by_ending = F.when(F.col(side) < 0, lexicon.n_own + F.bitwise_not(side) % lexicon.n_endings)
+        pairs = lookup(pairs, confirmed.toDF(side, "confirmed"), side)
+        pairs = pairs.withColumn(side, F.coalesce("confirmed", by_ending, side)).drop("confirmed")
+    pairs = pairs.groupBy("first", "second").agg(F.count("*").alias("n"))
+    return [materialize(bigrams.sum_neighbours(head)), materialize(pairs)]
+
+
+def _is_among_most_frequent(counted: DataFrame, limit: int) -> Column:
+    """Holds for ``END`` and at most ``limit`` words. A histogram finds where to stop."""
     level = F.floor(16 * F.log2("n"))
     lowest, n_words = math.inf, 0
-    for value, n in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
+    for value, n in sorted(counted.groupBy(level).count().collect(), reverse=True):
         if (n_words := n_words + n) > limit:
             break
         lowest = value
-    is_own = (F.col("n") >= min_count) | (F.col("word") == END)
-    table = vocabulary.where(is_own | (level >= lowest)).toArrow()
+    return (level >= lowest) | (F.col("word") == END)
+
+
+def _lexicon_of(most_frequent: DataFrame, min_own_count: int, n_endings: int) -> Lexicon:
+    table = most_frequent.toArrow()
     n_ends = pc.sum(table.filter(pc.field("word") == END)["n"], min_count=0).as_py()
     table = table.filter(pc.field("word") != END)
     table = table.sort_by([("n", "descending"), ("word", "ascending")])
     words = pa.concat_arrays([pa.array([END]), *table["word"].cast(pa.string()).chunks])
-    return words, np.concatenate([[n_ends], table["n"].to_numpy()])
+    counts = np.concatenate([[n_ends], table["n"].to_numpy()])
+    return Lexicon(words, counts, 1 + int(np.count_nonzero(counts[1:] >= min_own_count)), n_endings)
+
+
+def _masses(words: DataFrame, group: str, n_groups: int) -> np.ndarray:
+    """Per group, the counts of its words plus one for each word."""
+    totals = words.groupBy(group).agg(F.sum(F.col("n") + 1)).toArrow()
+    return np.bincount(*map(np.asarray, totals.columns), n_groups)
 
 
 def fit_class_model(
@@ -127,73 +197,82 @@ def fit_class_model(
     n_endings: int = 1024,
     max_broadcast_words: int = 1 << 18,
     tolerance: float = 0.005,
-    max_sweeps: int = 20,
+    max_sweeps: int = 200,
 ) -> ClassModel:
     """Learn from every token of every row; a null text is empty, and no rows give a flat model.
 
     Tokens are the words, with A to Z lower-cased, and one ``END`` per text. Every word seen
     ``min_own_count`` times is clustered on its own, and the rest in ``n_endings`` groups. Each
-    group also stands for one unseen word. ``max_broadcast_words`` only decides which counts of the
-    rarer words are joined; words of their own are always broadcast.
+    group also stands for one unseen word. The counts and classes of at most ``max_broadcast_words``
+    pass through the driver. Classes that have not settled after ``max_sweeps`` are an error.
     """
-    corpus = texts(docs).select("text")
-    vocabulary = materialize(
-        corpus.mapInArrow(partial(_count_words, n_endings), "word string, n long, ending int")
-        .groupBy("word", "ending")
-        .agg(F.sum("n").alias("n"))
-    )
-    words, counts = _most_frequent(vocabulary, min_own_count, max_broadcast_words)
-    n_own = 1 + int(np.count_nonzero(counts[1:] >= min_own_count))
-
-    own = Lexicon(words.take(np.arange(n_own)), counts[:n_own], n_own, n_endings)
-    count_bigrams = partial(_count_bigrams, ship(docs.sparkSession, own))
-    bigrams = corpus.mapInArrow(count_bigrams, word_classes.NEIGHBOURS)
-    with materialized(word_classes.sum_neighbours(bigrams)) as neighbours:
-        classes, seen = word_classes.exchange_classes(
-            neighbours, n_own + n_endings, n_classes, tolerance=tolerance, max_sweeps=max_sweeps
+    if max_broadcast_words + n_endings + n_classes >= bigrams.MAX_HEAD_UNITS:
+        raise ValueError("too many broadcast words, endings and classes")
+    spark, corpus = docs.sparkSession, texts(docs).select("text")
+    lasting = ScratchFolder(spark)
+    with passing_shuffles(spark), scratch_scope():
+        counted = materialize(
+            corpus.mapInArrow(partial(_count_words, n_endings), "word string, n long, ending int")
+            .groupBy("word", "ending")
+            .agg(F.sum("n").alias("n"))
+        )
+        is_listed = _is_among_most_frequent(counted, max_broadcast_words)
+        lexicon = _lexicon_of(counted.where(is_listed), min_own_count, n_endings)
+        is_own = (F.col("n") >= min_own_count) | (F.col("word") == END)
+        unit = F.arrow_udf(lambda words: pa.array(_tail_units(n_endings, words)), "long")("word")
+        tail = materialize(counted.where(is_own & ~is_listed).withColumn("unit", unit))
+
+        n_head = lexicon.n_own + n_endings
+        classes = WordClasses(*_count_bigrams(corpus, lexicon, tail), tail, n_head, n_classes)
+        classes.exchange(tolerance, max_sweeps)
+        vocabulary = lasting.hold(
+            tail.join(classes.tail_classes, "unit")
+            .unionByName(counted.where(~is_own & ~is_listed), allowMissingColumns=True)
+            .select("word", "n", "word_class")
         )
+        pooled = _masses(counted.where(~is_own), "ending", n_endings)
+        totals = counted.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
 
-    tokens, types = np.zeros((2, n_endings), np.int64)
-    for ending, *totals in vocabulary.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        tokens[ending], types[ending] = totals
-    own_endings = _endings(own.words, n_endings)
-    taken_out = np.bincount(own_endings, own.counts + (own.counts > 0), n_endings)
-    unit_masses = np.concatenate([own.counts + 1, tokens + types - taken_out + 1])
-    masses = np.bincount(classes, unit_masses, n_classes)
-    smoothed = seen + n_classes * masses / masses.sum()
-    return ClassModel(
-        vocabulary.drop("ending"),
-        int(tokens.sum()),
-        int(types.sum()),
-        Lexicon(words, counts, n_own, n_endings),
-        classes,
-        masses,
-        smoothed / smoothed.sum(axis=1, keepdims=True),
-    )
+    head_masses = np.append(lexicon.counts[: lexicon.n_own], pooled) + 1
+    masses = np.bincount(classes.head_classes, head_masses, n_classes)
+    masses += _masses(vocabulary.where(F.isnotnull("word_class")), "word_class", n_classes)
+    smoothed = classes.transitions + n_classes * masses / masses.sum()
+    transitions = smoothed / smoothed.sum(axis=1, keepdims=True)
+    return ClassModel(vocabulary, *totals, lexicon, classes.head_classes, masses, transitions)
 
 
-def _score_classes(shared: Broadcast, batches: Batches) -> Batches:
-    """All of a text's score but the counts of its rare words, which are listed instead."""
+def _look_up_words(shared: Broadcast, batches: Batches) -> Batches:
+    """What the lexicon knows of each text. Other words are listed, and classed by their ending."""
     model = shared.value
-    with np.errstate(divide="ignore"):
-        steps = np.log10(model.transitions / np.maximum(model.class_masses, 1))
     for chunk in chunks(batches, size=_CHUNK_BYTES):
         words, numbers, offsets = _tokens(chunk)
         units, places = model.lexicon.look_up(words)
         counts = np.where(places >= 0, model.lexicon.counts[places], 0)
-        classes, rare = model.classes[units][numbers], np.flatnonzero((places < 0)[numbers])
+        [rare] = np.nonzero((places < 0)[numbers])
+        rare_offsets = np.searchsorted(rare, offsets)
+        positions = rare - np.repeat(offsets[:-1], np.diff(rare_offsets))
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(offsets).astype(np.int64),
                 "n_known": np.add.reduceat((counts > 0)[numbers], offsets[:-1], dtype=np.int64),
                 "log_counts": np.add.reduceat(np.log10(counts + 1)[numbers], offsets[:-1]),
-                "log_classes": np.add.reduceat(steps[np.roll(classes, 1), classes], offsets[:-1]),
-                "rare": list_rows(words.take(numbers[rare]), np.searchsorted(rare, offsets)),
+                "classes": binary_rows(model.classes.astype(_CLASS)[units][numbers], offsets),
+                "rare": list_rows(words.take(numbers[rare]), rare_offsets),
+                "positions": list_rows(positions.astype(np.int32), rare_offsets),
             }
         )
 
 
+def _log_steps(steps: np.ndarray, sequences: pa.Array, corrections: pa.Array) -> pa.Array:
+    """Per text, the summed steps between its classes, once the tail's words have their own."""
+    data, offsets = bytes_of(sequences)
+    classes, starts = data.view(_CLASS).astype(np.int32), offsets[:-1] // _CLASS.itemsize
+    positions, own = map(np.asarray, corrections.flatten().flatten())
+    classes[np.repeat(starts, corrections.value_lengths().fill_null(0)) + positions] = own
+    return pa.array(np.add.reduceat(steps.take(np.roll(classes, 1) * len(steps) + classes), starts))
+
+
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Every row's ``score``, the log10 probability of its whole text, and its ``perplexity``.
 
@@ -203,19 +282,27 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     ignored, and an empty table gives an empty result.
     """
     shared = ship(docs.sparkSession, model._replace(vocabulary=None))
-    columns = """doc_id long, n_tokens long, n_known long, log_counts double, log_classes double,
-        rare array<string>"""
-    scored = texts(docs).mapInArrow(partial(_score_classes, shared), columns)
+    columns = """doc_id long, n_tokens long, n_known long, log_counts double, classes binary,
+        rare array<string>, positions array<int>"""
+    scored = texts(docs).mapInArrow(partial(_look_up_words, shared), columns)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    correction = F.when(F.isnotnull("word_class"), F.struct("position", "word_class"))
     tails = (
-        scored.select("row", F.explode("rare").alias("word"))
+        scored.select("row", F.inline(F.arrays_zip("rare", "positions")).alias("word", "position"))
         .join(model.vocabulary, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
+        .agg(
+            F.count("*").alias("n_rare"),
+            F.sum(F.log10(F.col("n") + 1)).alias("log_rare"),
+            F.collect_list(correction).alias("corrections"),
+        )
     )
+    with np.errstate(divide="ignore"):
+        steps = np.log10(model.transitions / np.maximum(model.class_masses, 1))
+    log_steps = F.arrow_udf(lambda *columns: _log_steps(steps, *columns), "double")
     n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.zeroifnull("log_rare")
     base_score = log_counts - n_tokens * math.log10(model.n_tokens + model.n_types + 1)
-    score = log_counts + F.col("log_classes")
+    score = log_counts + log_steps("classes", "corrections")
     return scored.join(tails, "row", "left").select(
         "doc_id",
         n_tokens,

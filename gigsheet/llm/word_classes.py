@@ -1,80 +1,47 @@
 """Exchange clustering: the word classes under which a class bigram model fits a corpus best.
 
-The table has one row per unit (a word, or a group of rare words) with its counted successors and
-predecessors. In each step the tasks find, among a share of the units, those whose move to another
-class would raise the likelihood (Kneser and Ney, 1993). The other units hold still, which keeps the
-search from swinging (Uszkoreit and Brants, 2008). Only counts per class leave the tasks.
+In each step the tasks move some of the units to the classes that raise the likelihood most (Kneser
+and Ney, 1993). The other units hold still, which keeps the search from swinging (Uszkoreit and
+Brants, 2008). The classes of the head are broadcast. Those of the tail are a table, which is joined
+to the tail's bigrams whenever it changes; see :mod:`gigsheet.llm.bigrams` for both terms. Nothing
+but the head's classes and the counts between classes reaches the driver.
 """
 
-import warnings
+from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks
-
-NEIGHBOURS = "unit long, successors binary, predecessors binary"
-
-_SIDES = ("successors", "predecessors")
-_NEIGHBOUR = np.dtype([("unit", "<u4"), ("count", "<f4")])
-_STEPS_PER_SWEEP = 3
-_UNITS_PER_STEP = 1 << 16
-_MAX_TASKS = 256
-
-
-def _rows_of(sides: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Rows of ``NEIGHBOURS`` from each side's sorted ``unit << 32 | neighbour`` and counts."""
-    columns = []
-    for cells, counts in sides:
-        entries = np.empty(len(cells), _NEIGHBOUR)
-        entries["unit"], entries["count"] = cells & 0xFFFFFFFF, counts
-        offsets = np.flatnonzero(np.diff(cells >> 32, prepend=-1, append=-1))
-        columns.append(binary_rows(entries, offsets))
-    return pa.record_batch([cells[offsets[:-1]] >> 32, *columns], ["unit", *_SIDES])
-
-
-def neighbour_rows(stream: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``NEIGHBOURS`` for a circular stream of units."""
-    previous = np.roll(stream, 1)
-    pairs = ((previous, stream), (stream, previous))
-    cells = (own.astype(np.int64) << 32 | other for own, other in pairs)
-    return _rows_of([np.unique(side, return_counts=True) for side in cells])
-
-
-def _summed(rows: pa.Table) -> pa.RecordBatch:
-    sides = []
-    for side in _SIDES:
-        data, offsets = bytes_of(rows[side].combine_chunks())
-        entries, sizes = data.view(_NEIGHBOUR), np.diff(offsets) // _NEIGHBOUR.itemsize
-        cells = np.repeat(rows["unit"].to_numpy() << 32, sizes) | entries["unit"]
-        cells, places = np.unique(cells, return_inverse=True)
-        sides.append((cells, np.bincount(places, entries["count"])))
-    return _rows_of(sides)
-
-
-def sum_neighbours(rows: DataFrame) -> DataFrame:
-    """Add up the rows of each unit, in time that follows their entries."""
-
-    def add_up(batches: Batches) -> Batches:
-        unfinished = []
-        for chunk in chunks(batches, "successors"):
-            summed = _summed(pa.Table.from_batches([*unfinished, chunk]))
-            yield summed.slice(0, len(summed) - 1)
-            unfinished = [summed.slice(len(summed) - 1)]
-        yield from unfinished
-
-    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(add_up, NEIGHBOURS)
+from gigsheet.llm.arrays import Batches, chunks, starts_of_groups
+from gigsheet.llm.bigrams import (
+    NEIGHBOURS,
+    SIDES,
+    add_up,
+    counts_by_class,
+    pair_rows,
+    sum_neighbours,
+    with_classes_as_neighbours,
+)
+from gigsheet.operators.joins import lookup
+from gigsheet.sources.scratch import ScratchFolder
+
+_HEAD_STEPS = 3
+# Units of consecutive numbers go to one task, so the most frequent words move one after another.
+_UNITS_TOGETHER = 512
+# A task moves as many units at once as make up this share of the corpus.
+_SHARE_AT_ONCE = 1e-3
+_MAX_AT_ONCE = 256
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _x_log_x(counts + added) - _x_log_x(counts)
 
 
@@ -84,110 +51,181 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return total / max(transitions.sum(), 1)
 
 
-def _count_transitions(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(n_classes**2)
-        for chunk in chunks(batches, "successors"):
-            data, offsets = bytes_of(chunk["successors"])
-            entries, sizes = data.view(_NEIGHBOUR), np.diff(offsets) // _NEIGHBOUR.itemsize
-            rows = np.repeat(classes[chunk["unit"].to_numpy()] * n_classes, sizes)
-            counts += np.bincount(rows + classes[entries["unit"]], entries["count"], len(counts))
-        yield pa.record_batch({"counts": [counts.tobytes()]})
-
-    per_task = neighbours.drop("predecessors").mapInArrow(count, "counts binary").collect()
-    total = sum((np.frombuffer(row.counts) for row in per_task), np.zeros(n_classes**2))
-    return total.reshape(n_classes, n_classes)
-
-
-class _Contexts(NamedTuple):
-    """A unit's bigrams by the class of the other side, but for those with itself."""
-
-    outgoing: np.ndarray
-    incoming: np.ndarray
-    repeats: float
-
-    def add_to(self, transitions: np.ndarray, word_class: int, sign: int) -> np.ndarray:
-        """The transition counts with this unit put into a class, or taken out of it."""
-        counts = transitions.copy()
-        counts[word_class] += sign * self.outgoing
-        counts[:, word_class] += sign * self.incoming
-        counts[word_class, word_class] += sign * self.repeats
-        return counts
-
-    def exchange(self, transitions: np.ndarray, home: int) -> tuple[int, np.ndarray]:
-        """The class that gains most from this unit, and the transition counts once it is there."""
-        outgoing, incoming, repeats = self
-        rest = self.add_to(transitions, home, -1)
-        gains = _growth(rest.diagonal(), outgoing + incoming + repeats)
-        gains -= 2 * _growth(rest.sum(axis=1), outgoing.sum() + repeats)
-        # Most units are rare words, which have met only a few classes.
-        for counts, added in ((rest.T, outgoing), (rest, incoming)):
-            [met] = added.nonzero()
-            cells = _growth(counts[met], added[met, None])
-            cells[np.arange(len(met)), met] = 0
-            gains += cells.sum(axis=0)
-        best = int(gains.argmax() if gains.max() > gains[home] + 1e-9 else home)
-        return best, self.add_to(rest, best, 1)
-
-
-def _find_movers(classes: np.ndarray, transitions: np.ndarray, batches: Batches) -> Batches:
-    """The units that another class suits better, with their contexts."""
-
-    def contexts_of(row: dict) -> _Contexts:
-        by_class = []
-        for entries in (np.frombuffer(row[side], _NEIGHBOUR) for side in _SIDES):
-            is_other = entries["unit"] != row["unit"]
-            counts = entries["count"] * is_other
-            by_class.append(np.bincount(classes[entries["unit"]], counts, len(transitions)))
-        return _Contexts(*by_class, float(entries["count"][~is_other].sum()))
-
-    for chunk in chunks(batches, "successors"):
-        units = ((row["unit"], contexts_of(row)) for row in chunk.to_pylist())
-        if movers := [
-            {"unit": unit, **contexts._asdict()}
-            for unit, contexts in units
-            if contexts.exchange(transitions, classes[unit])[0] != classes[unit]
-        ]:
-            yield pa.RecordBatch.from_pylist(movers)
-
-
-def _move(units: DataFrame, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Move the units one after another, or too many would rush into the same class."""
-    columns = "unit long, outgoing array<double>, incoming array<double>, repeats double"
-    movers = units.mapInArrow(partial(_find_movers, classes, transitions), columns).toArrow()
-    moved = classes.copy()
-    for unit, *contexts in zip(*(column.to_numpy() for column in movers.sort_by("unit").columns)):
-        moved[unit], transitions = _Contexts(*contexts).exchange(transitions, classes[unit])
-    return moved
-
-
-def exchange_classes(
-    neighbours: DataFrame, n_units: int, n_classes: int, *, tolerance: float, max_sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit's class, and the counts of all transitions between classes.
-
-    Sweeps over a stored table of ``NEIGHBOURS`` go on until one lowers the perplexity by less than
-    the share ``tolerance``. A step that makes it worse is undone, and later steps are smaller.
-    Reaching ``max_sweeps`` gives a warning.
+def _gains_of_one_side(
+    counts: np.ndarray, own: np.ndarray, opposite: np.ndarray, homes: np.ndarray
+) -> np.ndarray:
+    """What each class's row of ``counts``, but for the diagonal, gains from each unit's bigrams."""
+    units, met = np.nonzero(own)
+    n, entries = own[units, met], np.arange(len(units))
+    # Most units are rare words, so the same few counts recur.
+    kinds, kind = np.unique(n.astype(np.int64) * len(counts) + met, return_inverse=True)
+    cells = _growth(counts.T[kinds % len(counts)], kinds[:, None] // len(counts))[kind]
+    # The unit is taken out of its home first, which lowers that class's row and column.
+    [inside] = np.nonzero(met == homes[units])
+    cells[inside] = _growth(counts.T[met[inside]] - opposite[units[inside]], n[inside, None])
+    cells[entries, homes[units]] = _growth(counts[homes[units], met] - n, n)
+    cells[entries, met] = 0
+    gains, firsts = np.zeros(own.shape), np.flatnonzero(starts_of_groups(units))
+    for first, end in pairwise([*firsts.tolist(), len(units)]):
+        gains[units[first]] = cells[first:end].sum(axis=0)
+    return gains
+
+
+def exchange_gains(
+    transitions: np.ndarray,
+    homes: np.ndarray,
+    outgoing: np.ndarray,
+    incoming: np.ndarray,
+    repeats: np.ndarray,
+) -> np.ndarray:
+    """How the corpus's log likelihood would change if one unit alone moved to each class."""
+    is_home = homes[:, None] == np.arange(len(transitions))
+    gains = _gains_of_one_side(transitions, outgoing, incoming, homes)
+    gains += _gains_of_one_side(transitions.T, incoming, outgoing, homes)
+    within = outgoing + incoming + repeats[:, None]
+    sizes = (outgoing.sum(axis=1) + repeats)[:, None]
+    gains += _growth(transitions.diagonal() - is_home * within, within)
+    gains -= 2 * _growth(transitions.sum(axis=1) - is_home * sizes, sizes)
+    return gains - gains[is_home][:, None]
+
+
+def _move_units(classes: np.ndarray, transitions: np.ndarray, batches: Batches) -> Batches:
+    """The units that another class suits better. Each move sees the task's earlier ones."""
+    n_classes, transitions = len(transitions), transitions.copy()
+    each_class, at_once = np.arange(n_classes), max(_SHARE_AT_ONCE * transitions.sum(), 1)
+    for rows in add_up(batches):
+        sides = [counts_by_class(rows[side], each_class, n_classes) for side in SIDES]
+        homes, repeats = classes[rows["stand_in"].to_numpy()], rows["repeats"].to_numpy()
+        shares = np.maximum((sides[0].sum(axis=1) + repeats) / at_once, 1 / _MAX_AT_ONCE)
+        firsts, best = np.flatnonzero(starts_of_groups(np.cumsum(shares) // 1)), homes.copy()
+        for own in map(slice, firsts, [*firsts[1:], None]):
+            outgoing, incoming = (side[own] for side in sides)
+            gains = exchange_gains(transitions, homes[own], outgoing, incoming, repeats[own])
+            best[own] = np.where(gains.max(axis=1) > 1e-9, gains.argmax(axis=1), homes[own])
+            shifts = 1.0 * (each_class[:, None] == best[own]) - (each_class[:, None] == homes[own])
+            transitions += shifts @ outgoing + (shifts @ incoming).T
+            transitions += np.diag(shifts @ repeats[own])
+        moved = pa.record_batch({"unit": rows["unit"], "word_class": best.astype(np.int32)})
+        yield moved.filter(best != homes)
+
+
+class _Tail:
+    """The tail's stored ``classes``, and its bigrams as ``neighbours`` under these classes."""
+
+    def __init__(self, pairs: DataFrame, classes: DataFrame, n_head: int):
+        self._folders = [ScratchFolder(pairs.sparkSession) for _ in range(2)]
+        self.classes = self._folders[0].hold(classes)
+        stand_ins = self.classes.select("unit", n_head + F.col("word_class").cast("long"))
+        for side in ("first", "second"):
+            pairs = lookup(pairs, stand_ins.toDF(side, f"{side}_as"), side)
+            pairs = pairs.withColumn(f"{side}_as", F.coalesce(f"{side}_as", side))
+        pairs = pairs.select("first", "second", "first_as", "second_as", "n")
+        rows = sum_neighbours(pairs.mapInArrow(pair_rows, NEIGHBOURS))
+        self.neighbours = self._folders[1].hold(rows)
+
+    def discard(self) -> None:
+        """Free both tables."""
+        for folder in self._folders:
+            folder.discard()
+
+
+class WordClasses:
+    """The classes of all units, and the ``transitions`` counted between them.
+
+    ``neighbours`` holds the bigrams within the head, ``pairs`` all others as ``(first, second, n)``
+    and ``tail`` each tail ``unit``. All three are stored tables.
     """
-    # Each task returns one small matrix.
-    cores = neighbours.sparkSession.sparkContext.defaultParallelism
-    neighbours = neighbours.coalesce(min(cores, _MAX_TASKS))
-    classes = np.arange(n_units) % n_classes
-    transitions = _count_transitions(neighbours, classes, n_classes)
-    # A step's movers are collected, so a large vocabulary is swept in more steps.
-    n_steps = max(_STEPS_PER_SWEEP, -(-n_units // _UNITS_PER_STEP))
-    for sweep in range(max_sweeps):
-        turn, gains = F.pmod(F.xxhash64(F.lit(sweep), "unit"), n_steps), [0.0]
-        for step in range(n_steps):
-            moved = _move(neighbours.where(turn == step), classes, transitions)
-            if (moved != classes).any():
-                counts = _count_transitions(neighbours, moved, n_classes)
-                gains.append(log_likelihood(counts) - log_likelihood(transitions))
-                if gains[-1] >= 0:
-                    classes, transitions = moved, counts
-        if sum(map(abs, gains)) < tolerance:
-            return classes, transitions
-        n_steps += int(min(gains) < 0)
-    warnings.warn(f"word classes were still changing after {max_sweeps} sweeps", stacklevel=2)
-    return classes, transitions
+
+    def __init__(
+        self, neighbours: DataFrame, pairs: DataFrame, tail: DataFrame, n_head: int, n_classes: int
+    ):
+        self._neighbours, self._pairs, self._n_head = neighbours, pairs, n_head
+        self._n_classes = n_classes
+        classes = np.append(np.arange(n_head) % n_classes, np.arange(n_classes))
+        self._classes = classes.astype(np.min_scalar_type(n_classes))
+        dealt = F.pmod(F.xxhash64("unit"), n_classes).cast("int").alias("word_class")
+        self._tail = _Tail(pairs, tail.select("unit", dealt).distinct(), n_head)
+        self.transitions = self._count(self._classes, self._tail)
+
+    @property
+    def head_classes(self) -> np.ndarray:
+        """The class of each head unit."""
+        return self._classes[: self._n_head].astype(int)
+
+    @property
+    def tail_classes(self) -> DataFrame:
+        """``(unit, word_class)`` for each tail unit."""
+        return self._tail.classes
+
+    def _count(self, classes: np.ndarray, tail: _Tail) -> np.ndarray:
+        n_classes = self._n_classes
+
+        def count(batches: Batches) -> Batches:
+            counts = np.zeros((n_classes, n_classes))
+            for rows in chunks(batches, "successors"):
+                own = classes[rows["stand_in"].to_numpy()]
+                np.add.at(counts, own, counts_by_class(rows["successors"], classes, n_classes))
+                np.add.at(counts, (own, own), rows["repeats"].to_numpy())
+            cells = np.flatnonzero(counts)
+            yield pa.record_batch({"cell": cells, "n": counts.flat[cells].astype(np.int64)})
+
+        rows = self._neighbours.union(tail.neighbours).drop("unit", "predecessors")
+        cells = rows.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+        totals = np.bincount(*map(np.asarray, cells.columns), n_classes**2)
+        return totals.astype(float).reshape(n_classes, n_classes)
+
+    def _moves(self, rows: DataFrame) -> DataFrame:
+        classes, n_classes = self._classes, self._n_classes
+
+        def condense(batches: Batches) -> Batches:
+            for chunk in chunks(batches, "successors"):
+                yield with_classes_as_neighbours(chunk, classes, n_classes)
+
+        move = partial(_move_units, classes, self.transitions)
+        return (
+            rows.mapInArrow(condense, NEIGHBOURS)
+            .repartition(F.expr(f"unit div {_UNITS_TOGETHER}"))
+            .sortWithinPartitions("unit")
+            .mapInArrow(move, "unit long, word_class int")
+        )
+
+    def _adopt_if_better(self, classes: np.ndarray, tail: _Tail) -> float:
+        counts = self._count(classes, tail)
+        gain = log_likelihood(counts) - log_likelihood(self.transitions)
+        if gain >= 0:
+            self._classes, self.transitions, self._tail, tail = classes, counts, tail, self._tail
+        if tail is not self._tail:
+            tail.discard()
+        return gain
+
+    def _head_step(self, has_turn: Column) -> float:
+        rows = self._neighbours.union(self._tail.neighbours.where("unit >= 0")).where(has_turn)
+        moves, classes = self._moves(rows).toArrow(), self._classes.copy()
+        classes[moves["unit"].to_numpy()] = moves["word_class"].to_numpy()
+        return self._adopt_if_better(classes, self._tail) if len(moves) else 0
+
+    def _tail_step(self, has_turn: Column) -> float:
+        moves = self._moves(self._tail.neighbours.where("unit < 0").where(has_turn))
+        both = self._tail.classes.toDF("unit", "before").join(moves, "unit", "left")
+        classes = both.select("unit", F.coalesce("word_class", "before").alias("word_class"))
+        return self._adopt_if_better(self._classes, _Tail(self._pairs, classes, self._n_head))
+
+    def exchange(self, tolerance: float, max_sweeps: int) -> None:
+        """Sweep over all units until that lowers the perplexity by less than the given share.
+
+        A step that makes it worse is undone, and later steps are smaller. Reaching ``max_sweeps``
+        is an error.
+        """
+        n_steps: dict[Callable[[Column], float], int] = {self._head_step: _HEAD_STEPS}
+        if not self.tail_classes.isEmpty():
+            # Few bigrams have two tail words, so those can all move at once.
+            n_steps[self._tail_step] = 1
+        for sweep in range(max_sweeps):
+            change = 0
+            for step, n in list(n_steps.items()):
+                gains = [step(F.pmod(F.xxhash64(F.lit(sweep), "unit"), n) == i) for i in range(n)]
+                change += sum(map(abs, gains))
+                n_steps[step] += int(min(gains) < 0)
+            if change < tolerance:
+                return
+        raise RuntimeError(f"word classes were still changing after {max_sweeps} sweeps")

@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gigsheet.llm.bigrams import entries_of, pair_rows
 from gigsheet.llm.class_model import END, fit_class_model, score_documents
 from gigsheet.llm.corpus import read_corpus
 from gigsheet.llm.queries import score_language
-from gigsheet.llm.word_classes import log_likelihood
+from gigsheet.llm.word_classes import exchange_gains, log_likelihood
 from tests.llm.samples import documents, odd_rows, split_words
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -32,6 +33,16 @@ def units_of(model, words):
     return model.lexicon.look_up(pa.array(words))[0]
 
 
+def classes_of(model, words):
+    in_tail = dict(rows_of(model.vocabulary.dropna(), "word", "word_class"))
+    return np.array([*map(in_tail.get, words, model.classes[units_of(model, words)])])
+
+
+def transitions_of(classes, n_classes):
+    cells = np.roll(classes, 1) * n_classes + classes
+    return np.bincount(cells, minlength=n_classes**2).reshape(n_classes, n_classes)
+
+
 def base_columns(counts, text):
     own, total = tokens(text), counts.total()
     score = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
@@ -47,6 +58,43 @@ def model(spark):
     return fit_class_model(docs, n_classes=7, n_endings=3, max_broadcast_words=25, tolerance=1e-9)
 
 
+@pytest.fixture(scope="module")
+def joined_model(spark):
+    """Only some of the frequent words are broadcast."""
+    docs = documents(spark, TRAINING)
+    model = fit_class_model(docs, n_classes=7, n_endings=3, max_broadcast_words=12)
+    assert 1 < model.lexicon.n_own == len(model.lexicon.words) <= 13
+    return model
+
+
+def test_words_in_the_table_are_separated_as_well(joined_model):
+    kinds = [set(classes_of(joined_model, kind)) for kind in KINDS]
+    assert sum(map(len, kinds)) == len(set().union(*kinds))
+
+
+def test_gains_are_the_changes_that_single_moves_make():
+    rng = np.random.default_rng(0)
+    units, homes = rng.zipf(1.5, 400) % 20, rng.integers(0, 5, 20)
+    pairs, members = transitions_of(units, 20), np.eye(5)[homes]
+    others, before = pairs - np.diag(pairs.diagonal()), transitions_of(homes[units], 5)
+    gains = exchange_gains(before, homes, others @ members, others.T @ members, pairs.diagonal())
+    for (unit, other), gain in np.ndenumerate(gains):
+        after = transitions_of(np.where(units == unit, other, homes[units]), 5)
+        assert gain / 400 == pytest.approx(log_likelihood(after) - log_likelihood(before))
+
+
+def test_classes_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="still changing"):
+        fit_class_model(documents(spark, TRAINING), n_classes=7, max_sweeps=1)
+
+
+def test_counts_beyond_32_bits_stay_exact():
+    n = (1 << 42) + 1
+    pairs = {"first": [-5], "second": [3], "first_as": [9], "second_as": [3], "n": [n]}
+    [rows] = pair_rows(iter([pa.record_batch(pairs)] * 3))
+    assert [part.tolist() for part in entries_of(rows["successors"])] == [[0], [3], [3 * n]]
+
+
 def test_exchange_separates_the_kinds_and_no_single_move_helps(model):
     kinds = [set(model.classes[units_of(model, kind)]) for kind in KINDS]
     assert sum(map(len, kinds)) == len(set().union(*kinds))
@@ -54,8 +102,7 @@ def test_exchange_separates_the_kinds_and_no_single_move_helps(model):
     units = units_of(model, [token for _, text in TRAINING for token in tokens(text)])
 
     def fit(classes):
-        cells = classes[np.roll(units, 1)] * 7 + classes[units]
-        return log_likelihood(np.bincount(cells, minlength=49).reshape(7, 7))
+        return log_likelihood(transitions_of(classes[units], 7))
 
     for unit in range(len(model.classes)):
         for other in range(7):
@@ -63,18 +110,22 @@ def test_exchange_separates_the_kinds_and_no_single_move_helps(model):
             assert fit(moved) <= fit(model.classes) + 1e-9
 
 
-def test_the_next_token_has_a_proper_distribution(model):
+@pytest.mark.parametrize("fitted", ["model", "joined_model"])
+def test_the_next_token_has_a_proper_distribution(request, fitted):
+    model = request.getfixturevalue(fitted)
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
-    classes = model.classes[[*units_of(model, list(counts)), -3, -2, -1]]
+    classes = np.append(classes_of(model, list(counts)), model.classes[-3:])
     emissions = np.array([*(n + 1 for n in counts.values()), 1, 1, 1]) / model.class_masses[classes]
     assert model.transitions[:, classes] @ emissions == pytest.approx(np.ones(7))
 
 
-def test_scores_equal_brute_force(spark, model):
+@pytest.mark.parametrize("fitted", ["model", "joined_model"])
+def test_scores_equal_brute_force(spark, request, fitted):
+    model = request.getfixturevalue(fitted)
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
     rows, expected = [(1, sentences("new")), (2, "rare words RARE unseen"), *odd_rows()], []
     for doc_id, text in rows:
-        classes = model.classes[units_of(model, [END, *tokens(text)])]
+        classes = classes_of(model, [END, *tokens(text)])
         score = sum(
             math.log10(model.transitions[a, b] * (counts[token] + 1) / model.class_masses[b])
             for token, (a, b) in zip(tokens(text), pairwise(classes))
@@ -100,10 +151,10 @@ def test_every_frequent_word_of_a_large_vocabulary_is_clustered_on_its_own(spark
     words = [f"word{i}" for i in range(66_000)]
     rows = [(i, " ".join(words[i : i + 100] * 20)) for i in range(0, len(words), 100)]
     model = fit_class_model(documents(spark, rows), n_classes=4, max_broadcast_words=25)
-    assert len(set(units_of(model, words))) == len(words) == model.lexicon.n_own - 1
+    assert_same_rows(rows_of(model.vocabulary.dropna(), "word"), zip(words))
+    assert len(model.lexicon.words) <= 26 and len(model.classes) <= 26 + 1024
 
-    classes = model.classes[units_of(model, [token for _, text in rows for token in tokens(text)])]
-    seen = np.bincount(np.roll(classes, 1) * 4 + classes, minlength=16).reshape(4, 4)
+    seen = transitions_of(classes_of(model, [t for _, text in rows for t in tokens(text)]), 4)
     smoothed = seen + 4 * model.class_masses / model.class_masses.sum()
     assert model.transitions == pytest.approx(smoothed / smoothed.sum(axis=1, keepdims=True))
 
