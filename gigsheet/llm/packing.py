@@ -105,19 +105,22 @@ def pack_documents(
     length: int = 2048,
     end_id: int = 1,
     dimensions: int = 4,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """One row per piece of a document in a sequence; every id lies in exactly one piece.
 
     A document is its token ids followed by ``end_id``. A piece has ``length`` ids, from ``start``
     in its document of ``doc_tokens``, and lies at ``offset`` in ``sequence_id``. Both count from 0
-    without gaps. ``ids`` holds them as little-endian unsigned 32-bit numbers.
+    without gaps. ``ids`` holds them as little-endian unsigned 32-bit numbers. A special token's
+    string in a text becomes that token's id, unless ``specials_as_text`` is set.
 
     A null or empty text is the end id alone, and a long text fills as many sequences as it needs.
     Documents that tie on the curve follow their ids. Repeated rows and rows with a null id are all
     packed, bytes that are not UTF-8 are read as U+FFFD, other columns are ignored, and an empty
     table gives no pieces.
     """
-    vocabulary = Vocabulary(read_vocabulary(tokenizer_path, DEFAULT_VOCABULARY), end_id)
+    content = read_vocabulary(tokenizer_path, DEFAULT_VOCABULARY)
+    vocabulary = Vocabulary(content, end_id, specials_as_text)
     tokenize = partial(_tokenize, ship(docs.sparkSession, vocabulary), dimensions)
     tokenized = materialize(
         texts(docs)

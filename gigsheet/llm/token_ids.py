@@ -4,7 +4,7 @@ import json
 import re
 from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,12 @@ _ENORMOUS_BLANK = re.compile(rf"(?<!\s)\s{{{_SAFE_LENGTH}}}")
 _ID_LISTS = pa.list_(pa.uint32())
 
 
+def _is_plain_special(token: dict) -> bool:
+    """Whether an added token is special, and stands for just its own word wherever that occurs."""
+    is_picky = any(map(token.get, ("lstrip", "rstrip", "single_word")))
+    return token["special"] and not is_picky and " " not in token["content"]
+
+
 def _byte_ranks(settings: dict) -> dict[bytes, int] | None:
     """The ids by token bytes, if this is plain byte-level BPE whose ids follow its merges."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
@@ -34,7 +40,7 @@ def _byte_ranks(settings: dict) -> dict[bytes, int] | None:
         or (splitter.get("add_prefix_space"), splitter.get("use_regex", True)) != (False, True)
         or settings["normalizer"]
         or any(map(model.get, extras))
-        or not all(token["special"] for token in settings["added_tokens"])
+        or not all(map(_is_plain_special, settings["added_tokens"]))
     ):
         return None
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
@@ -60,17 +66,25 @@ def _word_borders(data: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """A ``tokenizers`` JSON file, ready to be sent to tasks. Special tokens are ordinary text."""
-
-    def __init__(self, content: bytes, end_id: int):
-        self._content, self._end_id = content, end_id
-        self._ranks = _byte_ranks(json.loads(content))
-        self.size = max(end_id, *(self._ranks or self._tokenizer().get_vocab()).values()) + 1
+    """A ``tokenizers`` JSON file, ready to be sent to tasks.
+
+    As in that library, a special token's string in a text becomes the token's id. With
+    ``specials_as_text`` it is ordinary text, so that no document can forge a separator.
+    """
+
+    def __init__(self, content: bytes, end_id: int, specials_as_text: bool = False):
+        self._content, self._end_id, self._specials_as_text = content, end_id, specials_as_text
+        settings = json.loads(content)
+        self._ranks = _byte_ranks(settings)
+        added = [] if specials_as_text else settings["added_tokens"]
+        self._special_ids = {token["content"]: token["id"] for token in added}
+        ids = (self._ranks or self._tokenizer().get_vocab()).values()
+        self.size = max(end_id, *ids, *self._special_ids.values()) + 1
         self.id_type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
 
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_buffer(self._content)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._specials_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -95,9 +109,16 @@ class Vocabulary:
 
     def _word_encoder(self) -> Callable[[pa.Array], pa.Array]:
         fast = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
-        token_bytes = np.array([len(token) for token in sorted(self._ranks, key=self._ranks.get)])
-
-        def ids_of(text: str) -> np.ndarray:
+        specials = {token.encode(): token_id for token, token_id in self._special_ids.items()}
+        tokens, token_bytes = self._ranks | specials, np.zeros(self.size, np.int64)
+        token_bytes[list(tokens.values())] = list(map(len, tokens))
+        longest_first = b"|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
+        split_at_specials = re.compile(b"(%b)" % (longest_first or b"(?!)")).split
+
+        def ids_of(part: bytes) -> np.ndarray:
+            if part in specials:
+                return np.array([specials[part]], np.uint32)
+            text = part.decode()
             if len(text) < _SAFE_LENGTH or not _ENORMOUS_BLANK.search(text):
                 return fast.encode_to_numpy(text, disallowed_special=())
             return np.array(self._tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
@@ -105,7 +126,8 @@ class Vocabulary:
         def encode_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
             # Words that meet at a border do not disturb each other, and can share one call.
             calls = [0, *offsets[~_word_borders(data)[offsets]].tolist()]
-            ids = np.concatenate([ids_of(data[a:b].tobytes().decode()) for a, b in pairwise(calls)])
+            parts = (split_at_specials(data[a:b].tobytes()) for a, b in pairwise(calls))
+            ids = np.concatenate(list(map(ids_of, chain.from_iterable(parts))))
             return ids.astype(self.id_type), np.searchsorted(offsets_of(token_bytes[ids]), offsets)
 
         def encode(texts: pa.Array) -> pa.Array:

@@ -20,24 +20,32 @@ from tests.support.compare import assert_same_rows, rows_of
 
 
 @cache
-def tokenizers(name=DEFAULT_VOCABULARY):
+def tokenizers(name, specials_as_text):
     library = Tokenizer.from_buffer(read_vocabulary(None, name))
-    library.encode_special_tokens = True
-    return library, Vocabulary(read_vocabulary(None, name), 1).encoder()
+    if specials_as_text:
+        library.encode_special_tokens = True
+    return library, Vocabulary(read_vocabulary(None, name), 1, specials_as_text).encoder()
 
 
-def ids_of(text, name=DEFAULT_VOCABULARY):
-    return [*tokenizers(name)[0].encode(text or "", add_special_tokens=False).ids, 1]
+def ids_of(text, name=DEFAULT_VOCABULARY, specials_as_text=False):
+    library, _ = tokenizers(name, specials_as_text)
+    return [*library.encode(text or "", add_special_tokens=False).ids, 1]
 
 
-@pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
+VOCABULARIES = (DEFAULT_VOCABULARY, "word_bpe_49k.json")
+AWKWARD_PARTS = st.lists(st.sampled_from([*"  \n\x85\xa0\x1c'sé1!", "<|", "<|endoftext|>"]))
+
+
+@pytest.mark.parametrize("options", list(product(VOCABULARIES, [False, True])))
 @settings(deadline=None)
-@given(texts=st.lists(st.text() | st.text("  \n\x85\xa0\x1c'sé1!", max_size=40), min_size=1))
+@given(texts=st.lists(st.text() | AWKWARD_PARTS.map("".join), min_size=1))
+@example(texts=["a <|endoftext|> b", "<|endoftext|>" * 2])
+@example(texts=["x<|endof", "text|>"])
 @example(texts=["a" + " " * 150_000 + "b"])
 @example(texts=["".join(f"{chr(code)}'s a{chr(code)}  " for code in range(0x3001))])
-def test_ids_are_those_of_the_tokenizers_library(name, texts):
-    ids, offsets = tokenizers(name)[1](pa.array(texts))
-    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [ids_of(t, name) for t in texts]
+def test_ids_are_those_of_the_tokenizers_library(options, texts):
+    ids, offsets = tokenizers(*options)[1](pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [ids_of(t, *options) for t in texts]
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 5), (2, 4), (3, 3), (4, 2)])
