@@ -23,16 +23,16 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _misplaced_values(kind: DataType, name: str = "") -> Iterator[str]:
+def _misplaced_values(kind: DataType, any_type: Collection[str], name: str = "") -> Iterator[str]:
     """Patterns for anything but text where text is declared, which ``from_json`` lets through."""
     if isinstance(kind, StructType):
         for field in kind:
-            yield from _misplaced_values(field.dataType, field.name)
+            yield from _misplaced_values(field.dataType, any_type, field.name)
     elif kind == ArrayType(StringType()):
         yield rf'{name}"\s*+:\s*+\[(?:[\s,]|null|"{_STRING_CONTENT}")*+[^\]]'
     elif isinstance(kind, ArrayType):
-        yield from _misplaced_values(kind.elementType)
-    elif kind == StringType():
+        yield from _misplaced_values(kind.elementType, any_type)
+    elif kind == StringType() and name not in any_type:
         yield rf'{name}"\s*+:\s*+[^"n]'
 
 
@@ -43,7 +43,8 @@ def _typed(value: Column, kind: DataType, any_type: Collection[str]) -> Column:
         def members(parsed: Column) -> Column:
             def member(name: str) -> Column:
                 raw = parsed[f"~{name}"]
-                return raw if name in any_type else _typed(raw, kind[name].dataType, ())
+                typed = _typed(raw, kind[name].dataType, any_type)
+                return F.coalesce(typed, raw) if name in any_type else typed
 
             return F.struct(*(member(name).alias(name) for name in kind.names))
 
@@ -51,7 +52,7 @@ def _typed(value: Column, kind: DataType, any_type: Collection[str]) -> Column:
         return F.when(value.startswith("{"), _once(F.from_json(value, as_texts), members))
     if isinstance(kind, ArrayType):
         items = F.from_json(value, "array<string>")
-        return F.transform(items, lambda item: _typed(item, kind.elementType, ()))
+        return F.transform(items, lambda item: _typed(item, kind.elementType, any_type))
     if kind == StringType():
         return F.when(value.startswith("~"), F.substr(value, F.lit(2)))
     return value.try_cast(kind)
@@ -72,13 +73,13 @@ def read_body(schema: str, any_type: tuple[str, ...] = ()) -> Column:
     """A row's ``body`` as the declared struct; null unless all of it is one valid JSON object.
 
     A member that is absent or of another type nulls only itself, and of a repeated member the last
-    counts. The top-level text members named in ``any_type`` are not null if they hold anything.
+    counts. The text members named in ``any_type`` give the JSON of whatever else they hold.
     ``from_json`` would drop a whole list over one odd member, so the few bodies that do not fit
     the schema are read again a level at a time.
     """
     body, kind = F.col("body"), DataType.fromDDL(schema)
     # An escaped letter could hide a member's name from the patterns.
-    suspicious = rf'"(?:{"|".join(sorted(set(_misplaced_values(kind))))})'
+    suspicious = rf'"(?:{"|".join(sorted(set(_misplaced_values(kind, any_type))))})'
     is_plain = ~body.rlike(suspicious) & ~body.rlike(r"\\u00[3-7]")
     with_mark = StructType(list(kind)).add(_SECRET, "boolean").simpleString()
     envelope = F.from_json(

@@ -42,6 +42,12 @@ def parse_number(text: Column) -> Column:
     return if_matches(strip_text(text), _DECIMAL).cast("double")
 
 
+def parse_json_number(text: Column) -> Column:
+    """Like :func:`parse_number`, with an exponent allowed. What no double can hold is null."""
+    number = if_matches(strip_text(text), f"{_DECIMAL}(?:[eE][+-]?[0-9]+)?").cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def remove(text: Column, *phrases: Column | str) -> Column:
     """Delete every occurrence of each literal phrase, one phrase after the other."""
     for phrase in phrases:

@@ -1,11 +1,11 @@
 """Flattens the ticket service's nested answers and reduces them to one row per event."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.functions.answers import read_body
 from gigsheet.functions.dates import iso_date, iso_instant
-from gigsheet.functions.text import parse_number
+from gigsheet.functions.text import parse_json_number
 from gigsheet.sources.tables import read_captures
 
 RESPONSE_BODY = """
@@ -15,7 +15,7 @@ RESPONSE_BODY = """
         dates: struct<
             start: struct<localDate: string, dateTime: string>, status: struct<code: string>>,
         classifications: array<struct<segment: struct<name: string>, genre: struct<name: string>>>,
-        priceRanges: array<struct<min: double, max: double>>,
+        priceRanges: array<struct<min: string, max: string>>,
         _embedded: struct<venues: array<struct<
             name: string,
             city: struct<name: string>,
@@ -24,6 +24,8 @@ RESPONSE_BODY = """
             address: struct<line1: string>,
             location: struct<latitude: string, longitude: string>>>>>>>>
 """
+# The members that come as JSON numbers or as numeric text.
+_NUMBERS = ("min", "max", "latitude", "longitude")
 
 _CATALOG_DETAILS = (
     "response_id name date start_ts status segment genre low_price high_price"
@@ -33,14 +35,10 @@ _CATALOG_DETAILS = (
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by its ``events``; null if it is malformed or lists none."""
-    events = read_body(RESPONSE_BODY)["_embedded"]["events"]
+    events = read_body(RESPONSE_BODY, _NUMBERS)["_embedded"]["events"]
     return responses.select("response_id", "captured_at", events.alias("events"))
 
 
-def _finite(price: Column) -> Column:
-    return F.when(F.abs(price) < float("inf"), price)
-
-
 def flatten_events(parsed: DataFrame) -> DataFrame:
     """One typed row per listed event, from its first classification, price range and venue.
 
@@ -67,16 +65,16 @@ def flatten_events(parsed: DataFrame) -> DataFrame:
         event["dates"]["status"]["code"].alias("status"),
         kind["segment"]["name"].alias("segment"),
         kind["genre"]["name"].alias("genre"),
-        _finite(prices["min"]).alias("low_price"),
-        _finite(prices["max"]).alias("high_price"),
+        parse_json_number(prices["min"]).alias("low_price"),
+        parse_json_number(prices["max"]).alias("high_price"),
         venue["name"].alias("venue"),
         venue["city"]["name"].alias("city"),
         venue["state"]["name"].alias("state"),
         venue["state"]["stateCode"].alias("state_code"),
         venue["country"]["countryCode"].alias("country_code"),
         venue["address"]["line1"].alias("address"),
-        parse_number(venue["location"]["latitude"]).alias("lat"),
-        parse_number(venue["location"]["longitude"]).alias("lon"),
+        parse_json_number(venue["location"]["latitude"]).alias("lat"),
+        parse_json_number(venue["location"]["longitude"]).alias("lon"),
         last_pos.eqNullSafe(F.col("event_pos")).alias("is_version"),
     )
 
