@@ -36,8 +36,8 @@ def cut_at_separator(text: Column, corrected: bool = False) -> Column:
 
 
 def clean_headliner(text: Column, layout: Column, venue: Column, corrected: bool = False) -> Column:
-    """The headliner's name by the rule of the site's layout."""
-    residency = F.concat(venue, F.lit(RESIDENCY_SUFFIX))
+    """The headliner's name by the rule of the site's layout. An unknown venue has no residency."""
+    residency = F.ifnull(F.concat(venue, F.lit(RESIDENCY_SUFFIX)), F.lit(""))
     feed_name = clean_name(text, residency, *HEADLINER_PHRASES, corrected=corrected)
     title = F.when(layout == "grid", cut_at_separator(text, corrected)).otherwise(text)
     return (
