@@ -12,18 +12,17 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks, encode_by_segment
 from gigsheet.llm.corpus import texts
 from gigsheet.llm.files import read_vocabulary
 from gigsheet.llm.piece_model import BYTE, CONTROL, UNKNOWN, Piece, PieceModel, parse_model
+from gigsheet.llm.piece_normaliser import WORD_MARK, Normaliser
 from gigsheet.llm.piece_transducer import PieceTransducer
 from gigsheet.llm.shipping import ship
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_WORD_MARK = "▁"
 _CHUNK_BYTES = 6 << 20
 
 
@@ -32,46 +31,31 @@ def _surface(piece: Piece) -> bytes:
         return bytes.fromhex(piece.text[3:5])
     if piece.kind == UNKNOWN:
         return " ⁇ ".encode()
-    return b"" if piece.kind == CONTROL else piece.text.replace(_WORD_MARK, " ").encode()
+    return b"" if piece.kind == CONTROL else piece.text.replace(WORD_MARK, " ").encode()
 
 
 class PieceCodec:
-    """A model's normaliser followed by its transducer, and the way back, on Arrow arrays."""
+    """The cascade of a model's normaliser and pieces, and the way back, on Arrow arrays."""
 
     def __init__(self, model: PieceModel):
-        self._model = model._replace(pieces=[])
-        self._transducer = PieceTransducer(model)
+        self._normaliser, self._transducer = Normaliser(model), PieceTransducer(model)
+        self._adds_prefix = model.adds_prefix
         self._surfaces = pa.array(map(_surface, model.pieces), pa.large_binary())
-        self._opens_word = np.array([piece.text.startswith(_WORD_MARK) for piece in model.pieces])
+        self._opens_word = np.array([piece.text.startswith(WORD_MARK) for piece in model.pieces])
         self._unknown_id = [piece.kind for piece in model.pieces].index(UNKNOWN)
-        spans_words = re.compile(f"[^{_WORD_MARK}]{_WORD_MARK}").search
+        spans_words = re.compile(f"[^{WORD_MARK}]{WORD_MARK}").search
         self._splits_at_words = not any(spans_words(piece.text) for piece in model.pieces)
 
-    def normalise(self, raw: pa.Array) -> pa.Array:
-        """The normaliser has one output per input, so composing with it is rewriting."""
-        raw = raw.cast(pa.string()).fill_null("")
-        if self._model.has_character_map:
-            # Such a map is stored ready compiled, together with the rules for blanks.
-            mapper = SentencePieceProcessor(model_proto=self._model.content)
-            raw = pa.array(mapper.normalize(raw.to_pylist()), pa.string())
-        else:
-            if self._model.squeezes_blanks:
-                squeezed = pc.ascii_ltrim(pc.replace_substring_regex(raw, "  +", " "), " ")
-                raw = pc.utf8_rtrim(squeezed, f" {_WORD_MARK}")
-            if self._model.adds_prefix:
-                raw = pc.binary_join_element_wise(pc.if_else(pc.equal(raw, ""), "", " "), raw, "")
-        return pc.replace_substring(raw, _WORD_MARK, " ")
-
     def encode(self, raw: pa.Array) -> pa.Array:
         """The ids of valid UTF-8 texts."""
-        data, offsets = bytes_of(self.normalise(raw))
+        data, offsets = self._normaliser.compose(*bytes_of(raw.cast(pa.string()).fill_null("")))
         is_border = np.zeros(len(data) + 1, bool)
         if self._splits_at_words:
             is_border[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
         return encode_by_segment(data, offsets, is_border, self._encode_words)
 
     def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        marked = data.tobytes().decode().replace(" ", _WORD_MARK)
+        marked = data.tobytes().decode().replace(" ", WORD_MARK)
         codes = np.frombuffer(marked.encode("utf-32-le"), "<i4")
         code_offsets = np.searchsorted(np.flatnonzero(data & 0xC0 != 0x80), offsets)
         return self._transducer.shortest_paths(codes, code_offsets)
@@ -83,7 +67,7 @@ class PieceCodec:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
         data, piece_offsets = bytes_of(self._surfaces.take(ids))
         offsets = piece_offsets[rows - rows[0]]
-        if self._model.adds_prefix:
+        if self._adds_prefix:
             starts = offsets[:-1][np.diff(offsets) > 0]
             first_ids = ids[np.searchsorted(piece_offsets, starts, "right") - 1]
             prefixes = starts[self._opens_word[first_ids]]

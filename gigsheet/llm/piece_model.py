@@ -19,12 +19,11 @@ class Piece(NamedTuple):
 
 
 class PieceModel(NamedTuple):
-    """A vocabulary and its normaliser's settings. ``content`` is the whole file."""
+    """A vocabulary and its normaliser's settings."""
 
-    content: bytes
     pieces: list[Piece]
     is_bpe: bool
-    has_character_map: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_blanks: bool
 
@@ -62,10 +61,9 @@ def parse_model(content: bytes) -> PieceModel:
     if any(piece.kind == USER_DEFINED and " " in piece.text for piece in pieces):
         raise ValueError("user-defined pieces with unmarked spaces are not supported")
     return PieceModel(
-        content,
         pieces,
         is_bpe=model_type == _BPE,
-        has_character_map=bool(normaliser.get(2)),
+        character_map=normaliser.get(2, b""),
         adds_prefix=bool(normaliser.get(3, True)),
         squeezes_blanks=bool(normaliser.get(4, True)),
     )

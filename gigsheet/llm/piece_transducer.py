@@ -25,6 +25,10 @@ _ROOT = 0
 _UNKNOWN_PENALTY = 10
 _USER_DEFINED_COST = 0.1
 _REMEMBERED_PAIRS = 1 << 21
+# A step over fewer stretches than this costs more than searching each of them alone.
+_MIN_SIDE_BY_SIDE = 48
+_MIN_ALONE = 256
+_BLOCK = 1 << 13
 
 
 class _MergeOrder:
@@ -116,13 +120,70 @@ class PieceTransducer:
             is_final = np.isfinite(self._weights) & self._merge_order.is_reachable
             self._weights = np.where(is_final, 1, np.inf)
         bonds = {ord(a) << 21 | ord(b) for text in ids for a, b in pairwise(text)}
-        self._bonds = pd.Index(sorted(bonds), np.int64)
+        self._bonds, self._longest = pd.Index(sorted(bonds), np.int64), max(map(len, ids))
+
+    def _lattice(self, codes: np.ndarray) -> np.ndarray:
+        """The start, end and state of every piece among these characters, by end and start."""
+        starts = ends = np.arange(len(codes))
+        states, pieces = np.full_like(starts, _ROOT), []
+        while len(starts):
+            states = self._arcs.get_indexer(states << 21 | codes[ends])
+            states[(states < 0) & (starts == ends)] = self._stranger
+            paths = np.stack([starts, ends + 1, states])[:, states >= 0]
+            pieces.append(paths[:, self._weights[paths[2]] < np.inf])
+            starts, ends, states = paths[:, paths[1] < len(codes)]
+        pieces = np.concatenate(pieces[::-1], axis=1)
+        return pieces[:, np.argsort(pieces[1], kind="stable")]
+
+    def _search_alone(self, codes: np.ndarray) -> np.ndarray:
+        """:meth:`_lightest_arcs` for one long stretch, a block at a time.
+
+        A block's pieces, and which may follow which, are found all at once. Each block overlaps
+        the one before by two of the longest pieces, and takes over its weights and choices there.
+        """
+        found, overlap = np.empty((2, len(codes)), np.int64), 2 * self._longest
+        # Per place between characters: the least weight, and which of the pieces that end there
+        # gives it, counted from the shortest.
+        weights, choices = [0.0], [0]
+        for done in range(0, len(codes), _BLOCK):
+            weights, choices = weights[-overlap - 1 :], choices[-overlap - 1 :]
+            n_old = len(weights) - 1
+            block = codes[done - n_old : done + _BLOCK]
+            starts, ends, states = lattice = self._lattice(block)
+            n_ending = np.bincount(ends)
+            shortest = np.cumsum(n_ending) - 1
+            starts, ends, own = lattice[:, ends > n_old]
+
+            n_before = np.maximum(n_ending[starts], 1)
+            is_allowed = np.ones(n_before.sum(), bool)
+            if self._merge_order:
+                before = np.append(states, _ROOT)[-ranges(-shortest[starts], n_before)]
+                is_allowed = self._merge_order.allows(before, np.repeat(own, n_before))
+            ranks = shortest[ends] - np.arange(len(states) - len(own), len(states))
+            arcs = (starts, ends, ranks, self._weights[own], offsets_of(n_before))
+            weights += [np.inf] * (len(block) - n_old)
+            choices += [0] * (len(block) - n_old)
+            is_allowed = is_allowed.tobytes()
+            for start, end, rank, weight, first in zip(*(column.tolist() for column in arcs)):
+                if is_allowed[first + choices[start]] and weights[start] + weight < weights[end]:
+                    weights[end], choices[end] = weights[start] + weight, rank
+
+            starts, _, states = lattice[:, (shortest - choices)[n_old + 1 :]]
+            found[:, done : done + _BLOCK] = states, starts + done - n_old
+        return found
 
     def _lightest_arcs(self, codes: np.ndarray, is_cut: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per character, the state and start of the last piece on the lightest path up to it."""
         weight_at = np.full(len(codes), np.inf)
         state_at, start_at = np.zeros((2, len(codes)), np.int64)
-        frontier = np.flatnonzero(is_cut[:-1])
+        cuts = np.flatnonzero(is_cut)
+        sizes = np.diff(cuts)
+        is_alone = sizes > np.sort(sizes)[:-_MIN_SIDE_BY_SIDE].max(initial=_MIN_ALONE)
+        for start, end in zip(cuts[:-1][is_alone].tolist(), cuts[1:][is_alone].tolist()):
+            state_at[start:end], start_at[start:end] = self._search_alone(codes[start:end])
+            start_at[start:end] += start
+
+        frontier = cuts[:-1][~is_alone]
         starts = places = states = frontier[:0]
         while len(frontier):
             # Open pieces go on, and a new one begins, at the next character of every stretch.

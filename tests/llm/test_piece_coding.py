@@ -1,5 +1,6 @@
 import random
 import struct
+import time
 from functools import cache
 from itertools import product
 
@@ -75,22 +76,43 @@ def test_user_defined_pieces_agree_with_the_library(options):
     assert codec.decode(ids).cast(pa.string()).to_pylist() == library.decode(ids.to_pylist())
 
 
-@pytest.mark.parametrize("is_bpe", [False, True])
-def test_a_character_map_is_applied_before_the_pieces(is_bpe):
+@pytest.mark.parametrize(("is_bpe", "squeezes"), [(False, True), (True, True), (True, False)])
+def test_a_character_map_is_applied_before_the_pieces(is_bpe, squeezes):
     folding = SentencePieceNormalizer(
         rule_name="nmt_nfkc_cf",
         add_dummy_prefix=True,
         escape_whitespaces=True,
-        remove_extra_whitespaces=True,
+        remove_extra_whitespaces=squeezes,
     )
-    content = made_up_model(is_bpe, True, True) + folding.serialized_model_proto()
+    content = made_up_model(is_bpe, True, squeezes, [("<B>", 0, USER_DEFINED)])
+    content += folding.serialized_model_proto()
     model, library = parse_model(content), SentencePieceProcessor(model_proto=content)
-    rng, letters = random.Random(4), "abcABＣ  \t\xa0▁ﬁe\u0301"
-    texts = ["".join(rng.choices(letters, k=rng.randrange(30))) for _ in range(500)]
-    assert model.has_character_map
+    rng, letters = random.Random(4), [*"abcABＣ  \t\xa0▁ﬁe\u0301\u0302\x01¨\u1100\u1161", "<B>"]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(30))) for _ in range(1500)]
+    texts.append("".join(map(chr, range(1, 0xD800))))
+    assert model.character_map
     assert PieceCodec(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("letters", ["ACGT", "a", "="])
+def test_an_unbroken_word_of_a_megabyte_takes_seconds(letters, record_property):
+    codec, library = codecs()
+    word, began = "".join(random.Random(5).choices(letters, k=1_000_003)), time.process_time()
+    ids = codec.encode(pa.array([word]))
+    record_property("seconds", seconds := time.process_time() - began)
+    assert ids.to_pylist() == [library.encode(word)] and seconds < 30
+
+
+@pytest.mark.parametrize("is_bpe", [False, True])
+def test_long_words_do_not_depend_on_their_blocks(is_bpe, monkeypatch):
+    monkeypatch.setattr("gigsheet.llm.piece_transducer._BLOCK", 7)
+    monkeypatch.setattr("gigsheet.llm.piece_transducer._MIN_ALONE", 0)
+    codec, library = codecs(is_bpe, True, False)
+    rng = random.Random(6)
+    for text in ("".join(rng.choices("aaabbbcc é", k=size)) for size in range(1, 90)):
+        assert codec.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+
+
 @pytest.mark.parametrize("piece", [("ab▁ab", 0, 5), ("a  b", 0, USER_DEFINED)])
 def test_pieces_that_would_be_encoded_wrongly_are_refused(piece):
     with pytest.raises(ValueError, match="not supported"):
