@@ -1,177 +1,165 @@
-"""Exact top-k inner products through an impact-ordered, score-at-a-time index.
+"""Exact top-k inner products through a stored table of impact-ordered indexes.
 
-Each dimension is a term, and a vector's component is its posting's impact. Impacts are quantised,
-and postings with the same term and impact form a segment. A search adds whole segments to its
-accumulators, the largest impacts first. What is still missing from a row's score is at most the
-query's length times the length of the row's unread remainder. A query stops once that bound proves
-all but a few rows to be outside its top k, and those few are rescored in integers.
+Rows are sharded by their length, and each shard is indexed once. Every query first searches the
+shard of the longest rows. Its k-th score there is a floor for all other shards, which it leaves
+as soon as their remaining rows are proven to lie below it, or skips if they are too short.
 
-Rows are split into shards and queries into groups. One task indexes one shard for one group, so
-neither side is broadcast and no task's memory grows with the table.
+A task searches a few shards for one group of queries, and raises the floors from shard to shard.
+Neither side is broadcast, and no task's memory grows with the table.
 """
 
-import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gigsheet.llm.arrays import Batches
+from gigsheet.llm.impact_index import ImpactIndex
+from gigsheet.llm.vectors import LONG_MAX, integer_vectors
 from gigsheet.operators.grouping import top_k
+from gigsheet.sources.scratch import materialize
 
-_LEVELS = 32
-# The proof is tried after the segments down to each of these levels.
-_TIERS = (8, 4, 3, 2, 1)
 _QUERIES_AT_ONCE = 256
-_RESCORED_SHARE = 1 / 16
-# Covers the rounding of the 32-bit accumulators, per dimension, for vectors of length one.
-_ROUNDING = 2.0**-21
-_LONG = np.iinfo(np.int64)
-
-
-class ImpactIndex:
-    """The postings of one shard's integer vectors, in tiers of segments by descending impact."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        self._lengths = np.linalg.norm(vectors, axis=1)
-        step = max(1.0, np.abs(vectors, dtype=float).max(initial=0) / _LEVELS)
-        scaled = vectors / step
-        impacts = np.rint(scaled).astype(np.int8)
-        slack = _ROUNDING * (vectors.shape[1] + 8) * self._lengths / step
-        self._tiers = []
-        for above, lowest in pairwise((_LEVELS + 1, *_TIERS)):
-            is_read = np.abs(impacts) >= lowest
-            unread = np.linalg.norm(scaled - impacts * is_read, axis=1) + slack
-            segments = self._segments(impacts * (is_read & (np.abs(impacts) < above)))
-            self._tiers.append((segments, unread.astype(np.float32)[:, None]))
-
-    @staticmethod
-    def _segments(impacts: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
-        """``(impact, term, rows)`` for the non-zero impacts, the largest first."""
-        rows, terms = np.nonzero(impacts)
-        values = impacts[rows, terms]
-        order = np.lexsort((terms, values, -np.abs(values)))
-        rows, terms, values = rows[order], terms[order], values[order]
-        starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(values, prepend=0))
-        postings = np.split(rows, starts[1:])
-        return list(zip(values[starts].tolist(), terms[starts].tolist(), postings))
-
-    def possible_members(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """For each query, its number and the rows that are not proven to be outside its top k."""
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        weights = np.ascontiguousarray((queries / np.maximum(lengths, 1)).T, np.float32)
-        scores = np.where(self._ids[:, None] == query_ids, np.float32("-inf"), np.float32(0))
-        running = np.arange(len(queries))
-        n_affordable, kth = k + _RESCORED_SHARE * len(self._ids), max(0, len(self._ids) - k)
-        for tier, (segments, unread) in enumerate(self._tiers, 1):
-            for impact, term, rows in segments:
-                scores[rows] += impact * weights[term]
-            assured = np.partition((scores - unread).T, kth)[:, kth]
-            is_possible = (scores + unread >= assured) & np.isfinite(scores)
-            is_done = (is_possible.sum(axis=0) <= n_affordable) | (tier == len(self._tiers))
-            yield from zip(running[is_done], map(np.flatnonzero, is_possible.T[is_done]))
-            if is_done.all():
-                return
-            running = running[~is_done]
-            scores, weights = scores.compress(~is_done, 1), weights.compress(~is_done, 1)
-
-    def rescore(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best k of these rows."""
-        ids, vectors = self._ids[rows], self._vectors[rows]
-        if np.linalg.norm(query) * self._lengths[rows].max(initial=0) < _LONG.max / 2:
-            scores = vectors @ query
-        else:
-            unbounded = vectors.astype(object) @ query.astype(object)
-            scores = np.clip(unbounded, -_LONG.max, _LONG.max).astype(np.int64)
-        best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best]
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+_MAX_SHARDS_PER_TASK = 16
+_QUERY = ["query_id", "variant"]
 
+_Search = Callable[[pa.Table, pa.Table], Iterator[tuple[int, int, int]]]
 
-def _search_tile(k: int, shard: pa.Table, group: pa.Table) -> pa.Table:
-    numbers, ids, scores = ([np.empty(0, np.int64)] for _ in range(3))
-    if len(shard) and len(group):
-        width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (shard, group))
-        index = ImpactIndex(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width))
-        for start in range(0, len(group), _QUERIES_AT_ONCE):
-            block = group.slice(start, _QUERIES_AT_ONCE)
-            queries = _matrix(block["vector"], width)
-            for number, rows in index.possible_members(block["query_id"].to_numpy(), queries, k):
-                best_ids, best_scores = index.rescore(queries[number], rows, k)
-                numbers.append(np.full(len(best_ids), start + number))
-                ids.append(best_ids)
-                scores.append(best_scores)
-    hits = group.select(["query_id", "variant"]).take(np.concatenate(numbers))
-    hits = hits.append_column("vec_id", [np.concatenate(ids)])
-    return hits.append_column("score", [np.concatenate(scores)])
+
+def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """The vectors filled up with zeros, or cut, to a width: by default that of the longest."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), max(lengths.max(), width or 0)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix[:, :width]
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``(vec_id, vector)``, where each component x of ``embedding`` is ``floor(scale * x)``.
 
-    Rows without an id or a vector, or with a null or non-finite component, take no part.
+    Rows without an id or a vector, or with a null or non-finite component, take no part. Other
+    columns are ignored.
     """
-    values = F.col("embedding").cast("array<double>")
-    is_usable = F.col("vec_id").isNotNull() & F.forall(values, lambda x: F.abs(x) < math.inf)
-    vector = F.transform(values, lambda x: F.floor(scale * x))
-    return embeddings.where(is_usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    return integer_vectors(embeddings, scale).where(F.isnotnull("vec_id"))
+
+
+def _index_shard(batches: Batches) -> Batches:
+    if parts := list(filter(len, batches)):
+        rows = pa.Table.from_batches(parts)
+        index = ImpactIndex.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"]))
+        yield pa.record_batch({"longest": [index.lengths.max()], "index": [index.to_bytes()]})
+
+
+def build_index(vectors: DataFrame, *, shard_rows: int = 8192) -> DataFrame:
+    """The stored ``(longest, index, shard)`` of all rows of :func:`quantise`, for any searches."""
+    n_shards = vectors.count() // shard_rows + 1
+    # Numbering the copies of a row lets a great many of them fall into several shards.
+    runs = vectors.groupBy("vec_id", "vector").count()
+    runs = runs.selectExpr("*", f"explode(sequence(0, count - 1, {shard_rows:d})) AS first")
+    rows = runs.selectExpr("*", f"explode(sequence(1, least(count - first, {shard_rows:d})))")
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    shards = rows.repartitionByRange(n_shards, squares, F.xxhash64("vec_id", "vector", "first"))
+    indexed = shards["vec_id", "vector"].mapInArrow(_index_shard, "longest double, index binary")
+    return materialize(indexed.withColumn("shard", F.spark_partition_id()))
+
+
+def _search_shards(
+    k: int, postings_read: Accumulator | None, shards: pa.Table, group: pa.Table
+) -> Iterator[tuple[int, int, int]]:
+    """``(query's number, vec_id, score)`` of each shard's best rows that reach the floor."""
+    query_ids, floors = group["query_id"].to_numpy(), group["floor"].to_numpy()
+    # A score that is held at the lower limit says nothing about those that tie with it.
+    best = np.repeat(np.where(floors > -LONG_MAX, floors, -np.inf)[:, None], k, axis=1)
+    for content in shards.sort_by([("longest", "descending")])["index"]:
+        index = ImpactIndex.from_bytes(content.as_py())
+        for start in range(0, len(group), _QUERIES_AT_ONCE):
+            block = slice(start, start + _QUERIES_AT_ONCE)
+            queries = _matrix(group["vector"][block], index.vectors.shape[1])
+            members = index.possible_members(query_ids[block], queries, k, best[block, 0])
+            for i, rows, n_read in members:
+                ids, scores = index.rescore(queries[i], rows, k)
+                known = best[start + i]
+                known[:] = np.sort(np.append(known, scores[scores > -LONG_MAX]))[-k:]
+                yield from ((start + i, *hit) for hit in zip(ids, scores[scores >= known[0]]))
+                if postings_read is not None:
+                    postings_read.add(n_read)
+
+
+def _search_tile(search: _Search, shards: pa.Table, group: pa.Table) -> pa.Table:
+    numbers, ids, scores = np.fromiter(search(shards, group), (np.int64, 3)).T.copy()
+    hits = group.select(_QUERY).take(numbers)
+    return hits.append_column("vec_id", [ids]).append_column("score", [scores])
+
+
+def _in_tiles(
+    shards: DataFrame, n_stacks: int, queries: DataFrame, n_groups: int, search: _Search
+) -> DataFrame:
+    """The hits of every group of queries in every stack of shards."""
 
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1)))
 
-def top_inner_products(
-    vectors: DataFrame, queries: DataFrame, k: int, *, tile_rows: int = 8192
+    def by_tile(side: DataFrame, stack: Column, group: Column) -> DataFrame:
+        placed = side.select("*", stack.alias("stack"), group.alias("group"))
+        tiles = placed.withColumn("tile", F.col("stack").cast("long") * n_groups + F.col("group"))
+        # A tile is much work for its few bytes, so Spark must not merge tiles into one task.
+        return tiles.repartition(min(2 * n_stacks * n_groups, 1 << 17), "tile")
+
+    stacks = by_tile(shards, F.col("shard") % n_stacks, every(n_groups)).groupBy("tile")
+    groups = by_tile(queries, every(n_stacks), F.pmod("variant", n_groups)).groupBy("tile")
+    return stacks.cogroup(groups).applyInArrow(
+        lambda stack, group: _search_tile(search, stack, group),
+        "query_id long, variant long, vec_id long, score long",
+    )
+
+
+def search_index(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    *,
+    group_rows: int = 1 << 15,
+    postings_read: Accumulator | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's k best vectors, or all if there are fewer.
 
-    Both tables are as :func:`quantise` returns them. A query never finds a row with its own id,
+    The queries are as :func:`quantise` returns them. A query never finds a row with its own id,
     and ties go to the smaller id. Repeated vectors are separate candidates, whereas a repeated
     query is answered once. Short vectors are padded with zeros, and scores beyond 64 bits are held
-    at that limit. If either table is empty, so is the result.
+    at that limit. Other columns are ignored. If either table is empty, so is the result.
     """
-    n_shards, n_groups = (side.count() // tile_rows + 1 for side in (vectors, queries))
-    variant = F.xxhash64("vec_id", "vector")
+    variant = F.xxhash64("query_id", "vector").alias("variant")
+    queries = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
+    queries = materialize(queries.select("*", variant))
+    cores, n_queries = index.sparkSession.sparkContext.defaultParallelism, queries.count()
+    n_shards, first = index.agg(F.count("*"), F.max("shard")).first()
+    search, order = partial(_search_shards, k, postings_read), [F.desc("score"), "vec_id"]
+
+    def hits_in(shards: DataFrame, n_stacks: int, floored: DataFrame) -> DataFrame:
+        to_fill_cores = min(-(-cores // n_stacks), n_queries // _QUERIES_AT_ONCE)
+        n_groups = max(n_queries // group_rows + 1, to_fill_cores)
+        return _in_tiles(shards, n_stacks, floored, n_groups, search)
+
+    is_first, no_floor = F.col("shard") == F.lit(first), F.lit(-LONG_MAX)
+    hits = hits_in(index.where(is_first), 1, queries.withColumn("floor", no_floor))
+    best = materialize(top_k(hits, _QUERY, order, k))
+    if n_shards > 1:
+        floored = queries.join(best.where(F.col("rank") == k), _QUERY, "left")
+        floored = floored.select(*queries.columns, F.ifnull("score", no_floor).alias("floor"))
+        n_stacks = max(min(n_shards, cores), -(-n_shards // _MAX_SHARDS_PER_TASK))
+        hits = hits_in(index.where(~is_first), n_stacks, materialize(floored))
+        best = top_k(best.drop("rank").union(hits), _QUERY, order, k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1)))
 
-    def by_tile(side: DataFrame) -> DataFrame:
-        # A tile is much work for its few bytes, so Spark must not merge tiles into one task.
-        tile = (F.col("shard") * n_groups + F.col("group")).alias("tile")
-        n_tasks = min(2 * n_shards * n_groups, 1 << 17)
-        return side.select("*", tile).drop("shard", "group").repartition(n_tasks, "tile")
-
-    # No more than k copies of a row can be among the best k.
-    copies = vectors.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("n"))
-    shards = copies.select("vec_id", "vector", F.explode(F.sequence(F.lit(1), "n"))).select(
-        "vec_id", "vector", F.pmod(variant, n_shards).alias("shard"), every(n_groups).alias("group")
-    )
-    distinct_queries = queries.select("vec_id", "vector").distinct()
-    groups = distinct_queries.select(
-        F.col("vec_id").alias("query_id"),
-        variant.alias("variant"),
-        F.col("vector").alias("vector"),
-        every(n_shards).alias("shard"),
-        F.pmod(variant, n_groups).alias("group"),
-    )
-    hits = (
-        by_tile(shards)
-        .groupBy("tile")
-        .cogroup(by_tile(groups).groupBy("tile"))
-        .applyInArrow(
-            lambda shard, group: _search_tile(k, shard, group),
-            "query_id long, variant long, vec_id long, score long",
-        )
-    )
-    best = top_k(hits, ["query_id", "variant"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+def top_inner_products(
+    vectors: DataFrame, queries: DataFrame, k: int, *, tile_rows: int = 8192
+) -> DataFrame:
+    """:func:`search_index` in an index of the vectors that is built for this one search."""
+    index = build_index(vectors, shard_rows=tile_rows)
+    return search_index(index, queries, k, group_rows=4 * tile_rows)

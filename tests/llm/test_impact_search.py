@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from gigsheet.llm.impact_search import ImpactIndex, quantise, top_inner_products
+from gigsheet.llm.impact_index import ImpactIndex
+from gigsheet.llm.impact_search import build_index, quantise, search_index, top_inner_products
 from tests.llm.samples import with_clashing_columns
 from tests.support.compare import assert_same_rows, final_plan, rows_of
 
@@ -13,13 +14,13 @@ def vectors_of(spark, rows):
     return quantise(with_clashing_columns(table))
 
 
-def brute_force(rows, k):
+def brute_force(rows, k, every=10):
     usable = [
         (i, tuple(math.floor(256 * x) for x in vector))
         for i, vector in rows
         if None not in (i, vector) and all(x is not None and math.isfinite(x) for x in vector)
     ]
-    for query_id, query in {row for row in usable if row[0] % 10 == 0}:
+    for query_id, query in {row for row in usable if row[0] % every == 0}:
         losses = [(-sum(map(math.prod, zip(query, v))), i) for i, v in usable if i != query_id]
         for rank, (loss, vec_id) in enumerate(sorted(losses)[:k], 1):
             yield query_id, rank, vec_id, -loss
@@ -39,12 +40,36 @@ def test_results_equal_brute_force(spark, tile_rows):
 
 def test_the_proof_leaves_few_rows_to_rescore():
     vectors = np.random.default_rng(1).normal(0, 32, (4000, 64)).astype(np.int64)
-    index = ImpactIndex(np.arange(4000), vectors)
-    for number, rows in index.possible_members(np.arange(50), vectors[:50], 5):
+    index = ImpactIndex.build(np.arange(4000), vectors)
+    for number, rows, _ in index.possible_members(np.arange(50), vectors[:50], 5, -np.inf):
         best = np.argsort(-(vectors @ vectors[number]), kind="stable")[1:6]
         assert set(best) <= set(rows) and len(rows) < 260
 
 
+@pytest.mark.parametrize(("spread", "most_read"), [(0, 0.95), (0.5, 0.5)])
+def test_one_stored_index_serves_all_groups_and_floors_save_postings(
+    spark, monkeypatch, record_property, spread, most_read
+):
+    rng = np.random.default_rng(2)
+    directions = rng.normal(size=(3000, 32))
+    lengths = rng.lognormal(0, spread, 3000) / np.linalg.norm(directions, axis=1)
+    rows = list(enumerate((directions * lengths[:, None]).tolist()))
+    vectors = vectors_of(spark, rows)
+    index, queries = build_index(vectors, shard_rows=200), vectors.where("vec_id % 50 = 0")
+    shards = [ImpactIndex.from_bytes(row["index"]) for row in index.collect()]
+    assert sorted(np.concatenate([shard.ids for shard in shards])) == list(range(3000))
+
+    monkeypatch.delattr(ImpactIndex, "build")
+    n_read = spark.sparkContext.accumulator(0)
+    found = search_index(index, queries, 5, group_rows=20, postings_read=n_read)
+    assert_same_rows(found.collect(), brute_force(rows, 5, every=50))
+
+    ids, matrix = map(np.array, zip(*queries.collect()))
+    alone = sum(n for own in shards for *_, n in own.possible_members(ids, matrix, 5, -np.inf))
+    record_property("postings", (n_read.value, alone))
+    assert 0 < n_read.value < most_read * alone
+
+
 def test_few_huge_and_no_vectors(spark):
     pair = vectors_of(spark, [(0, [1e15]), (1, [-1e15])])
     lowest = -(2**63 - 1)
