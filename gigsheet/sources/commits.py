@@ -22,7 +22,7 @@ FULL = -1
 
 
 class Commit(NamedTuple):
-    """One finished write. It replaces the commits from number ``since`` on; all, if ``FULL``."""
+    """One finished write. ``since`` is its own number, or ``FULL`` if it replaces all before it."""
 
     number: int
     since: int
@@ -41,9 +41,9 @@ class CommitLog:
         found = []
         for name in self._marks.names():
             number, kind, _ = name.split("-")
-            since = {"full": FULL, "batch": number}.get(kind, kind.removeprefix("since"))
-            found.append(Commit(int(number), int(since), f"{self.path}/{name}"))
-        return sorted(found, key=lambda commit: (commit.number, -commit.since))
+            since = {"full": FULL, "batch": int(number)}[kind]
+            found.append(Commit(int(number), since, f"{self.path}/{name}"))
+        return sorted(found)
 
     def next_number(self) -> int:
         """The first number after those of all commits."""
@@ -63,10 +63,10 @@ class CommitLog:
         for commit in self.commits():
             if (commit.number, commit.since) == (number, since):
                 return commit.folder
-        kind = {FULL: "full", number: "batch"}.get(since, f"since{since:06d}")
+        kind = {FULL: "full", number: "batch"}[since]
         name = f"{number:06d}-{kind}-{uuid.uuid4().hex}"
         write(f"{self.path}/{name}")
-        self._marks.touch(name)
+        self._marks.create(name)
         return f"{self.path}/{name}"
 
 

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can write to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,12 @@ class Folder:
         joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._file_system.create(self._new_path(self._location, name), False).close()
+    def create(self, name: str, text: str = "") -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._file_system.create(self._new_path(self._location, name), False)) as file:
+            file.write(text.encode())
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._file_system.open(self._new_path(self._location, name))) as file:
+            return file.readAllBytes().decode()

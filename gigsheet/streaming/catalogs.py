@@ -1,14 +1,17 @@
-"""The maintained tables of shows, ticketed events and artists."""
+"""The maintained tables of shows, ticketed events and artists.
+
+A batch reads and rewrites only the partitions that it touches. What an event, a searched name or a
+list of related artists has been so far is kept in Spark's state store, and is never looked up.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.operators.grouping import latest
+from gigsheet.operators.grouping import earliest
 from gigsheet.plans.artists.answers import (
     artist_dimension,
     first_hits,
     latest_hits,
-    latest_related,
     related_answers,
 )
 from gigsheet.plans.catalog.sightings import (
@@ -19,16 +22,10 @@ from gigsheet.plans.catalog.sightings import (
     unidentified_because,
 )
 from gigsheet.plans.scrapes.cleaning import CARD_KEY, clean_scrapes
-from gigsheet.plans.tickets.events import (
-    catalog_entries,
-    event_versions,
-    flatten_events,
-    merge_entries,
-    parse_responses,
-)
+from gigsheet.plans.tickets.events import catalog_entries, flatten_events, parse_responses
 from gigsheet.session import run_together
-from gigsheet.sources.scratch import materialized, output_folder
-from gigsheet.sources.stored_tables import AppendTable, KeyedTable
+from gigsheet.sources.scratch import output_folder
+from gigsheet.sources.stored_tables import PartitionedTable, StoredTable, by_hash, by_week
 from gigsheet.sources.tables import read_table, stream_captures
 from gigsheet.streaming.runner import catch_up, stored_first, within_range_of
 
@@ -42,37 +39,49 @@ def show_catalog(
 ) -> DataFrame:
     """One row per show, with its latest details and when it was listed.
 
-    Maintains ``shows``, the ``show_cards`` behind them and ``unidentified_cards``. A batch
-    recomputes the shows that it touches from all their cards, so that a late or repeated card
-    can neither overwrite a newer one nor be counted twice.
+    Maintains ``shows`` and the ``sightings`` behind them, both by the week of the show, and
+    ``unidentified_cards``. A batch recomputes its weeks from their sightings, so that a late or
+    repeated card can neither overwrite a newer one nor be counted twice.
     """
     output_dir = output_folder(spark, output_dir)
     venues = read_table(spark, data_dir, "venues")
     scrapes = stream_captures(spark, data_dir, "scraped_shows", files_per_batch)
     cards = show_cards(clean_scrapes(scrapes, venues)).withColumn("reason", unidentified_because())
-    history = AppendTable(spark, f"{output_dir}/show_cards", cards.schema, [*SHOW_KEY, *CARD_KEY])
-    quarantine = AppendTable(spark, f"{output_dir}/unidentified_cards", cards.schema)
-    schema = catalog_of(sightings_of(history.read()), venues).schema
-    shows = KeyedTable(spark, f"{output_dir}/shows", SHOW_KEY, schema)
-
-    def set_aside(added: DataFrame, batch_id: int) -> None:
-        earlier = within_range_of(quarantine.read(before=batch_id), added, "capture_id")
-        unidentified = added.where(F.isnotnull("reason")).join(earlier, CARD_KEY, "anti")
-        quarantine.append(batch_id, unidentified.dropDuplicates(CARD_KEY))
 
-    def recompute(added: DataFrame, batch_id: int) -> None:
-        earlier = history.read(before=batch_id, only=added.select(*SHOW_KEY))
-        touched = within_range_of(earlier, added, "show_date")
-        shows.upsert(batch_id, catalog_of(sightings_of(added.unionByName(touched)), venues))
+    def table(name: str, rows: DataFrame) -> PartitionedTable:
+        return PartitionedTable(spark, f"{output_dir}/{name}", rows.schema, by_week("show_date"))
+
+    sightings = table("sightings", sightings_of(cards.drop("reason")))
+    shows = table("shows", catalog_of(cards, venues))
+    quarantine = StoredTable(spark, f"{output_dir}/unidentified_cards", cards.schema)
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        earlier = within_range_of(quarantine.read(before=batch_id), batch, "capture_id")
+        unidentified = batch.where(F.isnotnull("reason")).join(earlier, CARD_KEY, "anti")
+        quarantine.append(batch_id, unidentified.dropDuplicates(CARD_KEY))
 
+    @stored_first
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        added = history.append(batch_id, batch)
-        run_together(spark, lambda: set_aside(added, batch_id), lambda: recompute(added, batch_id))
+        new = batch.where(F.isnull("reason")).drop("layout", "reason")
+        weeks = shows.touched_by(new)
+        known = sightings.read(weeks, before=batch_id).unionByName(new)
+        merged = earliest(known, ["capture_id", *SHOW_KEY], "card_pos")
+        run_together(
+            spark,
+            lambda: sightings.replace(batch_id, weeks, merged),
+            lambda: shows.replace(batch_id, weeks, catalog_of(merged, venues)),
+            lambda: set_aside(batch, batch_id),
+        )
 
     catch_up(cards, f"{output_dir}/_progress/shows", upsert)
     return shows.read()
 
 
+def _unpacked(tallies: DataFrame) -> DataFrame:
+    """The columns of each group's ``last`` row, beside its other aggregates."""
+    return tallies.select("last.*", "*").drop("last")
+
+
 def ticket_event_catalog(
     spark: SparkSession,
     data_dir: str,
@@ -82,20 +91,32 @@ def ticket_event_catalog(
 ) -> DataFrame:
     """The latest version of every ticketed event, with how often and since when it is listed.
 
-    Maintains ``events`` and ``events_without_id``.
+    Maintains ``events``, by the week of the event, and ``events_without_id``.
     """
     output_dir = output_folder(spark, output_dir)
     responses = stream_captures(spark, data_dir, "ticket_responses", files_per_batch)
     listed = flatten_events(parse_responses(responses).dropDuplicates(["response_id"]))
-    events = KeyedTable(spark, f"{output_dir}/events", ["event_id"], catalog_entries(listed).schema)
-    quarantine = AppendTable(spark, f"{output_dir}/events_without_id", listed.schema)
+    schema, has_id = catalog_entries(listed).schema, F.isnotnull("event_id")
+    events = PartitionedTable(spark, f"{output_dir}/events", schema, by_week("date"))
+    quarantine = StoredTable(spark, f"{output_dir}/events_without_id", listed.schema)
+    tallies = (
+        listed.where(F.col("is_version") | ~has_id)
+        .groupBy("event_id", F.when(~has_id, F.struct("response_id", "event_pos")).alias("own_key"))
+        .agg(
+            F.max_by(F.struct(*listed.columns), "response_id").alias("last"),
+            F.min("captured_at").alias("first_seen"),
+            F.count("*").alias("n_versions"),
+            events.homes(),
+        )
+        .drop("event_id", "own_key")
+    )
 
     @stored_first
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(batch_id, batch.where(F.isnull("event_id")))
-        events.merge(batch_id, catalog_entries(event_versions(batch)), merge_entries)
+        quarantine.append(batch_id, batch.where(~has_id))
+        events.upsert(batch_id, batch.where(has_id), ["event_id"])
 
-    catch_up(listed, f"{output_dir}/_progress/events", upsert)
+    catch_up(_unpacked(tallies), f"{output_dir}/_progress/events", upsert, "update")
     return events.read()
 
 
@@ -108,36 +129,34 @@ def artist_dimension_merge(
 ) -> DataFrame:
     """One row per matched artist with genres and related names, for runs to share.
 
-    Maintains ``artists``, and the ``top_hits`` and ``related_lists`` behind them. An artist is
-    deleted once no name's latest usable search matches it. ``matched_names`` holds the matching
-    hits once more, by artist, so that a batch finds an artist's other names without a full scan.
+    Maintains ``artists``, and the ``matched_names`` and ``related_lists`` behind them, all in the
+    same partitions by artist. An artist is deleted once no name's latest usable search matches it.
     """
     output_dir = output_folder(spark, output_dir)
     searches = first_hits(stream_captures(spark, data_dir, "artist_search", files_per_batch))
     answers = related_answers(stream_captures(spark, data_dir, "artist_related", files_per_batch))
-    hit_schema, match_key = latest_hits(searches).schema, ["artist_id", "query_key"]
-    hits = KeyedTable(spark, f"{output_dir}/top_hits", ["query_key"], hit_schema)
-    matches = KeyedTable(spark, f"{output_dir}/matched_names", match_key, hit_schema)
-    lists = KeyedTable(spark, f"{output_dir}/related_lists", ["artist_id"], answers.schema)
-    artist_schema = artist_dimension(hits.read(), lists.read()).schema
-    artists = KeyedTable(spark, f"{output_dir}/artists", ["artist_id"], artist_schema)
+
+    def table(name: str, rows: DataFrame) -> PartitionedTable:
+        return PartitionedTable(spark, f"{output_dir}/{name}", rows.schema, by_hash("artist_id"))
+
+    names, lists = table("matched_names", latest_hits(searches)), table("related_lists", answers)
+    artists = table("artists", artist_dimension(names.read(), lists.read()))
+    both, is_list = searches.unionByName(answers, allowMissingColumns=True), F.isnull("query_key")
+    newest = (
+        both.groupBy("query_key", F.when(is_list, F.col("artist_id")).alias("own_key"))
+        .agg(F.max_by(F.struct(*both.columns), "response_id").alias("last"), artists.homes())
+        .drop("query_key", "own_key")
+    )
 
     @stored_first
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new_hits = batch.where(F.isnotnull("query_key"))
-        hits.merge(batch_id, new_hits, latest_hits)
-        lists.merge(batch_id, batch.where(F.isnull("query_key")), latest_related)
-        names = new_hits.select("query_key")
-        old_hits = hits.read(before=batch_id, only=names).withColumn("is_current", F.lit(False))
-        top_hits = hits.read(only=None if matches.is_new(batch_id) else names)
-        versions = old_hits.union(top_hits.withColumn("is_current", F.lit(True)))
-        matching = versions.where(F.col("is_match") & F.isnotnull("artist_id"))
-        matches.upsert(batch_id, latest(matching, match_key, "is_current"), F.col("is_current"))
-        affected = batch.select("artist_id").union(old_hits.select("artist_id")).dropna().distinct()
-        with materialized(affected) as ids:
-            current = artist_dimension(matches.read(only=ids), lists.read(only=ids))
-            artists.upsert(batch_id, ids.join(current, "artist_id", "left"), F.isnotnull("name"))
-
-    both = searches.unionByName(answers, allowMissingColumns=True)
-    catch_up(both, f"{output_dir}/_progress/artists", merge)
+        is_matched = F.col("is_match") & F.isnotnull("artist_id")
+        touched = {
+            *names.upsert(batch_id, batch.where(~is_list), ["query_key"], is_matched),
+            *lists.upsert(batch_id, batch.where(is_list), ["artist_id"]),
+        }
+        current = artist_dimension(names.read(touched), lists.read(touched))
+        artists.replace(batch_id, touched, current)
+
+    catch_up(_unpacked(newest), f"{output_dir}/_progress/artists", merge, "update")
     return artists.read()

@@ -21,8 +21,8 @@ from gigsheet.plans.pages.ticket_prices import (
     with_ticket_prices,
 )
 from gigsheet.session import run_together
-from gigsheet.sources.scratch import materialized, output_folder
-from gigsheet.sources.stored_tables import AppendTable, KeyedTable
+from gigsheet.sources.scratch import materialized, output_folder, scratch_tables
+from gigsheet.sources.stored_tables import PartitionedTable, StoredTable, by_week
 from gigsheet.sources.tables import read_table, stream_captures
 from gigsheet.streaming.runner import catch_up, stored_first, within_range_of
 
@@ -49,10 +49,10 @@ def stream_page_shows(
     cards = explode_cards(parsed)
 
     path = f"{output_dir}/page_shows"
-    seen = AppendTable(spark, f"{output_dir}/parsed_pages", parsed.schema)
-    shows = AppendTable(spark, path, cards.select(*UNION_COLUMNS).schema)
-    refused = AppendTable(spark, f"{path}_quarantine/refused_pages", refused_pages(parsed).schema)
-    rejected = AppendTable(spark, f"{path}_quarantine/rejected_cards", rejected_cards(cards).schema)
+    seen = StoredTable(spark, f"{output_dir}/parsed_pages", parsed.schema)
+    shows = StoredTable(spark, path, cards.select(*UNION_COLUMNS).schema)
+    refused = StoredTable(spark, f"{path}_quarantine/refused_pages", refused_pages(parsed).schema)
+    rejected = StoredTable(spark, f"{path}_quarantine/rejected_cards", rejected_cards(cards).schema)
 
     with materialized(ticket_page_prices(spark, data_dir)) as prices:
 
@@ -121,7 +121,7 @@ def price_cards(timeline: DataFrame, moments: DataFrame) -> DataFrame:
     best = F.least("this_hour", "later", "earlier", "next_hour").alias("best")
     priced = scanned.select(*_MOMENT, best).where(F.isnotnull("best"))
     cards = timeline.where(F.isnotnull("page_id")).distinct()
-    return lookup(cards, priced, _MOMENT, "inner").select(*_CARD, "best.*")
+    return lookup(cards, priced, _MOMENT, "inner").select(*_CARD, "best.*", "hour")
 
 
 def stream_ticket_price_join(
@@ -133,8 +133,8 @@ def stream_ticket_price_join(
 ) -> DataFrame:
     """Grid cards with the price on the ticket page fetched within an hour of their listing.
 
-    Maintains ``priced_cards``. Either side may be delayed without limit, so both are kept in
-    the table ``link_timeline`` and not in the state of a stream-stream join.
+    Maintains ``priced_cards``, by the week of the listing. Either side may be delayed without
+    limit, so both are kept in the table ``link_timeline`` and not in a stream-stream join's state.
     """
     output_dir = output_folder(spark, output_dir)
     listing_pages = stream_captures(spark, data_dir, "listing_pages", files_per_batch)
@@ -143,17 +143,19 @@ def stream_ticket_price_join(
     ticket_pages = stream_captures(spark, data_dir, "ticket_pages", files_per_batch)
     arrivals = link_timeline(cards, ticket_pages)
 
-    timeline = AppendTable(spark, f"{output_dir}/link_timeline", arrivals.schema)
-    schema = arrivals.select(*_CARD, "fetch.*").schema
-    priced = KeyedTable(spark, f"{output_dir}/priced_cards", ["page_id", "card_pos"], schema)
+    timeline = StoredTable(spark, f"{output_dir}/link_timeline", arrivals.schema)
+    schema = arrivals.select(*_CARD, "fetch.*", "hour").schema
+    day = F.date_from_unix_date(F.floor(F.col("hour") / (24 * _HOUR_MICROS)).cast("int"))
+    priced = PartitionedTable(spark, f"{output_dir}/priced_cards", schema, by_week(day))
 
     def join(batch: DataFrame, batch_id: int) -> None:
         added, group = timeline.append(batch_id, batch), ["ticket_url", "hour"]
         earlier = within_range_of(timeline.read(before=batch_id), added, "hour")
         touched = lookup(earlier, added.select(*group).distinct(), group, "semi")
         affected = added.unionByName(touched)
-        with materialized(timeline_moments(affected)) as moments:
-            priced.upsert(batch_id, price_cards(affected, moments))
+        with scratch_tables() as hold:
+            repriced = hold(price_cards(affected, hold(timeline_moments(affected))))
+            priced.upsert(batch_id, repriced, ["page_id", "card_pos"])
 
     catch_up(arrivals, f"{output_dir}/_progress/priced_cards", join)
-    return priced.read()
+    return priced.read().drop("hour")

@@ -11,7 +11,7 @@ from gigsheet.plans.scrapes.cleaning import clean_scrapes, of_known_venues
 from gigsheet.plans.scrapes.enrichment import of_artists
 from gigsheet.plans.scrapes.filters import AREA_LAYOUTS, has_any_genre, is_top_show
 from gigsheet.sources.scratch import materialized, output_folder
-from gigsheet.sources.stored_tables import AppendTable, KeyedTable
+from gigsheet.sources.stored_tables import PartitionedTable, StoredTable, by_hash, by_week
 from gigsheet.sources.tables import read_table, stream_captures
 from gigsheet.streaming.runner import catch_up, within_range_of
 
@@ -46,7 +46,7 @@ def stream_top_show_alerts(
             .withColumnRenamed("clean_date", "show_date")
             .select(*SHOW_KEY, "venue", "capture_id", "clean_cost")
         )
-        alerts = AppendTable(spark, f"{output_dir}/alerts", top_cards.schema)
+        alerts = StoredTable(spark, f"{output_dir}/alerts", top_cards.schema)
 
         def append(batch: DataFrame, batch_id: int) -> None:
             firsts = earliest(batch.dropna(subset=SHOW_KEY), SHOW_KEY, "capture_id", "clean_cost")
@@ -77,14 +77,16 @@ def stream_current_listings(
         columns = [*slot, "capture_id", "captured_at", "name", "clean_date", "price"]
         return of_known_venues(clean_scrapes(rows, venues)).select(*columns)
 
-    listings = KeyedTable(spark, f"{output_dir}/current_listings", slot, cleaned(scrapes).schema)
+    path = f"{output_dir}/current_listings"
+    listings = PartitionedTable(spark, path, cleaned(scrapes).schema, by_hash("venue_id"))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         with materialized(cleaned(latest(batch, slot, "capture_id"))) as new:
-            rows = listings.read(before=batch_id, only=new.select("venue_id")).unionByName(new)
+            touched = listings.touched_by(new)
+            rows = listings.read(touched, before=batch_id).unionByName(new)
             newest = rows.groupBy("venue_id").agg(F.max("capture_id").alias("newest"))
             slots = lookup(latest(rows, slot, "capture_id"), newest, "venue_id")
-            listings.upsert(batch_id, slots, keep=F.col("capture_id") == F.col("newest"))
+            listings.replace(batch_id, touched, slots.where("capture_id = newest"))
 
     catch_up(scrapes, f"{output_dir}/_progress/current_listings", replace)
     return listings.read()
@@ -134,13 +136,14 @@ def stream_crawl_health(
         F.isnull("clean_date").alias("n_undated"),
         F.isnull("price").alias("n_unpriced"),
     )
-    counted = AppendTable(spark, f"{output_dir}/counted_cards", card_bitmaps(flagged).schema)
+    counted = StoredTable(spark, f"{output_dir}/counted_cards", card_bitmaps(flagged).schema)
     schema = daily_counts(counted.read()).schema
-    health = KeyedTable(spark, f"{output_dir}/crawl_health", ["day", "layout"], schema)
+    health = PartitionedTable(spark, f"{output_dir}/crawl_health", schema, by_week("day"))
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         added = counted.append(batch_id, card_bitmaps(batch))
-        health.upsert(batch_id, daily_counts(within_range_of(counted.read(), added, "day")))
+        with materialized(daily_counts(within_range_of(counted.read(), added, "day"))) as counts:
+            health.upsert(batch_id, counts, ["day", "layout"])
 
     catch_up(flagged, f"{output_dir}/_progress/crawl_health", recount)
     return health.read()

@@ -6,7 +6,6 @@ The streams' state is one small row per event, and each batch passes on only the
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gigsheet.operators.grouping import latest
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.jobs.ticket_events import (
     LIST_SIZE,
@@ -17,7 +16,7 @@ from gigsheet.plans.jobs.ticket_events import (
 )
 from gigsheet.plans.tickets.events import event_versions, flatten_events, parse_responses
 from gigsheet.sources.scratch import output_folder
-from gigsheet.sources.stored_tables import KeyedTable
+from gigsheet.sources.stored_tables import PartitionedTable, StoredTable, by_week
 from gigsheet.sources.tables import stream_captures
 from gigsheet.streaming.runner import catch_up, stored_first
 
@@ -74,18 +73,18 @@ def stream_earliest_events(
         "state_code", *_LISTED, "response_id", is_eligible.alias("is_eligible")
     )
     schema = versions.select("state_code", *_LISTED).schema
-    eligible = KeyedTable(spark, f"{output_dir}/eligible_events", ["event_id"], schema)
+    eligible = PartitionedTable(spark, f"{output_dir}/eligible_events", schema, by_week("start_ts"))
 
     def all_events() -> DataFrame:
         return eligible.read().withColumn("horizon", F.lit(None))
 
-    place, ranked = ["state_code", "row_idx"], _shortlisted(all_events(), size)
-    shortlists = KeyedTable(spark, f"{output_dir}/event_shortlists", place, ranked.schema)
-    lists = KeyedTable(spark, f"{output_dir}/earliest_events", place, ranked.drop("horizon").schema)
+    ranked = _shortlisted(all_events(), size)
+    shortlists = StoredTable(spark, f"{output_dir}/event_shortlists", ranked.schema)
+    lists = StoredTable(spark, f"{output_dir}/earliest_events", ranked.drop("horizon").schema)
 
     @stored_first
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        eligible.upsert(batch_id, batch, keep=F.col("is_eligible"))
+        eligible.upsert(batch_id, batch, ["event_id"], keep=F.col("is_eligible"))
         events = None
         if not shortlists.is_new(batch_id):
             events = _contenders(shortlists.read(before=batch_id), batch, size)
@@ -94,7 +93,9 @@ def stream_earliest_events(
         shortlists.replace(batch_id, _shortlisted(events, 2 * size))
         lists.replace(batch_id, shortlists.read().where(F.col("row_idx") < size))
 
-    current = latest(versions, ["event_id"], "response_id")
+    details = versions.drop("event_id").columns
+    newest = (F.max_by(name, "response_id").alias(name) for name in details)
+    current = versions.groupBy("event_id").agg(*newest, eligible.homes())
     catch_up(current, f"{output_dir}/_progress/earliest_events", refresh, "update")
     return lists.read()
 
@@ -108,23 +109,24 @@ def stream_price_alerts(
 ) -> DataFrame:
     """The ticketed events that are now cheaper than at their peak. Maintains ``price_drops``."""
     output_dir = output_folder(spark, output_dir)
-    prices = (
-        _stream_versions(spark, data_dir, files_per_batch)
-        .where(F.isnotnull("low_price"))
-        .groupBy("event_id")
-        .agg(
-            F.max("response_id").alias("response_id"),
-            F.max_by("name", "response_id").alias("name"),
-            F.max_by("low_price", "response_id").alias("current_price"),
-            F.max("low_price").alias("peak_price"),
-        )
-        .withColumn("saving", F.col("peak_price") - F.col("current_price"))
+    versions = _stream_versions(spark, data_dir, files_per_batch)
+    by_event = versions.where(F.isnotnull("low_price")).groupBy("event_id")
+    current_price, peak_price = F.max_by("low_price", "response_id"), F.max("low_price")
+    summary = (
+        F.max("response_id").alias("response_id"),
+        F.max_by("name", "response_id").alias("name"),
+        current_price.alias("current_price"),
+        peak_price.alias("peak_price"),
+        (peak_price - current_price).alias("saving"),
+        F.max_by("date", "response_id").alias("date"),
     )
-    drops = KeyedTable(spark, f"{output_dir}/price_drops", ["event_id"], prices.schema)
+    schema = by_event.agg(*summary).schema
+    drops = PartitionedTable(spark, f"{output_dir}/price_drops", schema, by_week("date"))
 
     @stored_first
     def update(batch: DataFrame, batch_id: int) -> None:
-        drops.upsert(batch_id, batch, keep=F.col("saving") > 0)
+        drops.upsert(batch_id, batch, ["event_id"], keep=F.col("saving") > 0)
 
+    prices = by_event.agg(*summary, drops.homes())
     catch_up(prices, f"{output_dir}/_progress/price_drops", update, "update")
-    return drops.read()
+    return drops.read().drop("date")

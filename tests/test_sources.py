@@ -11,8 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gigsheet.operators.grouping import latest
-from gigsheet.sources.commits import CommitLog, publish_table, read_published
+from gigsheet.sources.commits import publish_table, read_published
 from gigsheet.sources.folders import Folder
 from gigsheet.sources.html_folder import ingest_html_folder, page_checksums
 from gigsheet.sources.scratch import (
@@ -23,8 +22,14 @@ from gigsheet.sources.scratch import (
     scratch_scope,
 )
 from gigsheet.sources.show_csv import read_csv, write_csv
-from gigsheet.sources.stored_tables import AppendTable, KeyedTable, read_maintained
-from tests.support.compare import assert_same_rows, rows_of, rows_scanned
+from gigsheet.sources.stored_tables import (
+    PartitionedTable,
+    StoredTable,
+    by_hash,
+    by_week,
+    read_maintained,
+)
+from tests.support.compare import assert_same_rows, final_plan, rows_of, rows_scanned
 
 AWKWARD_TEXT = st.none() | st.text('a ,"\\\n\r\t#\x00é🎷\N{NO-BREAK SPACE}', max_size=6)
 AWKWARD_LIST = st.none() | st.lists(AWKWARD_TEXT, max_size=2)
@@ -47,78 +52,54 @@ def test_a_failed_run_leaves_the_previous_output_in_force(spark, tmp_path):
 
 
 def test_append_table_takes_each_batch_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), pairs(spark).schema)
+    table = StoredTable(spark, str(tmp_path), pairs(spark).schema)
     assert rows_of(table.read()) == []
     for batch_id in (0, 1, 1, 0):
         table.append(batch_id, pairs(spark, ("a", batch_id)))
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
     assert rows_of(table.read(before=1)) == [("a", 0)]
+    table.replace(2, pairs(spark, ("b", 2)))
+    assert rows_of(read_maintained(spark, str(tmp_path))) == [("b", 2)]
+
+
+def test_partitioned_table_upserts_deletes_and_takes_each_batch_once(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), pairs(spark).schema, by_hash("key"))
+    table.upsert(0, pairs(spark, ("a", 1), ("b", 1), ("c", 1)), ["key"])
+    table.upsert(1, pairs(spark, ("a", 5), ("b", None)), ["key"], keep=F.col("value") > 0)
+    table.upsert(1, pairs(spark, ("a", 6)), ["key"])
+    table.upsert(2, pairs(spark), ["key"])
+    current = read_maintained(spark, str(tmp_path))
+    assert rows_of(current) == [("a", 5), ("c", 1)]
+    assert "Join" not in final_plan(current) and "Exchange" not in final_plan(current)
+    assert rows_of(table.read(table.touched_by(pairs(spark, ("b", 0))), before=1)) == [("b", 1)]
+
+    table.upsert(3, current, ["key"], keep=F.lit(False))
+    emptied = read_maintained(spark, str(tmp_path))
+    assert (emptied.columns, emptied.collect()) == (["key", "value"], [])
+
+
+def test_a_batch_of_many_recent_keys_reads_and_writes_little_of_a_long_history(
+    spark, tmp_path, settings, monkeypatch
+):
+    def dated(keys, value):
+        day = F.date_add(F.lit(date(2020, 1, 6)), (F.col("id") / 2000).cast("int"))
+        return keys.withColumns({"day": day, "value": F.lit(value)})
+
+    history, scanned = dated(spark.range(1_200_000), 0), []
+    table = PartitionedTable(spark, str(tmp_path), history.schema, by_week("day"))
+    table.upsert(0, history, ["id"])
+    files_before, replace = set(table.read().inputFiles()), table.replace
+
+    def measured(batch_id, partitions, rows):
+        scanned.append(rows_scanned(rows.agg(F.sum("value"))))
+        replace(batch_id, partitions, rows)
 
-
-def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], pairs(spark).schema, compact_after=2)
-    table.upsert(0, pairs(spark, ("a", 1), ("b", 1), ("c", 1)))
-    table.upsert(1, pairs(spark, ("a", 5), ("b", None)), keep=F.col("value") > 0)
-    assert rows_of(table.read()) == [("a", 5), ("c", 1)]
-
-    batch = pairs(spark, ("a", 3), ("b", 3))
-    for _ in range(2):
-        table.merge(2, batch, lambda rows: latest(rows, ["key"], "value"))
-    assert len(CommitLog(spark, str(tmp_path)).in_force()) == 1
-    table.upsert(3, pairs(spark, ("c", 4)))
-    assert rows_of(table.read()) == [("a", 5), ("b", 3), ("c", 4)]
-    assert rows_of(read_maintained(spark, str(tmp_path), ["key"])) == rows_of(table.read())
-    with pytest.raises(ValueError, match="key columns"):
-        read_maintained(spark, str(tmp_path))
-    assert rows_of(table.read(before=1, only=pairs(spark, ("b", 0)).select("key"))) == [("b", 1)]
-
-
-def test_a_small_lookup_asks_parquet_for_its_own_bucket_only(spark, tmp_path, capsys):
-    table = KeyedTable(spark, str(tmp_path), ["key"], pairs(spark).schema)
-    table.replace(0, pairs(spark, *((str(n), n) for n in range(500))))
-    found = table.read(only=pairs(spark, ("7", 0)).select("key"))
-    found.explain("formatted")
-    assert "EqualTo(_bucket," in capsys.readouterr().out and rows_of(found) == [("7", 7)]
-
-
-def numbered(spark, *bounds, value=0):
-    keys = spark.range(*bounds, numPartitions=1).select(F.col("id").cast("string").alias("key"))
-    return keys.withColumn("value", F.lit(value))
-
-
-def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], pairs(spark).schema, compact_after=3)
-    log, some = CommitLog(spark, str(tmp_path)), numbered(spark, 0, 9).select("key")
-    table.upsert(0, numbered(spark, 0, 50_000))
-    [large] = log.in_force()
-    for batch_id in (1, 2, 3, 3, 4, 5, 5, 6):
-        batch = pairs(spark, ("0", batch_id), (str(batch_id), None))
-        table.upsert(batch_id, batch, keep=F.isnotnull("value"))
-        assert log.in_force()[0] == large and len(log.in_force()) <= 3
-    assert rows_of(table.read(only=some)) == [("0", 6), ("7", 0), ("8", 0)]
-    assert rows_of(table.read(before=5, only=some))[:2] == [("0", 4), ("5", 0)]
-
-    for batch_id in (7, 8, 9):
-        table.upsert(batch_id, numbered(spark, 8, 60_000, value=batch_id))
-    assert large not in log.in_force()
-    assert rows_of(table.read(only=some)) == [("0", 6), ("7", 0), ("8", 9)]
-
-
-def test_a_table_without_keys_merges_small_folders_only(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("gigsheet.sources.stored_tables.SMALL_FOLDER_BYTES", 20_000)
-    table = AppendTable(spark, str(tmp_path), pairs(spark).schema, compact_after=2)
-    log = CommitLog(spark, str(tmp_path))
-    for batch_id in (0, 1, 2):
-        table.append(batch_id, numbered(spark, 10_000, value=batch_id))
-    large = log.in_force()
-    assert len(large) == 3
-    for batch_id in (3, 4, 5, 5, 6, 7, 7, 8):
-        added = table.append(batch_id, numbered(spark, 1, value=batch_id))
-        assert rows_of(added) == [("0", batch_id)]
-        assert log.in_force()[:3] == large and len(log.in_force()) <= 5
-    counts = [(n, 10_000 if n < 3 else 1) for n in range(9)]
-    assert rows_of(read_maintained(spark, str(tmp_path)).groupBy("value").count()) == counts
-    assert rows_of(table.read(before=5).groupBy("value").count()) == counts[:5]
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(table, "replace", measured)
+    table.upsert(1, dated(spark.range(1_170_000, 1_200_000, 30), 1), ["id"])
+    assert 0 < sum(scanned) < 40_000
+    assert len(files_before - set(table.read().inputFiles())) == 3
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 1_199_000), (1, 1000)]
 
 
 def test_a_folder_lists_names_of_any_kind(spark, tmp_path):
@@ -130,20 +111,6 @@ def test_a_folder_lists_names_of_any_kind(spark, tmp_path):
     assert sorted(folder.names()) == names
 
 
-def test_a_small_lookup_reads_little_of_a_long_history(spark, tmp_path, settings):
-    settings({"spark.sql.adaptive.enabled": "false"})
-    table = AppendTable(spark, str(tmp_path), pairs(spark).schema, ["key"], compact_after=4)
-    for batch_id in (0, 1, 2, 3, 4, 4, 5):
-        table.append(batch_id, numbered(spark, 0, 200_000, value=batch_id))
-    assert len(CommitLog(spark, str(tmp_path)).in_force()) == 2
-    whole = read_maintained(spark, str(tmp_path))
-    assert (whole.columns, whole.count()) == (["key", "value"], 1_200_000)
-    found = table.read(only=numbered(spark, 0, 20).select("key"))
-    assert 0 < rows_scanned(found) < 120_000
-    assert_same_rows(found.collect(), [(str(key), n) for key in range(20) for n in range(6)])
-    assert rows_of(table.read(only=pairs(spark).select("key"))) == []
-
-
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_LIST), min_size=60))
 def test_csv_round_trip(spark, tmp_path_factory, cells):

@@ -1,6 +1,7 @@
 """The maintained tables do not depend on batching, arrival order, copies or stops."""
 
 import random
+import re
 from datetime import timedelta
 from itertools import count
 from threading import Lock
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from gigsheet.cli import commands
 from gigsheet.sources.commits import CommitLog
-from gigsheet.sources.stored_tables import KeyedTable, read_maintained
+from gigsheet.sources.stored_tables import PartitionedTable, StoredTable, read_maintained
 from gigsheet.streaming.catalogs import artist_dimension_merge, show_catalog, ticket_event_catalog
 from gigsheet.streaming.pages import stream_ticket_price_join
 from gigsheet.streaming.tickets import stream_earliest_events, stream_price_alerts
@@ -146,6 +147,24 @@ def test_events_without_an_id_are_set_aside(spark, tmp_path):
     assert stored_rows(spark, tmp_path / "events_without_id", "event_pos") == [(1,)]
 
 
+def test_a_moved_event_leaves_its_week_and_other_weeks_are_not_read(spark, tmp_path, monkeypatch):
+    replace, weeks_read = PartitionedTable.replace, set()
+
+    def note_inputs(table, batch_id, partitions, rows):
+        weeks_read.update(re.findall(r"/part=([^/]+)/", " ".join(rows.inputFiles())))
+        replace(table, batch_id, partitions, rows)
+
+    events = [event(name, f"2023-0{month}-15T20:00:00Z") for month, name in zip("1123", "abcd")]
+    data_dir = write_tables(tmp_path, ticket_responses=[response(1, *events)])
+    ticket_event_catalog(spark, data_dir, data_dir)
+    deliver(data_dir, "ticket_responses", [response(2, event("a", "to be announced"))])
+    monkeypatch.setattr(PartitionedTable, "replace", note_inputs)
+    catalog = ticket_event_catalog(spark, data_dir, data_dir)
+    months = rows_of(catalog.selectExpr("event_id", "month(date)", "n_versions"))
+    assert months == [("a", None, 2), ("b", 1, 1), ("c", 2, 1), ("d", 3, 1)]
+    assert weeks_read == {"2023-01-09"}
+
+
 def test_an_artist_is_deleted_when_its_name_finds_another(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
@@ -172,7 +191,7 @@ def test_an_artist_stays_while_another_name_still_finds_it(spark, tmp_path):
 
 
 def test_stored_events_are_read_only_when_a_shortlist_runs_out(spark, tmp_path, monkeypatch):
-    replace, read_stored = KeyedTable.replace, set()
+    replace, read_stored = StoredTable.replace, set()
 
     def note_inputs(table, batch_id, rows):
         if any("/eligible_events/" in file for file in rows.inputFiles()):
@@ -187,7 +206,7 @@ def test_stored_events_are_read_only_when_a_shortlist_runs_out(spark, tmp_path,
     def on(day, name):
         return event(name, f"2023-01-{day}T20:00:00Z")
 
-    monkeypatch.setattr(KeyedTable, "replace", note_inputs)
+    monkeypatch.setattr(StoredTable, "replace", note_inputs)
     data_dir = str(tmp_path)
     assert earliest(response(1, *map(on, range(11, 17), "abcdef"))) == "ab"
     assert earliest(response(2, on(20, "a"), on(21, "b"), on(19, "g"))) == "cd"
