@@ -3,7 +3,6 @@
 A written table cuts lineage, outlives any executor and tells the optimizer its true size.
 """
 
-import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -86,12 +85,6 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished queries, which waits for garbage collection."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 @contextmanager
 def passing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Has Spark remove the shuffle files of each query in the ``with`` block when the query ends.
