@@ -41,7 +41,7 @@ def _blocks(data: np.ndarray, sender: int, n_settled: int) -> pa.RecordBatch:
     data, digits = data.take(order, axis=0), digits[order].astype(np.int64)
     cuts, codec = np.flatnonzero(np.diff(digits, prepend=-1, append=-1)), pa.Codec("zstd")
     # With the same byte of all records side by side, the unused high bytes take no room.
-    blocks = [codec.compress(data[i:j].T.tobytes(), asbytes=True) for i, j in pairwise(cuts)]
+    blocks = [codec.compress(data[i:j].T.ravel(), asbytes=True) for i, j in pairwise(cuts)]
     buckets = sender - sender % n_settled + digits[cuts[:-1]]
     return pa.record_batch({"bucket": buckets, "n_records": np.diff(cuts), "block": blocks})
 

@@ -143,16 +143,19 @@ def _best_continuation(
     if not words or not source:
         return []
     gains = np.where(np.equal.outer(words, source), worths[:, None], -1)
-    columns = np.arange(len(source) + 1)
+    # No alignment gains more from some row on than if it met every word that the source has.
+    at_best = np.append(0, gains.max(axis=1).cumsum())
+    hopes = (np.maximum.accumulate(at_best[:0:-1])[::-1] - at_best[:-1]).tolist()
+    columns, j = np.arange(len(source) + 1), 0
     rows, best = [-columns], (0, 0, 0)
-    for i, gain in enumerate(gains, 1):
+    for i, (gain, hope) in enumerate(zip(gains, hopes), 1):
+        if rows[-1][j] + hope < best[0] or rows[-1][j] <= best[0] - _MAX_DROP:
+            break
         row = rows[-1] - 1
         np.maximum(row[1:], rows[-1][:-1] + gain, out=row[1:])
         rows.append(row := np.maximum.accumulate(row + columns) - columns)
         j = int(row.argmax())
         best = max(best, (row[j], i, j))
-        if row[j] <= best[0] - _MAX_DROP:
-            break
     places, (_, i, j) = [], best
     while i and j:
         if rows[i][j] == rows[i - 1][j - 1] + gains[i - 1, j - 1]:
@@ -236,6 +239,8 @@ def _passages_along(
 
 def proven_passages(chain: list[Match], min_words: int, min_identity: float) -> list[Passage]:
     """The passages that a chain holds even if no word in its gaps matches."""
+    if chain[-1][0] + chain[-1][2] - chain[0][0] < min_words:
+        return []
     return _passages_along(chain, [length for *_, length in chain], min_words, min_identity)
 
 

@@ -1,28 +1,37 @@
 """Reads from a document's linked seeds which chains to align, and which regions to seed again."""
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gigsheet.llm.arrays import Batches, binary_rows, groups, ranges, starts_of_groups
+from gigsheet.llm.arrays import Batches, binary_rows, groups, offsets_of, ranges, starts_of_groups
 from gigsheet.llm.buckets import unpack
 from gigsheet.llm.chaining import MAX_GAP, Match, collinear_chains, fuse, proven_passages
 from gigsheet.llm.seed_links import LINK
 from gigsheet.llm.seeding import ANCHOR, PassageSearch
 
 SPAN = ("doc_id", "source_id", "start", "end", "source_start", "source_end")
-# A chain has a source and ``matches``. A region has neither, and may have ``anchors``.
-LEADS = ", ".join([*(f"{name} long" for name in SPAN), "matches binary", "anchors binary"])
+# A chain has a source and ``matches``. A region has neither, and either has ``anchors`` or says
+# whether it ``is_settled``.
+_LEADS = pa.schema(
+    dict.fromkeys(SPAN, "int64") | {"matches": "binary", "anchors": "binary", "is_settled": "bool"}
+)
+LEADS = from_arrow_schema(_LEADS)
 
-_LEADS = pa.schema(dict.fromkeys(SPAN, "int64") | dict.fromkeys(["matches", "anchors"], "binary"))
 _WORD_BITS = 32
 
 Chain = tuple[int, int, list[Match]]
 
 
+def _frame(chain: list[Match], side: int, margin: int) -> tuple[int, int]:
+    """The words around a chain in the text, which is side 0, or in its source."""
+    return max(chain[0][side] - margin, 0), chain[-1][side] + chain[-1][2] + margin
+
+
 class _Links:
     """All links of some documents, by place: ``document's number << 32 | word``."""
 
@@ -71,7 +80,25 @@ class _Links:
 
 
 class TextLinks(_Links):
-    """The links of all k-mers."""
+    """The links of all k-mers. A link is *settled* if it lies in a passage that a chain proves."""
+
+    def __init__(self, links: np.ndarray, search: PassageSearch):
+        super().__init__(links, search)
+        self._proofs, self._others, spans = [], [], []
+        for doc_id, source_id, chain in self._promising_chains():
+            proven = proven_passages(chain, *search)
+            (self._proofs if proven else self._others).append((doc_id, source_id, chain))
+            spans += [(doc_id, start, end) for start, end, *_ in proven]
+        firsts, ends = self._rows_within(spans)
+        self._is_open = np.ones(len(links), bool)
+        self._is_open[ranges(firsts, ends - firsts)] = False
+        self._n_open_before = offsets_of(self._is_open)
+
+    def _rows_within(self, spans: list[tuple[int, int, int]]) -> np.ndarray:
+        """Where the links start and end whose seeds lie in each ``(doc_id, start, end)``."""
+        doc_ids, starts, ends = np.array(spans, np.int64).reshape(-1, 3).T
+        origins = np.searchsorted(self._doc_ids, doc_ids) << _WORD_BITS
+        return np.searchsorted(self._places, [origins + starts, origins + ends - self._width + 1])
 
     def _is_amid_others(self) -> np.ndarray:
         """Marks the seeds that, with others, cover half a passage."""
@@ -81,8 +108,8 @@ class TextLinks(_Links):
         is_start = 2 * (covered[last] - covered + self._width) >= min_words
         return np.maximum.accumulate(np.where(is_start, last, -1)) >= np.arange(len(places))
 
-    def chains(self) -> Iterator[Chain]:
-        """``(doc_id, source_id, chain)`` wherever half of a passage's fewest seeds have one source.
+    def _promising_chains(self) -> Iterator[Chain]:
+        """The chains wherever half of a passage's fewest seeds have one source.
 
         A lone seed counts too if it has no third place and lies amid other shared seeds, for it
         may be the only one that leads to the full copy.
@@ -93,15 +120,22 @@ class TextLinks(_Links):
         is_chosen[rows[2 * np.bincount(group)[group] >= self._min_seeds]] = True
         return self._chains(is_chosen, is_telling)
 
-    def _regions(self, starts: np.ndarray, ends: np.ndarray, anchors: pa.Array) -> pa.RecordBatch:
+    def chains(self) -> list[Chain]:
+        """The promising chains that prove a passage, or have an unsettled link within reach."""
+        reach = self._search.min_words
+        frames = [(doc_id, *_frame(chain, 0, reach)) for doc_id, _, chain in self._others]
+        firsts, ends = self._rows_within(frames)
+        is_open = self._n_open_before[ends] > self._n_open_before[firsts]
+        return [*self._proofs, *compress(self._others, is_open)]
+
+    def _regions(self, starts: np.ndarray, ends: np.ndarray, **own: pa.Array) -> pa.RecordBatch:
         numbers, first_words = np.divmod(starts, 1 << _WORD_BITS)
         columns = dict.fromkeys(_LEADS.names, pa.nulls(len(starts))) | {
             "doc_id": self._doc_ids[numbers],
             "start": first_words,
             "end": first_words + ends - starts,
-            "anchors": anchors,
         }
-        return pa.record_batch(columns).cast(_LEADS)
+        return pa.record_batch(columns | own).cast(_LEADS)
 
     def _starts_of_runs(self, rows: np.ndarray) -> np.ndarray:
         unbroken = self._places[rows] - np.arange(len(rows))
@@ -117,30 +151,19 @@ class TextLinks(_Links):
         is_first = ~self._leads_back[rows] & (links["source_start"] == links["start"])
         run = np.cumsum(self._starts_of_runs(rows) | is_first)
         is_all_shared = places[step:] - places[:-step] == step
-        starts = places[:-step][is_all_shared & (run[step:] > run[:-step])]
-        firsts, lasts, _ = groups(starts_of_groups(starts - np.arange(len(starts))))
+        [wanted] = np.nonzero(is_all_shared & (run[step:] > run[:-step]))
+        starts, rows = places[wanted], rows[wanted]
+        is_settled = self._n_open_before[rows + step + 1] == self._n_open_before[rows]
+        firsts, lasts, _ = groups(starts_of_groups(starts - np.arange(len(starts)), is_settled))
         ends = starts[lasts] + self._search.min_words
-        return self._regions(starts[firsts], ends, pa.nulls(len(firsts)))
-
-    def _unsettled(self, chains: Iterable[Chain]) -> np.ndarray:
-        """The rows of the links that lie in no passage proven by these chains."""
-        spans = [
-            (doc_id, start, end)
-            for doc_id, _, chain in chains
-            if chain[-1][0] + chain[-1][2] - chain[0][0] >= self._search.min_words
-            for start, end, *_ in proven_passages(chain, *self._search)
-        ]
-        doc_ids, *edges = np.array(spans, np.int64).reshape(-1, 3).T
-        origins = np.searchsorted(self._doc_ids, doc_ids) << _WORD_BITS
-        firsts, ends = (np.searchsorted(self._places, origins + edge) for edge in edges)
-        return np.delete(np.arange(len(self._places)), ranges(firsts, ends - firsts))
+        return self._regions(starts[firsts], ends, is_settled=pa.array(is_settled[firsts]))
 
-    def crowded_regions(self, chains: Iterable[Chain]) -> pa.RecordBatch:
-        """Where a passage may lie that the chains do not prove, with the runs of links as anchors.
+    def crowded_regions(self) -> pa.RecordBatch:
+        """Where a passage may lie that no chain proves, with the runs of links as anchors.
 
-        Those are all runs of a passage's length with as many shared seeds as a passage keeps.
+        Those are all runs of a passage's length with as many unsettled links as a passage keeps.
         """
-        rows, min_words = self._unsettled(chains), self._search.min_words
+        rows, min_words = np.flatnonzero(self._is_open), self._search.min_words
         places = self._places[rows]
         latest = places[self._min_seeds - 1 :] + self._width
         [fitting] = np.nonzero(latest - places[: len(latest)] <= min_words)
@@ -159,7 +182,7 @@ class TextLinks(_Links):
         for name in ("source_id", "source_start"):
             anchors[name] = self._links[name][rows]
         offsets = np.searchsorted(region, np.arange(len(starts) + 1))
-        return self._regions(starts, ends, binary_rows(anchors, offsets))
+        return self._regions(starts, ends, anchors=binary_rows(anchors, offsets))
 
 
 class RegionLinks(_Links):
@@ -168,29 +191,28 @@ class RegionLinks(_Links):
     def chains(self) -> Iterator[Chain]:
         """The chains of the long runs, and of words with another close by on their diagonal."""
         min_words, min_identity = self._search
-        is_chosen, is_word = np.zeros(len(self._links), bool), self._links["length"] == 1
+        is_chosen, lengths = np.zeros(len(self._links), bool), self._links["length"]
 
         # A few long runs cover the same words as all those in between.
-        rows = np.flatnonzero(self._leads_back & ~is_word)
+        rows = np.flatnonzero(self._leads_back & (lengths == min_words))
         firsts, lasts, run = groups(starts_of_groups(self._places[rows] - np.arange(len(rows))))
         is_chosen[rows[(np.arange(len(rows)) - firsts[run]) % min_words == 0]] = True
         is_chosen[rows[lasts]] = True
 
-        rows = np.flatnonzero(self._leads_back & is_word)
+        rows = np.flatnonzero(self._leads_back & (lengths == 1))
         rows = rows[np.lexsort([self._diagonals[rows], self._sources[rows]])]
         steps = np.diff(self._places[rows], prepend=0)
         is_close = (steps > 0) & (steps <= round(min_words * (1 - min_identity)) + 1)
         is_close &= ~starts_of_groups(self._sources[rows], self._diagonals[rows])
         is_chosen[rows[is_close | np.roll(is_close, -1)]] = True
-        return self._chains(is_chosen, ~is_word)
+        return self._chains(is_chosen, lengths == min_words)
 
 
 def _framed(chains: Iterable[Chain], margin: int) -> pa.RecordBatch:
     """Chains with the ranges of both texts around them; their matches count from those starts."""
     rows = []
     for doc_id, source_id, chain in chains:
-        start, source_start = (max(place - margin, 0) for place in chain[0][:2])
-        end, source_end = (place + chain[-1][2] + margin for place in chain[-1][:2])
+        (start, end), (source_start, source_end) = (_frame(chain, side, margin) for side in (0, 1))
         matches = np.array([(i - start, j - source_start, n) for i, j, n in chain], np.int32)
         span = (doc_id, source_id, start, end, source_start, source_end)
         rows.append(dict(zip(SPAN, span), matches=matches.tobytes()))
@@ -201,10 +223,9 @@ def text_leads(search: PassageSearch, batches: Batches) -> Batches:
     """The chains and regions, as rows of ``LEADS``, for blocks of the links of k-mers."""
     for links in unpack(batches, LINK):
         links = TextLinks(links, search)
-        chains = list(links.chains())
-        yield _framed(chains, search.min_words)
+        yield _framed(links.chains(), search.min_words)
         yield links.verbatim_regions()
-        yield links.crowded_regions(chains)
+        yield links.crowded_regions()
 
 
 def region_leads(search: PassageSearch, batches: Batches) -> Batches:

@@ -95,10 +95,10 @@ def candidate_chains(docs: DataFrame, search: PassageSearch, hold: Hold = materi
     """The chains worth aligning among texts with distinct ids, each with the ranges around it."""
     links = link_seeds(docs, partial(text_seeds, search))
     leads = hold(links.mapInArrow(partial(text_leads, search), LEADS))
-    regions = leads.where("source_id IS NULL").select("doc_id", "start", "end", "anchors")
+    regions = leads.where("source_id IS NULL")["doc_id", "start", "end", "anchors", "is_settled"]
     links = link_seeds(hold(_with_words(regions, docs)), partial(region_seeds, search))
     further = hold(links.mapInArrow(partial(region_leads, search), LEADS))
-    return leads.where("source_id IS NOT NULL").union(further).drop("anchors")
+    return leads.where("source_id IS NOT NULL").union(further).select(*SPAN, "matches")
 
 
 def _align(search: PassageSearch, batches: Batches) -> Batches:

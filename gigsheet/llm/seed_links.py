@@ -27,7 +27,8 @@ LINK = np.dtype([*_WORDS, ("source_id", "<i8"), ("source_start", "<i4"), ("is_pa
 
 # Bounds the broadcast at 92 MB.
 MAX_HOT_KEYS = 1 << 22
-_SAMPLE_STRIDE = 251
+# The sample takes one in so many documents, and one in so many of their seeds.
+_DOCUMENT_STRIDE, _SEED_STRIDE = 8, 31
 _MIN_SAMPLED = 16
 
 Seeder = Callable[[Batches], Iterator[np.ndarray]]
@@ -46,7 +47,8 @@ def _seed_rows(rows: DataFrame, seeder: Seeder, choose: Callable) -> DataFrame:
 
 def _hot_firsts(rows: DataFrame, seeder: Seeder) -> tuple[np.ndarray, int]:
     """The first seed of each hot key, and about how many seeds there are in all."""
-    with materialized(_seed_rows(rows, seeder, lambda seeds: seeds[::_SAMPLE_STRIDE])) as sample:
+    some = rows.where(F.pmod(F.xxhash64("doc_id"), _DOCUMENT_STRIDE) == 0)
+    with materialized(_seed_rows(some, seeder, lambda seeds: seeds[::_SEED_STRIDE])) as sample:
         n_sampled = sample.count()
         is_hot = F.count("*") >= max(_MIN_SAMPLED, n_sampled // MAX_HOT_KEYS + 1)
         is_hot &= F.min("doc_id") < F.max("doc_id")
@@ -67,7 +69,7 @@ def _hot_firsts(rows: DataFrame, seeder: Seeder) -> tuple[np.ndarray, int]:
         found = found.select("key", "first.*").toArrow()
         for name in found.column_names:
             firsts[name] = found[name].to_numpy()
-    return firsts, n_sampled * _SAMPLE_STRIDE
+    return firsts, n_sampled * _DOCUMENT_STRIDE * _SEED_STRIDE
 
 
 def _routed(seeder: Seeder, hot: Broadcast, batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:

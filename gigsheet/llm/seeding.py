@@ -74,7 +74,7 @@ def text_seeds(search: PassageSearch, batches: Batches) -> Iterator[np.ndarray]:
 
 
 class _Regions:
-    """The words of some ``(doc_id, start, words, anchors)`` rows, numbered through all of them."""
+    """The hashed ``words`` of some regions, numbered through all of them."""
 
     def __init__(self, rows: pa.RecordBatch):
         data, offsets = bytes_of(rows["words"])
@@ -88,9 +88,14 @@ class _Regions:
         return _seeds(keys[places], doc_ids, starts + places - self._bounds[rows], length)
 
     def runs(self, length: int) -> np.ndarray:
-        """A seed for every run of so many words."""
+        """A seed for every run of so many words.
+
+        Those of a settled region can be found by later documents, but have no length to match.
+        """
         places = ranges(self._bounds[:-1], np.diff(self._bounds) - length + 1)
-        return self._seeds_at(places, gram_hashes(mix(self._words), length), length)
+        seeds = self._seeds_at(places, gram_hashes(mix(self._words), length), length)
+        seeds["length"][np.asarray(self._rows["is_settled"])[self._row_of[places]]] = 0
+        return seeds
 
     def anchored_words(self, reach: int) -> Iterator[np.ndarray]:
         """For each word a seed with an anchor before it, and one with an anchor after it.
