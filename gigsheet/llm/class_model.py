@@ -290,11 +290,13 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     tails = (
         scored.select("row", F.inline(F.arrays_zip("rare", "positions")).alias("word", "position"))
         .join(model.vocabulary, "word")
+        # Gathering lists is slow, so the many words that need no correction are summed first.
+        .groupBy("row", correction.alias("correction"))
+        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
         .groupBy("row")
         .agg(
-            F.count("*").alias("n_rare"),
-            F.sum(F.log10(F.col("n") + 1)).alias("log_rare"),
-            F.collect_list(correction).alias("corrections"),
+            *(F.sum(name).alias(name) for name in ("n_rare", "log_rare")),
+            F.collect_list("correction").alias("corrections"),
         )
     )
     with np.errstate(divide="ignore"):

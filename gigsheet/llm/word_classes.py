@@ -22,6 +22,7 @@ from gigsheet.llm.bigrams import (
     SIDES,
     add_up,
     counts_by_class,
+    entries_of,
     pair_rows,
     sum_neighbours,
     with_classes_as_neighbours,
@@ -30,6 +31,8 @@ from gigsheet.operators.joins import lookup
 from gigsheet.sources.scratch import ScratchFolder
 
 _HEAD_STEPS = 3
+# The tail joins in once a sweep gains less than this many times the tolerance.
+_NEARLY_SETTLED = 4
 # Units of consecutive numbers go to one task, so the most frequent words move one after another.
 _UNITS_TOGETHER = 512
 # A task moves as many units at once as make up this share of the corpus.
@@ -109,6 +112,11 @@ def _move_units(classes: np.ndarray, transitions: np.ndarray, batches: Batches)
         yield moved.filter(best != homes)
 
 
+def _in_one_wave(rows: DataFrame) -> DataFrame:
+    """One task per core, for scans so short and many that starting tasks would dominate."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 class _Tail:
     """The tail's stored ``classes``, and its bigrams as ``neighbours`` under these classes."""
 
@@ -161,15 +169,16 @@ class WordClasses:
         n_classes = self._n_classes
 
         def count(batches: Batches) -> Batches:
-            counts = np.zeros((n_classes, n_classes))
-            for rows in chunks(batches, "successors"):
-                own = classes[rows["stand_in"].to_numpy()]
-                np.add.at(counts, own, counts_by_class(rows["successors"], classes, n_classes))
-                np.add.at(counts, (own, own), rows["repeats"].to_numpy())
+            counts = np.zeros(n_classes**2)
+            for chunk in chunks(batches, "successors"):
+                own = classes[chunk["stand_in"].to_numpy()].astype(int)
+                rows, successors, n = entries_of(chunk["successors"])
+                counts += np.bincount((own * n_classes)[rows] + classes[successors], n, len(counts))
+                counts += np.bincount(own * n_classes + own, chunk["repeats"], len(counts))
             cells = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": cells, "n": counts.flat[cells].astype(np.int64)})
+            yield pa.record_batch({"cell": cells, "n": counts[cells].astype(np.int64)})
 
-        rows = self._neighbours.union(tail.neighbours).drop("unit", "predecessors")
+        rows = _in_one_wave(self._neighbours.union(tail.neighbours).drop("unit", "predecessors"))
         cells = rows.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
         totals = np.bincount(*map(np.asarray, cells.columns), n_classes**2)
         return totals.astype(float).reshape(n_classes, n_classes)
@@ -183,7 +192,8 @@ class WordClasses:
 
         move = partial(_move_units, classes, self.transitions)
         return (
-            rows.mapInArrow(condense, NEIGHBOURS)
+            _in_one_wave(rows)
+            .mapInArrow(condense, NEIGHBOURS)
             .repartition(F.expr(f"unit div {_UNITS_TOGETHER}"))
             .sortWithinPartitions("unit")
             .mapInArrow(move, "unit long, word_class int")
@@ -214,18 +224,22 @@ class WordClasses:
         """Sweep over all units until that lowers the perplexity by less than the given share.
 
         A step that makes it worse is undone, and later steps are smaller. Reaching ``max_sweeps``
-        is an error.
+        is an error. Few bigrams have two tail words, so the tail's best classes follow from the
+        head's: it waits until those have nearly settled, and then moves in a single step.
         """
-        n_steps: dict[Callable[[Column], float], int] = {self._head_step: _HEAD_STEPS}
-        if not self.tail_classes.isEmpty():
-            # Few bigrams have two tail words, so those can all move at once.
-            n_steps[self._tail_step] = 1
-        for sweep in range(max_sweeps):
-            change = 0
-            for step, n in list(n_steps.items()):
-                gains = [step(F.pmod(F.xxhash64(F.lit(sweep), "unit"), n) == i) for i in range(n)]
-                change += sum(map(abs, gains))
-                n_steps[step] += int(min(gains) < 0)
+        n_steps, is_waiting = {self._head_step: _HEAD_STEPS}, not self.tail_classes.isEmpty()
+
+        def sweep_with(step: Callable[[Column], float], number: int) -> float:
+            turn = F.pmod(F.xxhash64(F.lit(number), "unit"), n_steps[step])
+            gains = [step(turn == i) for i in range(n_steps[step])]
+            n_steps[step] += int(min(gains) < 0)
+            return sum(map(abs, gains))
+
+        for number in range(max_sweeps):
+            change = sum(sweep_with(step, number) for step in n_steps)
+            if is_waiting and change < _NEARLY_SETTLED * tolerance:
+                n_steps[self._tail_step], is_waiting = 1, False
+                change += sweep_with(self._tail_step, number)
             if change < tolerance:
                 return
         raise RuntimeError(f"word classes were still changing after {max_sweeps} sweeps")
