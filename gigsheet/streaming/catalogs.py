@@ -25,7 +25,13 @@ from gigsheet.plans.scrapes.cleaning import CARD_KEY, clean_scrapes
 from gigsheet.plans.tickets.events import catalog_entries, flatten_events, parse_responses
 from gigsheet.session import run_together
 from gigsheet.sources.scratch import output_folder
-from gigsheet.sources.stored_tables import PartitionedTable, StoredTable, by_hash, by_week
+from gigsheet.sources.stored_tables import (
+    HASH_PARTITIONS,
+    PartitionedTable,
+    StoredTable,
+    by_hash,
+    by_week,
+)
 from gigsheet.sources.tables import read_table, stream_captures
 from gigsheet.streaming.runner import catch_up, stored_first, within_range_of
 
@@ -126,6 +132,7 @@ def artist_dimension_merge(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    partitions: int = HASH_PARTITIONS,
 ) -> DataFrame:
     """One row per matched artist with genres and related names, for runs to share.
 
@@ -137,7 +144,8 @@ def artist_dimension_merge(
     answers = related_answers(stream_captures(spark, data_dir, "artist_related", files_per_batch))
 
     def table(name: str, rows: DataFrame) -> PartitionedTable:
-        return PartitionedTable(spark, f"{output_dir}/{name}", rows.schema, by_hash("artist_id"))
+        rule = by_hash("artist_id", partitions)
+        return PartitionedTable(spark, f"{output_dir}/{name}", rows.schema, rule)
 
     names, lists = table("matched_names", latest_hits(searches)), table("related_lists", answers)
     artists = table("artists", artist_dimension(names.read(), lists.read()))

@@ -11,7 +11,13 @@ from gigsheet.plans.scrapes.cleaning import clean_scrapes, of_known_venues
 from gigsheet.plans.scrapes.enrichment import of_artists
 from gigsheet.plans.scrapes.filters import AREA_LAYOUTS, has_any_genre, is_top_show
 from gigsheet.sources.scratch import materialized, output_folder
-from gigsheet.sources.stored_tables import PartitionedTable, StoredTable, by_hash, by_week
+from gigsheet.sources.stored_tables import (
+    HASH_PARTITIONS,
+    PartitionedTable,
+    StoredTable,
+    by_hash,
+    by_week,
+)
 from gigsheet.sources.tables import read_table, stream_captures
 from gigsheet.streaming.runner import catch_up, within_range_of
 
@@ -64,6 +70,7 @@ def stream_current_listings(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    partitions: int = HASH_PARTITIONS,
 ) -> DataFrame:
     """Each venue's rows from its newest capture. Maintains ``current_listings``.
 
@@ -77,8 +84,8 @@ def stream_current_listings(
         columns = [*slot, "capture_id", "captured_at", "name", "clean_date", "price"]
         return of_known_venues(clean_scrapes(rows, venues)).select(*columns)
 
-    path = f"{output_dir}/current_listings"
-    listings = PartitionedTable(spark, path, cleaned(scrapes).schema, by_hash("venue_id"))
+    path, rule = f"{output_dir}/current_listings", by_hash("venue_id", partitions)
+    listings = PartitionedTable(spark, path, cleaned(scrapes).schema, rule)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         with materialized(cleaned(latest(batch, slot, "capture_id"))) as new:

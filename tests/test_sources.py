@@ -19,6 +19,7 @@ from gigsheet.sources.scratch import (
     checkpoint_root,
     materialize,
     materialized,
+    passing_shuffles,
     scratch_scope,
 )
 from gigsheet.sources.show_csv import read_csv, write_csv
@@ -76,6 +77,8 @@ def test_partitioned_table_upserts_deletes_and_takes_each_batch_once(spark, tmp_
     table.upsert(3, current, ["key"], keep=F.lit(False))
     emptied = read_maintained(spark, str(tmp_path))
     assert (emptied.columns, emptied.collect()) == (["key", "value"], [])
+    with pytest.raises(ValueError, match="by hash in 32, not by hash in 7"):
+        PartitionedTable(spark, str(tmp_path), emptied.schema, by_hash("key", 7)).read()
 
 
 def test_a_batch_of_many_recent_keys_reads_and_writes_little_of_a_long_history(
@@ -177,6 +180,15 @@ def test_a_scope_frees_only_the_scratch_tables_made_within_it(spark, tmp_path):
     assert not exists(outer) and exists(before) and rows_of(published) == [(0,), (1,)]
 
 
+def test_shuffle_cleanup_is_switched_on_only_within_the_block(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with pytest.raises(RuntimeError, match="on purpose"), passing_shuffles(spark):
+        assert spark.conf.get(setting) == "true"
+        stored = materialize(spark.range(3).repartition(2))
+        raise RuntimeError("stopped on purpose")
+    assert spark.conf.get(setting) == "false" and rows_of(stored) == [(0,), (1,), (2,)]
+
+
 def test_a_local_session_gets_a_checkpoint_folder_of_its_own(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     folders = [None]
