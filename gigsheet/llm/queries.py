@@ -7,6 +7,7 @@ from gigsheet.llm.capture_index import capture_histories
 from gigsheet.llm.centroids import assign_clusters, centroid_digest, fit_centroids, with_inertia
 from gigsheet.llm.class_model import fit_class_model, score_documents
 from gigsheet.llm.corpus import read_corpus
+from gigsheet.llm.fingerprints import fit_lexicon, with_fingerprints
 from gigsheet.llm.impact_search import quantise, top_inner_products
 from gigsheet.llm.jaccard_join import near_duplicate_classes
 from gigsheet.llm.packing import pack_documents
@@ -88,6 +89,12 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, parse_rules(spark, URL_RULES))
 
 
+def fingerprint_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint under the lexicon of all documents."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return with_fingerprints(docs, fit_lexicon(docs)).select("doc_id", "fingerprint")
+
+
 def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's code of four bytes, with its error and that of all vectors of its label."""
     vectors = integer_vectors(read_corpus(spark, data_dir, "embeddings"), 1024, "label")

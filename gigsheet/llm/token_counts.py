@@ -54,6 +54,7 @@ def count_tokens(
     the separator, so two separators in a row enclose a document of no tokens. Ids after a file's
     last separator are one more document, which is not complete; bytes too few for an id are
     ignored. A file listed twice is read once. Empty files and rows with nulls hold no documents.
+    A document may be of any length. Other columns are ignored, and an empty list gives no rows.
     """
     n_ids, first = F.col("n_ids"), F.col("first")
     sizes = files.groupBy("path").agg(F.expr(f"max(n_bytes) div {id_bytes:d}").alias("n_ids"))

@@ -75,7 +75,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
     A rule fits its host and all subdomains, if the url's path starts with the rule's. The longest
     fitting rule decides; ties go to the longer host, then to ``block``. Where none fits, ``rule``
     is null and the verdict is ``default``. Rules without a host or a known verdict are ignored, and
-    a null path fits every path. Repeated pages all stay, and other columns are ignored.
+    a null path fits every path. Repeated pages all stay, and other columns are ignored. Very long
+    urls are judged whole, and an empty table gives an empty result.
 
     A list beyond the cascade's size limit is joined instead, with the same result.
     """

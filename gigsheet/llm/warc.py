@@ -125,7 +125,8 @@ def write_warc(
     ``min_revisit_bytes``, the page with the smallest id is the response and the others revisit
     it. Rows that repeat that id are all responses, and a page without an id is never revisited.
     A null or empty url becomes ``about:blank``. ``time_column`` holds UTC times without a zone;
-    pages without a time are dated 1970. Other columns are ignored.
+    pages without a time are dated 1970. A very long payload is written whole, in one record, even
+    if that takes its archive beyond ``archive_bytes``. Other columns are ignored.
 
     The returned list, empty for an empty table, is published as ``folder/manifest``. Only archives
     in it are complete.

@@ -11,7 +11,7 @@ from gigsheet.sources.folders import Folder
 from gigsheet.sources.scratch import checkpoint_root
 from tests.llm.samples import documents, odd_rows, paragraphs
 from tests.llm.test_packing import ids_of
-from tests.support.compare import assert_same_rows, sql_result
+from tests.support.compare import assert_same_rows, rows_of, sql_result
 
 DEFINED = {
     "search_embeddings": query_sql.TOP_INNER_PRODUCTS_SQL,
@@ -61,5 +61,21 @@ def test_each_stage_of_the_pipeline_takes_effect_and_only_the_result_stays(spark
     assert len(set(shared_folder.names()) - before) == 1
 
 
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path):
+    shared, rest = paragraphs("shared", 60), "né à " + paragraphs("rest", 75)
+    rows = [*odd_rows(), (1, shared), (2, f"{shared} {rest}")]
+    docs = documents(spark, rows).withColumn("n_chars", F.lit(-1))
+    good, distinct, cut, packed = (run(spark, docs, tmp_path) for _, run in corpus_pipeline.STAGES)
+
+    assert good.columns == distinct.columns == cut.columns == docs.columns
+    clean = [(doc_id, text) for doc_id, text in rows if (text or "").endswith(".")]
+    assert_same_rows(rows_of(good, "doc_id", "text"), clean)
+    assert_same_rows(rows_of(distinct, "doc_id", "text"), set(rows))
+    left = [(i, text, None if text is None else len(text)) for i, text in [*rows[:-1], (2, rest)]]
+    assert_same_rows(rows_of(cut, "doc_id", "text", "n_chars"), left)
+    sizes = [(doc_id, len(ids_of(text))) for doc_id, text in rows]
+    assert_same_rows(rows_of(packed.where("start = 0"), "doc_id", "doc_tokens"), sizes)
+
+
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     assert run_pipeline(spark, tmp_path, []) == []

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from collections import Counter
 from datetime import datetime, timedelta
@@ -55,6 +56,23 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path):
     assert_same_rows(restored, [(i, html or "") for i, _, html, _ in PAGES])
 
 
+@pytest.mark.parametrize("min_revisit_bytes", [0, 9])
+def test_revisits_equal_brute_force(spark, tmp_path, min_revisit_bytes):
+    rng = random.Random(0)
+    htmls = [None, "", *["<p>hot"] * 20, *("é" * n for n in range(40))]
+    pages = [(i, "http://a.example/", rng.choice(htmls), NOON) for i in rng.sample(range(999), 300)]
+    expected = []
+    for page_id, _, html, _ in pages:
+        first = min(other_id for other_id, _, other, _ in pages if (other or "") == (html or ""))
+        size = len((html or "").encode())
+        is_revisit = first < page_id and size >= min_revisit_bytes
+        kind = ("revisit", first) if is_revisit else ("response", None)
+        expected.append((page_id, size, digest(html), *kind))
+    records = read_warc(archive(spark, tmp_path, pages, min_revisit_bytes=min_revisit_bytes))
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert_same_rows(rows_of(records, *columns), expected)
+
+
 def test_each_record_can_be_read_alone_from_its_offset(spark, tmp_path):
     heads = {}
     for row in read_warc(archive(spark, tmp_path, PAGES, min_revisit_bytes=1)).collect():
