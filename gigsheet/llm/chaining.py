@@ -128,8 +128,9 @@ def _extend(words: Sequence[int], source: Sequence[int], chain: Iterable[Match])
 
 def _worths(words: Sequence[int], source: Sequence[int]) -> np.ndarray:
     """What a match of each word earns."""
-    _, numbers, counts = np.unique([*words, *source], return_inverse=True, return_counts=True)
-    return np.where(counts[numbers[: len(words)]] <= 2, _RARE_WORTH, 1)
+    both = np.sort(np.concatenate([words, source]))
+    counts = np.searchsorted(both, words, "right") - np.searchsorted(both, words)
+    return np.where(counts <= 2, _RARE_WORTH, 1)
 
 
 def _best_continuation(
@@ -205,6 +206,10 @@ def _best_stretches(blocks: list[Match], gains: Sequence[int]) -> Iterator[list[
         first = last + 1
 
 
+def _span(stretch: list[Match]) -> int:
+    return stretch[-1][0] + stretch[-1][2] - stretch[0][0]
+
+
 def _passage(stretch: list[Match]) -> Passage:
     (start, source_start, _), (last, source_last, length) = stretch[0], stretch[-1]
     matched = sum(block[2] for block in stretch)
@@ -222,7 +227,7 @@ def _alike_parts(stretch: list[Match], min_words: int, min_identity: float) -> l
     best_from_the_end, parts = list(accumulate(reversed(after), max)), []
     for first, balance in enumerate(before):
         last = len(stretch) - 1 - bisect_left(best_from_the_end, balance - 1e-6)
-        n_words = stretch[last][0] + stretch[last][2] - stretch[first][0]
+        n_words = _span([stretch[first], stretch[last]])
         if n_words >= min_words and (not parts or last > parts[-1][1]):
             if len(parts) > 1 and first <= parts[-2][1]:
                 parts.pop()
@@ -233,14 +238,12 @@ def _alike_parts(stretch: list[Match], min_words: int, min_identity: float) -> l
 def _passages_along(
     blocks: list[Match], gains: Sequence[int], min_words: int, min_identity: float
 ) -> list[Passage]:
-    stretches = _best_stretches(blocks, gains)
+    stretches = (own for own in _best_stretches(blocks, gains) if _span(own) >= min_words)
     return [_passage(p) for own in stretches for p in _alike_parts(own, min_words, min_identity)]
 
 
 def proven_passages(chain: list[Match], min_words: int, min_identity: float) -> list[Passage]:
     """The passages that a chain holds even if no word in its gaps matches."""
-    if chain[-1][0] + chain[-1][2] - chain[0][0] < min_words:
-        return []
     return _passages_along(chain, [length for *_, length in chain], min_words, min_identity)
 
 
@@ -258,7 +261,9 @@ def align_chain(
     not turn a shorter quote into a passage. Every verbatim stretch of ``min_words`` that holds one
     of the chain's matches lies inside a passage.
     """
-    exact, worths = _extend(words, source, chain), _worths(words, source)
+    worths = _worths(words, source)
+    words, source = np.asarray(words).tolist(), np.asarray(source).tolist()
+    exact = _extend(words, source, chain)
     blocks, earned = _fill_gaps(words, source, worths, exact), [0, *worths.cumsum().tolist()]
     gains = [earned[start + length] - earned[start] for start, _, length in blocks]
     passages = _passages_along(blocks, gains, min_words, min_identity)

@@ -15,14 +15,14 @@ share a line or a template.
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigsheet.llm.arrays import Batches, binary_rows, chunks
+from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks
 from gigsheet.llm.chaining import align_chain
 from gigsheet.llm.corpus import texts
 from gigsheet.llm.leads import LEADS, SPAN, region_leads, text_leads
@@ -34,6 +34,8 @@ from gigsheet.operators.sieve import sieve
 from gigsheet.sources.scratch import materialize, passing_shuffles, scratch_tables
 
 _PASSAGES = ", ".join([*(f"{name} long" for name in SPAN), "identity double"])
+# So few words at a time that their hash table stays in the processor's cache.
+_ALIGNED_BYTES = 1 << 17
 
 Hold = Callable[[DataFrame], DataFrame]
 
@@ -101,22 +103,34 @@ def candidate_chains(docs: DataFrame, search: PassageSearch, hold: Hold = materi
     return leads.where("source_id IS NOT NULL").union(further).select(*SPAN, "matches")
 
 
+def _shared_pairs(framed: pa.RecordBatch) -> np.ndarray:
+    """For each row, how many of the word pairs in ``words`` are in ``source`` too."""
+
+    def pairs_of(side: str) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = bytes_of(framed[side])
+        words = data.view(WORD).astype(np.int64)
+        rows = np.repeat(np.arange(len(framed)), np.diff(offsets) // WORD.itemsize)[:-1]
+        return (words[:-1] << 32 | words[1:]) + rows, rows
+
+    (own, rows), (in_source, _) = pairs_of("words"), pairs_of("source")
+    return np.bincount(rows, pd.Index(own).isin(in_source), len(framed))
+
+
 def _align(search: PassageSearch, batches: Batches) -> Batches:
     min_pairs = search.min_shared(2)
 
     def passages(row: dict) -> Iterator[dict]:
-        words, source = (np.frombuffer(row[of], WORD).tolist() for of in ("words", "source"))
-        # Most short chains are a shared line, with fewer shared word pairs than any passage has.
-        if sum(map(set(pairwise(source)).__contains__, pairwise(words))) < min_pairs:
-            return
+        words, source = (np.frombuffer(row[of], WORD) for of in ("words", "source"))
         chain = np.frombuffer(row["matches"], np.int32).reshape(-1, 3).tolist()
         corners = (row["start"], row["start"], row["source_start"], row["source_start"])
         for *places, identity in align_chain(words, source, chain, *search):
             span = (row["doc_id"], row["source_id"], *map(sum, zip(corners, places)))
             yield dict(zip(SPAN, span), identity=identity)
 
-    for chunk in chunks(batches, "words"):
-        if rows := [passage for row in chunk.to_pylist() for passage in passages(row)]:
+    for chunk in chunks(batches, "words", _ALIGNED_BYTES):
+        # Most short chains are a shared line, with fewer shared word pairs than any passage has.
+        possible = chunk.filter(_shared_pairs(chunk) >= min_pairs)
+        if rows := [passage for row in possible.to_pylist() for passage in passages(row)]:
             yield pa.RecordBatch.from_pylist(rows)
 
 

@@ -97,8 +97,8 @@ class _Regions:
         seeds["length"][np.asarray(self._rows["is_settled"])[self._row_of[places]]] = 0
         return seeds
 
-    def anchored_words(self, reach: int) -> Iterator[np.ndarray]:
-        """For each word a seed with an anchor before it, and one with an anchor after it.
+    def _anchored_keys(self, reach: int) -> Iterator[np.ndarray]:
+        """Each word's key with an anchor before it, and then with an anchor after it.
 
         The key names the anchor's source, the word, and roughly where the source would have it. Of
         the nearest anchors, that with the least key counts, so two texts tend to choose the same.
@@ -127,7 +127,19 @@ class _Regions:
                 keys = mix(sources[i] + (words << np.uint64(32)) + bands)
                 keys[diagonals[i] == own[near]] = _NO_KEY
                 least[near] = np.minimum(least[near], keys)
-            yield self._seeds_at(np.flatnonzero(least != _NO_KEY), mix(least), 1)
+            yield least
+
+    def anchored_words(self, reach: int) -> Iterator[np.ndarray]:
+        """Two seeds for each word near an anchor, one for each side.
+
+        Where only one side has anchors, the second seed takes in the next word too. In a large
+        crowd, most single words have stood in about that place before.
+        """
+        before, after = self._anchored_keys(reach)
+        for keys in (before, after):
+            yield self._seeds_at(np.flatnonzero(keys != _NO_KEY), mix(keys), 1)
+        [outer] = np.nonzero((before == _NO_KEY) != (after == _NO_KEY))
+        yield self._seeds_at(outer, mix(np.minimum(before, after) + np.roll(self._words, -1)), 1)
 
 
 def region_seeds(search: PassageSearch, batches: Batches) -> Iterator[np.ndarray]:

@@ -179,6 +179,23 @@ def test_recall_against_an_exhaustive_aligner(spark, record_property):
     assert all(recalled[name] >= 0.95 * len(ids) for name, ids in expected.items()), recalled
 
 
+def test_a_crowd_of_quotes_in_everyday_words_hides_few_copies(spark, record_property):
+    rng = np.random.default_rng(7)
+
+    def everyday(n_words):
+        return [f"w{rank}" for rank in (100_000 ** rng.random(n_words)).astype(int)]
+
+    quote = everyday(40)
+    sources = [quote + everyday(40) for _ in range(200)]
+    copies = [changed(source, range(36, 80, 4)) for source in sources]
+    copies = [[word.replace("ged", f"ged{i}x") for word in own] for i, own in enumerate(copies)]
+    texts = (everyday(60) + own + everyday(60) for own in [*[quote] * 2000, *sources, *copies])
+    found = find_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    recalled = {row.doc_id for row in found if row.doc_id == row.source_id + 200 >= 2200}
+    record_property("recall", (len(recalled), len({row.doc_id for row in found} - recalled)))
+    assert len(recalled) >= 180
+
+
 def test_a_template_too_short_for_a_passage_makes_few_chains_per_document(spark, record_property):
     template, rng = prose("template", 46), random.Random(6)
 
