@@ -13,13 +13,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks
+from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks, ranges
 
 NEIGHBOURS = "unit long, stand_in long, repeats long, successors binary, predecessors binary"
 SIDES = ("successors", "predecessors")
 
-# An entry is one 64-bit integer: a neighbour's number below its count, which is exact to 10**13.
-_NUMBER_BITS = 20
+# An entry is 32 bits: a neighbour's number, and one digit of its count in base 512 with that
+# digit's place. Nearly all counts take one entry, and none is too large to be exact.
+_NUMBER_BITS, _DIGIT_BITS = 20, 9
+_PLACE_VALUES = 2.0 ** (_DIGIT_BITS * np.arange(8))
+_DIGIT_VALUES = np.outer(_PLACE_VALUES, np.arange(1 << _DIGIT_BITS)).ravel()
 MAX_HEAD_UNITS = 1 << _NUMBER_BITS
 _BATCHES_AT_ONCE = 64
 
@@ -28,17 +31,27 @@ Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def entries_of(side: pa.Array) -> Entries:
-    """All entries of a column of successors or predecessors."""
+    """All entries of a column of successors or predecessors. A neighbour may have several."""
     data, offsets = bytes_of(side)
-    packed, rows = data.view(np.uint64), np.repeat(np.arange(len(side)), np.diff(offsets) // 8)
-    return rows, packed.view(np.int64) & MAX_HEAD_UNITS - 1, packed >> np.uint64(_NUMBER_BITS)
+    packed, rows = data.view(np.uint32), np.repeat(np.arange(len(side)), np.diff(offsets) // 4)
+    return rows, packed & MAX_HEAD_UNITS - 1, _DIGIT_VALUES.take(packed >> _NUMBER_BITS)
 
 
 def _side(owners: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.Array:
     """One value per owner, from the sorted and counted ``owner << _NUMBER_BITS | neighbour``."""
-    packed = counts.astype(np.int64) << _NUMBER_BITS | cells & MAX_HEAD_UNITS - 1
+
+    def entries(chosen: np.ndarray | slice, places: np.ndarray | int) -> np.ndarray:
+        digits = counts[chosen].astype(np.int64) >> _DIGIT_BITS * places & (1 << _DIGIT_BITS) - 1
+        codes = (places << _DIGIT_BITS | digits) << _NUMBER_BITS
+        return (codes | cells[chosen] & MAX_HEAD_UNITS - 1).astype(np.uint32)
+
+    [large] = np.nonzero(counts >= _PLACE_VALUES[1])
+    n_further = np.searchsorted(_PLACE_VALUES, counts[large], "right") - 1
+    further = np.repeat(large, n_further)
+    high_digits = entries(further, ranges(np.ones_like(large), n_further))
     offsets = np.append(np.searchsorted(cells, owners << _NUMBER_BITS), len(cells))
-    return binary_rows(packed, offsets)
+    offsets += np.searchsorted(further, offsets)
+    return binary_rows(np.insert(entries(slice(None), 0), further, high_digits), offsets)
 
 
 def _rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -99,7 +112,7 @@ def sum_neighbours(rows: DataFrame) -> DataFrame:
 def counts_by_class(side: pa.Array, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """For each row of one side, its bigrams with the neighbours of each class."""
     rows, neighbours, counts = entries_of(side)
-    totals = np.bincount(rows * n_classes + classes[neighbours], counts, len(side) * n_classes)
+    totals = np.bincount(rows * n_classes + classes.take(neighbours), counts, len(side) * n_classes)
     return totals.astype(float, copy=False).reshape(len(side), n_classes)
 
 

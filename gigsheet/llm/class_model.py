@@ -14,6 +14,7 @@ from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigsheet.llm import bigrams
-from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks, list_rows, mix
+from gigsheet.llm.arrays import CHUNK_BYTES, Batches, binary_rows, bytes_of, chunks, list_rows, mix
 from gigsheet.llm.corpus import texts
 from gigsheet.llm.shipping import ship
 from gigsheet.llm.word_classes import WordClasses
@@ -34,7 +35,7 @@ END = ""
 
 _ENDING_BYTES = 3
 _CHUNK_BYTES = 8 << 20
-_CHUNKS_AT_ONCE = 4
+_BYTES_AT_ONCE = 32 << 20
 _CLASS = np.dtype("<u2")
 # Bounds the bitmap of the tail's words at 16 MB.
 _MAX_BITMAP_WORDS = 1 << 21
@@ -91,7 +92,7 @@ def _endings(words: pa.Array, n_endings: int) -> np.ndarray:
 def _count_words(n_endings: int, batches: Batches) -> Batches:
     tokens = map(_tokens, chunks(batches, size=_CHUNK_BYTES))
     counted = ((words, np.bincount(numbers)) for words, numbers, _ in tokens)
-    while parts := list(islice(counted, _CHUNKS_AT_ONCE)):
+    while parts := list(islice(counted, _BYTES_AT_ONCE // _CHUNK_BYTES)):
         words, counts = zip(*parts)
         merged = pa.concat_arrays(words).dictionary_encode()
         totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
@@ -99,42 +100,48 @@ def _count_words(n_endings: int, batches: Batches) -> Batches:
         yield pa.record_batch({"word": merged.dictionary, "n": totals, "ending": endings})
 
 
-def _tail_units(n_endings: int, words: pa.Array) -> np.ndarray:
+def _tail_units(hashes: np.ndarray, endings: np.ndarray, n_endings: int) -> np.ndarray:
     """A negative number for each word, made of its hash and its ending."""
-    hashes = (mix(Words(words).hashes()) >> np.uint64(2)).view(np.int64)
-    return ~(hashes - hashes % n_endings + _endings(words, n_endings))
+    numbers = (mix(hashes) >> np.uint64(2)).view(np.int64)
+    return ~(numbers - numbers % n_endings + endings)
 
 
-def _bigrams_of(shared: Broadcast, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The units of all bigrams. A word that passes the bitmap is taken for a tail unit."""
-    lexicon, bitmap = shared.value
+def _with_tail_units(counted: DataFrame, n_endings: int) -> DataFrame:
+    def units(words: pa.Array, endings: pa.Array) -> pa.Array:
+        return pa.array(_tail_units(Words(words).hashes(), endings.to_numpy(), n_endings))
+
+    return counted.withColumn("unit", F.arrow_udf(units, "long")("word", "ending"))
 
-    def units_of(chunk: pa.RecordBatch) -> np.ndarray:
-        words, numbers, _ = _tokens(chunk)
-        units, places = lexicon.look_up(words)
-        units, unlisted = units.astype(np.int64), np.flatnonzero(places < 0)
-        if len(bitmap) and len(unlisted):
-            tail = _tail_units(lexicon.n_endings, words.take(unlisted))
-            is_suspect = bitmap[(tail >> 22) % len(bitmap)] >> (tail >> 16 & 63) & 1 == 1
-            units[unlisted[is_suspect]] = tail[is_suspect]
-        return units[numbers]
 
-    streams = map(units_of, chunks(batches, size=_CHUNK_BYTES))
-    return ((np.roll(stream, 1), stream) for stream in streams)
+def _unit_streams(shared: Broadcast, batches: Batches) -> Iterator[np.ndarray]:
+    """The units of all tokens. A word that passes the bitmap is taken for a tail unit."""
+    own_hashes, n_endings, bitmap = shared.value
+    for chunk in chunks(batches):
+        words = Words(chunk["text"])
+        units = own_hashes.get_indexer(hashes := words.hashes()) + 1
+        [others] = np.nonzero(units == 0)
+        endings = _endings(words.take(others), n_endings)
+        units[others] = len(own_hashes) + 1 + endings
+        if len(bitmap):
+            tail = _tail_units(hashes[others], endings, n_endings)
+            is_suspect = bitmap[(tail >> 22) % len(bitmap)] >> (tail >> 16 & 63) & 1 == 1
+            units[others[is_suspect]] = tail[is_suspect]
+        yield np.insert(units, words.bounds[1:], 0)
 
 
 def _count_head_bigrams(shared: Broadcast, batches: Batches) -> Batches:
-    within_head = (
-        np.stack(pair, dtype=np.int32, casting="unsafe").compress(np.minimum(*pair) >= 0, axis=1)
-        for pair in _bigrams_of(shared, batches)
-    )
-    while parts := list(islice(within_head, _CHUNKS_AT_ONCE)):
-        yield bigrams.head_rows(*np.concatenate(parts, axis=1))
+    streams = (np.maximum(units, -1).astype(np.int32) for units in _unit_streams(shared, batches))
+    while parts := list(islice(streams, _BYTES_AT_ONCE // CHUNK_BYTES)):
+        firsts = np.roll(seconds := np.concatenate(parts), 1)
+        is_within_head = (firsts >= 0) & (seconds >= 0)
+        firsts, seconds = firsts[is_within_head], seconds[is_within_head]
+        yield bigrams.head_rows(firsts, seconds)
 
 
 def _list_other_bigrams(shared: Broadcast, batches: Batches) -> Batches:
-    for first, second in _bigrams_of(shared, batches):
-        yield pa.record_batch({"first": first, "second": second}).filter((first < 0) | (second < 0))
+    for units in _unit_streams(shared, batches):
+        [places] = np.nonzero((units < 0) | np.roll(units < 0, 1))
+        yield pa.record_batch({"first": units[places - 1], "second": units[places]})
 
 
 def _bitmap_of(tail: DataFrame) -> np.ndarray:
@@ -149,7 +156,8 @@ def _bitmap_of(tail: DataFrame) -> np.ndarray:
 def _count_bigrams(corpus: DataFrame, lexicon: Lexicon, tail: DataFrame) -> list[DataFrame]:
     """The stored bigrams within the head, and all others, as :class:`WordClasses` takes them."""
     bitmap = _bitmap_of(tail)
-    shared = ship(corpus.sparkSession, (lexicon, bitmap))
+    own_hashes = pd.Index(Words(lexicon.words[: lexicon.n_own]).hashes())
+    shared = corpus.sparkSession.sparkContext.broadcast((own_hashes, lexicon.n_endings, bitmap))
     head = corpus.mapInArrow(partial(_count_head_bigrams, shared), bigrams.NEIGHBOURS)
     pairs = corpus.mapInArrow(partial(_list_other_bigrams, shared), "first long, second long")
     pairs = pairs.where(F.lit(len(bitmap) > 0))
@@ -219,8 +227,7 @@ def fit_class_model(
         is_listed = _is_among_most_frequent(counted, max_broadcast_words)
         lexicon = _lexicon_of(counted.where(is_listed), min_own_count, n_endings)
         is_own = (F.col("n") >= min_own_count) | (F.col("word") == END)
-        unit = F.arrow_udf(lambda words: pa.array(_tail_units(n_endings, words)), "long")("word")
-        tail = materialize(counted.where(is_own & ~is_listed).withColumn("unit", unit))
+        tail = materialize(_with_tail_units(counted.where(is_own & ~is_listed), n_endings))
 
         n_head = lexicon.n_own + n_endings
         classes = WordClasses(*_count_bigrams(corpus, lexicon, tail), tail, n_head, n_classes)

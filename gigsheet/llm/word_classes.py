@@ -173,7 +173,8 @@ class WordClasses:
             for chunk in chunks(batches, "successors"):
                 own = classes[chunk["stand_in"].to_numpy()].astype(int)
                 rows, successors, n = entries_of(chunk["successors"])
-                counts += np.bincount((own * n_classes)[rows] + classes[successors], n, len(counts))
+                cells = (own * n_classes).take(rows) + classes.take(successors)
+                counts += np.bincount(cells, n, len(counts))
                 counts += np.bincount(own * n_classes + own, chunk["repeats"], len(counts))
             cells = np.flatnonzero(counts)
             yield pa.record_batch({"cell": cells, "n": counts[cells].astype(np.int64)})

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gigsheet.llm.arrays import bytes_of, mix, offsets_of, ranges
+from gigsheet.llm.arrays import binary_rows, bytes_of, mix, offsets_of, ranges
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _GOLDEN_INVERSE = np.uint64(pow(int(_GOLDEN), -1, 1 << 64))
@@ -38,13 +38,24 @@ class Words:
     def hashes(self) -> np.ndarray:
         """One hash per word, from its bytes taken eight at a time."""
         lengths = self.lengths()
-        n_parts = (lengths + 7) >> 3
-        skipped = ranges(np.zeros_like(n_parts), n_parts) << 3
         eight_at = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
-        parts = eight_at[np.repeat(self._starts, n_parts) + skipped]
-        parts &= _LOW_BYTES[np.minimum(np.repeat(lengths, n_parts) - skipped, 8)]
-        parts = mix(parts + (skipped + 1).view(np.uint64) * _GOLDEN)
-        return np.add.reduceat(parts, offsets_of(n_parts)[:-1]) + lengths.view(np.uint64)
+
+        def parts(words: np.ndarray | slice, skipped: np.ndarray) -> np.ndarray:
+            masks = _LOW_BYTES.take(lengths[words] - skipped, mode="clip")
+            values = eight_at[self._starts[words] + skipped] & masks
+            return mix(values + (skipped + 1).view(np.uint64) * _GOLDEN)
+
+        hashes = parts(slice(None), np.zeros(1, np.int64)) + lengths.view(np.uint64)
+        [long] = np.nonzero(lengths > 8)
+        n_further = (lengths[long] - 1) >> 3
+        further = parts(np.repeat(long, n_further), ranges(np.ones_like(long), n_further) << 3)
+        hashes[long] += np.add.reduceat(further, offsets_of(n_further)[:-1])
+        return hashes
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        """The lower-cased bytes of some of the words."""
+        starts, lengths = self._starts[numbers], self._ends[numbers] - self._starts[numbers]
+        return binary_rows(self._bytes[ranges(starts, lengths)], offsets_of(lengths))
 
     def byte_range(self, text: int, start: int, end: int) -> tuple[int, int]:
         """Where the words from ``start`` up to ``end`` of one text lie among its bytes."""

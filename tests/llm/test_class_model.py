@@ -89,10 +89,11 @@ def test_classes_that_do_not_settle_are_an_error(spark):
 
 
 def test_counts_beyond_32_bits_stay_exact():
-    n = (1 << 42) + 1
+    n = (1 << 50) + 777
     pairs = {"first": [-5], "second": [3], "first_as": [9], "second_as": [3], "n": [n]}
     [rows] = pair_rows(iter([pa.record_batch(pairs)] * 3))
-    assert [part.tolist() for part in entries_of(rows["successors"])] == [[0], [3], [3 * n]]
+    owners, successors, counts = entries_of(rows["successors"])
+    assert (set(owners), set(successors), int(counts.sum())) == ({0}, {3}, 3 * n)
 
 
 def test_exchange_separates_the_kinds_and_no_single_move_helps(model):
