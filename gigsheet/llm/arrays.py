@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 21
+# The temporary arrays of a chunk this small stay in the processor's cache.
+SMALL_CHUNK_BYTES = 1 << 18
 
 Batches = Iterator[pa.RecordBatch]
 

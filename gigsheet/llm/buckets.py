@@ -76,10 +76,15 @@ def _relay(record: np.dtype, n_settled: int, batches: Batches) -> Batches:
         yield _blocks(data, bucket, n_settled)
 
 
+def buckets_for(rows: DataFrame, n_records: int) -> int:
+    """Enough buckets to keep each of them small, and all tasks of a shuffle busy."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(2 * n_tasks, n_records // RECORDS_PER_BUCKET)
+
+
 def into_buckets(rows: DataFrame, produce: Producer, record: np.dtype, n_records: int) -> DataFrame:
     """The blocks of about ``n_records`` records, bucket by bucket, for :func:`unpack`."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_wanted = max(2 * n_tasks, n_records // RECORDS_PER_BUCKET)
+    n_wanted = buckets_for(rows, n_records)
     n_shuffles = math.ceil(math.log(n_wanted, MAX_FAN_OUT))
     fan_out = min(math.ceil(n_wanted ** (1 / n_shuffles)), MAX_FAN_OUT)
     steps = [partial(_send, produce, fan_out**n_shuffles, fan_out)]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gigsheet.llm.arrays import Batches, binary_rows, bytes_of, chunks
+from gigsheet.llm.arrays import SMALL_CHUNK_BYTES, Batches, binary_rows, bytes_of, chunks
 from gigsheet.llm.chaining import align_chain
 from gigsheet.llm.corpus import texts
 from gigsheet.llm.leads import LEADS, SPAN, region_leads, text_leads
@@ -34,14 +34,12 @@ from gigsheet.operators.sieve import sieve
 from gigsheet.sources.scratch import materialize, passing_shuffles, scratch_tables
 
 _PASSAGES = ", ".join([*(f"{name} long" for name in SPAN), "identity double"])
-# So few words at a time that their hash table stays in the processor's cache.
-_ALIGNED_BYTES = 1 << 17
 
 Hold = Callable[[DataFrame], DataFrame]
 
 
 def _fingerprints(batches: Batches) -> Batches:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=SMALL_CHUNK_BYTES):
         words = Words(chunk["text"])
         per_text = np.split(words.hashes(), words.bounds[1:-1])
         digests = [hashlib.blake2b(hashes, digest_size=16).digest() for hashes in per_text]
@@ -78,7 +76,7 @@ def _set_copies_aside(docs: DataFrame, min_words: int, hold: Hold) -> tuple[Data
 
 
 def _hash_words(batches: Batches) -> Batches:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=SMALL_CHUNK_BYTES):
         words = Words(chunk["text"])
         hashes = binary_rows(words.hashes().astype(WORD), words.bounds)
         yield pa.record_batch({"doc_id": chunk["doc_id"], "words": hashes})
@@ -127,7 +125,7 @@ def _align(search: PassageSearch, batches: Batches) -> Batches:
             span = (row["doc_id"], row["source_id"], *map(sum, zip(corners, places)))
             yield dict(zip(SPAN, span), identity=identity)
 
-    for chunk in chunks(batches, "words", _ALIGNED_BYTES):
+    for chunk in chunks(batches, "words", SMALL_CHUNK_BYTES):
         # Most short chains are a shared line, with fewer shared word pairs than any passage has.
         possible = chunk.filter(_shared_pairs(chunk) >= min_pairs)
         if rows := [passage for row in possible.to_pylist() for passage in passages(row)]:
@@ -143,6 +141,8 @@ def _aligned(chains: DataFrame, docs: DataFrame, search: PassageSearch) -> DataF
     is_own = F.col("doc_id") == F.col("chain.doc_id")
     framed = (
         _with_words(sides, docs)
+        # The two sides of a chain seldom share a task, so sorting them before the shuffle is waste.
+        .repartition("chain")
         .groupBy("chain")
         .agg(
             F.max(F.when(is_own, F.col("words"))).alias("words"),

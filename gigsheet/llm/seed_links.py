@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigsheet.llm.arrays import Batches, groups, mix, starts_of_groups
-from gigsheet.llm.buckets import into_buckets, unpack
+from gigsheet.llm.buckets import buckets_for, into_buckets, unpack
 from gigsheet.sources.scratch import materialized
 
 _WORDS = [("doc_id", "<i8"), ("start", "<i4"), ("length", "<i2")]
@@ -27,6 +27,8 @@ LINK = np.dtype([*_WORDS, ("source_id", "<i8"), ("source_start", "<i4"), ("is_pa
 
 # Bounds the broadcast at 92 MB.
 MAX_HOT_KEYS = 1 << 22
+# A key is hot if so many like it would fill a bucket.
+_HOT_KEYS_PER_BUCKET = 4
 # The sample takes one in so many documents, and one in so many of their seeds.
 _DOCUMENT_STRIDE, _SEED_STRIDE = 8, 31
 _MIN_SAMPLED = 16
@@ -50,7 +52,9 @@ def _hot_firsts(rows: DataFrame, seeder: Seeder) -> tuple[np.ndarray, int]:
     some = rows.where(F.pmod(F.xxhash64("doc_id"), _DOCUMENT_STRIDE) == 0)
     with materialized(_seed_rows(some, seeder, lambda seeds: seeds[::_SEED_STRIDE])) as sample:
         n_sampled = sample.count()
-        is_hot = F.count("*") >= max(_MIN_SAMPLED, n_sampled // MAX_HOT_KEYS + 1)
+        n_seeds = n_sampled * _DOCUMENT_STRIDE * _SEED_STRIDE
+        most_hot_keys = min(_HOT_KEYS_PER_BUCKET * buckets_for(rows, n_seeds), MAX_HOT_KEYS)
+        is_hot = F.count("*") >= max(_MIN_SAMPLED, n_sampled // most_hot_keys + 1)
         is_hot &= F.min("doc_id") < F.max("doc_id")
         counted = sample.groupBy("key").agg(F.min("doc_id").alias("doc_id"), is_hot.alias("is_hot"))
         hot = counted.where("is_hot").toArrow()
@@ -69,7 +73,7 @@ def _hot_firsts(rows: DataFrame, seeder: Seeder) -> tuple[np.ndarray, int]:
         found = found.select("key", "first.*").toArrow()
         for name in found.column_names:
             firsts[name] = found[name].to_numpy()
-    return firsts, n_sampled * _DOCUMENT_STRIDE * _SEED_STRIDE
+    return firsts, n_seeds
 
 
 def _routed(seeder: Seeder, hot: Broadcast, batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
@@ -77,12 +81,13 @@ def _routed(seeder: Seeder, hot: Broadcast, batches: Batches) -> Iterator[tuple[
     hot_keys = pd.Index(hot.value["key"].copy())
     for seeds in seeder(batches):
         hashes = seeds["key"].astype(np.uint64)
-        numbers = hot_keys.get_indexer(hashes.view(np.int64))
-        [spread] = np.nonzero(numbers >= 0)
         # Forty bits tell the keys of one bucket apart, and alignment checks the words.
         seeds["key"] = hashes >> np.uint64(24)
-        seeds["key"][spread] = ~numbers[spread]
-        hashes[spread] = mix(hashes[spread] + seeds["doc_id"][spread].astype(np.uint64))
+        if len(hot_keys):
+            numbers = hot_keys.get_indexer(hashes.view(np.int64))
+            [spread] = np.nonzero(numbers >= 0)
+            seeds["key"][spread] = ~numbers[spread]
+            hashes[spread] = mix(hashes[spread] + seeds["doc_id"][spread].astype(np.uint64))
         yield seeds, hashes
 
 

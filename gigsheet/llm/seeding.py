@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from gigsheet.llm.arrays import Batches, bytes_of, chunks, mix, ranges
+from gigsheet.llm.arrays import SMALL_CHUNK_BYTES, Batches, bytes_of, chunks, mix, ranges
 from gigsheet.llm.seed_links import SEED
 from gigsheet.llm.words import Words, gram_hashes
 
@@ -64,7 +64,7 @@ def _seeds(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, length: in
 def text_seeds(search: PassageSearch, batches: Batches) -> Iterator[np.ndarray]:
     """A ``SEED`` for every k-mer of the texts that can hold a passage."""
     width = search.seed_words
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=SMALL_CHUNK_BYTES):
         words = Words(chunk["text"])
         sizes = np.diff(words.bounds)
         n_inside = np.where(sizes >= search.min_words, sizes - width + 1, 0)
@@ -144,7 +144,7 @@ class _Regions:
 
 def region_seeds(search: PassageSearch, batches: Batches) -> Iterator[np.ndarray]:
     """The anchored words of the regions that have anchors, and the long runs of all others."""
-    for chunk in chunks(batches, "words"):
+    for chunk in chunks(batches, "words", SMALL_CHUNK_BYTES):
         if len(plain := chunk.filter(chunk["anchors"].is_null())):
             yield _Regions(plain).runs(search.min_words)
         if len(anchored := chunk.filter(chunk["anchors"].is_valid())):
