@@ -11,6 +11,7 @@ fingerprinting shuffles nothing while the lexicon is within ``MAX_SHIPPED_TERMS`
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -155,17 +156,57 @@ def with_fingerprints(
     return sign(rows, lexicon, min_terms).select(completed).select("row.*")
 
 
+def _agreements(fingerprint: Column, other: Column) -> Column:
+    """Whether the signatures are equal, for each subset in which either text has a term."""
+    one_signature = F.lit("." * _DIGITS)
+    signatures = (F.regexp_extract_all(side, one_signature, 0) for side in (fingerprint, other))
+    agreements = F.zip_with(*signatures, lambda a, b: F.when(F.greatest(a, b) != _NO_TERMS, a == b))
+    return F.array_compact(agreements)
+
+
 def likeness(fingerprint: Column, other: Column) -> Column:
     """The share of equal signatures among the subsets in which either text has a term.
 
     It runs from 0 to 1. Two texts without any term are alike, and a null fingerprint gives null.
     """
-    one_signature = F.lit("." * _DIGITS)
-    signatures = (F.regexp_extract_all(side, one_signature, 0) for side in (fingerprint, other))
-    agreements = F.zip_with(*signatures, lambda a, b: F.when(F.greatest(a, b) != _NO_TERMS, a == b))
 
     def share(told: Column) -> Column:
         n_equal = F.size(F.array_remove(told, False))
         return F.when(F.size(told) == 0, 1.0).otherwise(n_equal / F.array_size(told))
 
-    return _let(F.array_compact(agreements), share)
+    return _let(_agreements(fingerprint, other), share)
+
+
+def _terms_to_reach() -> list[float]:
+    """For 0, 1, 2, ... subsets, the number of random terms that is expected to fall into so many.
+
+    No number is expected to reach them all, so the last entry stops half a subset short.
+    """
+
+    def reached(hundredths: int) -> float:
+        missed = ((1 - 1 / sparsity) ** (hundredths / 100) for sparsity in SUBSET_SPARSITIES)
+        return sum(SUBSETS_PER_SIZE * (1 - share) for share in missed)
+
+    n_subsets = SUBSETS_PER_SIZE * len(SUBSET_SPARSITIES)
+    goals = [*range(n_subsets), n_subsets - 0.5]
+    return [bisect_left(range(1 << 30), goal, key=reached) / 100 for goal in goals]
+
+
+def term_overlap(fingerprint: Column, other: Column) -> Column:
+    """Estimates the Jaccard similarity of two texts' signed terms from their fingerprints.
+
+    The subsets in which either text has a term tell how many terms the two have together, and
+    those with unequal signatures how many only one has (linear counting; Whang et al., 1990). So,
+    unlike :func:`likeness`, one threshold means the same for short and long texts. Beyond some
+    4,000 signed terms every subset is reached, and the estimate falls short.
+
+    It runs from 0, without a common signature, to 1 for equal fingerprints. Null gives null.
+    """
+    n_terms = F.lit(_terms_to_reach())
+
+    def estimate(told: Column) -> Column:
+        in_either = F.get(n_terms, F.array_size(told))
+        in_one = F.get(n_terms, F.array_size(F.array_remove(told, True)))
+        return F.when(in_either == 0, 1.0).otherwise(1 - in_one / in_either)
+
+    return _let(_agreements(fingerprint, other), estimate)

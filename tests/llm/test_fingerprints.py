@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from gigsheet.llm.fingerprints import fit_lexicon, likeness, with_fingerprints
+from gigsheet.llm.fingerprints import fit_lexicon, likeness, term_overlap, with_fingerprints
 from tests.llm.samples import documents, edited, odd_rows, paragraphs, prose
 from tests.support.compare import assert_same_rows, final_plan, rows_of
 
@@ -53,11 +53,11 @@ def test_fingerprints_equal_brute_force(spark, max_shipped_terms):
     assert_same_rows(signed.drop("fingerprint").collect(), docs.drop("fingerprint").collect())
 
 
-def likenesses(spark, lexicon, pairs):
+def likenesses(spark, lexicon, pairs, measure=likeness):
     rows = spark.createDataFrame(pairs, "a string, b string")
     for side in "ab":
         rows = with_fingerprints(rows, lexicon, text=side, name=side)
-    return [row[0] for row in rows.select(likeness(F.col("a"), F.col("b"))).collect()]
+    return [row[0] for row in rows.select(measure(F.col("a"), F.col("b"))).collect()]
 
 
 def test_likeness_falls_with_the_share_of_changed_terms(spark):
@@ -75,13 +75,31 @@ def test_likeness_falls_with_the_share_of_changed_terms(spark):
     assert max(against(lambda _, other: other)) < 0.03
 
 
-def test_texts_without_terms_are_alike_and_short_texts_differ(spark):
+def test_term_overlap_follows_the_true_similarity_at_every_length(spark):
+    n_trials = 25
+    cases = [(n_terms, kept) for n_terms in (20, 200, 2000) for kept in (0, 0.5, 0.9, 1)]
+
+    def pair(n_terms, kept, trial):
+        own = [f"t{trial}x{i}" for i in range(n_terms)]
+        other = [term if i < kept * n_terms else f"{term}y" for i, term in enumerate(own)]
+        return " ".join(own), " ".join(other)
+
+    pairs = [pair(*case, trial) for case in cases for trial in range(n_trials)]
+    found = likenesses(spark, fit_lexicon(documents(spark, [])), pairs, term_overlap)
+    for i, (_, kept) in enumerate(cases):
+        estimates, jaccard = found[i * n_trials : (i + 1) * n_trials], kept / (2 - kept)
+        assert mean(estimates) == pytest.approx(jaccard, abs=0.06 if 0 < kept < 1 else 0)
+        assert all(0 <= estimate <= 1 for estimate in estimates)
+
+
+@pytest.mark.parametrize("measure", [likeness, term_overlap])
+def test_texts_without_terms_are_alike_and_short_texts_differ(spark, measure):
     lexicon = fit_lexicon(documents(spark, []))
     pairs = [(None, ""), ("", " ... "), ("", "word"), ("yes", "no"), ("Yes!", "yes")]
-    assert lexicon.size == 0 and likenesses(spark, lexicon, pairs) == [1, 1, 0, 0, 1]
+    assert lexicon.size == 0 and likenesses(spark, lexicon, pairs, measure) == [1, 1, 0, 0, 1]
     assert with_fingerprints(documents(spark, []), lexicon).collect() == []
     nothing = F.lit(None).cast("string")
-    assert rows_of(spark.range(1).select(likeness(nothing, F.lit("-" * 512)))) == [(None,)]
+    assert rows_of(spark.range(1).select(measure(nothing, F.lit("-" * 512)))) == [(None,)]
 
 
 def test_texts_are_split_once_where_they_are_read_and_without_python(spark):
