@@ -1,6 +1,6 @@
 """Predicts from a show's first sighting whether it will sell out, by logistic regression."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -51,7 +51,7 @@ def sell_out_features(sightings: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def predict_sell_outs(model: PipelineModel, features: DataFrame) -> DataFrame:
+def predict_sell_outs(model: Model, features: DataFrame) -> DataFrame:
     """Add the ``probability`` of selling out."""
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(features).withColumn("probability", chance)
@@ -71,7 +71,7 @@ def sell_out_model(
     later = features.where(~is_training)
 
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=MAX_ITERATIONS)
-    if model := train(Pipeline(stages=[regression]), features.where(is_training), f"{path}/model"):
+    if model := train(regression, features.where(is_training), f"{path}/model"):
         scored = predict_sell_outs(model, later)
     else:
         scored = later.withColumn("probability", F.lit(0.5))

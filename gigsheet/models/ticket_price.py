@@ -1,12 +1,14 @@
 """Estimates the lowest ticket price of events that list none.
 
-A one-pass linear regression learns the log price from the artist's popularity, the genre and the
-weekday. What it leaves unexplained at each venue is kept as a table of offsets, so the model has
-room for any number of venues.
+A one-pass linear regression learns the log price from the artist's popularity and the weekday. What
+it leaves unexplained in each genre, and then at each venue, is kept as a table of offsets. So the
+model has room for any number of genres and venues, and none of them passes through Spark's driver.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from functools import reduce
+
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,10 @@ from gigsheet.plans.tickets.events import music_events, read_events
 from gigsheet.sources.commits import publish_table
 from gigsheet.sources.scratch import materialize, output_folder
 
-# A venue's offset is shrunk as if it had this many more events at the expected price.
+# An offset is shrunk as if its genre or venue had this many more events at the expected price.
 PRIOR_EVENTS = 1.0
+# The keys that have offsets. Each explains what those before it leave over.
+OFFSET_KEYS = ("genre_key", "venue_key")
 
 
 def price_features(events: DataFrame, artists: DataFrame, test_from: str) -> DataFrame:
@@ -37,39 +41,42 @@ def price_features(events: DataFrame, artists: DataFrame, test_from: str) -> Dat
         .otherwise("test")
     )
     popularity = F.col("popularity")
+    fame = F.when(popularity.between(0, 100), popularity / 100).otherwise(0)
+    flags = [F.isnull(popularity), *(F.weekday("date").eqNullSafe(day) for day in range(7))]
     return with_headliner(events, artists).select(
         "event_id",
         split.alias("split"),
         "low_price",
+        F.ifnull("genre", F.lit("")).alias("genre_key"),
         ticket_venue().alias("venue_key"),
-        F.when(popularity.between(0, 100), popularity / 100).otherwise(0).alias("fame"),
-        F.isnull("popularity").alias("is_unknown"),
-        F.array(F.concat_ws(" ", F.lit("genre"), "genre"), F.dayname("date")).alias("traits"),
+        array_to_vector(F.array(fame, *(flag.cast("double") for flag in flags))).alias("features"),
     )
 
 
-def _pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
-            CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=2**31 - 1),
-            VectorAssembler(inputCols=["fame", "is_unknown", "flags"], outputCol="features"),
-            LinearRegression(labelCol="log_price", regParam=1e-3, maxIter=MAX_ITERATIONS),
-        ]
-    )
+def _shifted(scored: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
+    """Move each row's ``prediction`` by the offset of its key, if that has one."""
+    own = offsets.where(F.col("kind") == key).select(F.col("key").alias(key), "offset")
+    moved = F.col("prediction") + F.zeroifnull("offset")
+    return lookup(scored, own, key).withColumn("prediction", moved).drop("offset")
 
 
-def venue_offsets(model: PipelineModel, training: DataFrame) -> DataFrame:
-    """How much dearer than the regression expects each venue is, in log price."""
+def price_offsets(model: Model, training: DataFrame) -> DataFrame:
+    """``(kind, key, offset)``: how much dearer than expected a genre or venue is, in log price."""
     residual = F.col("log_price") - F.col("prediction")
-    offset = F.sum(residual) / (F.count("*") + PRIOR_EVENTS)
-    return model.transform(training).groupBy("venue_key").agg(offset.alias("offset"))
+    offset = (F.sum(residual) / (F.count("*") + PRIOR_EVENTS)).alias("offset")
+    scored, tables = model.transform(training), []
+    for key in OFFSET_KEYS:
+        tables.append(scored.groupBy(F.lit(key).alias("kind"), F.col(key).alias("key")).agg(offset))
+        scored = _shifted(scored, tables[-1], key)
+    return reduce(DataFrame.union, tables)
 
 
-def predict_prices(model: PipelineModel, offsets: DataFrame, features: DataFrame) -> DataFrame:
-    """Add ``predicted_price``; unknown artists and venues get the average effect."""
-    log_price = F.col("prediction") + F.zeroifnull("offset")
-    scored = lookup(model.transform(features), offsets, "venue_key")
-    return scored.withColumn("predicted_price", F.greatest(F.expm1(log_price), F.lit(0.0)))
+def predict_prices(model: Model, offsets: DataFrame, features: DataFrame) -> DataFrame:
+    """Add ``predicted_price``; unknown artists, genres and venues get the average effect."""
+    scored = model.transform(features)
+    for key in OFFSET_KEYS:
+        scored = _shifted(scored, offsets, key)
+    return scored.withColumn("predicted_price", F.greatest(F.expm1("prediction"), F.lit(0.0)))
 
 
 def ticket_price_model(
@@ -87,8 +94,9 @@ def ticket_price_model(
     training = features.where(is_training & is_sane).withColumn("log_price", F.log1p(price))
 
     scored = features.where(~is_training).withColumn("predicted_price", F.lit(0.0))
-    if model := train(_pipeline(), training, f"{path}/model"):
-        offsets = publish_table(venue_offsets(model, training), f"{path}/venue_offsets")
+    regression = LinearRegression(labelCol="log_price", regParam=1e-3, maxIter=MAX_ITERATIONS)
+    if model := train(regression, training, f"{path}/model"):
+        offsets = publish_table(price_offsets(model, training), f"{path}/offsets")
         scored = predict_prices(model, offsets, scored)
 
     median = training.agg(F.percentile_approx(price, 0.5)).scalar()

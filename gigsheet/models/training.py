@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +41,11 @@ def require_convergence(n_iterations: int) -> None:
         raise RuntimeError(f"the model has not converged after {n_iterations} iterations")
 
 
-def train(pipeline: Pipeline, training: DataFrame, path: str) -> PipelineModel | None:
+def train(estimator: Estimator, training: DataFrame, path: str) -> Model | None:
     """Fit and publish a model and return it as loaded back; None if there is nothing to learn."""
     if training.isEmpty():
         _log.warning("no training rows for %s; predictions fall back to a constant", path)
         return None
-    model = pipeline.fit(training)
-    require_convergence(model.stages[-1].summary.totalIterations)
-    return PipelineModel.load(publish(training.sparkSession, path, model.save))
+    model = estimator.fit(training)
+    require_convergence(model.summary.totalIterations)
+    return type(model).load(publish(training.sparkSession, path, model.save))

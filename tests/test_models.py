@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from gigsheet.models import event_genre, ticket_price
@@ -47,6 +48,19 @@ def test_price_model(run, sample_db):
     assert report.mean_absolute_error == pytest.approx(error)
 
 
+def test_price_offsets_tell_genres_from_venues(spark):
+    genres, venues = {"Jazz": 0.5, "Punk": -0.5}, {"hall": 0.25, "Jazz": -0.25}
+    rows = [(g, v, 3.0, 3 + genres[g] + venues[v]) for g in genres for v in venues] * 100
+    schema = "genre_key string, venue_key string, prediction double, log_price double"
+    model = SQLTransformer(statement="SELECT * FROM __THIS__")
+    offsets = ticket_price.price_offsets(model, spark.createDataFrame(rows, schema))
+    asked = [*rows[:4], ("Jazz", "new", 3.0, 3.5), ("new", "hall", 3.0, 3.25), ("", "", 3.0, 3.0)]
+    scored = ticket_price.predict_prices(model, offsets, spark.createDataFrame(asked, schema))
+    log_prices, predicted = np.array(rows_of(scored, "log_price", "predicted_price")).T
+    assert len(predicted) == len(asked)
+    assert predicted == pytest.approx(np.expm1(log_prices), rel=0.01)
+
+
 def test_genre_model(run, sample_db):
     events = defined_rows(sample_db, "music_events", "event_id, date, nullif(genre, 'Undefined')")
     training = {key: genre for key, day, genre in events if genre and day < TEST_FROM}
