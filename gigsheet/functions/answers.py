@@ -78,9 +78,10 @@ def read_body(schema: str, any_type: tuple[str, ...] = ()) -> Column:
     the schema are read again a level at a time.
     """
     body, kind = F.col("body"), DataType.fromDDL(schema)
-    # An escaped letter could hide a member's name from the patterns.
     suspicious = rf'"(?:{"|".join(sorted(set(_misplaced_values(kind, any_type))))})'
-    is_plain = ~body.rlike(suspicious) & ~body.rlike(r"\\u00[3-7]")
+    # An escaped letter could hide a member's name from the patterns.
+    has_escaped_letter = body.contains(r"\u00") & body.rlike(r"\\u00[3-7]")
+    is_plain = ~body.rlike(suspicious) & ~has_escaped_letter
     with_mark = StructType(list(kind)).add(_SECRET, "boolean").simpleString()
     envelope = F.from_json(
         F.concat(F.lit(f'{{"{_SECRET}":['), body, F.lit(f',{{"{_SECRET}":true}}]}}')),

@@ -1,5 +1,7 @@
 """Unicode-aware trimming, casing and number reading."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,8 +46,10 @@ def parse_number(text: Column) -> Column:
 
 def parse_json_number(text: Column) -> Column:
     """Like :func:`parse_number`, with an exponent allowed. What no double can hold is null."""
-    number = if_matches(strip_text(text), f"{_DECIMAL}(?:[eE][+-]?[0-9]+)?").cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    blanks = f"[{WHITE_SPACE}]*+"
+    digits = F.regexp_extract(text, rf"\A{blanks}({_DECIMAL}(?:[eE][+-]?[0-9]+)?){blanks}\z", 1)
+    number = F.nullif(digits, F.lit("")).cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def remove(text: Column, *phrases: Column | str) -> Column:

@@ -11,6 +11,8 @@ BODY = """{"_embedded": {"events": [{"id": ID, "priceRanges": [{"min": VALUE, "m
     "_embedded": {"venues": [{"location": {"latitude": VALUE, "longitude": VALUE}}]}}]}}"""
 READABLE = {"38.9": 38.9, '"12.5"': 12.5, '" -77 "': -77, "20": 20, "0.0001": 1e-4, "2e7": 2e7}
 UNREADABLE = ["true", "null", "[1]", '{"value": 1}', '"15d"', '"NaN"', '"~5"', '""', "1e999"]
+READABLE |= {'"\xa0+.5\u3000"': 0.5}
+UNREADABLE += ["-1e999", '"Infinity"', '"1 2"', '" "']
 
 
 @pytest.mark.parametrize("event_id", ['"fitting"', '["of another type"]'])
