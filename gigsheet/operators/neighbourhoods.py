@@ -1,10 +1,15 @@
 """Communities and node vectors, both found by letting nodes take after their neighbours."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigsheet.operators.joins import lookup
-from gigsheet.sources.scratch import LoopState, materialize
+from gigsheet.operators.ordered import with_row_index
+from gigsheet.operators.sieve import sieve
+from gigsheet.session import run_together
+from gigsheet.sources.scratch import LoopState, materialize, materialized
 
 
 def neighbour_pairs(links: DataFrame) -> DataFrame:
@@ -25,52 +30,89 @@ def _from_neighbours(ties: DataFrame, values: DataFrame) -> DataFrame:
     return lookup(ties, values.withColumnRenamed("node", "neighbour"), "neighbour", "inner")
 
 
+def _numbered(nodes: DataFrame) -> DataFrame:
+    """Each node as a number, with its id as ``name``. Numbers shuffle in far fewer bytes.
+
+    They follow the ids' hashes, so that a tie between labels favours no kind of id.
+    """
+    hashed = nodes.dropna(subset="node").withColumn("hash", F.xxhash64("node"))
+    numbered = with_row_index(hashed, ["hash", "node"])
+    return numbered.selectExpr("row_idx AS node", "node AS name", "n_neighbours")
+
+
 def _voters(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """How much ``weight`` each node gives to its own label and to its neighbours'.
+    """How much ``weight`` each numbered node gives to its own label and to its neighbours'.
 
     A neighbour counts less the more neighbours it has, or hubs would pull everything together.
+    Only a node's vote for its own label bears its ``name``.
     """
-    with_self = pairs.union(nodes.select("node", "node", F.lit(1)))
+    ties = lookup(pairs.withColumnRenamed("node", "name"), nodes, "name", "inner")
+    ties = ties.selectExpr("node AS voter", "neighbour AS name", "n_links")
     # Whole numbers add up to the same in any order, which keeps close votes reproducible.
-    weight = F.ceil(1e6 * F.col("n_links") / F.sqrt("n_neighbours")).alias("weight")
-    return materialize(_from_neighbours(with_self, nodes).select("node", "neighbour", weight))
+    weight = F.ceil(1e6 * F.col("n_links") / F.sqrt("n_neighbours"))
+    others = lookup(ties, nodes, "name", "inner").select("voter", "node", weight, F.lit(None))
+    own = nodes.withColumn("n_links", F.lit(1)).select("node", "node", weight, "name")
+    return others.union(own).toDF("node", "neighbour", "weight", "name")
 
 
-def _wanted_labels(voters: DataFrame, labels: DataFrame) -> DataFrame:
+def _wishes(voters: DataFrame, labels: DataFrame, step: int) -> DataFrame:
+    """``(node, wanted, moves)`` for the voting nodes that want another label than they hold."""
+    # If all nodes moved at once, two neighbours could swap labels for ever.
+    moves = F.when(F.isnotnull("name"), F.pmod(F.xxhash64(F.lit(step), "name"), 5) != 0)
     votes = (
-        _from_neighbours(voters, labels.select("node", "label"))
+        voters.withColumn("moves", moves)
+        .join(labels.withColumnRenamed("node", "neighbour"), "neighbour")
         .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.max("moves").alias("moves"))
+    )
+    choices = votes.groupBy("node").agg(
+        F.max_by("label", F.struct("weight", "label")).alias("wanted"),
+        F.max(F.when(F.isnotnull("moves"), F.col("label"))).alias("held"),
+        F.max("moves").alias("moves"),
     )
-    wanted = F.max_by("label", F.struct("weight", F.xxhash64("label")))
-    return votes.groupBy("node").agg(wanted.alias("now_wanted"))
+    return choices.where("wanted != held").drop("held")
+
+
+def _after_moves(labels: DataFrame, wishes: DataFrame) -> DataFrame:
+    moved = labels.join(wishes.where("moves"), "node", "left")
+    return moved.select("node", F.coalesce("wanted", "label").alias("label"))
+
+
+def _stirred(voters: DataFrame, wishes: DataFrame) -> DataFrame:
+    """The nodes that have to vote again: those next to a move, and those still waiting to move."""
+    moved = wishes.where("moves").select(F.col("node").alias("neighbour"))
+    suspects, _ = sieve(voters, moved, "neighbour")
+    return suspects.join(moved, "neighbour").select("node").union(wishes.select("node")).distinct()
 
 
 def label_communities(pairs: DataFrame, max_steps: int = 500) -> DataFrame:
     """``(node, label)`` by label propagation, until no node wants another label.
 
-    After the first step, only nodes next to a move vote again. Reaching ``max_steps`` is an error.
+    After the first step, only nodes next to a move vote again, and the ties of the others are
+    sieved out before any shuffle. Reaching ``max_steps`` is an error.
     """
-    nodes = _nodes(pairs)
-    voters, state = _voters(pairs, nodes), LoopState()
-    labels, voting = nodes.selectExpr("node", "node AS label", "node AS wanted"), voters
-    for step in range(max_steps):
-        held, wanted = F.col("label"), F.coalesce("now_wanted", "wanted")
-        # If all nodes moved at once, two neighbours could swap labels for ever.
-        moves = (held != wanted) & (F.pmod(F.xxhash64(F.lit(step), "node"), 5) != 0)
-        labels = state.save(
-            labels.join(_wanted_labels(voting, labels), "node", "left").select(
-                "node",
-                F.when(moves, wanted).otherwise(held).alias("label"),
-                wanted.alias("wanted"),
-                moves.alias("has_moved"),
+    ids = _nodes(pairs)
+    nodes = materialize(_numbered(ids))
+    label_state, wish_state, stirred_state = LoopState(), LoopState(), LoopState()
+    with materialized(_voters(pairs, nodes)) as voters:
+        labels, voting = nodes.selectExpr("node", "node AS label"), voters
+        for step in range(max_steps):
+            wishes = wish_state.save(_wishes(voting, labels, step))
+            if wishes.isEmpty():
+                break
+            labels, stirred = run_together(
+                pairs.sparkSession,
+                partial(label_state.save, _after_moves(labels, wishes)),
+                partial(stirred_state.save, _stirred(voters, wishes)),
             )
-        )
-        if labels.where("has_moved OR label != wanted").isEmpty():
-            return labels.select("node", "label")
-        stirred = _from_neighbours(voters, labels.where("has_moved")).select("node").distinct()
-        voting = lookup(voters, stirred, "node", "semi")
-    raise RuntimeError(f"communities have not settled after {max_steps} steps")
+            # A settled node that slips through the sieve just chooses its own label again.
+            voting, _ = sieve(voters, stirred, "node")
+        else:
+            raise RuntimeError(f"communities have not settled after {max_steps} steps")
+    label_names = nodes.selectExpr("node AS label", "name AS label_name")
+    named = lookup(labels.join(nodes, "node"), label_names, "label")
+    nameless = ids.where(F.isnull("node")).select("node", "node")
+    return named.selectExpr("name AS node", "label_name AS label").union(nameless)
 
 
 def embed_nodes(pairs: DataFrame, dimensions: int = 32, steps: int = 3) -> DataFrame:

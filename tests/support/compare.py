@@ -58,6 +58,18 @@ def rows_scanned(frame):
     )
 
 
+def rows_shuffled(frame):
+    """How many rows the frame's shuffles write. Adaptive execution must be off."""
+
+    def below(step):
+        written = step.metrics().get("shuffleRecordsWritten")
+        children = (step.children().apply(i) for i in range(step.children().size()))
+        return (written.get().value() if written.isDefined() else 0) + sum(map(below, children))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def final_plan(frame):
     """The physical plan with which the frame ran."""
     frame.collect()

@@ -17,7 +17,8 @@ from gigsheet.plans.artists.graph import (
 )
 from gigsheet.plans.catalog.identity import identity_clusters, show_identity_clusters
 from gigsheet.sources.commits import read_published
-from tests.support.compare import assert_same_rows, defined_rows, rows_of
+from gigsheet.sources.scratch import LoopState
+from tests.support.compare import assert_same_rows, defined_rows, rows_of, rows_shuffled
 from tests.support.plain import clusters_of, edit_distance_of
 
 
@@ -104,6 +105,26 @@ def test_communities_that_have_not_settled_are_an_error(spark):
         label_communities(neighbour_pairs(links), max_steps=1)
 
 
+def test_ties_of_settled_communities_are_not_shuffled_again(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled, save = [], LoopState.save
+
+    def counting_save(state, rows):
+        shuffled.append(rows_shuffled(rows))
+        return save(state, rows)
+
+    monkeypatch.setattr(LoopState, "save", counting_save)
+    groups = [sorted(f"{group}-{n}" for n in range(20)) for group in range(40)]
+    links = [link for members in groups for link in permutations(members, 2)]
+    frame = spark.createDataFrame([*links, (None, "0-0")], "src string, dst string")
+    found = defaultdict(list)
+    for node, label in label_communities(neighbour_pairs(frame)).collect():
+        found[label].append(node)
+    assert found.pop(None) == [None]
+    assert sorted(map(sorted, found.values())) == sorted(groups)
+    assert max(shuffled[-3:]) < len(links) / 4
+
+
 def test_linked_artists_get_close_unit_vectors(spark, rough_dir, links, tmp_path):
     rows = artist_embeddings(spark, rough_dir, str(tmp_path)).collect()
     assert_same_rows(read_published(spark, str(tmp_path / "artist_vectors")).collect(), rows)
