@@ -5,7 +5,8 @@ page is read once, and only the wanted strings return to the JVM.
 """
 
 import sys
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from itertools import islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from gigsheet.operators.markup import DOCUMENT, Page, Selector, tag_reader
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_RESULT_ROWS = 128
+
 
 class Field(NamedTuple):
     """The text, or an attribute, reached from a card by taking the first match of each step."""
@@ -71,13 +74,21 @@ def read_cards(page: Page, spec: CardSpec) -> list[dict[str, str | None]] | None
 
 
 def per_row(read: Callable[..., Any], result_type: DataType, *arguments: Column) -> Column:
-    """``read(*arguments)`` for every row, with plain Python values going in and out."""
+    """``read(*arguments)`` for every row, with plain Python values going in and out.
+
+    As Python objects, a whole batch of pages would take many times its own size. So rows are
+    decoded one by one, and their results are sent back a few at a time.
+    """
     arrow_type = to_arrow_type(result_type)
 
-    def read_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(read, *(column.to_pylist() for column in columns))), arrow_type)
+    def read_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else [batch]
+            results = (read(*(value.as_py() for value in row)) for row in zip(*columns))
+            while some := list(islice(results, _RESULT_ROWS)):
+                yield pa.array(some, arrow_type)
 
-    return F.arrow_udf(read_batch, result_type)(*arguments)
+    return F.arrow_udf(read_batches, result_type)(*arguments)
 
 
 def per_page(
