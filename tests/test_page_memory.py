@@ -59,3 +59,8 @@ def test_the_recrawl_plan_holds_few_pages(spark, crowded_dir):
 def test_the_top_shows_job_holds_few_pages(spark, crowded_dir):
     shows = rows_of(QUERIES["job_top_shows"](spark, crowded_dir), "page_id", "clean_cost")
     assert_same_rows(shows, [(2 * n, 15.0) for n in range(CAPTURES)])
+
+
+def test_the_backlog_holds_few_pages(spark, crowded_dir):
+    backlog = QUERIES["lookup_backlog"](spark, crowded_dir)
+    assert rows_of(backlog) == [("artist_related", "a1", 2 * CAPTURES, 2 * CAPTURES - 1)]
