@@ -64,3 +64,8 @@ def test_the_top_shows_job_holds_few_pages(spark, crowded_dir):
 def test_the_backlog_holds_few_pages(spark, crowded_dir):
     backlog = QUERIES["lookup_backlog"](spark, crowded_dir)
     assert rows_of(backlog) == [("artist_related", "a1", 2 * CAPTURES, 2 * CAPTURES - 1)]
+
+
+def test_the_example_lists_job_holds_few_pages(spark, crowded_dir):
+    sizes = QUERIES["job_example_lists"](spark, crowded_dir).groupBy("list_name").count()
+    assert rows_of(sizes, "count") == [(CAPTURES,)] * 5
