@@ -69,3 +69,8 @@ def test_the_backlog_holds_few_pages(spark, crowded_dir):
 def test_the_example_lists_job_holds_few_pages(spark, crowded_dir):
     sizes = QUERIES["job_example_lists"](spark, crowded_dir).groupBy("list_name").count()
     assert rows_of(sizes, "count") == [(CAPTURES,)] * 5
+
+
+def test_the_union_of_venues_holds_few_pages(spark, crowded_dir):
+    shows = rows_of(QUERIES["union_venues"](spark, crowded_dir), "page_id", "cost")
+    assert_same_rows(shows, enumerate(["$15", "$20 adv / $23 day of"] * CAPTURES))
