@@ -74,3 +74,8 @@ def test_the_example_lists_job_holds_few_pages(spark, crowded_dir):
 def test_the_union_of_venues_holds_few_pages(spark, crowded_dir):
     shows = rows_of(QUERIES["union_venues"](spark, crowded_dir), "page_id", "cost")
     assert_same_rows(shows, enumerate(["$15", "$20 adv / $23 day of"] * CAPTURES))
+
+
+def test_the_area_shows_job_holds_few_pages(spark, crowded_dir):
+    shows = rows_of(QUERIES["job_area_shows"](spark, crowded_dir), "row_idx", "page_id")
+    assert_same_rows(shows, [(n, 2 * n) for n in range(CAPTURES)])
