@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
@@ -23,6 +23,8 @@ from gigsheet.operators.markup import DOCUMENT, Page, Selector, tag_reader
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _RESULT_ROWS = 128
 
 
@@ -73,12 +75,24 @@ def read_cards(page: Page, spec: CardSpec) -> list[dict[str, str | None]] | None
     ]
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Has Spark send Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Pages fill Spark's default of 64 MB, and a worker holds one batch while it receives the next.
+    The setting stays, since Spark reads it only when a query runs.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def per_row(read: Callable[..., Any], result_type: DataType, *arguments: Column) -> Column:
     """``read(*arguments)`` for every row, with plain Python values going in and out.
 
     As Python objects, a whole batch of pages would take many times its own size. So rows are
-    decoded one by one, and their results are sent back a few at a time.
+    decoded one by one, and their results are sent back a few at a time. If the active session
+    has not set the size of Arrow batches, it gets a small one.
     """
+    _limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(result_type)
 
     def read_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
