@@ -83,3 +83,8 @@ def test_a_page_larger_than_a_batch_is_read_whole(spark, tmp_path):
 def test_the_backlog_reads_small_batches(spark, bulky_dir, small_batches):
     backlog = QUERIES["lookup_backlog"](spark, bulky_dir)
     assert rows_of(backlog) == [("artist_related", "a1", 2 * CAPTURES, 2 * CAPTURES - 1)]
+
+
+def test_the_example_lists_job_reads_small_batches(spark, bulky_dir, small_batches):
+    sizes = QUERIES["job_example_lists"](spark, bulky_dir).groupBy("list_name").count()
+    assert rows_of(sizes, "count") == [(CAPTURES,)] * 5
