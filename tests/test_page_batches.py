@@ -88,3 +88,8 @@ def test_the_backlog_reads_small_batches(spark, bulky_dir, small_batches):
 def test_the_example_lists_job_reads_small_batches(spark, bulky_dir, small_batches):
     sizes = QUERIES["job_example_lists"](spark, bulky_dir).groupBy("list_name").count()
     assert rows_of(sizes, "count") == [(CAPTURES,)] * 5
+
+
+def test_the_union_of_venues_reads_small_batches(spark, bulky_dir, small_batches):
+    shows = rows_of(QUERIES["union_venues"](spark, bulky_dir), "page_id", "cost")
+    assert sorted(shows) == list(enumerate(["$18", "$20 adv / $23 day of"] * CAPTURES))
