@@ -93,3 +93,8 @@ def test_the_example_lists_job_reads_small_batches(spark, bulky_dir, small_batch
 def test_the_union_of_venues_reads_small_batches(spark, bulky_dir, small_batches):
     shows = rows_of(QUERIES["union_venues"](spark, bulky_dir), "page_id", "cost")
     assert sorted(shows) == list(enumerate(["$18", "$20 adv / $23 day of"] * CAPTURES))
+
+
+def test_the_area_shows_job_reads_small_batches(spark, bulky_dir, small_batches):
+    shows = rows_of(QUERIES["job_area_shows"](spark, bulky_dir), "row_idx", "page_id", "clean_cost")
+    assert sorted(shows) == [(n, 2 * n, 18.0) for n in range(CAPTURES)]
