@@ -75,7 +75,7 @@ def read_cards(page: Page, spec: CardSpec) -> list[dict[str, str | None]] | None
     ]
 
 
-def _limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession) -> None:
     """Has Spark send Python a few megabytes at a time, unless the session has a limit of its own.
 
     Pages fill Spark's default of 64 MB, and a worker holds one batch while it receives the next.
@@ -90,9 +90,10 @@ def per_row(read: Callable[..., Any], result_type: DataType, *arguments: Column)
 
     As Python objects, a whole batch of pages would take many times its own size. So rows are
     decoded one by one, and their results are sent back a few at a time. If the active session
-    has not set the size of Arrow batches, it gets a small one.
+    has not set the size of Arrow batches, it gets a small one. A column cannot tell which session
+    will run it, so transforms call :func:`limit_batches` with the session of their pages.
     """
-    _limit_batches(SparkSession.active())
+    limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(result_type)
 
     def read_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

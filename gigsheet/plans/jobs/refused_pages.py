@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.functions.text import strip_text
-from gigsheet.operators.cards import extract_cards_each_way
+from gigsheet.operators.cards import extract_cards_each_way, limit_batches
 from gigsheet.operators.grouping import earliest
 from gigsheet.operators.joins import lookup
 from gigsheet.operators.sieve import sieve
@@ -60,6 +60,7 @@ def best_layout(cards: Column) -> Column:
 
 def recognise_pages(pages: DataFrame, routes: DataFrame) -> DataFrame:
     """Add to stored routes the ``layout`` that reads their page best, and its ``cards``."""
+    limit_batches(pages.sparkSession)
     suspects, _ = sieve(pages, routes, "page_id")
     parsed = suspects.select("page_id", extract_cards_each_way(F.col("html"), SPECS).alias("cards"))
     recognised = parsed.withColumn("layout", best_layout(F.col("cards")))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.operators.cards import CardSpec, Field, Selector, extract_cards, text_of
+from gigsheet.operators.cards import CardSpec, Field, extract_cards, limit_batches, text_of
+from gigsheet.operators.markup import Selector
 from gigsheet.sources.tables import read_captures
 
 ARTICLES_AND_MENUS = CardSpec(
@@ -14,6 +15,7 @@ ARTICLES_AND_MENUS = CardSpec(
 
 def cards_of(pages: DataFrame, spec: CardSpec) -> DataFrame:
     """One row per card: ``page_id``, ``card_pos`` in document order and the spec's fields."""
+    limit_batches(pages.sparkSession)
     cards = F.posexplode(extract_cards(F.col("html"), spec)).alias("card_pos", "card")
     return pages.select("page_id", cards).select("page_id", "card_pos", "card.*")
 

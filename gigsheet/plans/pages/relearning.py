@@ -17,6 +17,7 @@ from gigsheet.operators.cards import (
     CardSpec,
     Field,
     cards_type,
+    limit_batches,
     per_page,
     per_row,
     read_cards,
@@ -66,6 +67,7 @@ def page_elements(pages: DataFrame, shows: DataFrame | None = None) -> DataFrame
     An element without classes is selected through its nearest ancestor that has some. A ``text``
     is null if it is longer than every value of the venue's known ``shows``, and so can equal none.
     """
+    limit_batches(pages.sparkSession)
     max_length = F.lit(0)
     if shows is not None:
         longest = F.max(F.greatest(*map(F.length, FIELD_NAMES))).alias("max_length")
@@ -174,6 +176,7 @@ def learn_selectors(elements: DataFrame, fields: DataFrame) -> DataFrame:
 
 def extract_again(pages: DataFrame, selectors: DataFrame) -> DataFrame:
     """The shows of the pages, read with each of their venue's designs and the layout's rules."""
+    limit_batches(pages.sparkSession)
 
     def read(html: str, layout: str, card: dict, moved: list[dict]) -> list:
         fields = dict(SPECS[layout].fields)

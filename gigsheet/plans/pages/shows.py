@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gigsheet.functions.names import clean_headliner, clean_openers
 from gigsheet.functions.prices import split_doors_cost
-from gigsheet.operators.cards import extract_cards_each_way
+from gigsheet.operators.cards import extract_cards_each_way, limit_batches
 from gigsheet.operators.sieve import mark_suspects
 from gigsheet.plans.pages.layouts import LAYOUTS, SPECS, Layout
 from gigsheet.plans.pages.routing import route_pages
@@ -48,6 +48,7 @@ def parse_pages(
     unknown = sorted(set(layouts) - set(LAYOUTS))
     if unknown:
         raise ValueError(f"unsupported layouts {unknown}; choose from {list(LAYOUTS)}")
+    limit_batches(pages.sparkSession)
     html, is_ok, is_wanted = F.col("html"), F.col("status") == "ok", F.col("layout").isin(*layouts)
     if 2 * len(layouts) < len(LAYOUTS):
         pages = mark_suspects(pages, venues.where(is_wanted), "url")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigsheet.operators.cards import text_at_path
+from gigsheet.operators.cards import limit_batches, text_at_path
 from gigsheet.operators.grouping import latest
 from gigsheet.operators.joins import lookup
 from gigsheet.plans.pages.layouts import PRICED_LINK_MARK, TICKET_PRICE_PATH
@@ -17,6 +17,7 @@ def is_priced_link(ticket_url: Column) -> Column:
 
 def read_prices(ticket_pages: DataFrame) -> DataFrame:
     """Replace each page's HTML by its ``price_text``, null if it shows none."""
+    limit_batches(ticket_pages.sparkSession)
     price_text = text_at_path(F.col("html"), TICKET_PRICE_PATH)
     return ticket_pages.withColumn("price_text", price_text).drop("html")
 

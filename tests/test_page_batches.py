@@ -98,3 +98,26 @@ def test_the_union_of_venues_reads_small_batches(spark, bulky_dir, small_batches
 def test_the_area_shows_job_reads_small_batches(spark, bulky_dir, small_batches):
     shows = rows_of(QUERIES["job_area_shows"](spark, bulky_dir), "row_idx", "page_id", "clean_cost")
     assert sorted(shows) == [(n, 2 * n, 18.0) for n in range(CAPTURES)]
+
+
+@pytest.fixture
+def second_session(spark):
+    """A session with settings of its own, which is not the active one."""
+    return spark.newSession()
+
+
+@pytest.mark.parametrize("query", ["html_cards", "job_refused_pages", "selector_relearn"])
+def test_the_session_that_reads_the_pages_gets_the_limit(second_session, tmp_path, query):
+    QUERIES[query](second_session, write_tables(tmp_path))
+    assert second_session.conf.get(BATCH_LIMIT) == str(4 << 20)
+
+
+def test_a_second_sessions_own_limit_is_kept(second_session, bulky_dir):
+    second_session.conf.set(BATCH_LIMIT, "32m")
+    QUERIES["ticket_page_prices"](second_session, bulky_dir)
+    assert second_session.conf.get(BATCH_LIMIT) == "32m"
+
+
+def test_example_lists_read_small_batches_in_any_session(second_session, bulky_dir, small_batches):
+    sizes = QUERIES["job_example_lists"](second_session, bulky_dir).groupBy("list_name").count()
+    assert rows_of(sizes, "count") == [(CAPTURES,)] * 5
