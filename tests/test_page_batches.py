@@ -121,3 +121,8 @@ def test_a_second_sessions_own_limit_is_kept(second_session, bulky_dir):
 def test_example_lists_read_small_batches_in_any_session(second_session, bulky_dir, small_batches):
     sizes = QUERIES["job_example_lists"](second_session, bulky_dir).groupBy("list_name").count()
     assert rows_of(sizes, "count") == [(CAPTURES,)] * 5
+
+
+def test_the_union_reads_small_batches_in_any_session(second_session, bulky_dir, small_batches):
+    shows = rows_of(QUERIES["union_venues"](second_session, bulky_dir), "page_id", "cost")
+    assert sorted(shows) == list(enumerate(["$18", "$20 adv / $23 day of"] * CAPTURES))
