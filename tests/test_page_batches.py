@@ -126,3 +126,9 @@ def test_example_lists_read_small_batches_in_any_session(second_session, bulky_d
 def test_the_union_reads_small_batches_in_any_session(second_session, bulky_dir, small_batches):
     shows = rows_of(QUERIES["union_venues"](second_session, bulky_dir), "page_id", "cost")
     assert sorted(shows) == list(enumerate(["$18", "$20 adv / $23 day of"] * CAPTURES))
+
+
+def test_area_shows_read_small_batches_in_any_session(second_session, bulky_dir, small_batches):
+    shows = QUERIES["job_area_shows"](second_session, bulky_dir)
+    expected = [(n, 2 * n, 18.0) for n in range(CAPTURES)]
+    assert sorted(rows_of(shows, "row_idx", "page_id", "clean_cost")) == expected
