@@ -6,7 +6,6 @@ page is read once, and only the wanted strings return to the JVM.
 
 import sys
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from itertools import islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -26,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 _RESULT_ROWS = 128
+_RESULT_BYTES = 1 << 20
 
 
 class Field(NamedTuple):
@@ -85,6 +85,31 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
 
 
+def _size(value: Any) -> int:
+    """About how many bytes a result takes as Python objects."""
+    if isinstance(value, dict):
+        return sys.getsizeof(value) + sum(map(_size, value.values()))
+    if isinstance(value, (list, tuple)):
+        return sys.getsizeof(value) + sum(map(_size, value))
+    return sys.getsizeof(value)
+
+
+def _portions(results: Iterable[Any]) -> Iterator[list]:
+    """The results in lists that end at a number of rows or of bytes, whichever comes first.
+
+    Small pages can have large results: every unclosed field repeats all the text after it.
+    """
+    portion, n_bytes = [], 0
+    for result in results:
+        portion.append(result)
+        n_bytes += _size(result)
+        if len(portion) == _RESULT_ROWS or n_bytes >= _RESULT_BYTES:
+            yield portion
+            portion, n_bytes = [], 0
+    if portion:
+        yield portion
+
+
 def per_row(read: Callable[..., Any], result_type: DataType, *arguments: Column) -> Column:
     """``read(*arguments)`` for every row, with plain Python values going in and out.
 
@@ -100,8 +125,8 @@ def per_row(read: Callable[..., Any], result_type: DataType, *arguments: Column)
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else [batch]
             results = (read(*(value.as_py() for value in row)) for row in zip(*columns))
-            while some := list(islice(results, _RESULT_ROWS)):
-                yield pa.array(some, arrow_type)
+            for portion in _portions(results):
+                yield pa.array(portion, arrow_type)
 
     return F.arrow_udf(read_batches, result_type)(*arguments)
 
