@@ -161,18 +161,22 @@ def extract_cards(html: Column, spec: CardSpec) -> Column:
     )
 
 
-def extract_cards_each_way(html: Column, specs: Mapping[str, CardSpec]) -> Column:
+def extract_cards_each_way(
+    html: Column, specs: Mapping[str, CardSpec], only: Collection[str] | None = None
+) -> Column:
     """A map from each spec's name to what :func:`extract_cards` finds with it, in one pass.
 
-    The structs have the fields of all specs, null where a spec lacks one.
+    The structs have the fields of all specs, null where a spec lacks one. ``only`` names the
+    specs to be read; the others are left out of the map, whose type stays the same.
     """
+    wanted = specs if only is None else {name: specs[name] for name in only}
 
     def read(page: Page) -> list[tuple]:
-        return [(name, read_cards(page, spec)) for name, spec in specs.items()]
+        return [(name, read_cards(page, spec)) for name, spec in wanted.items()]
 
     names = dict.fromkeys(name for spec in specs.values() for name in spec.fields)
     result_type = MapType(StringType(), cards_type(names))
-    return per_page(read, selectors_of(*specs.values()), result_type, html)
+    return per_page(read, selectors_of(*wanted.values()), result_type, html)
 
 
 def text_at_path(html: Column, path: str) -> Column:

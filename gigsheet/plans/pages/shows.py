@@ -53,7 +53,8 @@ def parse_pages(
     if 2 * len(layouts) < len(LAYOUTS):
         pages = mark_suspects(pages, venues.where(is_wanted), "url")
         html = F.when(F.col("_suspect"), html)
-    parsed = pages.withColumn("cards", extract_cards_each_way(html, SPECS)).drop("_suspect")
+    cards = extract_cards_each_way(html, SPECS, only=layouts)
+    parsed = pages.withColumn("cards", cards).drop("_suspect")
     own_cards = F.when(is_ok, F.try_element_at("cards", "layout")).otherwise(F.array())
     return route_pages(parsed, venues).where(is_wanted | ~is_ok).withColumn("cards", own_cards)
 

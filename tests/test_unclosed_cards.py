@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gigsheet.cli import commands
 from tests.support.compare import rows_of
+from tests.support.pages import FEED_PAGE
 from tests.support.tables import venue, write_tables
 
 QUERIES = commands()
@@ -61,3 +62,26 @@ def small_results(monkeypatch):
 def test_the_union_of_venues_returns_long_texts_in_portions(spark, unclosed_dir, small_results):
     shows = QUERIES["union_venues"](spark, unclosed_dir).withColumn("length", F.length("openers"))
     assert sorted(rows_of(shows, "page_id", "card_pos", "length")) == WHOLE_OPENERS
+
+
+def test_the_area_shows_job_returns_long_texts_in_portions(spark, unclosed_dir, small_results):
+    shows = QUERIES["job_area_shows"](spark, unclosed_dir).withColumn("length", F.length("openers"))
+    assert sorted(rows_of(shows, "page_id", "card_pos", "length")) == WHOLE_OPENERS
+
+
+def test_the_area_shows_job_builds_no_cards_of_other_layouts(spark, tmp_path, small_results):
+    # A made-up tiered site, whose unclosed rooms would yield 5 MB from one page.
+    card = (
+        '<div class="col-12 eventWrapper rhpSingleEvent py-4 px-0">'
+        f'<div class="d-inline-block eventVenue"><a class="venueLink">{"Hall" * 250}'
+    )
+    sites = [(venue(1, "feed"), FEED_PAGE), (venue(2, "tiered"), card * 100)]
+    data_dir = write_tables(
+        tmp_path,
+        venues=[hall for hall, _ in sites],
+        listing_pages=[
+            {"page_id": number, "url": hall["url"], "html": html}
+            for number, (hall, html) in enumerate(sites)
+        ],
+    )
+    assert rows_of(QUERIES["job_area_shows"](spark, data_dir), "page_id", "name") == [(0, "Owls")]
