listing_changes: drop unchanged sightings after one shuffle

Symptom: listing_changes wrote and read 282 MB of shuffle for 0.022 GB of input.
Evidence: All 1.23 million sightings were shuffled to meet their capture's neighbours (58 MB), then doubled and shuffled again to be paired (92 MB), for 0.22 million changes.
Fix: Sightings are shuffled once, by venue, and compared there with windows, so only those that differ are joined to their captures. A large venue is cut into slices that overlap by one capture.
Effect: at 1 GB of input CPU 590 -> 687 s, shuffle 2.42 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.70 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 474 -> 218 MB; at 6 GB of input CPU 2202 -> 2238 s, shuffle 18.64 -> 11.91 GB, spill 0.35 -> 0.35 GB, read 4.29 -> 4.54 GB, longest task 62 -> 63 s, peak JVM execution memory of a task 1712 -> 1712 MB; with hot keys, at 1 GB of input CPU 575 -> 653 s, shuffle 2.24 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.68 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 440 -> 218 MB.

@@ -9,7 +9,7 @@ the work is done, never what comes out.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -150,6 +150,21 @@ class OrderedGroups:
             .drop("_key", "_carried")
         )
 
+    def overlapping_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice`` to the table's rows. Those at a cut end one slice and also open the next.
+
+        Two successive positions of a group so meet in exactly one slice. Here ``order`` must be
+        integer ids, which rows may share; such rows stay together.
+        """
+        # A shared position may have been sampled more than once.
+        self._cuts = [cut for cut, _ in groupby(self._cuts)]
+        cuts_type = ArrayType(rows.select(self._position).schema[0].dataType)
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), cuts_type))
+        own = F.col("_slice")
+        is_at_cut = F.get(cuts, own - 1) == self._position
+        slices = F.when(is_at_cut, F.array(own - 1, own)).otherwise(F.array(own))
+        return self._with_slice(rows).withColumn("_slice", F.explode(slices))
+
     def _is_cut(self) -> Column:
         return self._hash.isin({cut["_hash"] for cut in self._cuts})
 

@@ -1,9 +1,10 @@
 """What changed from one sighting of a show, or one capture of a venue, to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gigsheet.functions.dates import whole_hours_between
+from gigsheet.operators.grouping import top_k
 from gigsheet.operators.joins import lookup
 from gigsheet.operators.ordered import (
     OrderedGroups,
@@ -16,56 +17,92 @@ from gigsheet.plans.catalog.sightings import SHOW_KEY, read_sightings
 from gigsheet.sources.commits import publish_table
 from gigsheet.sources.scratch import materialize, output_folder
 
+# Small next to a task, yet many pages long, since the capture at each cut is shuffled twice.
+SLICE_SIGHTINGS = 1_000
+
 _SIGHTING = (*SHOW_KEY, "capture_id", "captured_at")
+_SLICE = ("venue_id", "_slice")
 
 
 def _comparisons(sightings: DataFrame) -> DataFrame:
-    """Each capture of a venue with the two comparisons that it takes part in.
-
-    It is the older side of the first and the newer side of the second.
-    """
+    """Each capture of a venue with the two that it is compared to, and the later one's day."""
     captures = materialize(
-        sightings.groupBy("venue_id", "capture_id").agg(
-            F.min("captured_at").cast("date").alias("day")
-        )
+        sightings.groupBy("venue_id", "capture_id").agg(F.min("day").alias("day"))
     )
-    this = F.struct("capture_id", "day")
     neighbours = OrderedGroups(captures, ["venue_id"], ["capture_id"]).scan(
-        captures, previous=last_before(F.col("capture_id")), following=first_after(this)
+        captures,
+        prev_capture_id=last_before(F.col("capture_id")),
+        following=first_after(F.struct("capture_id", "day")),
+    )
+    return neighbours.select(
+        *("venue_id", "capture_id", "prev_capture_id"),
+        F.col("following.capture_id").alias("next_capture_id"),
+        F.col("following.day").alias("next_day"),
+    )
+
+
+def _differences(sightings: DataFrame) -> DataFrame:
+    """The sightings with which a show is added or repriced, or after which it is gone.
+
+    Each slice holds successive captures of one venue, so all its windows share one shuffle.
+    """
+    by_capture = OrderedGroups(sightings, ["venue_id"], ["capture_id"], SLICE_SIGHTINGS)
+    # Sightings compress so well that tasks merged by their bytes would have much more to sort.
+    n_tasks = int(sightings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = by_capture.overlapping_slices(sightings).repartition(n_tasks, *_SLICE)
+    single = top_k(sliced, [*_SLICE, "capture_id", "act", "show_date"], [F.desc("price")], 1)
+    in_slice = Window.partitionBy(*_SLICE)
+    numbered = single.select(
+        "*",
+        F.dense_rank().over(in_slice.orderBy("capture_id")).alias("number"),
+        (F.col("capture_id") < F.max("capture_id").over(in_slice)).alias("has_next"),
+    )
+    of_show = Window.partitionBy(*_SLICE, "act", "show_date").orderBy("number")
+    number, price = F.col("number"), F.col("price")
+    was_listed = F.lag(number).over(of_show).eqNullSafe(number - 1)
+    compared = numbered.select(
+        "*",
+        was_listed.alias("was_listed"),
+        F.lead(number).over(of_show).eqNullSafe(number + 1).alias("stays_listed"),
+        F.when(was_listed, F.lag(price).over(of_show)).alias("old_price"),
     )
-    comparisons = F.array(
-        F.struct(F.col("capture_id").alias("prev_capture_id"), F.col("following").alias("newer")),
-        F.struct(F.col("previous").alias("prev_capture_id"), this.alias("newer")),
+    arrival = (
+        F.when(number == 1, None)
+        .when(~F.col("was_listed"), "added")
+        .when(~F.col("old_price").eqNullSafe(price), "repriced")
+    )
+    departure = F.when(F.col("has_next") & ~F.col("stays_listed"), "removed")
+    change = F.explode(F.array(arrival, departure)).alias("change")
+    return compared.select(*SHOW_KEY, "capture_id", "old_price", "price", change).where(
+        F.isnotnull("change")
     )
-    return neighbours.select("venue_id", "capture_id", comparisons.alias("comparisons"))
 
 
 def changes_between_captures(sightings: DataFrame) -> DataFrame:
     """The shows that each capture adds, reprices or removes before their date."""
-    sightings = materialize(sightings.select(*_SIGHTING, "price"))
-    sides = lookup(sightings, _comparisons(sightings), ["venue_id", "capture_id"], "inner").select(
-        *SHOW_KEY, "price", F.posexplode("comparisons").alias("side", "comparison")
+    day = F.col("captured_at").cast("date").alias("day")
+    sightings = materialize(sightings.select(*SHOW_KEY, "capture_id", day, "price"))
+    changes = lookup(
+        _differences(sightings), _comparisons(sightings), ["venue_id", "capture_id"], "inner"
     )
-    is_older, is_newer = F.col("side") == 0, F.col("side") == 1
-    compared = (
-        sides.select("*", "comparison.newer.*", "comparison.prev_capture_id")
-        .dropna(subset=["capture_id", "prev_capture_id"])
-        .groupBy(*SHOW_KEY, "capture_id", "prev_capture_id", "day")
-        .agg(
-            F.bool_or(is_older).alias("was_listed"),
-            F.bool_or(is_newer).alias("is_listed"),
-            F.max(F.when(is_older, F.col("price"))).alias("old_price"),
-            F.max(F.when(is_newer, F.col("price"))).alias("new_price"),
+    is_removal = F.col("change") == "removed"
+
+    # A removal is found at the show's last sighting, but belongs to the capture after it.
+    def if_removed(value: Column | None, otherwise: str) -> Column:
+        return F.when(is_removal, value).otherwise(F.col(otherwise))
+
+    return (
+        changes.where(~is_removal | (F.col("show_date") >= F.col("next_day")))
+        .select(
+            *SHOW_KEY,
+            if_removed(F.col("next_capture_id"), "capture_id").alias("capture_id"),
+            if_removed(F.col("capture_id"), "prev_capture_id").alias("prev_capture_id"),
+            "change",
+            if_removed(F.col("price"), "old_price").alias("old_price"),
+            if_removed(None, "price").alias("new_price"),
         )
+        .dropna(subset=["prev_capture_id"])
     )
-    change = (
-        F.when(~F.col("was_listed"), "added")
-        .when(~F.col("is_listed"), F.when(F.col("show_date") >= F.col("day"), "removed"))
-        .when(~F.col("old_price").eqNullSafe(F.col("new_price")), "repriced")
-    )
-    return compared.select(
-        *SHOW_KEY, "capture_id", "prev_capture_id", change.alias("change"), "old_price", "new_price"
-    ).where(F.isnotnull("change"))
 
 
 def price_periods(sightings: DataFrame) -> DataFrame:
