saved_filter_matches: copy shows per join key only in busy cities

Symptom: saved_filter_matches wrote and read 242 MB of shuffle for 0.034 GB of input.
Evidence: Every show was copied for each of its genre terms and for two weekday keys, even in a city with one fan. 0.35 million shows became 1.30 million rows (90 MB), and counting their keys took 16 MB more.
Fix: Term and weekday are join keys only in cities where over 100 filters use them. Elsewhere a show is shuffled once, by city, and both are tested on the joined pair.
Effect: at 1 GB of input CPU 943 -> 856 s, shuffle 2.39 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2975 -> 2238 s, shuffle 16.98 -> 10.12 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.00 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 843 -> 906 s, shuffle 2.62 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.47 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -1,6 +1,6 @@
 """Runs all fans' saved filters at once, as a join instead of one query per fan."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigsheet.functions.genres import genre_set, genre_text
@@ -14,6 +14,9 @@ from gigsheet.sources.commits import publish_table
 from gigsheet.sources.scratch import materialize, output_folder
 from gigsheet.sources.tables import read_table
 
+# A show is rather tried on this many filters than copied and shuffled under further join keys.
+FEW_FILTERS = 100
+
 _ANY_GENRE = ""
 _ANCHOR_LENGTH = 3
 
@@ -39,40 +42,68 @@ def _terms_of_acts(artists: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def _busy_cities(filters: DataFrame) -> DataFrame:
+    """The cities where so many filters name genres, or a weekday, that it pays to join on it."""
+    cities = filters.groupBy("city").agg(
+        (F.count_if(F.size("terms") > 0) > FEW_FILTERS).alias("by_term"),
+        (F.count("only_weekday") > FEW_FILTERS).alias("by_day"),
+    )
+    return materialize(cities.where("by_term OR by_day"))
+
+
 def matching_shows(filters: DataFrame, shows: DataFrame, artists: DataFrame) -> DataFrame:
     """Each filter with the shows in its ``city`` that pass its price, genre and weekday tests.
 
-    City, genre term and wanted weekday are all join keys, so the work follows the number of
-    matches rather than the product of a city's fans and shows.
+    In a busy city, genre term and wanted weekday are join keys too, so the work follows the number
+    of matches rather than the product of its fans and shows. That takes a copy of each show per
+    key, so elsewhere a show is shuffled once and tried on all of its city's few filters.
     """
-    terms = F.array_remove(genre_set(F.col("genre_terms")), "")
+    filters = filters.withColumn("terms", F.array_remove(genre_set(F.col("genre_terms")), ""))
+    busy = _busy_cities(filters)
+    by_term, by_day, has_terms = F.col("by_term"), F.col("by_day"), F.size("terms") > 0
+    weekday, any_genre = F.dayname("show_date"), F.lit([_ANY_GENRE])
+
+    # As a struct, no wanted weekday is a key like any other.
+    def day_key(day: Column) -> Column:
+        return F.struct(day.alias("name"))
+
+    wished_terms = F.when(by_term & has_terms, F.col("terms")).otherwise(any_genre)
+    is_joined_by_term = F.col("term") != _ANY_GENRE
+    earlier_terms = F.slice("terms", 1, F.col("index"))
     wishes = (
-        filters.withColumn("terms", F.when(F.size(terms) > 0, terms).otherwise(F.lit([_ANY_GENRE])))
+        lookup(filters, busy, "city")
         .select(
-            *("filter_id", "city", "max_price", "keep_unpriced", "skip_weekday", "terms"),
-            # As a struct, no wanted weekday is a key like any other.
-            F.struct(F.col("only_weekday").alias("name")).alias("day"),
-            F.posexplode("terms").alias("index", "term"),
+            *("filter_id", "city", "max_price", "keep_unpriced", "only_weekday", "skip_weekday"),
+            "terms",
+            day_key(F.when(by_day, F.col("only_weekday"))).alias("day"),
+            F.posexplode(wished_terms).alias("index", "term"),
         )
-        .withColumn("earlier_terms", F.slice("terms", 1, F.col("index")))
-        .drop("terms", "index")
+        .withColumn("terms", F.when(is_joined_by_term, earlier_terms).otherwise(F.col("terms")))
+        .drop("index")
     )
-    tagged = lookup(shows, _terms_of_acts(artists, wishes.select("term")), "act")
-    tagged = materialize(tagged.select(*SHOW_KEY, "name", "price", "city", "act_terms"))
-    weekday = F.dayname("show_date")
-    days = F.array(*(F.struct(day.alias("name")) for day in (weekday, F.lit(None))))
+    act_terms = _terms_of_acts(artists, filters.select(F.explode("terms").alias("term")))
+    tagged = lookup(shows, act_terms, "act").select(*SHOW_KEY, "name", "price", "city", "act_terms")
+    tagged = materialize(lookup(tagged, busy, "city"))
+    any_day = F.array(day_key(F.lit(None)))
+    offered_terms = F.when(by_term, F.concat("act_terms", any_genre)).otherwise(any_genre)
+    offered_days = F.when(by_day, F.concat(F.array(day_key(weekday)), any_day)).otherwise(any_day)
     offers = (
         tagged.withColumn("act_terms", F.coalesce("act_terms", F.array()))
-        .withColumn("term", F.explode(F.array_append("act_terms", _ANY_GENRE)))
-        .withColumn("day", F.explode(days))
+        .withColumn("term", F.explode(offered_terms))
+        .withColumn("day", F.explode(offered_days))
+        .drop("by_term", "by_day")
     )
     is_affordable = F.isnull("max_price") | F.coalesce(
         F.col("price") <= F.col("max_price"), "keep_unpriced"
     )
-    is_first_fitting_term = ~F.arrays_overlap("earlier_terms", "act_terms")
+    is_wanted_day = F.isnull("only_weekday") | (weekday == F.col("only_weekday"))
+    fits_day = is_wanted_day & ~weekday.eqNullSafe(F.col("skip_weekday"))
+    # A pair that is joined by several terms counts only for the first of them.
+    overlaps = F.arrays_overlap("terms", "act_terms")
+    fits_genre = F.when(is_joined_by_term, ~overlaps).otherwise(~has_terms | overlaps)
     return (
         tiled_join(wishes, offers, ["city", "term", "day"])
-        .where(is_first_fitting_term & is_affordable & ~weekday.eqNullSafe(F.col("skip_weekday")))
+        .where(is_affordable & fits_genre & fits_day)
         .select("filter_id", *SHOW_KEY, "name", "price")
     )
 
