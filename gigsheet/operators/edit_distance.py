@@ -125,8 +125,14 @@ def close_pairs(
         return pairs.select(*within, "probe", "target", distance).where(F.col("distance") >= 0)
 
     def compare(probes: DataFrame, targets: DataFrame) -> DataFrame:
+        # Hashes do not compress, so a short one stands in for the block. Blocks that share it
+        # cost a few more comparisons, and never give a wrong pair.
+        probes = probes.select(*within, "probe", F.hash("_block").alias("_probe_block"))
+        targets = targets.select(*within, "target", F.hash("_block").alias("_target_block"))
         # Spark's size estimates ignore the splitting, so it must not pick a side to broadcast.
-        return close(lookup(probes, targets.hint("shuffle_hash"), block, "inner"))
+        pairs = lookup(probes, targets.hint("shuffle_hash"), within, "inner")
+        # Spark joins on this test too. As a key of the lookup it would get a second, long hash.
+        return close(pairs.where("_probe_block = _target_block"))
 
     def compare_crowds(probes: DataFrame, targets: DataFrame, crowds: DataFrame) -> list[DataFrame]:
         def members(rows: DataFrame, text: str) -> DataFrame:
